@@ -1,8 +1,13 @@
-"""Parsing and validating the lines of a capture file."""
+"""Parsing and validating the lines of a capture file.
+
+A line is split at commas and nothing is quoted. Plain lines, which are nearly all, go through Spark's
+CSV parser. The others are checked field by field, because that parser takes ``1.5d`` for a number and
+gives some characters a meaning.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.functions.vectors import literal_array
@@ -11,9 +16,9 @@ from outskirts.schema import FEATURES, FIELD_TYPES, FIELDS, ddl
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 # What a field of each type may hold. Integers must also fit into 32 bits.
-FIELD_PATTERNS = {"int": r"[+-]?[0-9]+", "double": rf"{NUMBER}|NaN|[+-]?Infinity", "string": r"[^,]*"}
+FIELD_PATTERNS = {"int": r"\A[+-]?[0-9]+\z", "double": rf"\A(?:{NUMBER}|NaN|[+-]?Infinity)\z", "string": "(?s)."}
 
-_PLAIN_LINE = ",".join("[^,]*+" if kind == "string" else "[0-9.]*+" for kind in FIELD_TYPES.values())
+_PLAIN_LINE = r"\A{}\z".format(",".join(r"[\w.-]*+" if kind == "string" else "[0-9.]*+" for kind in FIELD_TYPES.values()))
 
 
 def is_blank(line: Column) -> Column:
@@ -21,36 +26,26 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def parse_line(line: Column) -> Column:
-    """Return a generator of the 42 typed fields. Empty, missing and unreadable ones are null.
-
-    Spark's CSV parser takes text such as ``1.5d`` for a number, so a line with anything but digits
-    and points in its numeric fields first has its faulty fields emptied. Being a generator keeps
-    later filters from parsing the line once more for each field that they test.
-    """
-    patterns = literal_array((rf"\A(?:{FIELD_PATTERNS[kind]})\z" for kind in FIELD_TYPES.values()), "string")
-    pieces = F.slice(F.split(line, ","), 1, len(FIELDS))
-    sound = F.zip_with(pieces, patterns, lambda piece, pattern: F.when(F.rlike(piece, pattern), piece))
-    cleaned = F.when(line.rlike(rf"\A{_PLAIN_LINE}\z"), line).otherwise(F.array_join(sound, ",", ""))
-    return F.inline(F.array(F.from_csv(cleaned, ddl(FIELDS), {"quote": ""})))
-
-
-def field_count(line: Column) -> Column:
-    """Return the number of pieces that a line has when split at commas."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
-
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the 42 typed fields of each ``raw_line``. Empty, missing and unreadable ones are null."""
+    checked = []
+    for position, (name, kind) in enumerate(FIELD_TYPES.items()):
+        piece = f"get(pieces, {position})"
+        checked.append(f"if({piece} RLIKE r'{FIELD_PATTERNS[kind]}', try_cast({piece} AS {kind}), NULL) AS `{name}`")
+    field_by_field = F.expr(f"transform(array(split(raw_line, ',')), pieces -> struct({', '.join(checked)}))")
+    at_once = F.array(F.from_csv("raw_line", ddl(FIELDS)))
+    # Filters cannot move past a generator, and so do not parse the line again for each field they test.
+    return lines.select("*", F.inline(F.when(F.col("raw_line").rlike(_PLAIN_LINE), at_once).otherwise(field_by_field)))
 
-def first_faulty_feature() -> Column:
-    """Return the position, from 0, of the first parsed feature that is null or not finite; else null."""
-    cases = []
-    for position, name in enumerate(FEATURES):
-        not_finite = f"NOT abs(`{name}`) < double('inf')" if FIELD_TYPES[name] == "double" else "false"
-        cases.append(f"WHEN `{name}` IS NULL OR {not_finite} THEN {position}")
-    return F.expr(f"CASE {' '.join(cases)} END")
 
+def with_verdict(lines: DataFrame) -> DataFrame:
+    """Add the fields, their count ``n_fields``, and for a rejected line its ``reason`` and ``column_name``.
 
-def rejection(line: Column, n_fields: Column, faulty: Column) -> dict[str, Column]:
-    """Return a line's ``reason`` for rejection, null if it is sound, and the ``column_name`` at fault."""
+    A line is rejected if it is ``blank``, has the wrong ``field_count``, or its leftmost faulty
+    feature is ``missing``, a ``bad_number`` or ``not_finite``.
+    """
+    line, n_fields, faulty = F.col("raw_line"), F.col("n_fields"), F.col("faulty")
+    n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     piece = F.get(F.split(line, ","), faulty)
     is_rate = F.get(literal_array(FIELD_TYPES.values(), "string"), faulty) == "double"
     reason = (
@@ -58,8 +53,22 @@ def rejection(line: Column, n_fields: Column, faulty: Column) -> dict[str, Colum
         .when(n_fields != len(FIELDS), "field_count")
         .when(faulty.isNull(), None)
         .when(piece == "", "missing")
-        .when(is_rate & piece.rlike(rf"\A(?:{FIELD_PATTERNS['double']})\z"), "not_finite")
+        .when(is_rate & piece.rlike(FIELD_PATTERNS["double"]), "not_finite")
         .otherwise("bad_number")
     )
     column_name = F.when(n_fields == len(FIELDS), F.get(literal_array(FEATURES, "string"), faulty))
-    return {"reason": reason, "column_name": column_name}
+    return (
+        with_fields(lines)
+        .withColumns({"n_fields": n_commas + 1, "faulty": _first_faulty_feature()})
+        .withColumns({"reason": reason, "column_name": column_name})
+        .drop("faulty")
+    )
+
+
+def _first_faulty_feature() -> Column:
+    """Return the position, from 0, of the first parsed feature that is null or not finite; else null."""
+    cases = []
+    for position, name in enumerate(FEATURES):
+        not_finite = f"NOT abs(`{name}`) < double('inf')" if FIELD_TYPES[name] == "double" else "false"
+        cases.append(f"WHEN `{name}` IS NULL OR {not_finite} THEN {position}")
+    return F.expr(f"CASE {' '.join(cases)} END")

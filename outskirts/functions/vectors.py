@@ -54,11 +54,17 @@ def scaled_doubles(columns: Sequence[str], deviations: Sequence[float]) -> Colum
     return F.expr(f"array({', '.join(slots)})")
 
 
-def one_hot(index: Column, size: int, value: Column) -> Column:
-    """Return ``size`` zeros with ``value`` at ``index``; a null index leaves them all zero."""
-    zero = F.lit(0.0)
-    filled = F.concat(F.array_repeat(zero, index), F.array(value), F.array_repeat(zero, size - 1 - index))
-    return F.when(index.isNull(), F.array_repeat(zero, size)).otherwise(filled)
+def one_hot_pieces(position: Column, heights: Sequence[float]) -> list[Column]:
+    """Return arrays that together are all zeros, but for ``heights[position - 1]`` at ``position``.
+
+    Positions count from 1, and 0 sets no slot. Leaving the pieces to one outer ``concat`` keeps the
+    generated method small enough for the JVM to compile, which is worth a factor of twenty.
+    """
+    if not len(heights):
+        return [literal_array([], "double")]
+    zero, height = F.lit(0.0), F.get(literal_array([0.0, *heights], "double"), position)
+    n_after = len(heights) - F.greatest(position, F.lit(1))
+    return [F.array_repeat(zero, position - 1), F.array(height), F.array_repeat(zero, n_after)]
 
 
 def distance_to(columns: Sequence[str], center: Sequence[float]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -46,26 +46,27 @@ class Tile(NamedTuple):
 class Layout(NamedTuple):
     """How packed records unfold into vectors.
 
-    A packed record is the slot number of each of its categories (-1 for none) followed by its
-    ``n_numerics`` numbers. Every slot of the unfolded vector is divided by its entry in ``divisors``.
+    A packed record starts with the position of each of its categories, counted from 1 at that
+    category's entry in ``first_slots``, or 0 for none. Its numbers follow; they lead the vector.
+    Every slot of the vector is divided by its entry in ``divisors``.
     """
 
-    n_numerics: int
     divisors: np.ndarray
+    first_slots: Sequence[int] = ()
 
     def tiles(self, packed: np.ndarray, weights: np.ndarray | None = None) -> Iterator[Tile]:
         """Unfold packed records, a tile at a time so that memory stays flat for wide vectors."""
-        width = len(self.divisors)
-        n_categories = packed.shape[1] - self.n_numerics
+        width, n_categories = len(self.divisors), len(self.first_slots)
         step = max(1, min(TILE_ROWS, TILE_CELLS // max(width, 1)))
         for start in range(0, len(packed), step):
             part = packed[start : start + step]
-            # Slot -1 lands in one spare column, which is cut off again.
-            vectors = np.zeros((len(part), width + 1))
-            np.put_along_axis(vectors, part[:, :n_categories].astype(np.intp), 1.0, axis=1)
-            vectors[:, : self.n_numerics] = part[:, n_categories:]
-            part_weights = None if weights is None else weights[start : start + step]
-            yield Tile.of(vectors[:, :width] / self.divisors, part_weights)
+            vectors = np.zeros((len(part), width))
+            vectors[:, : part.shape[1] - n_categories] = part[:, n_categories:]
+            for first_slot, positions in zip(self.first_slots, part.T, strict=False):
+                rows = np.flatnonzero(positions)
+                vectors[rows, first_slot + positions[rows].astype(np.intp) - 1] = 1.0
+            vectors /= self.divisors
+            yield Tile.of(vectors, None if weights is None else weights[start : start + step])
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.vectors import all_filled, doubles, is_finite, literal_array, one_hot, scaled_doubles
+from outskirts.functions.vectors import all_filled, doubles, is_finite, literal_array, one_hot_pieces, scaled_doubles
 from outskirts.models.tiles import Layout
 from outskirts.operators.ranking import running_totals
 from outskirts.runtime import collect_bounded, concurrently
@@ -74,16 +74,11 @@ class FeatureSpace:
 
     def index(self, column: str) -> Column:
         """Return the number of a row's value in a category column; null for an unlisted value."""
-        position = F.array_position(literal_array(self.categories[column], "string"), F.col(column))
-        return (F.nullifzero(position) - 1).cast("int")
+        return F.nullifzero(self._position(column)) - 1
 
     def category_slots(self, column: str) -> Column:
         """Return the part of the vector that belongs to one category column."""
-        index, size = self.index(column), len(self.categories[column])
-        if self.deviations is None:
-            return one_hot(index, size, F.lit(1.0))
-        heights = 1 / self.layout().divisors[self._first_slot(column) :][:size]
-        return one_hot(index, size, literal_array(heights, "double")[index])
+        return F.concat(*self._one_hot_pieces(column))
 
     def vector(self) -> Column:
         """Return a row's whole vector as an ``array<double>``."""
@@ -91,23 +86,30 @@ class FeatureSpace:
             numerics = doubles(self.numerics)
         else:
             numerics = scaled_doubles(self.numerics, self.deviations[: len(self.numerics)])
-        return F.concat(numerics, *map(self.category_slots, self.categories)) if self.categories else numerics
+        pieces = [piece for name in self.categories for piece in self._one_hot_pieces(name)]
+        return F.concat(numerics, *pieces) if pieces else numerics
 
     def packed(self) -> Column:
-        """Return a slot number per category column, then the unscaled numerics."""
+        """Return the position of each category, then the unscaled numerics."""
         if not self.categories:
             return doubles(self.numerics)
-        slots = [F.coalesce(self.index(name) + self._first_slot(name), F.lit(-1)) for name in self.categories]
-        return F.concat(F.array(*slots).cast("array<double>"), doubles(self.numerics))
+        positions = F.array(*(self._position(name).cast("double") for name in self.categories))
+        return F.concat(positions, doubles(self.numerics))
 
     def layout(self) -> Layout:
         """Return the rule by which tasks unfold :meth:`packed` into :meth:`vector`."""
         deviations = np.ones(self.width) if self.deviations is None else np.array(self.deviations)
-        return Layout(len(self.numerics), np.where(deviations > 0, deviations, np.inf))
+        first_slots = np.cumsum([len(self.numerics), *map(len, self.categories.values())])[:-1]
+        return Layout(np.where(deviations > 0, deviations, np.inf), first_slots)
+
+    def _position(self, column: str) -> Column:
+        """Return where a row's value stands among the column's values, from 1; 0 if it is not listed."""
+        return F.array_position(literal_array(self.categories[column], "string"), F.col(column)).cast("int")
 
-    def _first_slot(self, column: str) -> int:
-        earlier = list(self.categories)[: list(self.categories).index(column)]
-        return len(self.numerics) + sum(len(self.categories[name]) for name in earlier)
+    def _one_hot_pieces(self, column: str) -> list[Column]:
+        layout = self.layout()
+        first = layout.first_slots[list(self.categories).index(column)]
+        return one_hot_pieces(self._position(column), 1 / layout.divisors[first : first + len(self.categories[column])])
 
 
 NUMERIC_SPACE = FeatureSpace()
@@ -141,7 +143,7 @@ class ReadyVectors:
 
     def layout(self) -> Layout:
         """Return the rule that leaves the array unchanged."""
-        return Layout(self.width, np.ones(self.width))
+        return Layout(np.ones(self.width))
 
 
 def _is_sound(column: str) -> Column:

@@ -11,7 +11,7 @@ from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.density import components
 from outskirts.operators.encoding import NUMERIC_SPACE, ReadyVectors, with_features
 from outskirts.operators.grouped import fit_per_group, judge_per_group
-from outskirts.operators.recipes import DEFAULT_K, Recipe
+from outskirts.operators.recipes import DEFAULT_K, Recipe, Training
 from outskirts.operators.scoring import CLUSTER
 from outskirts.plans.context import output_folder
 from outskirts.plans.loading import restored_captures
@@ -23,6 +23,7 @@ from outskirts.sources.tables import Tables
 from outskirts.sweep import ResumableSweep, Sweep, run_sweep, sweep_records
 
 _CLUSTER_COLUMNS = ("cluster_no", "center", "n_rows", "mean_dist")
+_FIT_COLUMNS = (*_CLUSTER_COLUMNS, "sum_sq_dist", "threshold", "score")
 
 
 def _sweep_captures(spark: SparkSession, data_dir: str, output: str | None, **choices) -> Sweep:
@@ -66,9 +67,12 @@ def bisecting_one_hot_scaled(spark: SparkSession, data_dir: str, output: str | N
 
 def gmm_one_hot_scaled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit a Gaussian mixture to the encoded, scaled features, score it by distance and report the run."""
-    run = _single_run(spark, data_dir, output, recipes.GMM_ONE_HOT_SCALED)
-    shapes = components(spark, run.trainings[0].clustering.models[DEFAULT_K]).drop("center")
-    clusters = run.clusters.join(F.broadcast(shapes), "cluster_no", "left").fillna({"weight": 0.0})
+    return _mixture_table(spark, *_single_run(spark, data_dir, output, recipes.GMM_ONE_HOT_SCALED).trainings)
+
+
+def _mixture_table(spark: SparkSession, training: Training) -> DataFrame:
+    shapes = components(spark, *training.clustering.models.values()).drop("center")
+    clusters = training.clusters().join(F.broadcast(shapes), "cluster_no", "left").fillna({"weight": 0.0})
     return clusters.select("cluster_no", "weight", "center", "covariance", "n_rows", "mean_dist", "score")
 
 
@@ -81,24 +85,23 @@ def sweep_resume(spark: SparkSession, data_dir: str, output: str | None = None,
     return resumed.runs()
 
 
-def _fit(spark: SparkSession, data_dir: str, recipe: Recipe, k: int) -> DataFrame:
-    clusters = recipes.train(Tables(spark, data_dir).train, recipe, [k], categories=()).clusters()
-    return clusters.select(*_CLUSTER_COLUMNS, "sum_sq_dist", "threshold", "score")
+def _fit_numerics(spark: SparkSession, data_dir: str, recipe: Recipe, k: int) -> Training:
+    return recipes.train(Tables(spark, data_dir).train, recipe, [k], categories=())
 
 
 def fit_kmeans(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Fit K-means to the scaled numerics alone, so that clusters follow behavior and not service names."""
-    return _fit(spark, data_dir, recipes.KMEANS_ONE_HOT_SCALED, k)
+    return _fit_numerics(spark, data_dir, recipes.KMEANS_ONE_HOT_SCALED, k).clusters().select(*_FIT_COLUMNS)
 
 
 def fit_bisecting_kmeans(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Like :func:`fit_kmeans`, splitting top-down."""
-    return _fit(spark, data_dir, recipes.BISECTING_ONE_HOT_SCALED, k)
+    return _fit_numerics(spark, data_dir, recipes.BISECTING_ONE_HOT_SCALED, k).clusters().select(*_FIT_COLUMNS)
 
 
 def fit_gaussian_mixture(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Like :func:`fit_kmeans`, with a Gaussian mixture whose means are the centers."""
-    return _fit(spark, data_dir, recipes.GMM_ONE_HOT_SCALED, k)
+    return _mixture_table(spark, _fit_numerics(spark, data_dir, recipes.GMM_ONE_HOT_SCALED, k))
 
 
 def cluster_centers(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outskirts.functions.lines import field_count, first_faulty_feature, is_blank, parse_line, rejection
+from outskirts.functions.lines import is_blank, with_fields, with_verdict
 from outskirts.runtime import broadcast_if_small, local_table
 from outskirts.schema import FIELDS, ddl
 from outskirts.sources.files import Location
@@ -39,15 +39,7 @@ def write_lines(lines: DataFrame, folder: str, *outer_folders: str) -> None:
 
 def read_connections(spark: SparkSession, path: str) -> DataFrame:
     """Read capture files into typed records. Bad fields become null, and blank lines give no row."""
-    line = F.col("raw_line")
-    return read_lines(spark, path).where(~is_blank(line)).select("data_set", "file_name", parse_line(line))
-
-
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's typed fields, ``n_fields``, and a ``reason`` and ``column_name`` if it is rejected."""
-    line = F.col("raw_line")
-    parsed = lines.select("*", parse_line(line)).withColumns({"n_fields": field_count(line), "faulty": first_faulty_feature()})
-    return parsed.withColumns(rejection(line, F.col("n_fields"), F.col("faulty"))).drop("faulty")
+    return with_fields(read_lines(spark, path).where(~is_blank(F.col("raw_line")))).drop("raw_line")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -97,7 +89,7 @@ class ConnectionStore:
         if "line_id" not in lines.columns:
             lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
         rejected = F.col("reason").isNotNull()
-        stored = validate_lines(lines).withColumns(
+        stored = with_verdict(lines).withColumns(
             {"raw_line": F.when(rejected, F.col("raw_line")), "status": F.when(rejected, "quarantined").otherwise("accepted")}
         )
         with target.publishing() as draft:
