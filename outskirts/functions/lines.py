@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.functions.vectors import literal_array
+from outskirts.functions.vectors import first_gap, literal_array
 from outskirts.schema import FEATURES, FIELD_TYPES, FIELDS, ddl
 
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -57,18 +57,6 @@ def with_verdict(lines: DataFrame) -> DataFrame:
         .otherwise("bad_number")
     )
     column_name = F.when(n_fields == len(FIELDS), F.get(literal_array(FEATURES, "string"), faulty))
-    return (
-        with_fields(lines)
-        .withColumns({"n_fields": n_commas + 1, "faulty": _first_faulty_feature()})
-        .withColumns({"reason": reason, "column_name": column_name})
-        .drop("faulty")
-    )
-
-
-def _first_faulty_feature() -> Column:
-    """Return the position, from 0, of the first parsed feature that is null or not finite; else null."""
-    cases = []
-    for position, name in enumerate(FEATURES):
-        not_finite = f"NOT abs(`{name}`) < double('inf')" if FIELD_TYPES[name] == "double" else "false"
-        cases.append(f"WHEN `{name}` IS NULL OR {not_finite} THEN {position}")
-    return F.expr(f"CASE {' '.join(cases)} END")
+    parsed = with_fields(lines)
+    located = parsed.withColumns({"n_fields": n_commas + 1, "faulty": first_gap(parsed, FEATURES)})
+    return located.withColumns({"reason": reason, "column_name": column_name}).drop("faulty")

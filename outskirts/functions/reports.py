@@ -17,8 +17,6 @@ STAMP_FORMAT = "%Y%m%d%H%M"
 
 _NAME = r"(?s)\Aresults(?!0000)([0-9]{12})_.*\.txt\z"
 _TITLE = r"(?s)\A(.*?) \(([0-9]{1,9})\)(.*)\z"
-# Where year, month, day, hour and minute stand in a stamp: (start, length).
-_STAMP_PARTS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))
 
 
 def report_name(title: str, at: datetime) -> str:
@@ -34,13 +32,12 @@ def report_text(title: str, score: float, seconds: float) -> str:
 def name_time(file_path: Column) -> Column:
     """Return the time in a report's name; null for any other name and for impossible times."""
     stamp = F.regexp_extract(F.substring_index(file_path, "/", -1), _NAME, 1)
-    parts = (F.substring(stamp, start, length).try_cast("int") for start, length in _STAMP_PARTS)
-    return F.try_make_timestamp_ntz(*parts, F.lit(0))
+    return F.regexp_replace(stamp, "(....)(..)(..)(..)(..)", "$1-$2-$3 $4:$5").try_cast("timestamp_ntz")
 
 
 def report_lines(content: Column) -> Column:
     """Return a file's first three lines, followed by whatever comes after them."""
-    return F.split(content, r"\r?\n", 4)
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n", 4)
 
 
 def has_three_lines(lines: Column) -> Column:
@@ -59,6 +56,5 @@ def title_technique(title: Column) -> Column:
 
 
 def line_value(line: Column, name: str) -> Column:
-    """Return the finite number of a line that is exactly ``<name>=<number>``, or null."""
-    number = F.regexp_extract(line, rf"\A{name}=({NUMBER})\z", 1).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    """Return the number of a line that is exactly ``<name>=<number>``, or null. It may overflow to infinity."""
+    return F.regexp_extract(line, rf"\A{name}=({NUMBER})\z", 1).try_cast("double")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +29,22 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
 
 
-def all_filled(rows: DataFrame, columns: Iterable[str]) -> Column:
-    """Whether none of the columns is null, NaN or infinite. Never null itself."""
+def _filled_sql(rows: DataFrame, columns: Iterable[str]) -> Iterator[str]:
     types = dict(rows.dtypes)
-    checks = ["true"]
     for name in columns:
-        checks.append(f"{quoted(name)} IS NOT NULL")
-        if types.get(name) in ("float", "double"):
-            checks.append(f"abs({quoted(name)}) < double('inf')")
-    return F.expr(" AND ".join(checks))
+        finite = f" AND abs({quoted(name)}) < double('inf')" if types.get(name) in ("float", "double") else ""
+        yield f"{quoted(name)} IS NOT NULL{finite}"
+
+
+def all_filled(rows: DataFrame, columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null, NaN or infinite. Never null itself."""
+    return F.expr(" AND ".join(_filled_sql(rows, columns)))
+
+
+def first_gap(rows: DataFrame, columns: Iterable[str]) -> Column:
+    """Return the position, from 0, of the first column that is null, NaN or infinite; else null."""
+    cases = (f"WHEN NOT ({filled}) THEN {position}" for position, filled in enumerate(_filled_sql(rows, columns)))
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def doubles(columns: Iterable[str]) -> Column:
@@ -67,12 +74,14 @@ def one_hot_pieces(position: Column, heights: Sequence[float]) -> list[Column]:
     return [F.array_repeat(zero, position - 1), F.array(height), F.array_repeat(zero, n_after)]
 
 
+def gaps_sql(columns: Sequence[str], point: Sequence[float]) -> list[str]:
+    """Return SQL for each column's difference from a fixed point, in doubles so that nothing overflows."""
+    return [f"(double({quoted(name)}) - {float(value)!r}D)" for name, value in zip(columns, point, strict=True)]
+
+
 def distance_to(columns: Sequence[str], center: Sequence[float]) -> Column:
     """Return the Euclidean distance between the columns of a row and one fixed center."""
-    gaps = (
-        f"(double({quoted(name)}) - {float(value)!r}D)" for name, value in zip(columns, center, strict=True)
-    )
-    return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})")
+    return F.expr(f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps_sql(columns, center))})")
 
 
 def slotwise(aggregate: str, column: str, width: int) -> Column:

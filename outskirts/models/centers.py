@@ -8,6 +8,8 @@ import numpy as np
 
 from outskirts.models.tiles import Tile
 
+CONDENSE_DRAWS = 4
+
 
 class Model(Protocol):
     """A fitted clustering: a center per cluster, and a rule that picks a cluster for a vector."""
@@ -113,10 +115,12 @@ class ClusterTotals:
         self.sums[:, tile.slots] += membership @ tile.values
         return self
 
-    def means(self, fallback: np.ndarray) -> np.ndarray:
-        """Return each cluster's mean vector, or its row of ``fallback`` if it is empty."""
-        counts = self.counts[:, None]
-        return np.divide(self.sums, counts, out=fallback.copy(), where=counts > 0)
+    def means(self, centers: np.ndarray) -> np.ndarray:
+        """Move the ``centers`` that the distances were taken from to their clusters' means.
+
+        One that has no records, or only copies of itself, stays exactly where it is.
+        """
+        return np.divide(self.sums, self.counts[:, None], out=centers.copy(), where=self.sum_sq_dist[:, None] > 0)
 
     def score(self, k: int) -> float:
         """Return the clusters' mean distances, summed and divided by ``k``."""
@@ -124,6 +128,20 @@ class ClusterTotals:
         return float((self.sum_dist[filled] / self.counts[filled]).sum() / k)
 
 
+def condense(points: Tile, size: int, rng: np.random.Generator) -> Tile:
+    """Replace weighted whole vectors by at most ``size`` weighted means that cover them, outliers included."""
+    if len(points.values) <= size:
+        return points
+    picked, chances = np.empty(0, dtype=np.intp), points.weights
+    for _ in range(CONDENSE_DRAWS):
+        if chances.any():
+            picked = np.union1d(picked, rng.choice(len(chances), size // CONDENSE_DRAWS, p=chances / chances.sum()))
+            model = Centers(points.values[picked])
+            chances = points.weights * model.assign(points)[1] ** 2
+    totals = ClusterTotals.zeros(*model.centers.shape).add(points, model)
+    return Tile.of(totals.means(model.centers), totals.counts).take(totals.counts > 0)
+
+
 def spread_centers(points: Tile, k: int, rng: np.random.Generator) -> np.ndarray:
     """Pick up to ``k`` different points of a small set by greedy k-means++."""
     vectors, weights = points.values, points.weights

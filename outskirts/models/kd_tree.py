@@ -1,4 +1,4 @@
-"""A k-d tree that cuts a vector space into cells, and knows which cells a ball can touch."""
+"""A k-d tree that cuts a vector space into cells, and the neighbor search within one task."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from outskirts.models.centers import squared_norms
+from outskirts.models.centers import rounding_bound, squared_norms
+from outskirts.models.tiles import positions_by_key, row_keys
 
 SPLIT_SAMPLE = 256
-FRONTIER_ROWS = 16_384
+FRONTIER_ROWS = 4096
+LEAF_ROWS = 256
+VISIT_ROWS = 512
 
 
 class KdTree:
@@ -76,3 +79,54 @@ def _widest_split(points: np.ndarray, rows: np.ndarray, min_rows: int) -> tuple[
     slot = int(sample.var(axis=0).argmax())
     cut = sample[:, slot].mean()
     return (slot, cut) if sample[:, slot].min() <= cut < sample[:, slot].max() else None
+
+
+def search(queries: np.ndarray, points: np.ndarray, radii: np.ndarray, n: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """Find each query's ``n`` nearest points within its radius, up to a factor of ``slack``.
+
+    Returns their positions and distances, nearest first. An unfilled place has -1 and the radius.
+    """
+    # No query needs more than n copies of a vector, and a flood of them could not be split.
+    keys = row_keys(points)
+    order = np.argsort(keys, kind="stable")
+    kept = np.append(order[:n], order[n:][keys[order[n:]] != keys[order[:-n]]])
+    tree = KdTree(points[kept], LEAF_ROWS, n)
+    members = {leaf: kept[rows] for leaf, rows in positions_by_key(tree.locate(points[kept]))}
+    corners = ([extreme(points[rows], axis=0) for rows in members.values()] for extreme in (np.min, np.max))
+    tree.set_boxes(list(members), *corners)
+
+    chosen, dists = np.full((len(queries), n), -1), np.repeat(radii[:, None], n, axis=1)
+
+    def visit(rows: np.ndarray, leaves: np.ndarray) -> None:
+        for leaf, positions in positions_by_key(leaves):
+            for start in range(0, len(positions), VISIT_ROWS):
+                part = rows[positions[start : start + VISIT_ROWS]]
+                columns, new_dists = _closest(queries[part], points[members[leaf]], n)
+                merged = np.hstack([dists[part], new_dists])
+                best = np.arange(len(part))[:, None], np.argsort(merged, axis=1, kind="stable")[:, :n]
+                dists[part], chosen[part] = merged[best], np.hstack([chosen[part], members[leaf][columns]])[best]
+
+    home = tree.locate(queries)
+    visit(np.arange(len(queries)), home)
+    rows, leaves = map(np.concatenate, zip(*tree.reach(queries, dists[:, -1] / slack), strict=True))
+    visit(rows[leaves != home[rows]], leaves[leaves != home[rows]])
+    return chosen, dists
+
+
+def _closest(queries: np.ndarray, points: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the positions and exact distances of a few points per query, among them its ``n`` nearest."""
+    near_queries, near_points = queries - points[0], points - points[0]
+    ranking = near_queries @ (-2 * near_points.T)
+    ranking += squared_norms(near_points)
+    rows, columns, limit = np.arange(len(queries)), [], np.inf
+    while len(columns) < len(points):
+        best = ranking.argmin(axis=1)
+        lowest = ranking[rows, best]
+        if not (lowest <= limit).any():
+            break
+        columns.append(best)
+        ranking[rows, best] = np.inf
+        if len(columns) == n:
+            # Further points are taken as long as rounding alone could have ranked them too low.
+            limit = lowest + rounding_bound(points.shape[1]) * (2 * squared_norms(near_queries) + np.abs(lowest))
+    return np.transpose(columns), np.sqrt([squared_norms(queries - points[column]) for column in columns]).T

@@ -17,7 +17,7 @@ from outskirts.models.tiles import Tile
 PRODUCT_ROWS = 512
 DIRECT_INVERSE_WIDTH = 32
 # A component this far behind the best, in log density, adds nothing that a double can hold.
-NEGLIGIBLE = -100.0
+NEGLIGIBLE = -50.0
 
 
 def slot_products(tile: Tile, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -37,14 +37,16 @@ def slot_products(tile: Tile, width: int) -> Iterator[tuple[slice, np.ndarray, n
         yield rows, slots[high] * (slots[high] + 1) // 2 + slots[low], products
 
 
-def to_posteriors(log_densities: np.ndarray) -> np.ndarray:
-    """Turn a components-by-rows matrix into posteriors in place; return the log mixture densities."""
+def posteriors(log_densities: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From weighted log densities, components by rows, return the components that matter to any row,
+    their posteriors, and each row's log mixture density.
+    """
     peak = log_densities.max(axis=0)
-    log_densities -= peak
-    np.exp(np.maximum(log_densities, NEGLIGIBLE, out=log_densities), out=log_densities)
-    total = log_densities.sum(axis=0)
-    log_densities /= total
-    return peak + np.log(total)
+    active = np.flatnonzero((log_densities >= peak + NEGLIGIBLE).any(axis=1))
+    # The floor keeps denormal numbers, which are very slow, out of the products that follow.
+    shares = np.exp(np.maximum(log_densities[active] - peak, 2 * NEGLIGIBLE))
+    total = shares.sum(axis=0)
+    return active, shares / total, peak + np.log(total)
 
 
 def whiteners(covariances: np.ndarray) -> np.ndarray:

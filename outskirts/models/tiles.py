@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,9 @@ import pyarrow as pa
 
 TILE_ROWS = 2048
 TILE_CELLS = 1 << 20
+CHUNK_BYTES = 32 << 20
+
+TILE_SCHEMA = "slots binary, values binary, weights binary"
 
 
 class Tile(NamedTuple):
@@ -27,6 +30,16 @@ class Tile(NamedTuple):
         """Wrap whole vectors, keeping every slot."""
         return cls(np.arange(vectors.shape[1]), vectors, np.ones(len(vectors)) if weights is None else weights)
 
+    @classmethod
+    def from_row(cls, batch: pa.RecordBatch, row: int) -> Tile:
+        """View a row that :meth:`to_row` made as a tile again."""
+        slots, values, weights = (np.frombuffer(batch[name][row].as_buffer()) for name in cls._fields)
+        return cls(slots.view(np.int64), values.reshape(len(weights), len(slots)), weights)
+
+    def to_row(self) -> pa.RecordBatch:
+        """Return the tile as one row of ``TILE_SCHEMA``."""
+        return pa.record_batch([[part.tobytes()] for part in self], self._fields)
+
     def take(self, rows: np.ndarray | slice) -> Tile:
         """Return the tile of the chosen rows."""
         return Tile(self.slots, self.values[rows], self.weights[rows])
@@ -68,6 +81,39 @@ class Layout(NamedTuple):
             vectors /= self.divisors
             yield Tile.of(vectors, None if weights is None else weights[start : start + step])
 
+    def folded_tiles(self, packed: np.ndarray) -> Iterator[Tile]:
+        """Unfold records into compact tiles that hold equal ones once, with a weight.
+
+        The sort that finds them also brings like categories together, so each tile uses few slots.
+        """
+        _, firsts, copies = np.unique(row_keys(packed), return_index=True, return_counts=True)
+        return map(Tile.compact, self.tiles(packed[firsts], copies.astype(float)))
+
+
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather a task's batches into tables that are worth sorting or indexing, yet of bounded size."""
+    pending, size = [], 0
+    for batch in filter(len, batches):
+        pending.append(batch)
+        size += batch.nbytes
+        if size >= CHUNK_BYTES:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
+def row_keys(matrix: np.ndarray) -> np.ndarray:
+    """View each row as one string of bytes, which sorts and compares far faster than its numbers."""
+    return np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
+
+
+def positions_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield each different key with the positions that hold it."""
+    order = np.argsort(keys, kind="stable")
+    different, starts = np.unique(keys[order], return_index=True)
+    return zip(different, np.split(order, starts[1:]), strict=False)
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View equally long Arrow lists as the rows of a matrix. Null lists are left out."""

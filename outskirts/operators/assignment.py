@@ -38,10 +38,16 @@ class Clustering:
         A center holds unscaled numerics and has its categories beside it, and is put into ``space``
         just like a record.
         """
-        numerics = [f"center[{slot}] AS {quoted(name)}" for slot, name in enumerate(space.numerics)]
-        encoded = centers.selectExpr("*", *numerics).select("k", "cluster_no", space.vector())
+        numerics = [f"get(center, {slot}) AS {quoted(name)}" for slot, name in enumerate(space.numerics)]
+        records = centers.selectExpr("*", *numerics)
+        is_sound = space.is_usable(records) & (F.size("center") == len(numerics))
+        encoded = records.select("k", "cluster_no", F.when(is_sound, space.vector()).alias("vector"))
+        given = collect_bounded(encoded, MAX_CENTERS, "centers")
+        if any(row.vector is None for row in given):
+            raise ValueError(f"every center needs {len(numerics)} finite numbers, and its categories if they are encoded")
+
         models = {}
-        for k, rows in groupby(sorted(collect_bounded(encoded, MAX_CENTERS, "centers")), lambda row: row.k):
+        for k, rows in groupby(sorted(given), lambda row: row.k):
             _, numbers, vectors = zip(*rows, strict=True)
             if numbers != tuple(range(min(len(numbers), k))):
                 raise ValueError(f"the centers for k={k} must be numbered from 0, below k and without gaps")

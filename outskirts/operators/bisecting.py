@@ -38,7 +38,7 @@ def fit_tree(blocks: VectorBlocks, k: int, seed: int = SEED, stopping: Stopping
 
     for passes_left in reversed(range(stopping.max_iterations)):
         totals = _node_totals(blocks, tree)
-        means, filled = totals.means(tree.nodes), totals.counts > 0
+        means, filled = totals.sums / np.maximum(totals.counts, 1)[:, None], totals.counts > 0
         if filled.all() and stopping.settled(tree.nodes, means, totals.counts, totals.sum_sq_dist[0]):
             break
         # A move can empty a node, so the last pass, which no other checks, moves nothing.

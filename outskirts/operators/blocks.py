@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.models.centers import ClusterTotals, Model
-from outskirts.models.tiles import Layout, Tile, to_lists, to_matrix
+from outskirts.models.tiles import TILE_SCHEMA, Layout, Tile, chunks, row_keys, to_lists, to_matrix
 from outskirts.operators.encoding import VectorSpace, usable_rows
 from outskirts.operators.ranking import top_per_group
 from outskirts.runtime import cached, share
 
-# A task sorts this many cells at a time, to fold equal records and bring like categories together.
-SORT_CELLS = 1 << 22
 # Partial results of all tasks are fetched directly up to this size, and merged by a shuffle beyond it.
 DIRECT_RESULT_BYTES = 320 << 20
 
@@ -41,9 +39,7 @@ class VectorBlocks:
         self.spark = rows.sparkSession
         self.width = len(layout.divisors)
         self._n_tasks = packed.rdd.getNumPartitions()
-        self._tiles = packed.mapInArrow(
-            lambda batches: _pack(batches, layout), "slots binary, values binary, weights binary"
-        )
+        self._tiles = packed.mapInArrow(lambda batches: _pack(batches, layout), TILE_SCHEMA)
 
     @classmethod
     @contextmanager
@@ -73,8 +69,7 @@ class VectorBlocks:
 
         partials = self.map(task, "line long, values array<double>")
         if self._too_large_to_fetch(shape):
-            summed = vector_to_array(Summarizer.sum(array_to_vector("values")))
-            partials = partials.groupBy("line").agg(summed.alias("values"))
+            partials = partials.groupBy("line").applyInArrow(_add_partials, partials.schema)
         fetched = partials.toArrow()
         shared.destroy()
 
@@ -105,13 +100,16 @@ class VectorBlocks:
 
         def task(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
             winners = {seed: (np.empty(0), np.empty((0, width))) for seed in seeds}
+            seen: Counter[int] = Counter()
             for tile in tiles:
                 rates = tile.weights * (shared.value.assign(tile)[1] ** 2 if shared.value else 1.0)
                 eligible = np.flatnonzero(rates)
-                # Seeding by content makes a retried task draw exactly what the lost one drew.
+                # A retried task draws exactly what the lost one drew, in whatever order its tiles come.
                 content = zlib.crc32(tile.values)
+                seen[content] += 1
+                tile_id = TaskContext.get().partitionId(), content, seen[content]
                 for seed, (waits, vectors) in winners.items():
-                    new_waits = np.random.default_rng([seed, content]).exponential(1 / rates[eligible])
+                    new_waits = np.random.default_rng([seed, *tile_id]).exponential(1 / rates[eligible])
                     early = np.argsort(new_waits)[:size]
                     entrants = tile.take(eligible[early]).vectors(width)
                     winners[seed] = _earliest(np.append(waits, new_waits[early]), np.vstack([vectors, entrants]), size)
@@ -133,39 +131,21 @@ class VectorBlocks:
         return self._n_tasks * shape[0] * shape[1] * 8 > DIRECT_RESULT_BYTES
 
 
-def _different_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return where each different row first stands and how often it occurs, ordered by content."""
-    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}")
-    return np.unique(as_bytes.ravel(), return_index=True, return_counts=True)[1:]
+def _add_partials(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(to_matrix(batch["values"]).sum(axis=0, keepdims=True) for batch in batches)
+    yield pa.record_batch({"line": pa.repeat(key[0], 1), "values": to_lists(total)})
 
 
 def _earliest(waits: np.ndarray, vectors: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Keep the ``size`` different vectors with the shortest waits."""
     order = np.argsort(waits)
-    kept = order[np.sort(_different_rows(vectors[order])[0])[:size]] if len(order) else order
+    kept = order[np.sort(np.unique(row_keys(vectors[order]), return_index=True)[1])[:size]] if len(order) else order
     return waits[kept], vectors[kept]
 
 
-def _sort_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    pending: list[np.ndarray] = []
-    for batch in filter(len, batches):
-        pending.append(to_matrix(batch["packed"]))
-        if sum(part.size for part in pending) >= SORT_CELLS:
-            yield np.vstack(pending)
-            pending = []
-    if pending:
-        yield np.vstack(pending)
-
-
 def _pack(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    for packed in _sort_runs(batches):
-        firsts, copies = _different_rows(packed)
-        for tile in layout.tiles(packed[firsts], copies.astype(float)):
-            yield pa.record_batch({name: [part.tobytes()] for name, part in tile.compact()._asdict().items()})
+    return (tile.to_row() for chunk in chunks(batches) for tile in layout.folded_tiles(to_matrix(chunk["packed"])))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
-    for batch in batches:
-        for row in zip(*batch.columns, strict=True):
-            slots, values, weights = (np.frombuffer(cell.as_buffer()) for cell in row)
-            yield Tile(slots.view(np.int64), values.reshape(len(weights), len(slots)), weights)
+    return (Tile.from_row(batch, row) for batch in batches for row in range(len(batch)))

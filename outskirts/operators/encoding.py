@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from outskirts.functions.vectors import all_filled, doubles, is_finite, literal_array, one_hot_pieces, scaled_doubles
+from outskirts.functions.vectors import (
+    all_filled,
+    doubles,
+    gaps_sql,
+    is_finite,
+    literal_array,
+    one_hot_pieces,
+    scaled_doubles,
+    slotwise,
+)
 from outskirts.models.tiles import Layout
 from outskirts.operators.ranking import running_totals
-from outskirts.runtime import collect_bounded, concurrently
+from outskirts.runtime import collect_bounded
 from outskirts.schema import CATEGORIES, NUMERICS
 
 # Every center has a slot per category, so a column of identifiers must not be one-hot encoded.
 MAX_CATEGORIES = 100_000
+TYPICAL_VALUE_ROWS = 15
 
 
 class VectorSpace(Protocol):
@@ -164,62 +173,63 @@ def with_features(rows: DataFrame, space: VectorSpace) -> DataFrame:
     return usable_rows(rows, space).withColumn("features", space.vector())
 
 
-def category_counts(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Count the rows with each value of each category column, in one pass."""
-    values = rows.select(*categories).unpivot([], list(categories), "column_name", "category")
-    return values.groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
-
-
 def category_dictionary(rows: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Number each column's values from 0, commonest first and ties by code point, however many there are."""
-    counts = category_counts(rows, categories).withColumn("entries", F.lit(1))
+    counts = (
+        rows.unpivot([], list(categories), "column_name", "category")
+        .groupBy("column_name", "category")
+        .agg(F.count("*").alias("n_rows"), F.lit(1).alias("entries"))
+    )
     ranked = running_totals(counts, ["column_name"], [F.desc("n_rows"), "category"], ["entries"])
     index = (F.col("entries_so_far") - 1).cast("int").alias("category_index")
     return ranked.select("column_name", "category", "n_rows", index)
 
 
 def learn_space(
-    rows: DataFrame,
-    numerics: Sequence[str] = NUMERICS,
-    categories: Sequence[str] = CATEGORIES,
-    *,
-    scaled: bool,
+    rows: DataFrame, numerics: Sequence[str] = NUMERICS, categories: Sequence[str] = CATEGORIES, *, scaled: bool
 ) -> FeatureSpace:
-    """Learn the category values and, if ``scaled``, each slot's sample standard deviation.
+    """Learn, in one pass, the category values and, if ``scaled``, each slot's sample standard deviation.
 
     Rows with a gap in any of the columns are left out. Values are ordered as in
     :func:`category_dictionary`. The deviation of a 0/1 slot follows from its count, so no one-hot
     vector is ever built for this.
     """
+    if not categories and not scaled:
+        return FeatureSpace(list(numerics))
     complete = rows.where(all_filled(rows, [*numerics, *categories]))
-    counts, deviations = concurrently(
-        rows.sparkSession,
-        lambda: _counts_by_column(complete, categories) if categories else {},
-        lambda: _deviations(complete, numerics) if scaled else None,
+    entries = _moments_by_category(complete, numerics if scaled else (), categories)
+    by_column = {name: [entry for entry in entries if entry.column_name == name] for name in categories}
+    space = FeatureSpace(list(numerics), {name: [entry.category for entry in own] for name, own in by_column.items()})
+    if not scaled:
+        return space
+
+    # The values of any one column cover every row exactly once.
+    covering = by_column[categories[0]] if categories else entries
+    n = sum(entry.moments[0] for entry in covering)
+    if n < 2:
+        return replace(space, deviations=[0.0] * space.width)
+    sums, squares = np.sum([entry.moments[1:] for entry in covering], axis=0).reshape(-1, 2).T
+    ones = np.array([entry.moments[0] for own in by_column.values() for entry in own])
+    scatter = np.append(np.maximum(squares - sums * sums / n, 0), ones * (n - ones) / n)
+    return replace(space, deviations=np.sqrt(scatter / (n - 1)).tolist())
+
+
+def _moments_by_category(rows: DataFrame, numerics: Sequence[str], categories: Sequence[str]) -> list[Row]:
+    """Return, per category value and commonest first, the count and each numeric's sum and sum of squares.
+
+    Numerics are measured from a typical value. That keeps the sums from cancelling in the variance,
+    and makes them exactly 0 for a constant column.
+    """
+    first_rows = rows.select(doubles(numerics)).take(TYPICAL_VALUE_ROWS) if numerics else []
+    typical = np.sort([row[0] for row in first_rows] or [[0.0] * len(numerics)], axis=0)[len(first_rows) // 2]
+    sums = ["double(count(*))", *(f"sum({gap}), sum({gap} * {gap})" for gap in gaps_sql(numerics, typical))]
+    moments = rows.groupBy(*categories).agg(F.expr(f"array({', '.join(sums)})").alias("moments"))
+    if not categories:
+        return [moments.first()]
+    by_value = (
+        moments.unpivot("moments", list(categories), "column_name", "category")
+        .groupBy("column_name", "category")
+        .agg(slotwise("sum", "moments", 1 + 2 * len(numerics)).alias("moments"))
     )
-    if scaled:
-        for by_value in counts.values():
-            n = sum(by_value.values())
-            deviations += [math.sqrt(m * (n - m) / (n * (n - 1))) if m < n else 0.0 for m in by_value.values()]
-    return FeatureSpace(list(numerics), {name: list(by_value) for name, by_value in counts.items()}, deviations)
-
-
-def _counts_by_column(rows: DataFrame, categories: Sequence[str]) -> dict[str, dict[str, int]]:
-    entries = collect_bounded(category_counts(rows, categories), MAX_CATEGORIES, "category values to encode")
-    counts: dict[str, dict[str, int]] = {name: {} for name in categories}
-    for entry in sorted(entries, key=lambda entry: (-entry.n_rows, entry.category)):
-        counts[entry.column_name][entry.category] = entry.n_rows
-    return counts
-
-
-def sample_deviation(value: Column) -> Column:
-    """Aggregate to the sample standard deviation: exactly 0 for equal values, null for fewer than two."""
-    constant = (F.min(value) == F.max(value)) & (F.count(value) > 1)
-    return F.when(constant, 0.0).otherwise(F.stddev_samp(value))
-
-
-def _deviations(rows: DataFrame, numerics: Sequence[str]) -> list[float]:
-    values = rows.select(F.posexplode(doubles(numerics)).alias("slot", "value"))
-    by_slot = values.groupBy("slot").agg(sample_deviation(F.col("value")))
-    found = dict(collect_bounded(by_slot, len(numerics), "numeric columns"))
-    return [found.get(slot) or 0.0 for slot in range(len(numerics))]
+    entries = collect_bounded(by_value, MAX_CATEGORIES, "category values to encode")
+    return sorted(entries, key=lambda entry: (-entry.moments[0], entry.category))

@@ -1,179 +1,205 @@
-"""One small K-means model per group, such as per service, for any number and size of groups.
+"""One small K-means detector per group, such as per service, for any number and size of groups.
 
-The models stay in a table and are never collected. A group that fits into one shard is fitted in a
-single task. A larger one is condensed shard by shard until it fits, which gives its start, and is
-then refined over all its shards.
+The models are a table that is joined to the data, and no record is shuffled while that table is small
+enough to broadcast. Each task reduces its share of a group to a few vectors, and those are merged in
+levels, so that a group with a third of all records is no harder than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from outskirts.functions.vectors import slotwise
-from outskirts.models.centers import Centers, ClusterTotals, cluster_points, spread_centers
-from outskirts.models.tiles import Tile, to_lists, to_matrix
+from outskirts.models.centers import Centers, ClusterTotals, cluster_points, condense
+from outskirts.models.tiles import TILE_SCHEMA, Tile, chunks, positions_by_key, to_matrix
+from outskirts.operators.encoding import VectorSpace, usable_rows
 from outskirts.operators.kmeans import SEED, Stopping
-from outskirts.operators.sharding import Shards
-from outskirts.runtime import broadcast_if_small, cached, checkpoint
-
-SHARD_ROWS = 32_768
-CONDENSED_PER_CLUSTER = 8
-
-
-def fit_per_group(
-    rows: DataFrame, group: str, k: int, width: int, seed: int = SEED, stopping: Stopping = Stopping()
-) -> DataFrame:
-    """Fit K-means to the ``features`` of each group; rows also need a unique ``record_id``.
-
-    The result has a row per group and center: ``cluster_no``, ``center``, and the count ``n_rows`` and
-    largest distance ``threshold`` of the records nearest to it.
-    """
-    rows = rows.select(group, "record_id", "features")
-    shards = Shards(rows, group, SHARD_ROWS)
-    with cached(shards.split(rows, "record_id").repartition(group, "shard")) as sharded:
-        centers = checkpoint(_starting_centers(sharded, shards, k, seed, stopping))
-        for _ in range(stopping.max_iterations):
-            moving = centers.where(~F.col("settled"))
-            if moving.isEmpty():
-                break
-            moved = _move_to_means(sharded, shards, moving, width, stopping)
-            centers = checkpoint(centers.where("settled").unionByName(moved).hint("rebalance"))
-
-        def measure(points: Tile, model: Centers) -> dict:
-            cluster, dist = model.assign(points)
-            largest = np.zeros(len(model.centers))
-            np.maximum.at(largest, cluster, dist)
-            return {"n_rows": np.bincount(cluster, minlength=len(largest)), "threshold": largest}
-
-        measured = (
-            _per_cluster(sharded, shards, centers, measure, "n_rows bigint, threshold double")
-            .groupBy(group, "cluster_no")
-            .agg(F.sum("n_rows").alias("n_rows"), F.max("threshold").alias("threshold"))
+from outskirts.runtime import broadcast_if_small, cached
+
+SUMMARY_PER_CLUSTER = 16
+# The results of at most this many tasks are merged in one step.
+FAN_IN = 256
+
+
+@dataclass(frozen=True)
+class GroupDetectors:
+    """A detector for each value of the column ``group``, held as a row of ``table``."""
+
+    space: VectorSpace
+    group: str
+    table: DataFrame
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, space: VectorSpace, group: str, k: int, seed: int = SEED, stopping: Stopping = Stopping()
+    ) -> GroupDetectors:
+        """Fit up to ``k`` centers to each group's records and learn their thresholds. Null is no group."""
+        packed = usable_rows(rows.dropna(subset=group), space).select(F.col(group).alias("key"), space.packed())
+        fitting = _Fitting(space.width, packed.schema["key"].dataType.simpleString(), packed.rdd.getNumPartitions())
+        with cached(fitting.tiles(packed, space)) as tiles:
+            models = broadcast_if_small(fitting.start(tiles, k, seed))
+            for _ in range(stopping.max_iterations):
+                moving = models.where(~F.col("settled"))
+                if moving.isEmpty():
+                    break
+                moved = fitting.move(tiles.join(moving, "key"), stopping)
+                models = broadcast_if_small(models.where("settled").unionByName(moved))
+            return cls(space, group, broadcast_if_small(fitting.measure(tiles.join(models, "key"))))
+
+    def clusters(self) -> DataFrame:
+        """Return a row per group and center, with its training records' count and largest distance."""
+        zipped = F.arrays_zip("center", "n_rows", "threshold")
+        numbered = self.table.select(F.col("key").alias(self.group), F.posexplode(zipped).alias("cluster_no", "own"))
+        return numbered.select(self.group, "cluster_no", "own.*")
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add ``cluster_no``, ``dist``, ``threshold`` and ``anomaly`` to the records whose group has a model."""
+        layout, width = self.space.layout(), self.space.width
+
+        @F.arrow_udf("array<struct<cluster_no: int, dist: double>>")
+        def place(vectors: pa.Array, models: pa.Array) -> pa.Array:
+            matrix, models = to_matrix(vectors), models.dictionary_encode()
+            clusters, dists = np.empty(len(matrix), np.int32), np.empty(len(matrix))
+            for number, own in positions_by_key(models.indices.to_numpy()):
+                by_tile = map(_centers(models.dictionary[number], width).assign, layout.tiles(matrix[own]))
+                clusters[own], dists[own] = map(np.concatenate, zip(*by_tile, strict=True))
+            placed = pa.StructArray.from_arrays([clusters, dists], ["cluster_no", "dist"])
+            return pa.ListArray.from_arrays(np.arange(len(placed) + 1), placed)
+
+        models = self.table.select(F.col("key").alias(self.group), "model", F.col("threshold").alias("thresholds"))
+        return (
+            usable_rows(rows, self.space)
+            .join(models, self.group)
+            .select(*rows.columns, "thresholds", F.inline(place(self.space.packed(), "model")))
+            .withColumn("threshold", F.col("thresholds")[F.col("cluster_no")])
+            .withColumn("anomaly", (F.col("dist") > F.col("threshold")).cast("int"))
+            .drop("thresholds")
         )
-        return checkpoint(centers.drop("settled").join(measured, [group, "cluster_no"]))
 
+    def without_model(self, rows: DataFrame) -> DataFrame:
+        """Return the usable records of the groups that training lacks."""
+        known = self.table.select(F.col("key").alias(self.group))
+        return usable_rows(rows.dropna(subset=self.group), self.space).join(known, self.group, "left_anti")
 
-def judge_per_group(rows: DataFrame, group: str, models: DataFrame) -> DataFrame:
-    """Add ``cluster_no``, ``dist``, ``threshold`` and ``anomaly`` by the model of each row's own group.
 
-    All four are null for the rows of a group without a model.
-    """
-    added = StructType.fromDDL("cluster_no int, dist double, threshold double")
-    shards = Shards(rows, group, SHARD_ROWS)
+def _centers(model: pa.BinaryScalar, width: int) -> Centers:
+    return Centers(np.frombuffer(model.as_buffer()).reshape(-1, width))
 
-    def judge(records: pa.Table, model: pa.Table) -> pa.Table:
-        cluster, dist = pa.nulls(len(records), pa.int64()), pa.nulls(len(records), pa.float64())
-        model = model.sort_by("cluster_no")
-        if len(records) and len(model):
-            cluster, dist = Centers(to_matrix(model["center"])).assign(Tile.of(to_matrix(records["features"])))
-        return (
-            records.drop_columns("shard")
-            .append_column("cluster_no", model["cluster_no"].take(cluster))
-            .append_column("dist", pa.array(dist))
-            .append_column("threshold", model["threshold"].take(cluster))
-        )
 
-    judged = (
-        shards.split(rows, "record_id")
-        .groupBy(group, "shard")
-        .cogroup(shards.replicate(models).groupBy(group, "shard"))
-        .applyInArrow(judge, StructType([*rows.schema.toNullable(), *added]))
-    )
-    return judged.withColumn("anomaly", (F.col("dist") > F.col("threshold")).cast("int"))
-
-
-def _starting_centers(sharded: DataFrame, shards: Shards, k: int, seed: int, stopping: Stopping) -> DataFrame:
-    """Cluster each group in one task, after condensing those that have several shards."""
-    group = shards.key
-
-    def weighted(table: pa.Table) -> Tile:
-        ordered = table.sort_by("record_id")
-        return Tile.of(to_matrix(ordered["features"]), ordered["weight"].to_numpy())
-
-    def condense(key: tuple, table: pa.Table) -> pa.Table:
-        points = weighted(table)
-        size = min(CONDENSED_PER_CLUSTER * k, shard_rows // 2)
-        model = Centers(spread_centers(points, size, np.random.default_rng(seed)))
-        totals = ClusterTotals.zeros(*model.centers.shape).add(points, model)
-        ids = np.sort(table["record_id"].to_numpy())[: len(totals.counts)]
-        return _with_key(group, key, record_id=ids, features=to_lists(totals.means(model.centers)), weight=totals.counts)
-
-    def fit(key: tuple, table: pa.Table) -> pa.Table:
-        centers = cluster_points(weighted(table), k, np.random.default_rng(seed), stopping.max_iterations).centers
-        return _with_key(group, key, cluster_no=np.arange(len(centers), dtype=np.int32), center=to_lists(centers))
-
-    shard_rows = SHARD_ROWS
-    point_schema = _keyed_schema(sharded, group, "record_id bigint, features array<double>, weight double")
-    center_schema = _keyed_schema(sharded, group, "cluster_no int, center array<double>")
-    points, centers = sharded.withColumn("weight", F.lit(1.0)), None
-    while True:
-        sized = points.join(shards.counts, group)
-        fitted = sized.where("n_shards = 1").groupBy(group, "shard").applyInArrow(fit, center_schema)
-        # Only a group that was fitted on its own records, uncondensed, needs no refining.
-        fitted = fitted.withColumn("settled", F.lit(centers is None))
-        centers = fitted if centers is None else centers.unionByName(fitted)
-        if shards.counts.where("n_shards > 1").isEmpty():
-            return centers
-        condensed = checkpoint(sized.where("n_shards > 1").groupBy(group, "shard").applyInArrow(condense, point_schema))
-        shards = Shards(condensed, group, shard_rows)
-        points = shards.split(condensed, "record_id")
-
-
-def _move_to_means(sharded: DataFrame, shards: Shards, centers: DataFrame, width: int, stopping: Stopping) -> DataFrame:
-    """Run one K-means iteration for the groups in ``centers``, and mark those that have settled."""
-    group = shards.key
-
-    def add_up(points: Tile, model: Centers) -> dict:
-        totals = ClusterTotals.zeros(*model.centers.shape).add(points, model)
-        return {"n": totals.counts, "cost": totals.sum_sq_dist, "sums": to_lists(totals.sums)}
-
-    own_rows = sharded.join(broadcast_if_small(centers.select(group).distinct()), group, "left_semi")
-    totals = (
-        _per_cluster(own_rows, shards, centers, add_up, "n double, cost double, sums array<double>")
-        .groupBy(group, "cluster_no")
-        .agg(F.sum("n").alias("n"), F.sum("cost").alias("cost"), slotwise("sum", "sums", width).alias("sums"))
-    )
-    mean = F.when(F.col("n") > 0, F.transform("sums", lambda total: total / F.col("n"))).otherwise(F.col("center"))
-    move = F.aggregate(F.zip_with("mean", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
-    model = Window.partitionBy(group)
-    settled = (F.sqrt(F.max("move").over(model)) <= stopping.tolerance) | (
-        F.sum(F.col("n") * F.col("move")).over(model) < stopping.min_gain * F.sum("cost").over(model)
-    )
-    return (
-        centers.join(totals, [group, "cluster_no"])
-        .withColumn("mean", mean)
-        .withColumn("move", move)
-        .select(group, "cluster_no", F.col("mean").alias("center"), settled.alias("settled"))
-    )
-
-
-def _per_cluster(
-    sharded: DataFrame, shards: Shards, centers: DataFrame, compute: Callable[[Tile, Centers], dict], schema: str
-) -> DataFrame:
-    """Bring each shard together with its group's centers; ``compute`` returns a value per center."""
-    group = shards.key
-
-    def apply(key: tuple, records: pa.Table, model: pa.Table) -> pa.Table:
-        model = model.sort_by("cluster_no")
-        own_centers = to_matrix(model["center"])
-        points = Tile.of(to_matrix(records["features"]).reshape(-1, own_centers.shape[1]))
-        return _with_key(group, key, cluster_no=model["cluster_no"], **compute(points, Centers(own_centers)))
-
-    replicated = shards.replicate(centers.select(group, "cluster_no", "center"))
-    together = sharded.groupBy(group, "shard").cogroup(replicated.groupBy(group, "shard"))
-    return together.applyInArrow(apply, _keyed_schema(sharded, group, f"cluster_no int, {schema}"))
-
-
-def _keyed_schema(rows: DataFrame, group: str, others: str) -> StructType:
-    return StructType([rows.schema[group], *StructType.fromDDL(others)]).toNullable()
-
-
-def _with_key(group: str, key: tuple, **columns) -> pa.Table:
-    table = pa.table(columns)
-    return table.add_column(0, group, pa.repeat(key[0], len(table)))
+@dataclass(frozen=True)
+class _Fitting:
+    """The steps of the fit. Each turns tiles with a ``key``, and perhaps its ``model``, into a row per key."""
+
+    width: int
+    key_type: str
+    n_tasks: int
+
+    def tiles(self, packed: DataFrame, space: VectorSpace) -> DataFrame:
+        """Pack each task's records into tiles that do not mix groups."""
+        layout = space.layout()
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                keys, matrix = chunk[0].combine_chunks().dictionary_encode(), to_matrix(chunk[1])
+                for number, own in positions_by_key(keys.indices.to_numpy()):
+                    for tile in layout.folded_tiles(matrix[own]):
+                        yield tile.to_row().append_column("key", keys.dictionary.take([number]))
+
+        return packed.mapInArrow(pack, f"{TILE_SCHEMA}, key {self.key_type}")
+
+    def start(self, tiles: DataFrame, k: int, seed: int) -> DataFrame:
+        """Cluster a summary of each group: rows of a weight followed by a vector."""
+
+        def of_tile(tile: Tile, _: None) -> np.ndarray:
+            return np.column_stack([tile.weights, tile.vectors(self.width)])
+
+        def merge(parts: Sequence[np.ndarray]) -> np.ndarray:
+            stacked = np.vstack(parts)
+            points = Tile.of(stacked[:, 1:], stacked[:, 0])
+            return of_tile(condense(points, SUMMARY_PER_CLUSTER * k, np.random.default_rng(seed)), None)
+
+        def finish(summary: np.ndarray) -> dict[str, Any]:
+            model = cluster_points(Tile.of(summary[:, 1:], summary[:, 0]), k, np.random.default_rng(seed))
+            return {"model": model.centers.tobytes(), "settled": False}
+
+        return self._reduce(tiles, of_tile, merge, finish, "model binary, settled boolean")
+
+    def move(self, tiles: DataFrame, stopping: Stopping) -> DataFrame:
+        """Run one K-means iteration, on rows of a center followed by its cluster's totals."""
+        width = self.width
+
+        def of_tile(tile: Tile, model: Centers) -> np.ndarray:
+            return np.hstack([model.centers, ClusterTotals.zeros(*model.centers.shape).add(tile, model).matrix])
+
+        def merge(parts: Sequence[np.ndarray]) -> np.ndarray:
+            return np.hstack([parts[0][:, :width], sum(part[:, width:] for part in parts)])
+
+        def finish(merged: np.ndarray) -> dict[str, Any]:
+            old, totals = merged[:, :width], ClusterTotals(merged[:, width:])
+            new = totals.means(old)
+            return {"model": new.tobytes(), "settled": stopping.settled(old, new, totals.counts, totals.sum_sq_dist.sum())}
+
+        return self._reduce(tiles, of_tile, merge, finish, "model binary, settled boolean")
+
+    def measure(self, tiles: DataFrame) -> DataFrame:
+        """Learn sizes and thresholds, on rows of a count, a largest distance and a center."""
+
+        def of_tile(tile: Tile, model: Centers) -> np.ndarray:
+            cluster, dist = model.assign(Tile.of(tile.vectors(self.width)))
+            largest = np.zeros(len(model.centers))
+            np.maximum.at(largest, cluster, dist)
+            return np.column_stack([np.bincount(cluster, tile.weights, len(largest)), largest, model.centers])
+
+        def merge(parts: Sequence[np.ndarray]) -> np.ndarray:
+            return np.column_stack([np.sum(parts, axis=0)[:, 0], np.max(parts, axis=0)[:, 1:]])
+
+        def finish(merged: np.ndarray) -> dict[str, Any]:
+            counts, largest, centers = merged[:, 0].astype(np.int64), merged[:, 1], merged[:, 2:]
+            return {"model": centers.tobytes(), "center": list(centers), "n_rows": counts, "threshold": largest}
+
+        schema = "model binary, center array<array<double>>, n_rows array<bigint>, threshold array<double>"
+        return self._reduce(tiles, of_tile, merge, finish, schema)
+
+    def _reduce(
+        self,
+        tiles: DataFrame,
+        of_tile: Callable[[Tile, Any], np.ndarray],
+        merge: Callable[[Sequence[np.ndarray]], np.ndarray],
+        finish: Callable[[np.ndarray], dict[str, Any]],
+        schema: str,
+    ) -> DataFrame:
+        """Make a matrix of each tile, merge them by key within and then across tasks, and finish each key's row."""
+
+        def as_row(key: pa.Scalar, **values: Any) -> pa.Table:
+            return pa.table({"key": pa.repeat(key, 1), **{name: [value] for name, value in values.items()}})
+
+        def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merged: dict[pa.Scalar, list[np.ndarray]] = {}
+            for batch in batches:
+                for row, key in enumerate(batch["key"]):
+                    model = _centers(batch["model"][row], self.width) if "model" in batch.column_names else None
+                    merged[key] = [merge([*merged.get(key, []), of_tile(Tile.from_row(batch, row), model)])]
+            for key, [matrix] in merged.items():
+                yield from as_row(key, matrix=list(matrix)).to_batches()
+
+        def of_tasks(partials: pa.Table) -> np.ndarray:
+            return merge([to_matrix(matrix.values) for matrix in partials.sort_by("task")["matrix"]])
+
+        def middle_level(key: tuple, partials: pa.Table) -> pa.Table:
+            return as_row(key[0], matrix=list(of_tasks(partials)), task=key[1].as_py())
+
+        def last_level(key: tuple, partials: pa.Table) -> pa.Table:
+            return as_row(key[0], **finish(of_tasks(partials)))
+
+        partials = tiles.mapInArrow(within_task, f"key {self.key_type}, matrix array<array<double>>")
+        partials, n_parts = partials.withColumn("task", F.spark_partition_id().cast("bigint")), self.n_tasks
+        while n_parts > FAN_IN:
+            bundled = partials.withColumn("bundle", F.floor(F.col("task") / FAN_IN)).groupBy("key", "bundle")
+            partials, n_parts = bundled.applyInArrow(middle_level, partials.schema.toNullable()), n_parts / FAN_IN
+        return partials.groupBy("key").applyInArrow(last_level, f"key {self.key_type}, {schema}")

@@ -32,7 +32,7 @@ class Stopping:
     def settled(self, old: np.ndarray, new: np.ndarray, counts: np.ndarray, cost: float) -> bool:
         """Whether the move from ``old`` to ``new`` centers is too small to go on."""
         moves = squared_norms(new - old)
-        return np.sqrt(moves.max(initial=0)) <= self.tolerance or counts @ moves < self.min_gain * cost
+        return bool(np.sqrt(moves.max(initial=0)) <= self.tolerance or counts @ moves < self.min_gain * cost)
 
 
 class Iteration(NamedTuple):

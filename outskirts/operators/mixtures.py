@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from outskirts.models.mixture import Mixture, slot_products, to_posteriors
+from outskirts.models.mixture import Mixture, posteriors, slot_products
 from outskirts.models.tiles import Tile
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.kmeans import SEED, starting_centers
+from outskirts.runtime import concurrently
 
 # Added to every variance. One-hot slots sum to a constant, so without it all covariances are singular.
 RIDGE = 0.01
@@ -59,12 +60,14 @@ def _expect(blocks: VectorBlocks, mixtures: Sequence[Mixture]) -> list[tuple[np.
     def add(matrix: np.ndarray, tile: Tile, coefficients: np.ndarray) -> None:
         # The matrix has a column per component, a line per pair of slots and one for the log-likelihoods.
         for rows, pairs, products in slot_products(tile, width):
-            posteriors = coefficients[pairs].T @ products
-            for own, likelihood in zip(np.split(posteriors, bounds), np.split(matrix[-1], bounds), strict=True):
-                likelihood[0] += to_posteriors(own) @ tile.weights[rows]
-            posteriors *= tile.weights[rows]
-            matrix[pairs] += products @ posteriors.T
+            columns, weighted = [], []
+            for first, own in zip([0, *bounds], np.split(coefficients[pairs].T @ products, bounds), strict=True):
+                active, shares, log_densities = posteriors(own)
+                matrix[-1, first] += log_densities @ tile.weights[rows]
+                columns.append(first + active)
+                weighted.append(shares * tile.weights[rows])
+            matrix[np.ix_(pairs, np.concatenate(columns))] += products @ np.vstack(weighted).T
 
-    stacked = np.hstack([mixture.coefficients() for mixture in mixtures])
+    stacked = np.hstack(concurrently(blocks.spark, *(mixture.coefficients for mixture in mixtures)))
     total = blocks.total(add, stacked, (len(stacked) + 1, stacked.shape[1]))
     return [(part[:-1].T, part[-1, 0]) for part in np.split(total, bounds, axis=1)]

@@ -1,15 +1,17 @@
 """The nearest-neighbor join, for two tables of any size.
 
-A k-d tree, built on a sample, cuts the space into cells. Every query first meets the points of its
-own cell, which tells it how far it has to look, and then only those other cells whose bounding box
-is nearer than that. Nothing is capped: a cell is passed over only if it provably holds nothing
-better. Crowded cells are sharded on both sides, and within a task the same two steps repeat on a
-finer tree.
+A few queries are broadcast, and every task searches its own points for them; no point is shuffled.
+
+With many queries, a k-d tree built on a sample cuts the space into cells. Every query first meets the
+points of its own cell, which tells it how far it has to look, and then only those other cells whose
+bounding box is nearer than that. Crowded cells are sharded on both sides. Nothing is capped: a cell is
+passed over only if it provably holds nothing better.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +20,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outskirts.functions.vectors import slotwise
-from outskirts.models.centers import rounding_bound, squared_norms
-from outskirts.models.kd_tree import KdTree
-from outskirts.models.tiles import TILE_ROWS, to_matrix
+from outskirts.models.kd_tree import KdTree, search
+from outskirts.models.tiles import chunks, to_matrix
 from outskirts.operators.ranking import top_per_group
 from outskirts.operators.sampling import sample
 from outskirts.operators.sharding import Shards
 from outskirts.runtime import checkpoint, concurrently, local_table, share
 
+MAX_BROADCAST_QUERIES = 50_000
+
 # These bound the sample that the tree is built on, and with it the tree.
 MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 32
 MIN_SAMPLE = 20_000
 
 CELL_ROWS = 32_768
-SHARD_ROWS = 262_144
-QUERY_SHARD_ROWS = 32_768
-LEAF_ROWS = 256
-
-NEIGHBORS_SCHEMA = "record_id bigint, neighbor_id bigint, dist double"
+POINT_SHARD_ROWS = 262_144
+QUERY_SHARD_ROWS = 65_536
 
 
 def nearest_neighbors(
@@ -45,126 +45,119 @@ def nearest_neighbors(
     """Find each query's ``n`` nearest points; both tables have a unique ``record_id`` and ``features``.
 
     The result has ``record_id``, ``neighbor_id``, the true ``dist``, the neighbor's ``carry`` columns
-    and the ``place`` from 1. It is exact by default. With a ``slack`` above 1, fewer cells are
-    searched, and every distance is still at most ``slack`` times that of the exact answer.
+    and the ``place`` from 1. It is exact by default. With a ``slack`` above 1, less is searched, and
+    every distance is still at most ``slack`` times that of the exact answer.
     """
-    spark = queries.sparkSession
-    found_schema = StructType([*StructType.fromDDL(NEIGHBORS_SCHEMA), *(points.schema[name] for name in carry)]).toNullable()
-    n_points = points.count()
-    if not n_points:
-        return local_table(spark, [], found_schema).withColumn("place", F.lit(1))
-    tree = _sample_tree(points, n_points, n)
-
-    # No query needs more than n copies of one vector, so a flood shrinks to n rows within each task.
-    fingerprinted = points.withColumns({"hash": F.xxhash64("features"), "rehash": F.xxhash64(F.lit(1), "features")})
-    thinned = top_per_group(fingerprinted, ["hash", "rehash"], ["record_id"], n)
-    points, queries = concurrently(spark, lambda: _located(thinned, tree, carry), lambda: _located(queries, tree))
-    point_shards, _ = concurrently(
-        spark, lambda: Shards(points, "cell", SHARD_ROWS, "point_shard"), lambda: _measure_boxes(points, tree)
-    )
-    shared = share(spark, tree)
-
-    def search(visits: DataFrame, handle: Callable[[tuple, pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
-        shards = Shards(visits, "cell", QUERY_SHARD_ROWS, "query_shard")
+    found = StructType.fromDDL("record_id bigint, neighbor_id bigint, dist double")
+    join = _Join(n, slack, StructType([*found, *points.select(*carry).schema]).toNullable())
+    queries = checkpoint(queries.select("record_id", "features"))
+    points = points.select("record_id", "features", *carry)
+    strategy = join.by_broadcast if queries.count() <= MAX_BROADCAST_QUERIES else join.by_cells
+    return join.best(strategy(queries, points))
+
+
+@dataclass(frozen=True)
+class _Join:
+    """The two ways to gather candidates, among which are each query's ``n`` neighbors."""
+
+    n: int
+    slack: float
+    schema: StructType
+
+    def best(self, candidates: DataFrame) -> DataFrame:
+        return top_per_group(candidates, ["record_id"], ["dist", "neighbor_id"], self.n)
+
+    def by_broadcast(self, queries: DataFrame, points: DataFrame) -> DataFrame:
+        shared = share(points.sparkSession, queries.toArrow().combine_chunks())
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            radii = np.full(len(shared.value), np.inf)
+            for chunk in chunks(batches):
+                candidates, radii = self._search(shared.value, chunk, radii)
+                yield from candidates.to_batches()
+
+        return points.mapInArrow(scan, self.schema)
+
+    def by_cells(self, queries: DataFrame, points: DataFrame) -> DataFrame:
+        spark, n_points = points.sparkSession, points.count()
+        if not n_points:
+            return local_table(spark, [], self.schema)
+        tree = _sample_tree(points, n_points, self.n)
+
+        # A flood of equal points shrinks to n rows within each task, before it is shuffled.
+        hashed = points.withColumns({"hash": F.xxhash64("features"), "rehash": F.xxhash64(F.lit(1), "features")})
+        thinned = top_per_group(hashed, ["hash", "rehash"], ["record_id"], self.n).select(points.columns)
+        residents, at_home = concurrently(spark, lambda: _located(thinned, tree), lambda: _located(queries, tree))
+        shards, _ = concurrently(
+            spark,
+            lambda: Shards(residents, "cell", POINT_SHARD_ROWS, "point_shard"),
+            lambda: _measure_boxes(residents, tree),
+        )
+
+        found = checkpoint(self.best(self._meet(at_home.withColumn("radius", F.lit(np.inf)), residents, shards)))
+        radii = found.where(F.col("place") == self.n).select("record_id", F.col("dist").alias("radius"))
+        away = self._travel(at_home.join(radii, "record_id", "left").fillna({"radius": np.inf}), tree)
+        return found.drop("place").unionByName(self._meet(checkpoint(away), residents, shards))
+
+    def _meet(self, visitors: DataFrame, residents: DataFrame, point_shards: Shards) -> DataFrame:
+        """Search the points of each visitor's ``cell``, within its ``radius``."""
+        query_shards = Shards(visitors, "cell", QUERY_SHARD_ROWS, "query_shard")
         keys = ["cell", "point_shard", "query_shard"]
-        visitors = point_shards.replicate(shards.split(visits, "record_id")).groupBy(*keys)
-        residents = shards.replicate(point_shards.split(points, "record_id")).groupBy(*keys)
-        return visitors.cogroup(residents).applyInArrow(handle, schema)
+        left = point_shards.replicate(query_shards.split(visitors, "record_id")).groupBy(*keys)
+        right = query_shards.replicate(point_shards.split(residents, "record_id")).groupBy(*keys)
+
+        def meet(queries: pa.Table, points: pa.Table) -> pa.Table:
+            return self._search(queries, points.sort_by("record_id"), queries["radius"].to_numpy())[0]
 
-    def at_home(_: tuple, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return _search_cell(visitors, residents, np.full(len(visitors), np.inf), n, slack, carry)
+        return left.cogroup(right).applyInArrow(meet, self.schema)
 
-    def away(_: tuple, visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        return _search_cell(visitors, residents, visitors["radius"].to_numpy(), n, slack, carry)
+    def _travel(self, queries: DataFrame, tree: KdTree) -> DataFrame:
+        """Copy each query to the cells, other than its own, that could hold something better."""
+        shared = share(queries.sparkSession, tree)
+        queries = queries.select("cell", "record_id", "features", "radius").where(F.col("radius") > 0)
 
-    def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for rows, cells in shared.value.reach(to_matrix(batch["features"]), batch["radius"].to_numpy() / slack):
-                other = cells != batch["cell"].to_numpy()[rows]
-                yield batch.take(rows[other]).drop_columns("cell").append_column("cell", pa.array(cells[other]))
+        def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                reached = shared.value.reach(to_matrix(batch["features"]), batch["radius"].to_numpy() / self.slack)
+                for rows, cells in reached:
+                    other = cells != batch["cell"].to_numpy()[rows]
+                    yield batch.take(rows[other]).set_column(0, "cell", pa.array(cells[other]))
 
-    nearest_first = ["dist", "neighbor_id"]
-    found = checkpoint(top_per_group(search(queries, at_home, found_schema), ["record_id"], nearest_first, n))
-    radii = found.where(F.col("place") == n).select("record_id", F.col("dist").alias("radius"))
-    travellers = queries.join(radii, "record_id", "left").fillna({"radius": np.inf}).where(F.col("radius") > 0)
-    travellers = travellers.select("record_id", "features", "radius", "cell")
-    found_away = search(checkpoint(travellers.mapInArrow(travel, travellers.schema)), away, found_schema)
-    return top_per_group(found.drop("place").unionByName(found_away), ["record_id"], nearest_first, n)
+        return queries.mapInArrow(travel, queries.schema)
 
+    def _search(self, queries: pa.Table, points: pa.Table, radii: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+        """Return the candidates among some points, and the radii that remain to be beaten."""
+        chosen, dists = np.full((len(queries), 1), -1), radii[:, None]
+        if len(queries) and len(points):
+            vectors = to_matrix(queries["features"]), to_matrix(points["features"])
+            chosen, dists = search(*vectors, radii, self.n, self.slack)
+        rows, places = np.nonzero(chosen >= 0)
+        neighbor_id, *carried = points.select(["record_id", *self.schema.names[3:]]).take(chosen[rows, places]).columns
+        columns = [queries["record_id"].take(rows), neighbor_id, dists[rows, places], *carried]
+        return pa.table(columns, self.schema.names), dists[:, -1]
 
-def _sample_tree(points: DataFrame, n_points: int, n: int) -> KdTree:
+
+def _sample_tree(points: DataFrame, n_points: int, min_rows: int) -> KdTree:
     cores = points.sparkSession.sparkContext.defaultParallelism
     n_cells = min(max(n_points // CELL_ROWS, cores), MAX_CELLS)
     fraction = min(1.0, max(n_cells * SAMPLE_PER_CELL, MIN_SAMPLE) / n_points)
-    drawn = to_matrix(sample(points, fraction, key="record_id").select("features").toArrow()["features"])
-    different = np.unique(drawn, axis=0)
-    return KdTree(different, len(different) // n_cells, n)
+    drawn = sample(points, fraction, key="record_id").select("features").toArrow()
+    different = np.unique(to_matrix(drawn["features"]), axis=0)
+    return KdTree(different, len(different) // n_cells, min_rows)
 
 
-def _located(rows: DataFrame, tree: KdTree, carry: Sequence[str] = ()) -> DataFrame:
+def _located(rows: DataFrame, tree: KdTree) -> DataFrame:
     shared = share(rows.sparkSession, tree)
 
     @F.arrow_udf("bigint")
     def locate(features: pa.Array) -> pa.Array:
         return pa.array(shared.value.locate(to_matrix(features)))
 
-    return checkpoint(rows.select("record_id", "features", *carry, locate("features").alias("cell")))
+    return checkpoint(rows.withColumn("cell", locate("features")))
 
 
 def _measure_boxes(points: DataFrame, tree: KdTree) -> None:
+    """Give the tree the true extent of every cell. The result fetched here has one row per cell."""
     corners = (slotwise(extreme, "features", tree.lows.shape[1]).alias(extreme) for extreme in ("min", "max"))
     boxes = points.groupBy("cell").agg(*corners).toArrow()
     tree.set_boxes(boxes["cell"].to_numpy(), to_matrix(boxes["min"]), to_matrix(boxes["max"]))
-
-
-def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield each different key with the positions that hold it."""
-    order = np.argsort(keys, kind="stable")
-    different, starts = np.unique(keys[order], return_index=True)
-    return zip(different, np.split(order, starts[1:]), strict=False)
-
-
-def _search_cell(visitors: pa.Table, residents: pa.Table, radii: np.ndarray, n: int, slack: float, carry: Sequence[str]) -> pa.Table:
-    """Find for each visitor up to ``n`` residents that are nearer than its radius."""
-    dists = np.repeat(radii[:, None], n, axis=1)
-    chosen = np.full(dists.shape, -1)
-    if len(visitors) and len(residents):
-        residents = residents.sort_by("record_id")
-        queries, points = to_matrix(visitors["features"]), to_matrix(residents["features"])
-        tree = KdTree(points, LEAF_ROWS, n)
-        members = dict(_groups(tree.locate(points)))
-        lows, highs = ([extreme(points[rows], axis=0) for rows in members.values()] for extreme in (np.min, np.max))
-        tree.set_boxes(np.array(list(members)), np.array(lows), np.array(highs))
-
-        def visit(rows: np.ndarray, leaves: np.ndarray) -> None:
-            for leaf, positions in _groups(leaves):
-                for start in range(0, len(positions), TILE_ROWS):
-                    part = rows[positions[start : start + TILE_ROWS]]
-                    new_dists, columns = _closest(queries[part], points[members[leaf]], n)
-                    merged = np.hstack([dists[part], new_dists])
-                    best = np.argsort(merged, axis=1, kind="stable")[:, :n]
-                    dists[part] = np.take_along_axis(merged, best, 1)
-                    chosen[part] = np.take_along_axis(np.hstack([chosen[part], members[leaf][columns]]), best, 1)
-
-        home = tree.locate(queries)
-        visit(np.arange(len(queries)), home)
-        rows, leaves = map(np.concatenate, zip(*tree.reach(queries, dists[:, -1] / slack), strict=True))
-        visit(rows[leaves != home[rows]], leaves[leaves != home[rows]])
-
-    rows, places = np.nonzero(chosen >= 0)
-    neighbors = residents.select(["record_id", *carry]).take(chosen[rows, places]).rename_columns(["neighbor_id", *carry])
-    return neighbors.append_column("record_id", visitors["record_id"].take(rows)).append_column("dist", [dists[rows, places]])
-
-
-def _closest(queries: np.ndarray, points: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return exact distances and positions of a few points per query, among them its ``n`` nearest."""
-    origin = points[0]
-    centered, norms = queries - origin, squared_norms(points - origin)
-    ranking = centered @ (-2 * (points - origin).T) + norms
-    last = min(n, len(points)) - 1
-    limit = np.partition(ranking, last, axis=1)[:, last]
-    limit += rounding_bound(points.shape[1]) * (2 * squared_norms(centered) + np.abs(limit))
-    n_close = np.count_nonzero(ranking <= limit[:, None], axis=1).max()
-    columns = np.argpartition(ranking, n_close - 1, axis=1)[:, :n_close]
-    gaps = queries[:, None, :] - points[columns]
-    return np.sqrt(np.einsum("ijk,ijk->ij", gaps, gaps)), columns

@@ -25,7 +25,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
 
     ``problem`` names the first check that a file fails; all that was parsed from it is then null.
     """
-    lines = report_lines(F.col("content"))
+    lines = F.col("lines")
     parsed = {
         "technique": title_technique(F.get(lines, 0)),
         "k": title_k(F.get(lines, 0)),
@@ -38,11 +38,12 @@ def parse_reports(files: DataFrame) -> DataFrame:
         F.when(F.isnull("run_ts"), "name")
         .when(~F.col("complete"), "incomplete")
         .when(F.isnull("k"), "title")
-        .when(F.isnull("score"), "score")
-        .when(F.isnull("duration_s"), "duration")
+        .when(~is_finite(F.col("score")).eqNullSafe(True), "score")
+        .when(~is_finite(F.col("duration_s")).eqNullSafe(True), "duration")
     )
     # The generator keeps later filters from running the patterns again.
-    checked = files.select("file_path", "series", F.inline(F.array(parts))).withColumn("problem", problem)
+    split = files.withColumn("lines", report_lines(F.col("content")))
+    checked = split.select("file_path", "series", F.inline(F.array(parts))).withColumn("problem", problem)
     if_sound = (F.when(F.isnull("problem"), F.col(name)).alias(name) for name in parsed)
     return checked.select("file_path", "series", *if_sound, "problem")
 

@@ -9,13 +9,13 @@ from outskirts.operators import recipes
 from outskirts.operators.assignment import Clustering
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.density import components
-from outskirts.operators.encoding import NUMERIC_SPACE, ReadyVectors, with_features
-from outskirts.operators.grouped import fit_per_group, judge_per_group
+from outskirts.operators.encoding import NUMERIC_SPACE, ReadyVectors
+from outskirts.operators.grouped import GroupDetectors
 from outskirts.operators.recipes import DEFAULT_K, Recipe, Training
 from outskirts.operators.scoring import CLUSTER
 from outskirts.plans.context import output_folder
 from outskirts.plans.loading import restored_captures
-from outskirts.runtime import cached, checkpoint, concurrently
+from outskirts.runtime import broadcast_if_small, concurrently
 from outskirts.sources.exports import export_anomalies, set_aside, write_json_lines
 from outskirts.sources.model_files import load_detector, save_detector
 from outskirts.sources.reports import this_minute
@@ -145,16 +145,15 @@ def per_service_detectors(spark: SparkSession, data_dir: str, output: str | None
     Writes the anomalies, and sets aside the test records of services that training lacks.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "per-service")
-    train, test = (with_features(rows.dropna(subset="service"), NUMERIC_SPACE) for rows in (tables.train, tables.test))
-    models = fit_per_group(train, "service", k, NUMERIC_SPACE.width)
-    with cached(judge_per_group(test, "service", models)) as judged:
-        counts = checkpoint(_verdict_counts(judged, "service", "cluster_no"))
-        concurrently(
-            spark,
-            lambda: write_json_lines(judged.where(F.col("anomaly") == 1), folder / "anomalies"),
-            lambda: set_aside(judged.where(F.col("anomaly").isNull()).select(tables.test.columns), folder / "no_model"),
-        )
-    return models.join(counts, ["service", "cluster_no"], "left").fillna(0, ["n_test", "n_anomalies"])
+    detectors = GroupDetectors.fit(tables.train, NUMERIC_SPACE, "service", k)
+    judged = detectors.judge(tables.test)
+    counts, *_ = concurrently(
+        spark,
+        lambda: broadcast_if_small(_verdict_counts(judged, "service", "cluster_no")),
+        lambda: write_json_lines(judged.where(F.col("anomaly") == 1), folder / "anomalies"),
+        lambda: set_aside(detectors.without_model(tables.test), folder / "no_model"),
+    )
+    return detectors.clusters().join(counts, ["service", "cluster_no"], "left").fillna(0, ["n_test", "n_anomalies"])
 
 
 def _verdict_counts(judged: DataFrame, *keys: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outskirts.functions.reports import STAMP_FORMAT
+from outskirts.functions.vectors import first_gap
 from outskirts.operators.detection import Detector
 from outskirts.schema import FEATURES, LABEL, ddl
 from outskirts.sources.files import Location
@@ -77,3 +79,8 @@ def set_aside(rows: DataFrame, folder: Location) -> int:
     rows.observe(counted, F.count("*").alias("n")).write.mode("append").parquet(folder.path)
     log.info("set aside %d records in %s", counted.get["n"], folder.path)
     return counted.get["n"]
+
+
+def set_aside_incomplete(rows: DataFrame, needed: Sequence[str], folder: Location) -> int:
+    """Set aside the records with a gap in a needed column."""
+    return set_aside(rows.where(first_gap(rows, needed).isNotNull()), folder)

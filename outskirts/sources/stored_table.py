@@ -107,12 +107,8 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, replaced: Iterable[int], version: int) -> None:
         data = f"data/{version}-{uuid.uuid4().hex}"
-        if self._partition is None:
-            keyed = rows.withColumn("part", F.lit(0))
-        else:
-            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            keyed = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        keyed.to(StructType([*self.schema, keyed.schema["part"]])).write.partitionBy("part").parquet((self.folder / data).path)
+        keyed = rows.to(self.schema).withColumn("part", F.lit(0) if self._partition is None else self._partition)
+        keyed.write.partitionBy("part").parquet((self.folder / data).path)
 
         listing = self._listing(self.version())
         for key in replaced:

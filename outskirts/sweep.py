@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.reports import STAMP_FORMAT
-from outskirts.functions.vectors import all_filled
 from outskirts.operators.recipes import KMEANS_SIMPLE, RECIPES, SWEEP_KS, Recipe, Training, train, train_recipes
 from outskirts.operators.sampling import SAMPLE_SEED, sample, sample_size
 from outskirts.operators.scoring import CLUSTER
 from outskirts.runtime import cached, collect_bounded, concurrently, local_table
 from outskirts.schema import FEATURES, FIELDS, NUMERICS
 from outskirts.sources.captures import read_connections
-from outskirts.sources.exports import export_anomalies, read_anomalies, set_aside
+from outskirts.sources.exports import export_anomalies, read_anomalies, set_aside_incomplete
 from outskirts.sources.files import Location
 from outskirts.sources.reports import record_runs, shared_runs, this_minute
 from outskirts.sources.stored_table import StoredTable
@@ -72,15 +71,15 @@ def sweep_records(
     sampled = sample(train_rows, fraction, seed)
     detecting = test_rows is not None and KMEANS_SIMPLE in recipes
 
-    needs = {f"train_{'one_hot' if each.one_hot else 'numeric'}": (sampled, each.one_hot) for each in recipes}
+    needs = {f"train_{'one_hot' if each.one_hot else 'numeric'}": (sampled, FEATURES if each.one_hot else NUMERICS) for each in recipes}
     if detecting:
-        needs["test_numeric"] = test_rows, False
+        needs["test_numeric"] = test_rows, NUMERICS
     skipped = output / f"skipped_{this_minute():{STAMP_FORMAT}}_{uuid.uuid4().hex[:8]}"
     trainings, size, *n_skipped = concurrently(
         spark,
         lambda: train_recipes(sampled, recipes, ks),
         sample_size(sampled, train_rows).first,
-        *(partial(_set_aside, *need, skipped / name) for name, need in needs.items()),
+        *(partial(set_aside_incomplete, *need, skipped / name) for name, need in needs.items()),
     )
     counts = size.asDict() | {f"n_skipped_{name}": n for name, n in zip(needs, n_skipped, strict=True)}
     (skipped / "counts.json").write_text(json.dumps(counts))
@@ -104,10 +103,6 @@ def sweep_records(
     return Sweep(trainings, reduce(DataFrame.unionByName, tables), counts)
 
 
-def _set_aside(rows: DataFrame, one_hot: bool, folder: Location) -> int:
-    return set_aside(rows.where(~all_filled(rows, FEATURES if one_hot else NUMERICS)), folder)
-
-
 class ResumableSweep:
     """One recipe's sweep over k, whose finished runs are stored so that a later attempt skips them."""
 
