@@ -18,7 +18,8 @@ NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # What a field of each type may hold. Integers must also fit into 32 bits.
 FIELD_PATTERNS = {"int": r"\A[+-]?[0-9]+\z", "double": rf"\A(?:{NUMBER}|NaN|[+-]?Infinity)\z", "string": "(?s)."}
 
-_PLAIN_LINE = r"\A{}\z".format(",".join(r"[\w.-]*+" if kind == "string" else "[0-9.]*+" for kind in FIELD_TYPES.values()))
+_PLAIN_FIELDS = [r"[\w.-]*+" if kind == "string" else "[0-9.]*+" for kind in FIELD_TYPES.values()]
+_PLAIN_LINE = rf"\A{','.join(_PLAIN_FIELDS)}\z"
 
 
 def is_blank(line: Column) -> Column:

@@ -61,7 +61,8 @@ class KdTree:
                 frontier += zip(np.array_split(rows, 2), np.array_split(nodes, 2), strict=True)
                 continue
             at = vectors[rows]
-            near = squared_norms(at - np.maximum(np.minimum(at, self.highs[nodes]), self.lows[nodes])) < radii[rows] ** 2
+            closest_in_box = np.maximum(np.minimum(at, self.highs[nodes]), self.lows[nodes])
+            near = squared_norms(at - closest_in_box) < radii[rows] ** 2
             rows, nodes = rows[near], nodes[near]
             first = self.children[nodes]
             yield rows[first == 0], nodes[first == 0]
@@ -81,7 +82,9 @@ def _widest_split(points: np.ndarray, rows: np.ndarray, min_rows: int) -> tuple[
     return (slot, cut) if sample[:, slot].min() <= cut < sample[:, slot].max() else None
 
 
-def search(queries: np.ndarray, points: np.ndarray, radii: np.ndarray, n: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+def search(
+    queries: np.ndarray, points: np.ndarray, radii: np.ndarray, n: int, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Find each query's ``n`` nearest points within its radius, up to a factor of ``slack``.
 
     Returns their positions and distances, nearest first. An unfilled place has -1 and the radius.

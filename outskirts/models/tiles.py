@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-TILE_ROWS = 2048
+TILE_ROWS = 1024
 TILE_CELLS = 1 << 20
 CHUNK_BYTES = 32 << 20
 
@@ -49,8 +49,14 @@ class Tile(NamedTuple):
         used = self.values.any(axis=0)
         return Tile(self.slots[used], self.values[:, used], self.weights)
 
+    def whole(self, width: int) -> Tile:
+        """Undo :meth:`compact`."""
+        return Tile.of(self.vectors(width), self.weights)
+
     def vectors(self, width: int) -> np.ndarray:
         """Return the whole vectors, zeros included."""
+        if len(self.slots) == width:
+            return self.values
         vectors = np.zeros((len(self.values), width))
         vectors[:, self.slots] = self.values
         return vectors

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.functions.vectors import quoted
 from outskirts.models.centers import Centers, Model
-from outskirts.models.tiles import Tile, to_matrix
-from outskirts.operators.blocks import VectorBlocks
+from outskirts.models.tiles import to_matrix
 from outskirts.operators.encoding import NUMERIC_SPACE, FeatureSpace, VectorSpace, usable_rows
 from outskirts.runtime import collect_bounded, local_table, share
 
@@ -44,7 +44,7 @@ class Clustering:
         encoded = records.select("k", "cluster_no", F.when(is_sound, space.vector()).alias("vector"))
         given = collect_bounded(encoded, MAX_CENTERS, "centers")
         if any(row.vector is None for row in given):
-            raise ValueError(f"every center needs {len(numerics)} finite numbers, and its categories if they are encoded")
+            raise ValueError(f"every center needs {len(numerics)} finite numbers and all categories of the space")
 
         models = {}
         for k, rows in groupby(sorted(given), lambda row: row.k):
@@ -78,14 +78,17 @@ class Clustering:
         rows = [(k, *numbered) for k, model in self.models.items() for numbered in enumerate(model.centers)]
         return local_table(spark, rows, "k int, cluster_no int, center array<double>")
 
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """Send the tasks the models that can place a record, which are those with any center."""
+        return share(spark, {k: model for k, model in self.models.items() if len(model.centers)})
+
     def placements(self, spark: SparkSession, packed: Column | None = None) -> Column:
         """Return an array with one ``(k, cluster_no, dist)`` per model, for rows that are usable.
 
         Comparing a batch with all centers is one matrix product in NumPy, which is more than ten
         times as fast as the same arithmetic in column expressions.
         """
-        layout = self.space.layout()
-        shared = share(spark, {k: model for k, model in self.models.items() if len(model.centers)})
+        layout, shared = self.space.layout(), self.broadcast(spark)
 
         @F.arrow_udf("array<struct<k: int, cluster_no: int, dist: double>>")
         def place(vectors: pa.Array) -> pa.Array:
@@ -114,18 +117,3 @@ class Clustering:
             packed = F.when(self.space.is_usable(rows), self.space.packed())
             return rows.select("*", F.inline_outer(self.placements(spark, packed)))
         return usable_rows(rows, self.space).select("*", F.inline(self.placements(spark)))
-
-    def assign_blocks(self, blocks: VectorBlocks) -> DataFrame:
-        """Like :meth:`assign` for vectors that are already tiled; ``copies`` counts equal records."""
-        shared, width = share(blocks.spark, dict(self.models)), blocks.width
-
-        def task(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
-            for tile in tiles:
-                # With all slots present, distances are added up exactly as they will be for new records.
-                whole, copies = Tile.of(tile.vectors(width)), tile.weights.astype(np.int64)
-                for k, model in shared.value.items():
-                    cluster, dist = model.assign(whole)
-                    columns = [np.full(len(dist), k, np.int32), cluster.astype(np.int32), dist, copies]
-                    yield pa.record_batch(columns, ["k", "cluster_no", "dist", "copies"])
-
-        return blocks.map(task, "k int, cluster_no int, dist double, copies bigint")

@@ -1,4 +1,4 @@
-"""The training set in the form that iterative fits pass over again and again."""
+"""Passes over the vectors of a table: the building block of every fit and every score."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property, partial
 from typing import Any
 
 import numpy as np
@@ -25,36 +26,44 @@ DIRECT_RESULT_BYTES = 320 << 20
 
 
 class VectorBlocks:
-    """A DataFrame with one tile of vectors per row.
+    """The vectors of a table, which tasks see as tiles.
 
-    Records cross from the JVM value by value only once, when the tiles are built. Every later pass
-    moves whole tiles as bytes, serves any number of models at once, and returns a result whose size
-    depends on those models alone. Equal records within a task are stored once, with a weight, so a
-    flood of copies costs next to nothing.
+    A pass serves any number of models at once, and the size of its result depends on those alone.
     """
 
     def __init__(self, rows: DataFrame, space: VectorSpace):
-        layout = space.layout()
-        packed = usable_rows(rows, space).select(space.packed().alias("packed"))
-        self.spark = rows.sparkSession
-        self.width = len(layout.divisors)
-        self._n_tasks = packed.rdd.getNumPartitions()
-        self._tiles = packed.mapInArrow(lambda batches: _pack(batches, layout), TILE_SCHEMA)
+        """Prepare for a single pass, straight from ``rows``. For several, use :meth:`cached`."""
+        self.spark, self.width = rows.sparkSession, space.width
+        self._source = usable_rows(rows, space).select(space.packed().alias("packed"))
+        self._to_tiles = partial(_unfold, space.layout())
 
     @classmethod
     @contextmanager
     def cached(cls, rows: DataFrame, space: VectorSpace) -> Iterator[VectorBlocks]:
-        """Keep the tiles for the length of a block, spread over all cores if the input is small."""
+        """Keep the tiles for the length of a block, spread over all cores if the input is small.
+
+        Records cross from the JVM value by value only once; every pass then moves whole tiles as bytes.
+        Equal records within a task are stored once, with a weight, so a flood of copies costs next to
+        nothing. Lost tiles are rebuilt from ``rows``, which must then come in the same order, as they
+        do from files. Checkpoint rows that come out of a shuffle first.
+        """
         blocks = cls(rows, space)
+        tiles = blocks._source.mapInArrow(partial(_pack, space.layout()), TILE_SCHEMA)
         cores = blocks.spark.sparkContext.defaultParallelism
         if blocks._n_tasks <= cores:
-            blocks._tiles, blocks._n_tasks = blocks._tiles.repartition(cores), cores
-        with cached(blocks._tiles):
+            tiles, blocks._n_tasks = tiles.repartition(cores), cores
+        blocks._source, blocks._to_tiles = tiles, _unpack
+        with cached(tiles):
             yield blocks
 
+    @cached_property
+    def _n_tasks(self) -> int:
+        return self._source.rdd.getNumPartitions()
+
     def map(self, task: Callable[[Iterator[Tile]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
         """Apply ``task`` to the tiles of each partition."""
-        return self._tiles.mapInArrow(lambda batches: task(_unpack(batches)), schema)
+        to_tiles = self._to_tiles
+        return self._source.mapInArrow(lambda batches: task(to_tiles(batches)), schema)
 
     def total(self, add: Callable[[np.ndarray, Tile, Any], None], model: Any, shape: tuple[int, int]) -> np.ndarray:
         """Return the matrix that results from calling ``add(matrix, tile, model)`` for every tile."""
@@ -143,7 +152,11 @@ def _earliest(waits: np.ndarray, vectors: np.ndarray, size: int) -> tuple[np.nda
     return waits[kept], vectors[kept]
 
 
-def _pack(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _unfold(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:
+    return (tile for batch in batches for tile in layout.tiles(to_matrix(batch["packed"])))
+
+
+def _pack(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (tile.to_row() for chunk in chunks(batches) for tile in layout.folded_tiles(to_matrix(chunk["packed"])))
 
 

@@ -57,7 +57,8 @@ def feature_quantiles(assigned: DataFrame, numerics: Sequence[str] = NUMERICS) -
         .agg(F.count("*").alias("n_rows"), F.expr(f"array({sketches})").alias("sketch"))
         .withColumn("feature", literal_array(numerics, "string"))
         .select(*CLUSTER, "n_rows", F.inline(F.arrays_zip("feature", "sketch")))
-        .select(*CLUSTER, "feature", "n_rows", *(quantiles[i].alias(name) for i, name in enumerate(["p05", "p50", "p95"])))
+        .select(*CLUSTER, "feature", "n_rows", quantiles.alias("at"))
+        .selectExpr(*CLUSTER, "feature", "n_rows", "at[0] AS p05", "at[1] AS p50", "at[2] AS p95")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from outskirts.operators.assignment import Clustering
 from outskirts.operators.ranking import order_statistics, per_mille_position
-from outskirts.operators.scoring import CLUSTER
+from outskirts.operators.scoring import CLUSTER, cluster_statistics
 from outskirts.runtime import broadcast_if_small, checkpoint, collect_bounded, local_table, snapshot
 from outskirts.schema import LABEL, NORMAL_LABEL
 
@@ -33,14 +33,14 @@ class Detector:
     @classmethod
     def learn(cls, clustering: Clustering, train: DataFrame) -> Detector:
         """Set each threshold to the cluster's largest training distance, so no training record is flagged."""
-        largest = clustering.assign(train).groupBy(*CLUSTER).agg(F.max("dist").alias("threshold"))
-        return cls.from_table(clustering, largest)
+        return cls.from_table(clustering, cluster_statistics(clustering, train))
 
     @classmethod
     def learn_quantile(cls, clustering: Clustering, train: DataFrame, per_mille: int) -> Detector:
         """Set each threshold to an exact quantile of the cluster's training distances."""
         position = per_mille_position(per_mille)
-        return cls.from_table(clustering, order_statistics(clustering.assign(train), CLUSTER, "dist", threshold=position))
+        quantiles = order_statistics(clustering.assign(train), CLUSTER, "dist", threshold=position)
+        return cls.from_table(clustering, quantiles)
 
     def only(self, k: int) -> Detector:
         """Return the detector with just the model for ``k``."""
@@ -72,7 +72,8 @@ def normal_baseline_anomalies(clustering: Clustering, train: DataFrame, test: Da
     ``newly_found`` marks the anomalies that thresholds from all training traffic would let pass.
     """
     normal_dist = F.when(F.col(LABEL) == NORMAL_LABEL, F.col("dist"))
-    largest = clustering.assign(train).groupBy(*CLUSTER).agg(F.max(normal_dist).alias("normal"), F.max("dist").alias("any"))
+    by_cluster = clustering.assign(train).groupBy(*CLUSTER)
+    largest = by_cluster.agg(F.max(normal_dist).alias("normal"), F.max("dist").alias("any"))
     largest = snapshot(largest, clustering.n_clusters, "thresholds")
     usual = Detector.from_table(clustering, largest, "any").table(test.sparkSession, "usual_threshold")
     anomalies = Detector.from_table(clustering, largest, "normal").anomalies(test).join(usual, CLUSTER)

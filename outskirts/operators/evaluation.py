@@ -42,7 +42,8 @@ def _confusion(keys: DataFrame, rows: DataFrame, flagged: Column) -> DataFrame:
 
 def detection_quality(detector: Detector, test: DataFrame) -> DataFrame:
     """Return each model's confusion counts, precision, recall and false alarm rate."""
-    counts = _confusion(detector.clustering.ks(test.sparkSession), detector.judge(labelled(test)), F.col("anomaly") == 1)
+    judged = detector.judge(labelled(test))
+    counts = _confusion(detector.clustering.ks(test.sparkSession), judged, F.col("anomaly") == 1)
     return counts.selectExpr(
         "*",
         "try_divide(true_pos, true_pos + false_pos) AS alert_precision",
@@ -105,7 +106,8 @@ def label_mix(clustering: Clustering, rows: DataFrame) -> DataFrame:
     """Return each cluster's labels, with their share of the cluster and of the label."""
     counts = checkpoint(label_counts(clustering, rows))
     totalled = with_group_total(counts, "n_rows", in_cluster=CLUSTER, with_label=["k", LABEL])
-    return totalled.selectExpr(*counts.columns, "n_rows / in_cluster AS cluster_share", "n_rows / with_label AS label_share")
+    shares = "n_rows / in_cluster AS cluster_share", "n_rows / with_label AS label_share"
+    return totalled.selectExpr(*counts.columns, *shares)
 
 
 def label_entropy(clustering: Clustering, rows: DataFrame) -> DataFrame:

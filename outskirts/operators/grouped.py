@@ -143,7 +143,8 @@ class _Fitting:
         def finish(merged: np.ndarray) -> dict[str, Any]:
             old, totals = merged[:, :width], ClusterTotals(merged[:, width:])
             new = totals.means(old)
-            return {"model": new.tobytes(), "settled": stopping.settled(old, new, totals.counts, totals.sum_sq_dist.sum())}
+            settled = stopping.settled(old, new, totals.counts, totals.sum_sq_dist.sum())
+            return {"model": new.tobytes(), "settled": settled}
 
         return self._reduce(tiles, of_tile, merge, finish, "model binary, settled boolean")
 
@@ -151,7 +152,7 @@ class _Fitting:
         """Learn sizes and thresholds, on rows of a count, a largest distance and a center."""
 
         def of_tile(tile: Tile, model: Centers) -> np.ndarray:
-            cluster, dist = model.assign(Tile.of(tile.vectors(self.width)))
+            cluster, dist = model.assign(tile.whole(self.width))
             largest = np.zeros(len(model.centers))
             np.maximum.at(largest, cluster, dist)
             return np.column_stack([np.bincount(cluster, tile.weights, len(largest)), largest, model.centers])

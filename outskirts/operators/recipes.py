@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,12 @@ class Training:
 
     def scores(self) -> dict[int, float]:
         """Return each model's score by its k."""
-        return dict(sorted(collect_bounded(self.statistics.select("k", "score"), self.clustering.n_clusters, "clusters")))
+        return self.by_k("score")
+
+    def by_k(self, column: str) -> dict[int, Any]:
+        """Return a column of the statistics that has one value per model, in order of k."""
+        rows = collect_bounded(self.statistics.select("k", column), self.clustering.n_clusters, "clusters")
+        return dict(sorted(rows))
 
     def detector(self) -> Detector:
         """Return the detector whose thresholds are the clusters' largest training distances."""

@@ -56,7 +56,8 @@ def sound_reports(files: DataFrame) -> DataFrame:
 def latest(runs: DataFrame) -> DataFrame:
     """Keep the newest of each series, technique and k; within one minute, the greatest path."""
     newest = F.max(F.struct("run_ts", "file_path", "score", "duration_s")).alias("newest")
-    return runs.groupBy(*RUN).agg(newest).select(*RUN, "newest.score", "newest.duration_s", "newest.run_ts", "newest.file_path")
+    winners = runs.groupBy(*RUN).agg(newest).select(*RUN, "newest.*")
+    return winners.select(*runs.columns)
 
 
 def current_runs(files: DataFrame) -> DataFrame:
@@ -76,7 +77,8 @@ def pending_runs(files: DataFrame, recipes: Sequence[Recipe] = RECIPES, ks: Sequ
     planned = [{"technique": recipe.technique, "k": k} for recipe in recipes for k in ks]
     plan, run = literal_array(planned, "struct<technique: string, k: int>"), F.struct("technique", "k")
     # Only planned runs are gathered, so a series' set is never larger than the plan.
-    done = parse_reports(files).groupBy("series").agg(F.collect_set(F.when(F.array_contains(plan, run), run)).alias("done"))
+    planned_run = F.when(F.array_contains(plan, run), run)
+    done = parse_reports(files).groupBy("series").agg(F.collect_set(planned_run).alias("done"))
     return done.select("series", F.inline(F.array_except(plan, "done")))
 
 
@@ -110,14 +112,16 @@ def collapsed_runs(runs: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     inward, outward = value - value * tolerance, value + value * (tolerance / (1 - tolerance))
 
     def event(at: Column, tie_order: Column, is_run: int, sign: int) -> Column:
-        return F.struct(at.alias("at"), tie_order.alias("tie_order"), F.lit(is_run).alias("runs"), F.lit(sign).alias("sign"))
+        fields = {"at": at, "tie_order": tie_order, "runs": F.lit(is_run), "sign": F.lit(sign)}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     def marker(bound: Column, sign: int) -> Column:
         # Rounding may leave the bound itself just outside; the marker then stands inside of runs equal to it.
         matches = F.abs(bound - value) <= tolerance * F.greatest(F.abs(bound), F.abs(value))
         return event(bound, F.when(matches, sign).otherwise(-sign), 0, sign)
 
-    own_events = F.array(marker(F.least(inward, outward), -1), event(value, F.lit(0), 1, 0), marker(F.greatest(inward, outward), 1))
+    low, high = F.least(inward, outward), F.greatest(inward, outward)
+    own_events = F.array(marker(low, -1), event(value, F.lit(0), is_run=1, sign=0), marker(high, 1))
     events = (
         runs.select(*RUN, "score", (F.col("score") * F.col("k")).alias("score_times_k"))
         .where(is_finite(value))

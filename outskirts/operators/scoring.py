@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.models.tiles import Tile
 from outskirts.operators.assignment import Clustering
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.runtime import snapshot
 
 CLUSTER = ["k", "cluster_no"]
+_FIGURES = ["n_rows", "sum_dist", "sum_sq_dist", "threshold"]
 
 
 def cluster_statistics(clustering: Clustering, records: DataFrame | VectorBlocks) -> DataFrame:
@@ -18,21 +24,33 @@ def cluster_statistics(clustering: Clustering, records: DataFrame | VectorBlocks
     The largest is the cluster's ``threshold``. Empty clusters are listed with 0 throughout. One pass
     serves all models, and only partial aggregates are shuffled.
     """
-    if isinstance(records, VectorBlocks):
-        assigned = clustering.assign_blocks(records)
-    else:
-        assigned = clustering.assign(records).select(*CLUSTER, "dist", F.lit(1).alias("copies"))
-    empty = clustering.cluster_numbers(assigned.sparkSession).selectExpr("*", "0D AS dist", "0 AS copies")
-    dist, copies = F.col("dist"), F.col("copies")
+    blocks = records if isinstance(records, VectorBlocks) else VectorBlocks(records, clustering.space)
+    shared, width = clustering.broadcast(blocks.spark), blocks.width
+
+    def task(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
+        figures = {k: np.zeros((4, k)) for k in shared.value}
+        for tile in tiles:
+            # With all slots present, distances are added up exactly as they are for a record being judged.
+            whole = tile.whole(width)
+            for k, model in shared.value.items():
+                cluster, dist = model.assign(whole)
+                figures[k][:3] += [np.bincount(cluster, tile.weights * dist**power, k) for power in range(3)]
+                np.maximum.at(figures[k][3], cluster, dist)
+        for k, columns in figures.items():
+            keys = np.full(k, k, np.int32), np.arange(k, dtype=np.int32)
+            yield pa.record_batch([*keys, *columns], [*CLUSTER, *_FIGURES])
+
+    partials = blocks.map(task, f"k int, cluster_no int, {', '.join(f'{name} double' for name in _FIGURES)}")
+    zeros = clustering.cluster_numbers(blocks.spark).withColumns(dict.fromkeys(_FIGURES, F.lit(0.0)))
     return (
-        assigned.unionByName(empty.coalesce(1))
+        partials.unionByName(zeros.coalesce(1))
         .groupBy(*CLUSTER)
         .agg(
-            F.sum(copies).alias("n_rows"),
-            F.zeroifnull(F.try_divide(F.sum(dist * copies), F.sum(copies))).alias("mean_dist"),
-            F.sum(dist * copies).alias("sum_dist"),
-            F.sum(dist * dist * copies).alias("sum_sq_dist"),
-            F.max(dist).alias("threshold"),
+            F.sum("n_rows").cast("bigint").alias("n_rows"),
+            F.zeroifnull(F.try_divide(F.sum("sum_dist"), F.sum("n_rows"))).alias("mean_dist"),
+            F.sum("sum_dist").alias("sum_dist"),
+            F.sum("sum_sq_dist").alias("sum_sq_dist"),
+            F.max("threshold").alias("threshold"),
         )
     )
 

@@ -42,6 +42,6 @@ def random_starts(blocks: VectorBlocks, k: int, seeds: Sequence[int]) -> DataFra
     totals = dict(zip(models, blocks.cluster_totals(list(models.values())), strict=True))
     costs = {seed: each.sum_sq_dist.sum() for seed, each in totals.items()}
     best = min(sorted(costs), key=costs.get)
-    rows = [(seed, list(model.centers), costs[seed], totals[seed].score(k), seed == best) for seed, model in models.items()]
+    rows = [(seed, list(models[seed].centers), costs[seed], totals[seed].score(k), seed == best) for seed in seeds]
     schema = "start_seed int, centers array<array<double>>, sum_sq_dist double, score double, is_best boolean"
     return local_table(blocks.spark, rows, schema)

@@ -83,7 +83,8 @@ def cluster_mean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTER_MEAN_DISTANCE_SQL = f"""{_ALL_MODELS}
-SELECT k, cluster_no, mean_dist, mean_dist / nullif(sum(mean_dist) OVER (PARTITION BY k), 0) AS score_share FROM clusters
+SELECT k, cluster_no, mean_dist, mean_dist / nullif(sum(mean_dist) OVER (PARTITION BY k), 0) AS score_share
+FROM clusters
 """
 
 
@@ -117,8 +118,9 @@ def _space_sql(name: str, column: str) -> str:
     return f"""(
     WITH placed AS {sql.assigned(vectors, models)},
     trained AS (SELECT cluster_no, avg(dist) AS mean, max(dist) AS top FROM placed WHERE data_set = 'train' GROUP BY 1)
-    SELECT '{name}' AS feature_space, max(len(features))::INT AS width, (SELECT count(*) FROM trained)::INT AS n_nonempty,
-           (SELECT sum(mean) / 20 FROM trained) AS score,
+    SELECT '{name}' AS feature_space, max(len(features))::INT AS width,
+           (SELECT count(*) FROM trained)::INT AS n_nonempty,
+           (SELECT coalesce(sum(mean), 0) / 20 FROM trained) AS score,
            count(*) FILTER (data_set = 'test' AND dist > coalesce(top, 0)) AS n_anomalies
     FROM placed LEFT JOIN trained USING (cluster_no)
 )"""
@@ -156,8 +158,9 @@ pairs AS (
            sum(n * (n_j - 1)) AS high, low * high / nullif(sum(n) * (sum(n) - 1), 0) AS expected
     FROM margins GROUP BY k_low, k_high
 )
-SELECT k_low, k_high, n_cells, coalesce((shared - expected) / nullif((low + high) / 2 - expected, 0), 1) AS adjusted_rand
-FROM pairs
+SELECT k_low, k_high, coalesce(n_cells, 0) AS n_cells,
+       coalesce((shared - expected) / nullif((low + high) / 2 - expected, 0), 1) AS adjusted_rand
+FROM (SELECT a.k AS k_low, b.k AS k_high FROM models a JOIN models b ON a.k < b.k) LEFT JOIN pairs USING (k_low, k_high)
 """
 
 
@@ -165,7 +168,9 @@ def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which clusters gain or lose traffic, or grow looser, from the training set to the test set."""
     tables = Tables(spark, data_dir)
     drift = cluster_profiles.cluster_drift(supplied_clustering(tables), tables.train, tables.test)
-    return drift.select("cluster_no", "n_train", "n_test", "train_share", "test_share", "train_mean_dist", "test_mean_dist")
+    return drift.select(
+        "cluster_no", "n_train", "n_test", "train_share", "test_share", "train_mean_dist", "test_mean_dist"
+    )
 
 
 CLUSTER_DRIFT_SQL = f"""{_ONE_MODEL}
@@ -180,7 +185,8 @@ FROM clusters LEFT JOIN test USING (cluster_no) GROUP BY cluster_no, n_rows, mea
 def threshold_setters(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """List each cluster's farthest training records, to see what kind of record sets its threshold."""
     tables = Tables(spark, data_dir)
-    farthest = top_per_group(supplied_clustering(tables).assign(tables.train), ["cluster_no"], [F.desc("dist"), "record_id"], n)
+    assigned = supplied_clustering(tables).assign(tables.train)
+    farthest = top_per_group(assigned, ["cluster_no"], [F.desc("dist"), "record_id"], n)
     return farthest.select("cluster_no", "place", "record_id", "dist", "service", "label")
 
 
@@ -195,7 +201,8 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper percentiles of every cluster's distances, as possible thresholds."""
     tables = Tables(spark, data_dir)
     assigned = supplied_clustering(tables, EVERY_K).assign(tables.train)
-    return cluster_profiles.distance_quantiles(assigned, (500, 900, 990, 999)).select(*CLUSTER, "per_mille", "n_rows", "dist")
+    quantiles = cluster_profiles.distance_quantiles(assigned, per_milles=(500, 900, 990, 999))
+    return quantiles.select(*CLUSTER, "per_mille", "n_rows", "dist")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

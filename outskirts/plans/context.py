@@ -1,4 +1,4 @@
-"""What most ready-made jobs start from: the given models, and a folder to write to."""
+"""What most ready-made jobs start from: the given models, capture files, and a folder to write to."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from outskirts.operators.detection import Detector
 from outskirts.operators.encoding import NUMERIC_SPACE, FeatureSpace
 from outskirts.operators.recipes import DEFAULT_K
 from outskirts.runtime import scratch_folder
+from outskirts.sources.captures import write_lines
 from outskirts.sources.files import Location
 from outskirts.sources.tables import Tables
 
@@ -34,3 +35,12 @@ def supplied_detector(tables: Tables, k: int | None = DEFAULT_K, space: FeatureS
 def output_folder(spark: SparkSession, output: str | None, job: str) -> Location:
     """Return the caller's folder, or a fresh one in the cluster's shared folder."""
     return Location(spark, output or scratch_folder(spark, job))
+
+
+def restored_captures(tables: Tables) -> Location:
+    """Restore the archived lines to capture files, in a fresh folder with ``data_set=train`` and ``=test``."""
+    folder = Location(tables.spark, scratch_folder(tables.spark, "captures"))
+    write_lines(tables.lines, folder.path)
+    for name in ("train", "test"):
+        (folder / f"data_set={name}").make_folder()
+    return folder

@@ -19,8 +19,7 @@ from outskirts.sources.tables import Tables
 
 _ONE_MODEL, _ALL_MODELS = sql.supplied_models(DEFAULT_K), sql.supplied_models()
 _VERDICT = ("record_id", "cluster_no AS prediction", "dist", "threshold")
-_FULL_ANOMALY_SQL = f"""record_id, {", ".join(f'"{name}"' for name in FEATURES)}, features, cluster_no AS prediction, dist,
-       1 AS anomaly"""
+_FULL_ANOMALY_SQL = f"record_id, {sql.FEATURE_COLUMNS}, features, cluster_no AS prediction, dist, 1 AS anomaly"
 
 
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,8 @@ def flag_anomalies(spark: SparkSession, data_dir: str, output: str | None = None
     tables = Tables(spark, data_dir)
     schema = "record_id bigint, prediction int, dist double, threshold double, anomaly int"
     verdicts = StoredTable(output_folder(spark, output, "verdicts"), schema)
-    verdicts.overwrite(supplied_detector(tables).judge(tables.test, keep_unusable=True).selectExpr(*_VERDICT, "anomaly"))
+    judged = supplied_detector(tables).judge(tables.test, keep_unusable=True)
+    verdicts.overwrite(judged.selectExpr(*_VERDICT, "anomaly"))
     return verdicts.read()
 
 
@@ -93,7 +93,8 @@ def detect_normal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DETECT_NORMAL_BASELINE_SQL = f"""{_ONE_MODEL}
 SELECT record_id, cluster_no AS prediction, dist, coalesce(top, 0) AS threshold, NOT anomaly AS newly_found
-FROM test LEFT JOIN (SELECT cluster_no, max(dist) AS top FROM train WHERE label = 'normal.' GROUP BY 1) USING (cluster_no)
+FROM test
+LEFT JOIN (SELECT cluster_no, max(dist) AS top FROM train WHERE label = 'normal.' GROUP BY 1) USING (cluster_no)
 WHERE dist > coalesce(top, 0)
 """
 
@@ -188,7 +189,10 @@ def approx_neighbor_distance(spark: SparkSession, data_dir: str, slack: float =
     """
     tables = Tables(spark, data_dir)
     space = learn_space(tables.train, categories=(), scaled=True)
-    return nearest_neighbors(with_features(tables.test, space), with_features(tables.train, space), 1, slack).drop("place")
+    test, train = with_features(tables.test, space), with_features(tables.train, space)
+    if train.isEmpty():
+        return test.selectExpr("record_id", "bigint(NULL) AS neighbor_id", "double(NULL) AS dist")
+    return nearest_neighbors(test, train, 1, slack).drop("place")
 
 
 def rolling_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +203,8 @@ def rolling_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROLLING_THRESHOLD_BACKTEST_SQL = f"""{_ONE_MODEL}
-SELECT capture_date, cluster_no, count(*) AS n_rows, n_history, top AS threshold, count(*) FILTER (dist > top) AS n_anomalies
+SELECT capture_date, cluster_no, count(*) AS n_rows, n_history, top AS threshold,
+       count(*) FILTER (dist > top) AS n_anomalies
 FROM (
     SELECT captured_at::DATE AS capture_date, cluster_no, dist, count(*) OVER past AS n_history,
            coalesce(max(dist) OVER past, 0) AS top

@@ -107,8 +107,12 @@ def encoding_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ENCODING_BLIND_SPOTS_SQL = f"""{sql.ENCODED},
-numbers AS (SELECT data_set, record_id, unnest({sql.NUMERIC_NAMES}) AS column_name, unnest(features) AS x FROM complete),
-constants AS (SELECT column_name, min(x) AS usual FROM numbers WHERE data_set = 'train' GROUP BY 1 HAVING usual = max(x))
+numbers AS (
+    SELECT data_set, record_id, unnest({sql.NUMERIC_NAMES}) AS column_name, unnest(features) AS x FROM complete
+),
+constants AS (
+    SELECT column_name, min(x) AS usual FROM numbers WHERE data_set = 'train' GROUP BY 1 HAVING usual = max(x)
+)
 SELECT record_id, column_name, 'unseen_category' AS kind, category, NULL AS train_value, NULL AS test_value
 FROM (SELECT record_id, unnest({list(CATEGORIES)}) AS column_name, unnest([protocol_type, service, flag]) AS category
       FROM complete WHERE data_set = 'test')

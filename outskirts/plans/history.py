@@ -16,7 +16,14 @@ from outskirts.operators.scoring import cluster_statistics, model_scores
 from outskirts.plans import sql
 from outskirts.plans.context import EVERY_K, output_folder, supplied_clustering
 from outskirts.runtime import collect_bounded
-from outskirts.sources.reports import RunArchive, read_report_files, record_runs, recorded_runs, shared_runs, this_minute
+from outskirts.sources.reports import (
+    RunArchive,
+    read_report_files,
+    record_runs,
+    recorded_runs,
+    shared_runs,
+    this_minute,
+)
 from outskirts.sources.tables import Tables
 
 _REPORTS = rf"""WITH
@@ -35,8 +42,11 @@ parts AS (
     FROM texts
 ),
 reports AS (
-    SELECT *, CASE WHEN run_ts IS NULL THEN 'name' WHEN complete IS NOT true THEN 'incomplete' WHEN k IS NULL THEN 'title'
-                   WHEN isfinite(score) IS NOT true THEN 'score' WHEN isfinite(duration_s) IS NOT true THEN 'duration'
+    SELECT *, CASE WHEN run_ts IS NULL THEN 'name'
+                   WHEN complete IS NOT true THEN 'incomplete'
+                   WHEN k IS NULL THEN 'title'
+                   WHEN isfinite(score) IS NOT true THEN 'score'
+                   WHEN isfinite(duration_s) IS NOT true THEN 'duration'
               END AS problem
     FROM parts
 ),

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +12,9 @@ from outskirts.sources.tables import Tables
 from outskirts.streaming.alerts import Alerts, Bursts
 from outskirts.streaming.ingest import LineIngest
 from outskirts.streaming.jobs import FeedJob
-from outskirts.streaming.learning import FadingKMeans, RefittingDetector, RunningThresholds
+from outskirts.streaming.learning import FadingKMeans, RunningThresholds
 from outskirts.streaming.monitors import ClusterDrift, HourlyRates
+from outskirts.streaming.refitting import RefittingDetector
 from outskirts.streaming.replay import backfill, feed_deliveries, line_deliveries, record_deliveries
 
 _ONE_MODEL = sql.supplied_models(DEFAULT_K)
@@ -34,7 +32,8 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str, output: str | None =
 
 STREAM_INGEST_LINES_SQL = f"""
 SELECT file_name, data_set, count(*) AS n_lines, count(*) FILTER (sound) AS n_accepted,
-       count(*) FILTER (NOT sound) AS n_rejected, sum(if(sound, src_bytes::BIGINT + dst_bytes, 0))::BIGINT AS total_bytes
+       count(*) FILTER (NOT sound) AS n_rejected,
+       sum(if(sound, src_bytes::BIGINT + dst_bytes, 0))::BIGINT AS total_bytes
 FROM (SELECT *, len(pieces) = 42 AND {sql.COMPLETE} AS sound FROM {sql.PARSED_LINES}) GROUP BY ALL
 """
 
@@ -73,10 +72,11 @@ def stream_anomaly_bursts(spark: SparkSession, data_dir: str, output: str | None
 STREAM_ANOMALY_BURSTS_SQL = f"""{_ONE_MODEL},
 marked AS (
     SELECT sensor_id, captured_at, dist,
-           captured_at > lag(captured_at) OVER (PARTITION BY sensor_id ORDER BY captured_at) + INTERVAL 30 MINUTES AS opens
+           captured_at - lag(captured_at) OVER (PARTITION BY sensor_id ORDER BY captured_at) > to_minutes(30) AS opens
     FROM feed WHERE anomaly AND sensor_id IS NOT NULL AND captured_at IS NOT NULL
 )
-SELECT sensor_id, min(captured_at) AS first_at, max(captured_at) AS last_at, count(*) AS n_anomalies, max(dist) AS max_dist
+SELECT sensor_id, min(captured_at) AS first_at, max(captured_at) AS last_at, count(*) AS n_anomalies,
+       max(dist) AS max_dist
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY captured_at) AS burst_no FROM marked)
 GROUP BY sensor_id, burst_no
 """
@@ -123,21 +123,15 @@ def stream_kmeans_update(spark: SparkSession, data_dir: str, output: str | None
 def stream_refit_detector(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Judge every live record while a new detector is fitted to recent traffic in the background.
 
-    The first detector comes from the training set. Each refit runs alongside the next delivery and
-    takes over once it is published; ``model_version`` tells which detector judged a record.
+    The first detector comes from the training set. A refit runs alongside the judging, and takes over
+    once it is published; ``model_version`` tells which detector judged a record.
     """
     tables = Tables(spark, data_dir)
     job = RefittingDetector(output_folder(spark, output, "refitting"))
-    job.publish_fit(tables.train)
-    with ThreadPoolExecutor(1) as background:
-        refit = None
-        for stream in feed_deliveries(tables.feed, job.folder / "inbox"):
-            if refit:
-                refit.result()
-                refit = None
-            elif job.journal.partitions():
-                refit = background.submit(inheritable_thread_target(spark)(job.refit), job.recent_traffic())
-            job.catch_up(stream)
-        if refit:
-            refit.result()
+    if not job.registry.newest_version():
+        job.publish_fit(tables.train)
+    for stream in feed_deliveries(tables.feed, job.folder / "inbox"):
+        job.catch_up(stream)
+        # Live, days would pass before the next delivery: time enough for the refit to finish.
+        job.await_refit()
     return job.result()

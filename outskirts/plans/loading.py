@@ -8,25 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outskirts.operators import profiling, sampling
 from outskirts.plans import sql
-from outskirts.plans.context import output_folder
-from outskirts.runtime import scratch_folder
+from outskirts.plans.context import output_folder, restored_captures
 from outskirts.schema import FEATURES
 from outskirts.sources import captures
-from outskirts.sources.files import Location
 from outskirts.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
-def restored_captures(tables: Tables) -> Location:
-    """Restore the archived lines to capture files, in a fresh folder with ``data_set=train`` and ``=test``."""
-    folder = Location(tables.spark, scratch_folder(tables.spark, "captures"))
-    captures.write_lines(tables.lines, folder.path)
-    for name in ("train", "test"):
-        (folder / f"data_set={name}").make_folder()
-    return folder
-
-
 def read_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the capture files by the fixed schema. A bad field becomes null and spoils nothing else."""
     return captures.read_connections(spark, restored_captures(Tables(spark, data_dir)).path)
@@ -64,7 +53,7 @@ WHERE fault IS NOT NULL
 
 def sample_rows(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
     """Draw a repeatable sample of the training set for costly fits, and log its size."""
-    log.info("sampled %(n_sampled)d out of %(n_total)d records", sample_size(spark, data_dir, fraction).first().asDict())
+    log.info("sampled %d out of %d records", *sample_size(spark, data_dir, fraction).first())
     return sampling.sample(Tables(spark, data_dir).train, fraction, key="record_id")
 
 

@@ -5,8 +5,9 @@ The statements say in the plainest way what a job returns. They serve as tests a
 
 from __future__ import annotations
 
-from outskirts.schema import CATEGORIES, FIELD_TYPES, NUMERICS
+from outskirts.schema import CATEGORIES, FEATURES, FIELD_TYPES, NUMERICS
 
+FEATURE_COLUMNS = ", ".join(f'"{name}"' for name in FEATURES)
 VECTOR = "[" + ", ".join(f'"{name}"' for name in NUMERICS) + "]::DOUBLE[]"
 NUMERIC_NAMES = str(list(NUMERICS))
 NUMERICS_OK = "coalesce(" + " AND ".join(f'isfinite("{name}"::DOUBLE)' for name in NUMERICS) + ", false)"
@@ -76,7 +77,7 @@ mixed AS (
            list_transform(protocols, lambda v: (v = protocol_type)::DOUBLE) AS protocol_type_vec,
            list_transform(services, lambda v: (v = service)::DOUBLE) AS service_vec,
            list_transform(flags, lambda v: (v = flag)::DOUBLE) AS flag_vec,
-           features || protocol_type_vec || service_vec || flag_vec AS one_hot
+           list_concat(features, protocol_type_vec, service_vec, flag_vec) AS one_hot
     FROM known, (
         SELECT data_set, record_id, protocol_type, service, flag, features FROM complete
         UNION ALL SELECT 'center', cluster_no, protocol_type, service, flag, center FROM supplied_centers WHERE k = 20
@@ -91,7 +92,7 @@ spread AS (
     )
 ),
 encoded AS (
-    SELECT mixed.*, list_transform(list_zip(one_hot, deviations), lambda p: if(p[2] = 0, 0, p[1] / p[2])) AS scaled
+    SELECT mixed.*, list_transform(list_zip(one_hot, deviations), lambda p: if(p[2] > 0, p[1] / p[2], 0)) AS scaled
     FROM mixed, spread
 )"""
 

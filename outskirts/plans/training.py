@@ -13,8 +13,7 @@ from outskirts.operators.encoding import NUMERIC_SPACE, ReadyVectors
 from outskirts.operators.grouped import GroupDetectors
 from outskirts.operators.recipes import DEFAULT_K, Recipe, Training
 from outskirts.operators.scoring import CLUSTER
-from outskirts.plans.context import output_folder
-from outskirts.plans.loading import restored_captures
+from outskirts.plans.context import output_folder, restored_captures
 from outskirts.runtime import broadcast_if_small, concurrently
 from outskirts.sources.exports import export_anomalies, set_aside, write_json_lines
 from outskirts.sources.model_files import load_detector, save_detector
@@ -40,7 +39,9 @@ def _single_run(spark: SparkSession, data_dir: str, output: str | None, recipe:
 def sweep_k(spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 1.0) -> DataFrame:
     """From capture files, fit all five recipes for k = 20, 30, ..., 100; write reports and anomalies."""
     clusters = _sweep_captures(spark, data_dir, output, fraction=fraction).clusters
-    return clusters.select("recipe", *CLUSTER, "n_used", "width", "center", "n_rows", "mean_dist", "score", "n_anomalies")
+    return clusters.select(
+        "recipe", *CLUSTER, "n_used", "width", "center", "n_rows", "mean_dist", "score", "n_anomalies"
+    )
 
 
 def kmeans_simple(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,7 +57,8 @@ def kmeans_one_hot(spark: SparkSession, data_dir: str, output: str | None = None
 
 def kmeans_one_hot_scaled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit K-means to the encoded, scaled features and report the run."""
-    return _single_run(spark, data_dir, output, recipes.KMEANS_ONE_HOT_SCALED).clusters.select(*_CLUSTER_COLUMNS, "score")
+    run = _single_run(spark, data_dir, output, recipes.KMEANS_ONE_HOT_SCALED)
+    return run.clusters.select(*_CLUSTER_COLUMNS, "score")
 
 
 def bisecting_one_hot_scaled(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -126,7 +128,9 @@ def detector_save_reload(spark: SparkSession, data_dir: str, output: str | None
 
     detector = load_detector(folder / "detector.json")
     n_misjudged, _ = concurrently(
-        spark, detector.anomalies(tables.train).count, lambda: export_anomalies(detector, tables.test, folder, this_minute())
+        spark,
+        detector.anomalies(tables.train).count,
+        lambda: export_anomalies(detector, tables.test, folder, this_minute()),
     )
     if n_misjudged:
         raise RuntimeError(f"the loaded detector flags {n_misjudged} of its own training records")

@@ -66,7 +66,8 @@ def refine_mixture(spark: SparkSession, data_dir: str, output: str | None = None
     return (
         components(spark, refined.models[DEFAULT_K])
         .join(statistics, "cluster_no")
-        .select(F.col("origin").alias("cluster_no"), "weight", center_norm.alias("center_norm"), spread.alias("spread"), "n_rows")
+        .withColumns({"cluster_no": F.col("origin"), "center_norm": center_norm, "spread": spread})
+        .select("cluster_no", "weight", "center_norm", "spread", "n_rows")
     )
 
 
@@ -100,7 +101,7 @@ def gmm_sample_fit(spark: SparkSession, data_dir: str, fraction: float = 0.01) -
     sampled = usable_rows(sample(rows, fraction, key="record_id"), space)
     with VectorBlocks.cached(sampled, space) as blocks:
         models, n_sampled = concurrently(spark, lambda: fit_gaussian_mixture(blocks, [DEFAULT_K]), sampled.count)
-    statistics = describe_fit(Clustering(space, models), VectorBlocks(rows, space))
+    statistics = describe_fit(Clustering(space, models), rows)
     return (
         components(spark, models[DEFAULT_K])
         .join(statistics, "cluster_no")

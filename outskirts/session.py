@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Connection records compress well, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Recording the Python call site of every column operation slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

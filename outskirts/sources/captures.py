@@ -10,7 +10,9 @@ from outskirts.runtime import broadcast_if_small, local_table
 from outskirts.schema import FIELDS, ddl
 from outskirts.sources.files import Location
 
-TALLY_SCHEMA = "file_name string, data_set string, n_lines bigint, n_accepted bigint, n_rejected bigint, total_bytes bigint"
+TALLY_SCHEMA = (
+    "file_name string, data_set string, n_lines bigint, n_accepted bigint, n_rejected bigint, total_bytes bigint"
+)
 _STORED_SCHEMA = (
     f"line_id bigint, file_name string, {ddl(FIELDS)}, "
     "raw_line string, n_fields int, reason string, column_name string, status string, data_set string"
@@ -89,9 +91,8 @@ class ConnectionStore:
         if "line_id" not in lines.columns:
             lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
         rejected = F.col("reason").isNotNull()
-        stored = with_verdict(lines).withColumns(
-            {"raw_line": F.when(rejected, F.col("raw_line")), "status": F.when(rejected, "quarantined").otherwise("accepted")}
-        )
+        status = F.when(rejected, "quarantined").otherwise("accepted")
+        stored = with_verdict(lines).withColumns({"raw_line": F.when(rejected, F.col("raw_line")), "status": status})
         with target.publishing() as draft:
             stored.write.partitionBy("status", "data_set").parquet(draft.path)
             _tally(self._read(draft)).write.parquet((draft / "_tally/files").path)
@@ -110,7 +111,8 @@ class ConnectionStore:
         spark = self.folder.spark
         if not self.loads():
             return local_table(spark, [], TALLY_SCHEMA)
-        by_load = spark.read.schema(TALLY_SCHEMA).parquet((self.folder / "load=*/_tally/files").path, recursiveFileLookup=True)
+        folders = (self.folder / "load=*/_tally/files").path
+        by_load = spark.read.schema(TALLY_SCHEMA).parquet(folders, recursiveFileLookup=True)
         return by_load.groupBy("file_name", "data_set").agg(*(F.sum(name).alias(name) for name in by_load.columns[2:]))
 
     def _read(self, folder: Location) -> DataFrame:

@@ -39,7 +39,8 @@ class StoredTable:
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """Return the current rows: all, or those of some partitions."""
         listing = self._listing(self.version())
-        return self._scan(part for key in (listing if partitions is None else partitions) for part in listing.get(key, []))
+        wanted = listing if partitions is None else partitions
+        return self._scan(part for key in wanted for part in listing.get(key, []))
 
     def partitions(self) -> list[int]:
         """Return the partitions that hold rows."""
@@ -49,7 +50,8 @@ class StoredTable:
         """Return the partitions that some rows belong to."""
         if self._partition is None:
             return [0]
-        return sorted(key for key, in collect_bounded(rows.select(self._partition).distinct(), MAX_PARTITIONS, "partitions"))
+        keys = collect_bounded(rows.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
+        return sorted(row[0] for row in keys)
 
     def written_in(self, version: int, partitions: Iterable[int] | None = None) -> DataFrame:
         """Return the rows that one version wrote: all, or those of some partitions."""

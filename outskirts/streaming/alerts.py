@@ -4,41 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from outskirts.operators.detection import Detector
 from outskirts.schema import FEATURES, ddl
-from outskirts.sources.exports import read_json_lines, write_json_lines
+from outskirts.sources.exports import read_json_lines, set_aside, write_json_lines
 from outskirts.sources.files import Location
 from outskirts.sources.stored_table import StoredTable
+from outskirts.sources.tables import FEED_SCHEMA
 from outskirts.streaming.jobs import FeedJob, period_start
 
-ALERT_SCHEMA = "record_id bigint, sensor_id bigint, captured_at timestamp_ntz, prediction int, dist double, threshold double"
+ALERT_SCHEMA = (
+    "record_id bigint, sensor_id bigint, captured_at timestamp_ntz, prediction int, dist double, threshold double"
+)
 BURST_SCHEMA = "sensor_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, n_anomalies bigint, max_dist double"
 
 
 class Alerts(FeedJob):
     """Appends one JSON line to ``alerts`` for each record beyond its threshold, for a single model.
 
-    Only anomalies and records that cannot be judged enter the journal, so it stays small.
+    Records without a vector go to ``skipped``. Only these two kinds enter the journal, so it stays small.
     """
 
     def __init__(self, folder: Location, detector: Detector):
         verdict = "cluster_no int, dist double, threshold double, anomaly int"
         super().__init__(folder, f"sensor_id bigint, captured_at timestamp_ntz, {ddl(FEATURES)}, {verdict}")
         self.detector = detector
-        self._alerts = folder / "alerts"
+        self._alerts, self._skipped = folder / "alerts", folder / "skipped"
         self._alerts.make_folder()
+        self._skipped.make_folder()
 
     def note(self, batch: DataFrame) -> DataFrame:
         """Return the deliveries that are anomalies or have no vector."""
         return self.detector.judge(batch, keep_unusable=True).where(~F.col("anomaly").eqNullSafe(0))
 
     def take_in(self, batch_no: int) -> None:
-        """Write the alerts of the batch's new anomalies."""
-        target = self._alerts / f"batch={batch_no}"
-        if not target.exists():
-            anomalies = self.journal.written_in(batch_no).where(F.col("anomaly") == 1)
-            write_json_lines(anomalies.select("record_id", "sensor_id", "captured_at", "cluster_no", "dist", "threshold"), target)
+        """Write out the batch's new alerts and skipped records, unless an earlier try has."""
+        new = self.journal.written_in(batch_no)
+        alerts, skipped = self._alerts / f"batch={batch_no}", self._skipped / f"batch={batch_no}"
+        if not alerts.exists():
+            anomalies = new.where(F.col("anomaly") == 1)
+            write_json_lines(anomalies.drop("received_at", "anomaly", *FEATURES), alerts)
+        if not skipped.exists():
+            with skipped.publishing() as draft:
+                set_aside(new.where(F.col("anomaly").isNull()).to(StructType.fromDDL(FEED_SCHEMA)), draft)
 
     def result(self) -> DataFrame:
         """Return all alerts."""
@@ -46,8 +55,7 @@ class Alerts(FeedJob):
 
     def skipped(self) -> DataFrame:
         """Return the records that were set aside because they have no vector."""
-        unjudged = self.journal.read().where(F.col("anomaly").isNull())
-        return unjudged.select("record_id", "sensor_id", "captured_at", "received_at", *FEATURES)
+        return self.folder.spark.read.schema(FEED_SCHEMA).parquet(self._skipped.path, recursiveFileLookup=True)
 
 
 class Bursts(FeedJob):

@@ -1,10 +1,11 @@
-"""Models that keep learning from a stream: thresholds, centers, and whole detectors."""
+"""Models that keep learning from a stream: thresholds, and centers."""
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass, replace
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,12 +15,10 @@ from outskirts.models.centers import Centers
 from outskirts.operators.assignment import Clustering
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.encoding import NUMERIC_SPACE, usable_rows
-from outskirts.operators.recipes import DEFAULT_K, KMEANS_ONE_HOT_SCALED, Recipe, train
 from outskirts.operators.scoring import CLUSTER, cluster_statistics, for_every
 from outskirts.runtime import local_table
-from outskirts.schema import FEATURES, NUMERICS, ddl
+from outskirts.schema import NUMERICS, ddl
 from outskirts.sources.files import Location
-from outskirts.sources.model_files import DetectorRegistry
 from outskirts.sources.stored_table import StoredTable
 from outskirts.streaming.jobs import FeedJob, StreamJob
 
@@ -30,25 +29,38 @@ class RunningThresholds(StreamJob):
     def __init__(self, folder: Location, clustering: Clustering):
         super().__init__(folder)
         self.clustering = clustering
-        self.table = StoredTable(folder / "clusters", "k int, cluster_no int, n_rows bigint, sum_dist double, threshold double")
+        schema = "k int, cluster_no int, n_rows bigint, sum_dist double, threshold double"
+        self.table = StoredTable(folder / "clusters", schema)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         """Fold the batch's counts, sums and maxima into the stored ones."""
-        merged = [F.sum("n_rows").alias("n_rows"), F.sum("sum_dist").alias("sum_dist"), F.max("threshold").alias("threshold")]
         effect = cluster_statistics(self.clustering, batch).select(*self.table.schema.names)
-        self.table.upsert(effect, lambda rows: rows.groupBy(*CLUSTER).agg(*merged), batch_no)
+        self.table.upsert(effect, _add_up_clusters, batch_no)
 
     def result(self) -> DataFrame:
         """Return a row for every cluster, with 0 throughout for an empty one."""
-        stored = self.table.read().selectExpr(*CLUSTER, "n_rows", "try_divide(sum_dist, n_rows) AS mean_dist", "threshold")
+        mean_dist = F.try_divide("sum_dist", "n_rows").alias("mean_dist")
+        stored = self.table.read().select(*CLUSTER, "n_rows", mean_dist, "threshold")
         return for_every(self.clustering.cluster_numbers(self.folder.spark), stored).fillna(0)
 
 
+def _add_up_clusters(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "sum_dist"))
+    return rows.groupBy(*CLUSTER).agg(*sums, F.max("threshold").alias("threshold"))
+
+
+class _Step(NamedTuple):
+    """One batch's records of one day. Steps are taken in this order."""
+
+    day: int
+    batch_no: int
+
+
 @dataclass(frozen=True)
 class _FadingState:
-    """The model after some batch of some day. All of that day's records are assigned by ``opening_centers``."""
+    """The model after a step. All records of that step's day are assigned by ``morning_centers``."""
 
-    opening_centers: np.ndarray
+    morning_centers: np.ndarray
     centers: np.ndarray
     weights: np.ndarray
     n_rows: np.ndarray
@@ -73,76 +85,43 @@ class FadingKMeans(FeedJob):
 
     def take_in(self, batch_no: int) -> None:
         """Apply the batch's days in order, and store the model after each."""
-        done, state = self._newest()
-        current_day = done[0] if done else None
+        last = self._last_step()
+        state = self._state_after(last)
         received = self.journal.partitions_written_in(batch_no)
-        counted_as = {day: max(day, done[0]) if done else day for day in received}
-        for day, partitions in groupby(received, counted_as.get):
-            if done and (day, batch_no) <= done:
+        steps = {day: _Step(max(day, last.day) if last else day, batch_no) for day in received}
+        for step, days in groupby(received, steps.get):
+            if last and step <= last:
                 continue
-            if day != current_day:
-                current_day, state = day, replace(state, opening_centers=state.centers, weights=state.weights * self.decay)
-            state = self._absorb(state, self.journal.written_in(batch_no, list(partitions)))
-            document = {name: array.tolist() for name, array in vars(state).items()}
-            (self._states / f"{day}_{batch_no}.json").publish_text(json.dumps(document))
+            if not last or step.day > last.day:
+                state = replace(state, morning_centers=state.centers, weights=state.weights * self.decay)
+            last, state = step, _absorb(state, self.journal.written_in(batch_no, list(days)))
+            self._file(step).publish_text(json.dumps({name: array.tolist() for name, array in vars(state).items()}))
 
     def result(self) -> DataFrame:
         """Return each center with its weight and the count of all records that it ever got."""
-        _, state = self._newest()
+        state = self._state_after(self._last_step())
         rows = zip(range(len(state.centers)), state.centers, state.weights, map(int, state.n_rows), strict=True)
-        return local_table(self.folder.spark, rows, "cluster_no int, center array<double>, weight double, n_rows bigint")
-
-    def _absorb(self, state: _FadingState, records: DataFrame) -> _FadingState:
-        [totals] = VectorBlocks(records, NUMERIC_SPACE).cluster_totals([Centers(state.opening_centers)])
-        weights, centers, hit = state.weights + totals.counts, state.centers.copy(), totals.counts > 0
-        centers[hit] = (state.weights[hit, None] * centers[hit] + totals.sums[hit]) / weights[hit, None]
-        return replace(state, centers=centers, weights=weights, n_rows=state.n_rows + totals.counts)
-
-    def _newest(self) -> tuple[tuple[int, ...] | None, _FadingState]:
-        """Return the day and batch of the last stored model, if any, and that model."""
-        done = max((tuple(map(int, name.removesuffix(".json").split("_"))) for name in self._states.names("*.json")), default=None)
-        if done is None:
-            zeros = np.zeros(len(self.start_centers))
-            return None, _FadingState(self.start_centers, self.start_centers, zeros, zeros)
-        document = json.loads((self._states / "{}_{}.json".format(*done)).read_text())
-        return done, _FadingState(**{name: np.array(values) for name, values in document.items()})
-
+        schema = "cluster_no int, center array<double>, weight double, n_rows bigint"
+        return local_table(self.folder.spark, rows, schema)
 
-class RefittingDetector(FeedJob):
-    """Judges the feed with the newest published detector, while :meth:`refit` prepares the next.
+    def _file(self, step: _Step) -> Location:
+        return self._states / f"{step.day}_{step.batch_no}.json"
 
-    The two sides meet only in files: the journal, which holds every record with its verdict, and the
-    registry of detectors. A refit can therefore run in another thread or another application, and
-    judging never waits for it. Each record is judged once, by the version noted beside it.
-    """
-
-    def __init__(self, folder: Location, recipe: Recipe = KMEANS_ONE_HOT_SCALED, k: int = DEFAULT_K, history_days: int = 7):
-        verdict = "model_version int, cluster_no int, dist double, threshold double, anomaly int"
-        super().__init__(folder, f"sensor_id bigint, captured_at timestamp_ntz, {ddl(FEATURES)}, {verdict}")
-        self.recipe, self.k, self.history_days = recipe, k, history_days
-        self.registry = DetectorRegistry(folder / "detectors")
-
-    def publish_fit(self, records: DataFrame) -> int:
-        """Fit a detector to ``records`` and make it the newest. One is needed before the first batch."""
-        return self.registry.publish(train(records, self.recipe, [self.k]).detector())
-
-    def recent_traffic(self) -> DataFrame:
-        """Return the records of the last ``history_days`` days, as journaled up to now."""
-        days = self.journal.partitions()
-        return self.journal.read(day for day in days if day > days[-1] - self.history_days)
+    def _last_step(self) -> _Step | None:
+        stems = (name.removesuffix(".json") for name in self._states.names("*.json"))
+        return max((_Step(*map(int, stem.split("_"))) for stem in stems), default=None)
 
-    def refit(self, recent: DataFrame | None = None) -> int | None:
-        """Publish a detector for recent traffic, unless that has fewer than ``k`` different vectors."""
-        detector = train(self.recent_traffic() if recent is None else recent, self.recipe, [self.k]).detector()
-        return self.registry.publish(detector) if len(detector.clustering.models[self.k].centers) == self.k else None
+    def _state_after(self, step: _Step | None) -> _FadingState:
+        if step is None:
+            zeros = np.zeros(len(self.start_centers))
+            return _FadingState(self.start_centers, self.start_centers, zeros, zeros)
+        stored = json.loads(self._file(step).read_text())
+        return _FadingState(**{name: np.array(values) for name, values in stored.items()})
 
-    def note(self, batch: DataFrame) -> DataFrame:
-        """Judge every delivery; those without a vector get null verdicts."""
-        version = self.registry.newest_version()
-        if not version:
-            raise RuntimeError("publish a first detector before starting the stream")
-        return self.registry.load(version).judge(batch, keep_unusable=True).withColumn("model_version", F.lit(version))
 
-    def result(self) -> DataFrame:
-        """Return the verdict on every record."""
-        return self.journal.read().drop("received_at", *FEATURES).withColumnRenamed("cluster_no", "prediction")
+def _absorb(state: _FadingState, records: DataFrame) -> _FadingState:
+    """Move each center to the weighted mean of itself and the records that join it."""
+    [totals] = VectorBlocks(records, NUMERIC_SPACE).cluster_totals([Centers(state.morning_centers)])
+    weights, centers, hit = state.weights + totals.counts, state.centers.copy(), totals.counts > 0
+    centers[hit] = (state.weights[hit, None] * centers[hit] + totals.sums[hit]) / weights[hit, None]
+    return replace(state, centers=centers, weights=weights, n_rows=state.n_rows + totals.counts)

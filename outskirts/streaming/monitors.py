@@ -12,7 +12,9 @@ from outskirts.sources.files import Location
 from outskirts.sources.stored_table import StoredTable
 from outskirts.streaming.jobs import FeedJob, day_number, period_start
 
-RATES_SCHEMA = "sensor_id bigint, hour_start timestamp_ntz, n_rows bigint, n_anomalies bigint, max_dist double, n_late bigint"
+RATES_SCHEMA = (
+    "sensor_id bigint, hour_start timestamp_ntz, n_rows bigint, n_anomalies bigint, max_dist double, n_late bigint"
+)
 
 
 class HourlyRates(FeedJob):
@@ -56,14 +58,16 @@ class ClusterDrift(FeedJob):
     Counts are stored per step and cluster, and overlapping windows are put together from those.
     """
 
-    def __init__(self, folder: Location, clustering: Clustering, train: DataFrame, window_hours: int = 24, step_hours: int = 6):
+    def __init__(
+        self, folder: Location, clustering: Clustering, train: DataFrame, window_hours: int = 24, step_hours: int = 6
+    ):
         if 24 % step_hours or window_hours % step_hours:
             raise ValueError("the step must divide both the day and the window")
         super().__init__(folder, "captured_at timestamp_ntz, cluster_no int")
         self.clustering, self.window_hours, self.step_hours = clustering, window_hours, step_hours
-        self.training_shares = describe_fit(clustering, train).selectExpr("cluster_no", "try_divide(n_rows, n_used) AS usual")
-        schema = "step_start timestamp_ntz, cluster_no int, n_rows bigint"
-        self.table = StoredTable(folder / "counts", schema, day_number("step_start"))
+        trained = describe_fit(clustering, train)
+        self.training_shares = trained.select("cluster_no", F.try_divide("n_rows", "n_used").alias("usual"))
+        self.table = StoredTable(folder / "counts", "step_start timestamp_ntz, cluster_no int, n_rows bigint")
 
     def note(self, batch: DataFrame) -> DataFrame:
         """Assign the deliveries that have a capture time."""
@@ -73,9 +77,8 @@ class ClusterDrift(FeedJob):
         """Add the new records to the counts of their steps."""
         step_start = period_start("captured_at", 60 * self.step_hours).alias("step_start")
         additions = self.journal.written_in(batch_no).select(step_start, "cluster_no", F.lit(1).alias("n_rows"))
-        self.table.upsert(
-            additions, lambda rows: rows.groupBy("step_start", "cluster_no").agg(F.sum("n_rows").alias("n_rows")), batch_no
-        )
+        total = F.sum("n_rows").alias("n_rows")
+        self.table.upsert(additions, lambda rows: rows.groupBy("step_start", "cluster_no").agg(total), batch_no)
 
     def result(self) -> DataFrame:
         """Return each window's size and its total variation distance from the training shares."""

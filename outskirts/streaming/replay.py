@@ -16,7 +16,11 @@ N_DELIVERIES = 3
 
 def record_deliveries(rows: DataFrame, position: Column, inbox: Location, n: int = N_DELIVERIES) -> Iterator[DataFrame]:
     """Deliver records as Parquet files, in order of a numeric ``position``; yield the stream after each delivery."""
-    for _ in _deliver(rows, position, inbox, n, lambda staged, path: staged.write.partitionBy("delivery").parquet(path)):
+
+    def write(staged: DataFrame, path: str) -> None:
+        staged.write.partitionBy("delivery").parquet(path)
+
+    for _ in _deliver(rows, position, inbox, n, write):
         yield inbox.spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
 
 
@@ -41,11 +45,18 @@ def backfill(job: StreamJob, deliveries: Iterator[DataFrame]) -> DataFrame:
 def _deliver(
     rows: DataFrame, position: Column, inbox: Location, n: int, write: Callable[[DataFrame, str], None]
 ) -> Iterator[None]:
-    """Write all rows once, cut into up to ``n`` about equal stretches, and move those in one by one."""
-    cuts = rows.select(position.alias("position")).approxQuantile("position", [i / n for i in range(1, n)], 0.01)
-    delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-    staged = inbox.parent.draft()
-    write(rows.withColumn("delivery", delivery), staged.path)
+    """Write all rows once, cut into up to ``n`` about equal stretches, and move those in one by one.
+
+    A backfill that was stopped first finishes what had been delivered, and then goes on with the rest.
+    """
+    staged = inbox.parent / "undelivered"
+    if not staged.exists():
+        cuts = rows.select(position.alias("position")).approxQuantile("position", [i / n for i in range(1, n)], 0.01)
+        delivery = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+        with staged.publishing() as draft:
+            write(rows.withColumn("delivery", delivery), draft.path)
+    if inbox.exists():
+        yield
     for number in range(n):
         name = f"delivery={number}"
         if (staged / name).exists():

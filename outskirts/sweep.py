@@ -7,6 +7,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from outskirts.functions.reports import STAMP_FORMAT
 from outskirts.operators.recipes import KMEANS_SIMPLE, RECIPES, SWEEP_KS, Recipe, Training, train, train_recipes
 from outskirts.operators.sampling import SAMPLE_SEED, sample, sample_size
 from outskirts.operators.scoring import CLUSTER
-from outskirts.runtime import cached, collect_bounded, concurrently, local_table
+from outskirts.runtime import cached, concurrently, local_table
 from outskirts.schema import FEATURES, FIELDS, NUMERICS
 from outskirts.sources.captures import read_connections
 from outskirts.sources.exports import export_anomalies, read_anomalies, set_aside_incomplete
@@ -70,39 +71,55 @@ def sweep_records(
     spark = train_rows.sparkSession
     sampled = sample(train_rows, fraction, seed)
     detecting = test_rows is not None and KMEANS_SIMPLE in recipes
-
-    needs = {f"train_{'one_hot' if each.one_hot else 'numeric'}": (sampled, FEATURES if each.one_hot else NUMERICS) for each in recipes}
-    if detecting:
-        needs["test_numeric"] = test_rows, NUMERICS
-    skipped = output / f"skipped_{this_minute():{STAMP_FORMAT}}_{uuid.uuid4().hex[:8]}"
-    trainings, size, *n_skipped = concurrently(
+    trainings, counts = concurrently(
         spark,
         lambda: train_recipes(sampled, recipes, ks),
-        sample_size(sampled, train_rows).first,
-        *(partial(set_aside_incomplete, *need, skipped / name) for name, need in needs.items()),
+        lambda: _account_for_records(train_rows, sampled, test_rows if detecting else None, recipes, output),
     )
-    counts = size.asDict() | {f"n_skipped_{name}": n for name, n in zip(needs, n_skipped, strict=True)}
-    (skipped / "counts.json").write_text(json.dumps(counts))
-    log.info("trained on a sample of %(n_sampled)d out of %(n_total)d records", counts)
-
-    at = this_minute()
-    record_runs(output, [run for each in trainings for run in shared_runs(each.recipe.title, each.scores(), each.seconds)], at)
 
-    tables = []
+    at, runs, tables = this_minute(), [], []
+    for training in trainings:
+        runs += shared_runs(training.recipe.title, training.scores(), training.seconds)
+    record_runs(output, runs, at)
     for training in trainings:
-        clusters = training.clusters().withColumns(
-            {"recipe": F.lit(training.recipe.name), "width": F.lit(training.clustering.space.width)}
-        )
         if detecting and training.recipe == KMEANS_SIMPLE:
-            export_anomalies(training.detector(), test_rows, output, at)
-            written = read_anomalies(output, at).groupBy("k", F.col("prediction").alias("cluster_no"))
-            clusters = clusters.join(F.broadcast(written.agg(F.count("*").alias("n_anomalies"))), CLUSTER, "left")
-            tables.append(clusters.fillna({"n_anomalies": 0}))
+            clusters = _with_exported_anomalies(training, test_rows, output, at)
         else:
-            tables.append(clusters.withColumn("n_anomalies", F.lit(None).cast("bigint")))
+            clusters = training.clusters().withColumn("n_anomalies", F.lit(None).cast("bigint"))
+        run_columns = {"recipe": F.lit(training.recipe.name), "width": F.lit(training.clustering.space.width)}
+        tables.append(clusters.withColumns(run_columns))
     return Sweep(trainings, reduce(DataFrame.unionByName, tables), counts)
 
 
+def _account_for_records(
+    train_rows: DataFrame, sampled: DataFrame, test_rows: DataFrame | None, recipes: Sequence[Recipe], output: Location
+) -> dict[str, int]:
+    """Count the sample, and set aside and count the records that each kind of recipe has to skip."""
+    checks = {}
+    if any(not recipe.one_hot for recipe in recipes):
+        checks["train_numeric"] = sampled, NUMERICS
+    if any(recipe.one_hot for recipe in recipes):
+        checks["train_one_hot"] = sampled, FEATURES
+    if test_rows is not None:
+        checks["test_numeric"] = test_rows, NUMERICS
+
+    folder = output / f"skipped_{this_minute():{STAMP_FORMAT}}_{uuid.uuid4().hex[:8]}"
+    writes = (partial(set_aside_incomplete, rows, needed, folder / name) for name, (rows, needed) in checks.items())
+    size, *n_skipped = concurrently(output.spark, sample_size(sampled, train_rows).first, *writes)
+    counts = size.asDict() | {f"n_skipped_{name}": n for name, n in zip(checks, n_skipped, strict=True)}
+    (folder / "counts.json").write_text(json.dumps(counts))
+    log.info("sampled %d out of %d training records", *size)
+    return counts
+
+
+def _with_exported_anomalies(training: Training, test_rows: DataFrame, output: Location, at: datetime) -> DataFrame:
+    """Export the anomalies, and return the training's clusters with the number written for each."""
+    export_anomalies(training.detector(), test_rows, output, at)
+    written = read_anomalies(output, at).withColumnRenamed("prediction", "cluster_no")
+    counts = written.groupBy(*CLUSTER).agg(F.count("*").alias("n_anomalies"))
+    return training.clusters().join(F.broadcast(counts), CLUSTER, "left").fillna({"n_anomalies": 0})
+
+
 class ResumableSweep:
     """One recipe's sweep over k, whose finished runs are stored so that a later attempt skips them."""
 
@@ -128,8 +145,7 @@ class ResumableSweep:
         attempt = (self.runs().agg(F.max("attempt")).first()[0] or 0) + 1
         for start in range(0, len(todo), runs_per_fit):
             training = train(rows, self.recipe, todo[start : start + runs_per_fit])
-            used = dict(collect_bounded(training.statistics.select("k", "n_used"), sum(todo), "clusters"))
-            models = training.clustering.models
+            used, models = training.by_k("n_used"), training.clustering.models
             runs = [(k, attempt, used[k], list(models[k].centers), score) for k, score in training.scores().items()]
             self.table.append(local_table(rows.sparkSession, runs, self.SCHEMA))
         return todo

@@ -71,7 +71,8 @@ def per_cluster(cluster: np.ndarray, values: np.ndarray, k: int, summary) -> np.
 
 
 def moved_to_means(vectors: np.ndarray, cluster: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.array([vectors[cluster == i].mean(axis=0) if (cluster == i).any() else old for i, old in enumerate(centers)])
+    members = [vectors[cluster == number] for number in range(len(centers))]
+    return np.array([own.mean(axis=0) if len(own) else old for own, old in zip(members, centers, strict=True)])
 
 
 def total_scatter(vectors: np.ndarray) -> float:

@@ -183,7 +183,8 @@ def _reports(rng: random.Random) -> list[dict]:
                 rows.append(report(series, recipe.title.format(k=k), score, seconds=rng.randrange(1, 9) * k))
     title = "K-means (20) simple"
     rows += [report("spring", title, 1, "202512312359", subfolder=name) for name in ("a/", "～/", "\U0001f600/")]
-    rows += [report("odd", title, 2, stamp) for stamp in ("202502291200", "202501012400", "202501011260", "20250101120")]
+    impossible_times = ["202502291200", "202501012400", "202501011260", "20250101120"]
+    rows += [report("odd", title, 2, stamp) for stamp in impossible_times]
     scores = ["1.3E7", "-.5", "+2.", "NaN", "Infinity", "4,500", "", "1e999", " 1", "1d"]
     rows += [report("odd", f"lone ({k})", score) for k, score in enumerate(scores)]
     titles = ["no k", "two (20) ks (30)", "long (1234567890) (7)", "k-means (020) simple", " (5)", "tight(20)"]
@@ -191,7 +192,7 @@ def _reports(rng: random.Random) -> list[dict]:
     contents = [None, "", "\n\n\n", f"{title}\nScore=1\n", f"{title}\nScore=1\n\n", f"{title}\nScore=1\nDuration=2\r"]
     contents += [f"{title}\r\nScore=1\r\nDuration=2", f"{title}\nScore=1\nDuration=2\n{'note ' * 500}"]
     rows += [{**report("odd", title, 0, subfolder=f"{i}/"), "content": text} for i, text in enumerate(contents)]
-    return [*rows, {"file_path": "notes only/notes.txt", "series": "notes only", "content": "a (1)\nScore=1\nDuration=1"}]
+    return [*rows, {**report("notes only", title, 1), "file_path": "notes only/notes.txt"}]
 
 
 def _embeddings(rng: random.Random) -> list[dict]:

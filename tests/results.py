@@ -34,7 +34,8 @@ def assert_described(clusters, vectors, cluster=None, test_vectors=None):
     if test_vectors is not None:
         test_cluster, test_dist = brute.nearest(test_vectors, centers)
         expected["n_test"] = np.bincount(test_cluster, minlength=k)
-        expected["n_anomalies"] = np.bincount(test_cluster[test_dist > expected["threshold"][test_cluster]], minlength=k)
+        beyond = test_dist > expected["threshold"][test_cluster]
+        expected["n_anomalies"] = np.bincount(test_cluster[beyond], minlength=k)
     for name in expected.keys() & set(clusters.columns):
         assert_allclose(clusters[name], expected[name], rtol=1e-9, atol=1e-7, err_msg=name)
 

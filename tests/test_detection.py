@@ -22,7 +22,8 @@ def clustering(spark):
 
 @pytest.fixture
 def train(spark):
-    return spark.createDataFrame([(1, 3.0, 4.0), (2, 0.0, 1.0), (3, 0.0, 0.0), (4, 10.0, 12.0), (5, 16.0, 18.0)], SCHEMA)
+    points = [(1, 3.0, 4.0), (2, 0.0, 1.0), (3, 0.0, 0.0), (4, 10.0, 12.0), (5, 16.0, 18.0)]
+    return spark.createDataFrame(points, SCHEMA)
 
 
 def test_score_is_the_plain_mean_over_all_clusters_with_zero_for_an_empty_one(clustering, train):

@@ -27,7 +27,8 @@ def test_unseen_categories_and_changed_constants_become_zero(spark):
 
 
 def test_vectors_equal_those_of_mllib_in_the_jvm_and_in_tasks(spark):
-    rows = spark.range(300).selectExpr("sqrt(id) AS `x y`", "id % 7 AS count", "string(id % 4) AS c", "string(id > 9) AS d")
+    columns = ["sqrt(id) AS `x y`", "id % 7 AS count", "string(id % 4) AS c", "string(id > 9) AS d"]
+    rows = spark.range(300).selectExpr(*columns)
     stages = [
         StringIndexer(inputCols=["c", "d"], outputCols=["c_index", "d_index"]),
         OneHotEncoder(inputCols=["c_index", "d_index"], outputCols=["c_vec", "d_vec"], dropLast=False),
@@ -35,7 +36,8 @@ def test_vectors_equal_those_of_mllib_in_the_jvm_and_in_tasks(spark):
         StandardScaler(inputCol="plain", outputCol="scaled", withMean=False),
     ]
     space = learn_space(rows, ["x y", "count"], ["c", "d"], scaled=True)
-    encoded = Pipeline(stages=stages).fit(rows).transform(rows).select(vector_to_array("scaled"), space.vector(), space.packed())
+    by_mllib = Pipeline(stages=stages).fit(rows).transform(rows)
+    encoded = by_mllib.select(vector_to_array("scaled"), space.vector(), space.packed())
     expected, vectors, packed = map(np.array, zip(*encoded.collect(), strict=True))
     assert_allclose(vectors, expected, rtol=1e-12)
     assert_array_equal(next(space.layout().tiles(packed)).values, vectors)
@@ -43,7 +45,8 @@ def test_vectors_equal_those_of_mllib_in_the_jvm_and_in_tasks(spark):
 
 def test_a_small_deviation_survives_a_huge_mean(spark):
     rows = spark.range(1000).selectExpr("2e9 + id % 2 AS x")
-    assert learn_space(rows, ["x"], [], scaled=True).deviations == pytest.approx([np.std([0, 1] * 500, ddof=1)], rel=1e-14)
+    [deviation] = learn_space(rows, ["x"], [], scaled=True).deviations
+    assert deviation == pytest.approx(np.std([0, 1] * 500, ddof=1), rel=1e-14)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1])

@@ -45,7 +45,8 @@ def test_planted_blobs_are_found_and_survive_saving(spark, blobs, folder, recipe
 
 
 def test_fits_repeat_and_ignore_labels(spark, blobs):
-    first, second = (train_recipes(spark.createDataFrame(rows), ks=[6], **COLUMNS) for rows in (blobs, blobs.assign(label=0)))
+    first = train_recipes(spark.createDataFrame(blobs), ks=[6], **COLUMNS)
+    second = train_recipes(spark.createDataFrame(blobs.assign(label=0)), ks=[6], **COLUMNS)
     for one, other in zip(first, second, strict=True):
         assert_array_equal(one.clustering.models[6].centers, other.clustering.models[6].centers)
 
@@ -81,13 +82,18 @@ def test_a_draw_favors_a_vector_by_its_copies(spark):
 
 @pytest.mark.parametrize(
     ("recipe", "estimator"),
-    [(recipes.KMEANS_SIMPLE, KMeans), (recipes.KMEANS_ONE_HOT_SCALED, KMeans), (recipes.BISECTING_ONE_HOT_SCALED, BisectingKMeans)],
+    [
+        (recipes.KMEANS_SIMPLE, KMeans),
+        (recipes.KMEANS_ONE_HOT_SCALED, KMeans),
+        (recipes.BISECTING_ONE_HOT_SCALED, BisectingKMeans),
+    ],
 )
 def test_fits_are_as_tight_as_those_of_mllib(spark, data_dir, recipe, estimator):
     rows = Tables(spark, data_dir).train
     training = train(rows, recipe)
     vectors = with_features(rows, training.clustering.space).select(array_to_vector("features").alias("features"))
-    assert training.statistics.toPandas().sum_sq_dist.sum() <= 1.02 * estimator(k=20, seed=1).fit(vectors).summary.trainingCost
+    mllib_cost = estimator(k=20, seed=1).fit(vectors).summary.trainingCost
+    assert training.statistics.toPandas().sum_sq_dist.sum() <= 1.02 * mllib_cost
 
 
 @pytest.mark.parametrize("as_on_a_large_cluster", [False, True])
@@ -95,7 +101,8 @@ def test_groups_of_very_different_size_each_get_a_settled_model(spark, blobs, mo
     if as_on_a_large_cluster:
         monkeypatch.setattr(grouped, "FAN_IN", 2)
         monkeypatch.setattr(runtime, "MAX_LOOKUP_ROWS", 1)
-    odd_groups = [(0.1, 0.7, "equal")] * 50 + [(1.0, 1.0, "alone"), (0.0, 0.0, "pair"), (0.0, 1e-9, "pair"), (1.0, 1.0, None)]
+    odd_groups = [(1.0, 1.0, "alone"), (0.0, 0.0, "pair"), (0.0, 1e-9, "pair"), (1.0, 1.0, None)]
+    odd_groups += [(0.1, 0.7, "equal")] * 50
     records = pd.concat([blobs.drop(columns="label"), pd.DataFrame(odd_groups, columns=["x", "y", "kind"])])
     rows = spark.createDataFrame(records.sample(frac=1, random_state=0))
     detectors = GroupDetectors.fit(rows, PLANE, "kind", 3)

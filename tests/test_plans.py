@@ -23,7 +23,9 @@ def steps(plan_text):
     return re.findall(r"^\(\d+\) (\w+)", plan_text, re.MULTILINE)
 
 
-@pytest.mark.parametrize("job", [detection.detect_anomalies, detection.detect_anomalies_scaled, detection.explain_anomalies])
+@pytest.mark.parametrize(
+    "job", [detection.detect_anomalies, detection.detect_anomalies_scaled, detection.explain_anomalies]
+)
 def test_detection_is_one_scan_with_one_python_step_and_no_shuffle(plan, job):
     text = plan(job)
     assert (steps(text).count("Scan"), steps(text).count("ArrowEvalPython"), steps(text).count("Exchange")) == (1, 1, 0)
@@ -33,7 +35,7 @@ def test_detection_is_one_scan_with_one_python_step_and_no_shuffle(plan, job):
 
 def test_all_models_are_scored_in_one_scan_and_one_shuffle(plan):
     found = steps(plan(clusters.cluster_thresholds))
-    assert (found.count("Scan"), found.count("ArrowEvalPython"), found.count("Exchange")) == (1, 1, 1)
+    assert (found.count("Scan"), found.count("MapInArrow"), found.count("Exchange")) == (1, 1, 1)
 
 
 @pytest.mark.parametrize("job", [clusters.threshold_setters, detection.top_anomalies])

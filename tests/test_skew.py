@@ -22,7 +22,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(3000).selectExpr("id", "if(id % 3 > 0, 0, id % 7) AS key", "double(if(id % 2 = 0, 5, id % 401)) AS x")
+    columns = ["if(id % 3 > 0, 0, id % 7) AS key", "double(if(id % 2 = 0, 5, id % 401)) AS x"]
+    return spark.range(3000).selectExpr("id", *columns)
 
 
 def test_running_totals_equal_a_plain_window(skewed):
@@ -51,7 +52,8 @@ def test_shards_stay_small_and_lose_no_row(skewed, monkeypatch, lookup_rows):
 
 
 def test_matches_are_counted_exactly_at_the_edge_of_the_tolerance(spark):
-    edges = [sign * (edge + steps * math.ulp(edge)) for sign in (1, -1) for edge in (3 - 3e-9, 3.0, 3 + 3e-9) for steps in range(-2, 3)]
+    edges = [edge + steps * math.ulp(edge) for edge in (3 - 3e-9, 3.0, 3 + 3e-9) for steps in range(-2, 3)]
+    edges += [-edge for edge in edges]
     runs = [("s", "t", 2**power, product / 2**power) for power, product in enumerate(edges)]
     found = collapsed_runs(spark.createDataFrame(runs, "series string, technique string, k int, score double"))
     expected = {a: sum(abs(a - b) <= 1e-9 * max(abs(a), abs(b)) for b in edges) - 1 for a in edges}
@@ -69,7 +71,7 @@ def strategy(request, monkeypatch):
 
 def with_ids(spark, vectors):
     rows = [(number, vector) for number, vector in enumerate(vectors.tolist())]
-    return spark.createDataFrame(rows, "record_id bigint, features array<double>").withColumn("twin", -F.col("record_id"))
+    return spark.createDataFrame(rows, "record_id bigint, features array<double>").selectExpr("*", "-record_id AS twin")
 
 
 @pytest.mark.parametrize(("n", "slack"), [(3, 1.0), (1, 1.5)])

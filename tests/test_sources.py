@@ -18,7 +18,7 @@ from outskirts.sources.files import Location
 from outskirts.sources.model_files import load_detector
 from outskirts.sources.reports import RunArchive, read_report_files
 from outskirts.sources.stored_table import StoredTable
-from outskirts.sources.tables import Tables
+from outskirts.sources.tables import SCHEMAS, Tables
 from outskirts.sweep import ResumableSweep
 from tests import made_up
 from tests.stopping import Stop, files_below, stop_before_publishing
@@ -34,7 +34,8 @@ def test_plain_and_compressed_captures_are_read_with_their_origin(spark, tmp_pat
     (tmp_path / "test").mkdir()
     (tmp_path / "test" / "später.gz").write_bytes(gzip.compress(made_up.line(hot=3).encode()))
     records = read_connections(spark, str(tmp_path)).select("data_set", "file_name", "hot").orderBy("hot")
-    assert records.collect() == [("train", "day 1+2%.csv", None), ("train", "day 1+2%.csv", 1), ("test", "später.gz", 3)]
+    plain, compressed = ("train", "day 1+2%.csv"), ("test", "später.gz")
+    assert records.collect() == [(*plain, None), (*plain, 1), (*compressed, 3)]
 
 
 def test_loading_the_same_files_again_adds_nothing(spark, tmp_path, folder):
@@ -52,14 +53,16 @@ def test_loading_the_same_files_again_adds_nothing(spark, tmp_path, folder):
     plain = tuple(made_up.record()[name] for name in FIELDS)
     assert store.loads() == [0, 1]
     assert store.accepted().orderBy("data_set").select(*FIELDS).collect() == [(*plain[:-1], None), plain, plain]
-    assert store.quarantine().select("data_set", "raw_line", "reason").collect() == [("train", " broken ", "field_count")]
+    [rejected] = store.quarantine().select("data_set", "raw_line", "reason").collect()
+    assert rejected == ("train", " broken ", "field_count")
 
 
 def test_report_files_read_like_the_table_of_them(spark, data_dir, tmp_path):
     for report in Tables(spark, data_dir).reports.collect():
         write_file(tmp_path / "all sweeps" / report.file_path, report.content or "")
     for job in (history.read_run_reports, history.score_by_k):
-        assert sorted(job(spark, "", folders=f"{tmp_path}/all sweeps/*").collect()) == sorted(job(spark, data_dir).collect())
+        from_files = job(spark, "", folders=f"{tmp_path}/all sweeps/*")
+        assert sorted(from_files.collect()) == sorted(job(spark, data_dir).collect())
 
 
 def test_recorded_runs_match_their_reports_and_add_up(spark, data_dir, folder):
@@ -75,16 +78,17 @@ def test_recorded_runs_match_their_reports_and_add_up(spark, data_dir, folder):
 
 
 def test_a_report_from_the_year_zero_has_a_bad_name(spark):
-    files = made_up.frame(spark, [made_up.report("s", "a (1)", 1, "000001010000")], "file_path string, series string, content string")
+    files = made_up.frame(spark, [made_up.report("s", "a (1)", 1, "000001010000")], SCHEMAS["run_reports"])
     assert parse_reports(files).first().problem == "name"
 
 
 def test_archive_keeps_the_newest_sound_report_through_replays_and_stops(spark, folder):
     def batch(score, stamp):
-        return made_up.frame(spark, [made_up.report("s", "a (1)", score, stamp)], "file_path string, series string, content string")
+        return made_up.frame(spark, [made_up.report("s", "a (1)", score, stamp)], SCHEMAS["run_reports"])
 
     archive = RunArchive(folder)
-    for files in (batch(2, "202502020000"), batch(1, "202501010000"), batch("NaN", "202503030000"), batch(2, "202502020000")):
+    current, older, newer_but_broken = batch(2, "202502020000"), batch(1, "202501010000"), batch("NaN", "202503030000")
+    for files in (current, older, newer_but_broken, current):
         archive.merge(files)
         assert [run.score for run in archive.runs().collect()] == [2]
     with stop_before_publishing("versions"), pytest.raises(Stop):

@@ -1,6 +1,7 @@
 """Streaming jobs under disorder, repeat deliveries and stops between their writes."""
 
 import random
+import threading
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -19,8 +20,9 @@ from outskirts.sources.model_files import DetectorRegistry
 from outskirts.sources.tables import FEED_SCHEMA, Tables
 from outskirts.streaming.alerts import Alerts, Bursts
 from outskirts.streaming.ingest import LineIngest
-from outskirts.streaming.learning import FadingKMeans, RefittingDetector, RunningThresholds
+from outskirts.streaming.learning import FadingKMeans, RunningThresholds
 from outskirts.streaming.monitors import ClusterDrift, HourlyRates
+from outskirts.streaming.refitting import RefittingDetector
 from tests import brute_force as brute
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
@@ -40,21 +42,26 @@ def delivery(record_id, minutes=0, **values):
     return {**made_up.record(record_id, **values), "sensor_id": 1, "captured_at": at, "received_at": at}
 
 
+FEED_JOBS = {
+    "alerts": lambda folder, tables: Alerts(folder, supplied_detector(tables)),
+    "hours": lambda folder, tables: HourlyRates(folder, supplied_detector(tables)),
+    "incidents": lambda folder, tables: Bursts(folder, supplied_detector(tables)),
+    "drift": lambda folder, tables: ClusterDrift(folder, supplied_clustering(tables), tables.train),
+}
+
+
 @pytest.mark.parametrize(
-    ("make_job", "second_write", "statement"),
+    ("job", "second_write", "statement"),
     [
-        (lambda folder, tables: Alerts(folder, supplied_detector(tables)), "batch=1", live.STREAM_DETECT_ANOMALIES_SQL),
-        (lambda folder, tables: HourlyRates(folder, supplied_detector(tables)), "rates/", live.STREAM_ANOMALY_RATES_SQL),
-        (lambda folder, tables: Bursts(folder, supplied_detector(tables)), "bursts/", live.STREAM_ANOMALY_BURSTS_SQL),
-        (
-            lambda folder, tables: ClusterDrift(folder, supplied_clustering(tables), tables.train),
-            "counts/",
-            live.STREAM_CLUSTER_DRIFT_SQL,
-        ),
+        ("alerts", "batch=1", live.STREAM_DETECT_ANOMALIES_SQL),
+        ("hours", "rates/", live.STREAM_ANOMALY_RATES_SQL),
+        ("incidents", "bursts/", live.STREAM_ANOMALY_BURSTS_SQL),
+        ("drift", "counts/", live.STREAM_CLUSTER_DRIFT_SQL),
     ],
-    ids=["alerts", "hours", "incidents", "drift"],
+    ids=FEED_JOBS,
 )
-def test_shuffled_repeats_and_a_stop_change_nothing(spark, tables, folder, tmp_path, make_job, second_write, statement):
+def test_shuffled_repeats_and_a_stop_change_nothing(spark, tables, folder, tmp_path, job, second_write, statement):
+    make_job = FEED_JOBS[job]
     feed = made_up.awkward_tables()["connection_feed"]
     random.Random(1).shuffle(feed)
     inbox = tmp_path / "inbox"
@@ -137,7 +144,8 @@ def test_fading_centers_match_a_day_by_day_update(spark, data_dir, folder):
 
 def test_fading_centers_go_on_from_the_middle_of_a_batch(spark, folder):
     job = FadingKMeans(folder, Centers(np.zeros((1, 38))))
-    two_days = made_up.frame(spark, [delivery(1, duration=4), delivery(2, duration=8), delivery(3, 1440, duration=12)], FEED_SCHEMA)
+    deliveries = [delivery(1, duration=4), delivery(2, duration=8), delivery(3, 1440, duration=12)]
+    two_days = made_up.frame(spark, deliveries, FEED_SCHEMA)
     second_day = (NOON - datetime(1970, 1, 1)).days + 1
     with stop_before_publishing(f"centers/{second_day}"), pytest.raises(Stop):
         job.process(two_days, 0)
@@ -152,7 +160,7 @@ def test_new_traffic_stops_alerting_once_a_refit_is_published(spark, folder):
     def batch(first_id):
         return made_up.frame(spark, [delivery(first_id + i, duration=1000 + i) for i in range(4)], FEED_SCHEMA)
 
-    job = RefittingDetector(folder, KMEANS_SIMPLE, k=2)
+    job = RefittingDetector(folder, KMEANS_SIMPLE, k=2, refit_days=None)
     job.publish_fit(made_up.frame(spark, [made_up.record(i, duration=i) for i in range(4)]))
     assert job.refit() is None
     job.process(batch(10), 0)
@@ -165,6 +173,36 @@ def test_new_traffic_stops_alerting_once_a_refit_is_published(spark, folder):
     assert sorted(verdicts) == [(1, 1, 1)] * 4 + [(2, 1, 1)] * 4 + [(3, 2, 0)] * 4
 
 
+def test_judging_neither_waits_for_a_refit_nor_fails_with_it(spark, folder, monkeypatch):
+    job = RefittingDetector(folder, KMEANS_SIMPLE, k=1)
+    job.publish_fit(made_up.frame(spark, [made_up.record()]))
+    released = threading.Event()
+
+    def stall_and_fail(detector):
+        released.wait(60)
+        raise Stop
+
+    with monkeypatch.context() as patched:
+        patched.setattr(job.registry, "publish", stall_and_fail)
+        for batch_no in range(3):
+            job.process(made_up.frame(spark, [delivery(batch_no)], FEED_SCHEMA), batch_no)
+        assert job.result().count() == 3
+        released.set()
+        with pytest.raises(Stop):
+            job.await_refit()
+    job.process(made_up.frame(spark, [delivery(3)], FEED_SCHEMA), 3)
+    job.await_refit()
+    assert job.registry.newest_version() == 2
+
+
+def test_a_stopped_backfill_goes_on_and_a_finished_one_adds_nothing(spark, awkward_dir, folder):
+    with stop_before_publishing("versions/2"), pytest.raises(StreamingQueryException, match="stopped before"):
+        live.stream_cluster_thresholds(spark, awkward_dir, folder.path)
+    for _ in range(2):
+        result = live.stream_cluster_thresholds(spark, awkward_dir, folder.path)
+        assert_same_rows(result.toArrow(), run_sql(live.STREAM_CLUSTER_THRESHOLDS_SQL, awkward_dir))
+
+
 def test_every_live_record_is_judged_by_the_version_noted_with_it(spark, data_dir, folder):
     verdicts = live.stream_refit_detector(spark, data_dir, folder.path)
     feed = Tables(spark, data_dir).feed.dropDuplicates(["record_id"])

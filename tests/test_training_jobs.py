@@ -89,7 +89,8 @@ def test_sweep_runs_every_recipe_for_every_k(spark, data_dir, tmp_path):
             assert set(run.width) == {vectors.shape[1]}
             assert set(run.score) == {reports[recipe.title.format(k=k)]}
             assert_allclose(run.score, run.mean_dist.sum() / k)
-            assert_allclose(run.n_rows[run.center.notna()] @ found_centers(run) / len(vectors), vectors.mean(axis=0), 0.1, 0.1)
+            weighted_centers = run.n_rows[run.center.notna()] @ found_centers(run) / len(vectors)
+            assert_allclose(weighted_centers, vectors.mean(axis=0), rtol=0.1, atol=0.1)
             if recipe.name.startswith("kmeans"):
                 brute.assert_settled(vectors, found_centers(run), 0.9 if recipe.scaled else 0.5)
                 assert_described(run, vectors, test_vectors=None if recipe.one_hot else encoder.vectors(test))
@@ -187,5 +188,5 @@ def test_recipes_are_compared_with_their_own_assignment(spark, data_dir):
         flagged = dist > thresholds[cluster]
         assert_array_equal(
             compared.loc[fitted.recipe.name, ["true_pos", "false_pos", "false_neg", "true_neg"]],
-            [(flagged & attack).sum(), (flagged & ~attack).sum(), (~flagged & attack).sum(), (~flagged & ~attack).sum()],
+            [(verdict & truth).sum() for verdict in (flagged, ~flagged) for truth in (attack, ~attack)],
         )

@@ -57,7 +57,8 @@ def test_refined_mixture_matches_plain_iteration(spark, data_dir, folder):
     assert_allclose(result.weight, weights, rtol=1e-8)
     assert_allclose(result.center_norm, np.linalg.norm(means, axis=1), rtol=1e-8)
     assert_allclose(result.spread, [np.trace(each) for each in covariances], rtol=1e-8)
-    assert_array_equal(result.n_rows, np.bincount(brute.log_densities(vectors, *mixture).argmax(axis=0), minlength=len(numbers)))
+    most_probable = brute.log_densities(vectors, *mixture).argmax(axis=0)
+    assert_array_equal(result.n_rows, np.bincount(most_probable, minlength=len(numbers)))
     assert_allclose(load_detector(folder / "detector.json").clustering.models[20].covariances, covariances, 1e-6, 1e-7)
 
 
@@ -109,7 +110,8 @@ def test_mixture_from_a_sample_scores_all_records(spark, data_dir):
     assert abs(result.n_sampled[0] - 0.01 * len(vectors)) <= 5 * math.sqrt(0.01 * len(vectors)) + 3
     assert result.weight.sum() == pytest.approx(1) and (result.n_rows > 0).sum() >= 2
     cluster = brute.log_densities(vectors, *mixture_of(result)).argmax(axis=0)
-    mean_dists = brute.per_cluster(cluster, brute.distances(vectors, found_centers(result)[cluster]), len(result), np.mean)
+    dist = brute.distances(vectors, found_centers(result)[cluster])
+    mean_dists = brute.per_cluster(cluster, dist, len(result), np.mean)
     assert_array_equal(result.n_rows, np.bincount(cluster, minlength=len(result)))
     assert_allclose(result.mean_dist, mean_dists, rtol=1e-9, atol=1e-9)
     assert_allclose(result.score, mean_dists.sum() / 20)
@@ -130,4 +132,5 @@ def test_records_below_the_density_cutoff_are_written(spark, data_dir, tmp_path)
     assert_array_equal(result.n_anomalies, np.bincount(component[unlikely], minlength=len(result)))
     written = json_lines(tmp_path, "anomalies")
     assert len(written) == unlikely.sum()
-    assert all(line["log_density"] < cutoff and 0 < line["probability"] <= 1 and "label" not in line for line in written)
+    for line in written:
+        assert line["log_density"] < cutoff and 0 < line["probability"] <= 1 and "label" not in line
