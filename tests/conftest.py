@@ -15,14 +15,14 @@ from tests import made_up
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.001,awkward",
-        help="folders under TEST_DATA_DIR to run the jobs on; 'awkward' is built by the tests",
+        help="comma-separated tables to run the jobs on: folders under TEST_DATA_DIR, 'awkward' or 'empty'",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True)
+        chosen = metafunc.config.getoption("tables") or getattr(metafunc.module, "DEFAULT_TABLES", "awkward")
+        metafunc.parametrize("data_dir", chosen.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tiny inputs never earn back the time of the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # This zone skips an hour within the feed's dates, which must not move any zone-free timestamp.
@@ -46,8 +49,13 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, awkward_dir):
-    return awkward_dir if request.param == "awkward" else str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+def data_dir(request, awkward_dir, tmp_path_factory):
+    if request.param == "awkward":
+        return awkward_dir
+    if request.param == "empty":
+        only_centers = {"supplied_centers": made_up.awkward_tables()["supplied_centers"]}
+        return made_up.write_tables(tmp_path_factory.mktemp("empty"), only_centers)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
 @pytest.fixture
