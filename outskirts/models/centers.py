@@ -36,15 +36,16 @@ def rounding_bound(width: int) -> float:
 def distances(tile: Tile, centers: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Return the distance from each row to its chosen center.
 
-    Squared differences are added strictly in slot order. Equal vectors therefore get bit-equal
-    distances wherever they stand, which a rule of "strictly beyond the largest" depends on.
+    For whole vectors, squared differences are added strictly in slot order. Equal vectors then get
+    bit-equal distances wherever they stand, which a rule of "strictly beyond the largest" depends on.
     """
-    squares = centers[:, tile.slots][chosen]
-    squares -= tile.values
-    squares *= squares
-    total = squared_norms(np.delete(centers, tile.slots, axis=1))[chosen]
-    for column in squares.T:
-        total += column
+    gaps = centers.take(tile.slots, axis=1).take(chosen, axis=0)
+    gaps -= tile.values
+    if len(tile.slots) < centers.shape[1]:
+        return np.sqrt(squared_norms(gaps) + squared_norms(np.delete(centers, tile.slots, axis=1))[chosen])
+    total = np.zeros(len(gaps))
+    for squares in np.square(gaps, out=gaps).T:
+        total += squares
     return np.sqrt(total)
 
 
@@ -55,36 +56,57 @@ class Centers:
         self.centers = np.asarray(centers, dtype=float)
         self._norms = squared_norms(self.centers)
         # A repeat of an earlier center can never win, so it is ruled out rather than tied every time.
-        first_seen: dict[bytes, int] = {}
+        first_numbers: dict[bytes, int] = {}
         for number, center in enumerate(self.centers):
-            if first_seen.setdefault(center.tobytes(), number) != number:
-                self._norms[number] = np.inf
+            first_numbers.setdefault(center.tobytes(), number)
+        self._different = np.fromiter(first_numbers.values(), np.intp)
 
     def parameters(self) -> dict[str, np.ndarray]:
         """Return the constructor arguments that rebuild this model."""
         return {"centers": self.centers}
 
-    def assign(self, tile: Tile, excluding: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Rank the centers by one matrix product, and settle close calls by exact distance.
-
-        ``excluding`` names, for each row, one center that it must not join.
-        """
-        ranking = tile.values @ (-2 * self.centers[:, tile.slots].T)
-        ranking += self._norms
-        if excluding is not None:
-            ranking[np.arange(len(ranking)), excluding] = np.inf
+    def assign(self, tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+        """Return the number of each row's nearest center and the distance to it."""
+        # Compact tiles hold like records, for which most centers are out of the question.
+        is_compact = len(tile.slots) < self.centers.shape[1]
+        return self._nearest(tile, self._contenders(tile) if is_compact else self._different)
+
+    def nearest_other(self, tile: Tile, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`assign`, but each row must not join its ``excluded`` center."""
+        return self._nearest(tile, np.arange(len(self.centers)), excluded)
+
+    def _contenders(self, tile: Tile) -> np.ndarray:
+        """Rule out the centers that lose to one good center everywhere in the tile's bounding box."""
+        present, norms = self.centers.take(tile.slots, axis=1)[self._different], self._norms[self._different]
+        low, high = tile.values.min(axis=0), tile.values.max(axis=0)
+        leader = (norms - 2 * present @ tile.values[len(tile.values) // 2]).argmin()
+        towards = present - present[leader]
+        least_deficit = norms - norms[leader] - 2 * np.maximum(towards * low, towards * high).sum(axis=1)
+        slack = rounding_bound(self.centers.shape[1]) * (norms + norms[leader] + low @ low + high @ high)
+        return self._different[~(least_deficit > slack)]
+
+    def _nearest(
+        self, tile: Tile, numbers: np.ndarray, excluded: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Rank some of the centers by one matrix product, and settle close calls by exact distance."""
+        centers, rows = self.centers[numbers], np.arange(len(tile.values))
+        ranking = tile.values @ (-2 * centers[:, tile.slots].T)
+        ranking += self._norms[numbers]
+        if excluded is not None:
+            ranking[rows, excluded] = np.inf
         best = ranking.argmin(axis=1)
-        dist = distances(tile, self.centers, best)
+        dist = distances(tile, centers, best)
 
-        slack = rounding_bound(self.centers.shape[1]) * (squared_norms(tile.values) + dist * dist)
-        close = ranking <= (ranking[np.arange(len(best)), best] + slack)[:, None]
-        if np.count_nonzero(close) > len(best):
+        # A row is no longer than its best center plus its distance from it, which bounds the error.
+        slack = 3 * rounding_bound(centers.shape[1]) * (self._norms[numbers][best] + dist * dist)
+        close = ranking <= (ranking[rows, best] + slack)[:, None]
+        if np.count_nonzero(close) > len(rows):
             unsure = np.flatnonzero(close.sum(axis=1) > 1)
-            rows, rivals = np.nonzero(close[unsure])
-            exact = np.full((len(unsure), len(self.centers)), np.inf)
-            exact[rows, rivals] = distances(tile.take(unsure[rows]), self.centers, rivals)
+            among_unsure, rivals = np.nonzero(close[unsure])
+            exact = np.full((len(unsure), len(centers)), np.inf)
+            exact[among_unsure, rivals] = distances(tile.take(unsure[among_unsure]), centers, rivals)
             best[unsure], dist[unsure] = exact.argmin(axis=1), exact.min(axis=1)
-        return best, dist
+        return numbers[best], dist
 
 
 class ClusterTotals:
@@ -108,11 +130,11 @@ class ClusterTotals:
     def add(self, tile: Tile, model: Model) -> ClusterTotals:
         """Add a tile's rows to the clusters that ``model`` assigns them to."""
         cluster, dist = model.assign(tile)
-        membership = np.zeros((len(self.matrix), len(cluster)))
-        membership[cluster, np.arange(len(cluster))] = tile.weights
-        for power, column in enumerate((self.counts, self.sum_dist, self.sum_sq_dist)):
-            column += np.bincount(cluster, tile.weights * dist**power, len(column))
-        self.sums[:, tile.slots] += membership @ tile.values
+        hit = np.flatnonzero(np.bincount(cluster))
+        membership = np.zeros((len(hit), len(cluster)))
+        membership[np.searchsorted(hit, cluster), np.arange(len(cluster))] = tile.weights
+        self.matrix[hit, : self.N_SCALARS] += membership @ np.transpose([np.ones_like(dist), dist, dist * dist])
+        self.sums[hit[:, None], tile.slots] += membership @ tile.values
         return self
 
     def means(self, centers: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import numpy as np
 from outskirts.models.centers import distances, squared_norms
 from outskirts.models.tiles import Tile
 
-PRODUCT_ROWS = 512
+PRODUCT_ROWS = 256
 DIRECT_INVERSE_WIDTH = 32
 # A component this far behind the best, in log density, adds nothing that a double can hold.
 NEGLIGIBLE = -50.0
@@ -79,6 +79,7 @@ class Mixture:
         self.covariances = np.asarray(covariances, dtype=float)
         self.origins = np.asarray(origins, dtype=np.intp)
         self._coefficients: np.ndarray | None = None
+        self._whiten: np.ndarray | None = None
 
     @classmethod
     def around(cls, centers: np.ndarray) -> Mixture:
@@ -141,10 +142,11 @@ class Mixture:
         vectors = tile.vectors(self.centers.shape[1])
         rough = self._log_densities(tile)
         matters = ~(rough - rough.max(axis=0) < NEGLIGIBLE)
-        whiten = whiteners(self.covariances)
+        if self._whiten is None:
+            self._whiten = whiteners(self.covariances)
         exact = np.full(rough.shape, -np.inf)
-        for number, peak in enumerate(self._log_peaks(whiten)):
-            whitened = np.einsum("ij,kj->ik", vectors[matters[number]] - self.centers[number], whiten[number])
+        for number, peak in enumerate(self._log_peaks(self._whiten)):
+            whitened = np.einsum("ij,kj->ik", vectors[matters[number]] - self.centers[number], self._whiten[number])
             exact[number, matters[number]] = peak - squared_norms(whitened) / 2
         log_density = np.logaddexp.reduce(exact, axis=0)
         return exact.argmax(axis=0), np.exp(exact.max(axis=0) - log_density), log_density

@@ -90,9 +90,12 @@ class Layout(NamedTuple):
     def folded_tiles(self, packed: np.ndarray) -> Iterator[Tile]:
         """Unfold records into compact tiles that hold equal ones once, with a weight.
 
-        The sort that finds them also brings like categories together, so each tile uses few slots.
+        The sort that finds them goes by categories and then by which numbers are zero, so that each
+        tile uses few slots.
         """
-        _, firsts, copies = np.unique(row_keys(packed), return_index=True, return_counts=True)
+        categories = packed[:, : len(self.first_slots)].astype(">u4")
+        sort_bytes = np.hstack([part.view(np.uint8) for part in (categories, np.packbits(packed != 0, axis=1), packed)])
+        _, firsts, copies = np.unique(row_keys(sort_bytes), return_index=True, return_counts=True)
         return map(Tile.compact, self.tiles(packed[firsts], copies.astype(float)))
 
 

@@ -54,7 +54,7 @@ def _silhouette_values(tile: Tile, model: Model, totals: ClusterTotals) -> np.nd
     # With the root of the variance as one more slot, the best other cluster is a nearest center.
     filled = np.flatnonzero(counts)
     lifted = Centers(np.column_stack([means, np.sqrt(variances)])[filled])
-    outside = lifted.assign(tile, excluding=np.searchsorted(filled, own))[1] ** 2
+    outside = lifted.nearest_other(tile, np.searchsorted(filled, own))[1] ** 2
     return np.divide(outside - inside, np.maximum(inside, outside), out=np.zeros(len(own)), where=counts[own] > 1)
 
 

@@ -55,9 +55,9 @@ class DensityDetector:
     @classmethod
     def learn(cls, space: VectorSpace, mixture: Mixture, train: DataFrame, per_mille: int = 1) -> DensityDetector:
         """Put the cutoff at the exact ``per_mille`` quantile of the training log densities."""
-        densities = with_density(train, space, mixture)
-        lowest = order_statistics(densities, [], "log_density", cutoff=per_mille_position(per_mille))
-        return cls(space, mixture, lowest.first()["cutoff"])
+        densities = with_density(train, space, mixture).withColumn("data_set", F.lit("train"))
+        found = order_statistics(densities, ["data_set"], "log_density", cutoff=per_mille_position(per_mille)).first()
+        return cls(space, mixture, found["cutoff"] if found else None)
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add the columns of :func:`with_density` and ``anomaly``, 1 or 0."""

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outskirts.runtime import checkpoint
+from outskirts.runtime import broadcast_if_small, cached, checkpoint
+
+RELATIVE_BIN_WIDTH = 0.005
 
 Position = Callable[[Column], Column]
 
@@ -48,18 +52,34 @@ def order_statistics(rows: DataFrame, group: Sequence[str], value: str, **positi
     """Return, per group, the values that stand at given positions in ascending order.
 
     Each keyword names a result column, and maps the group's size to a position counted from 1.
+
+    A histogram first narrows the answers down to a range. Values outside it are moved to its ends,
+    which changes no answer but folds them together, so only the values inside are shuffled and sorted.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("n"))
-    return (
-        running_totals(counts, group, [value], ["n"])
-        .groupBy(*group)
-        .agg(
-            *(
-                F.min(F.when(F.col("n_so_far") >= position(F.col("n_total")), F.col(value))).alias(name)
-                for name, position in positions.items()
-            )
-        )
+    with cached(rows.select(*group, F.col(value).alias("value"))) as values:
+        brackets = broadcast_if_small(_brackets(values, group, positions.values()))
+        clamped = F.least(F.greatest("value", "low"), "high").alias("value")
+        counts = values.join(brackets, list(group)).groupBy(*group, clamped).agg(F.count("*").alias("n"))
+        ranked = running_totals(counts, group, ["value"], ["n"])
+
+    def value_at(position: Position) -> Column:
+        return F.min(F.when(F.col("n_so_far") >= position(F.col("n_total")), F.col("value")))
+
+    return ranked.groupBy(*group).agg(*(value_at(position).alias(name) for name, position in positions.items()))
+
+
+def _brackets(values: DataFrame, group: Sequence[str], positions: Iterable[Position]) -> DataFrame:
+    """Return, per group, a ``low`` and a ``high`` value between which all the positions lie."""
+    # Bins grow geometrically, so their number is bounded by the range of a double and not by the data.
+    bin_no = F.signum("value") * F.floor(F.log1p(F.abs("value")) / RELATIVE_BIN_WIDTH)
+    bins = values.groupBy(*group, bin_no.alias("bin_no")).agg(
+        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
     )
+    whole_group = Window.partitionBy(*group)
+    last, size = F.sum("n").over(whole_group.orderBy("bin_no")), F.sum("n").over(whole_group)
+    holds_one = reduce(or_, (position(size).between(last - F.col("n") + 1, last) for position in positions))
+    wanted = bins.withColumn("holds_one", holds_one).where("holds_one")
+    return wanted.groupBy(*group).agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
 
 def per_mille_position(per_mille: int) -> Position:

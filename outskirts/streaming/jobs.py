@@ -78,5 +78,6 @@ class FeedJob(StreamJob):
         if batch_no > self.journal.version():
             with cached(self.note(batch).select(*self.journal.schema.names)) as noted:
                 known = self.journal.read(self.journal.partitions_of(noted))
-                self.journal.append(noted.join(known, "record_id", "left_anti").dropDuplicates(["record_id"]), batch_no)
+                # Copies are dropped first, within each task, so that a flood of them never reaches the join.
+                self.journal.append(noted.dropDuplicates(["record_id"]).join(known, "record_id", "left_anti"), batch_no)
         self.take_in(batch_no)

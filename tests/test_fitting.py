@@ -51,6 +51,23 @@ def test_fits_repeat_and_ignore_labels(spark, blobs):
         assert_array_equal(one.clustering.models[6].centers, other.clustering.models[6].centers)
 
 
+def test_losing_all_caches_and_shuffle_output_changes_no_fit(spark, blobs, monkeypatch):
+    rows = spark.createDataFrame(blobs)
+    undisturbed = train(rows, recipes.KMEANS_ONE_HOT_SCALED, [6], **COLUMNS)
+    environment, run_pass = spark.sparkContext._jsc.sc().env(), VectorBlocks.map
+
+    def after_a_loss(*arguments):
+        for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return run_pass(*arguments)
+
+    monkeypatch.setattr(VectorBlocks, "map", after_a_loss)
+    disturbed = train(rows, recipes.KMEANS_ONE_HOT_SCALED, [6], **COLUMNS)
+    assert_array_equal(disturbed.clustering.models[6].centers, undisturbed.clustering.models[6].centers)
+    assert disturbed.by_k("n_used") == {6: len(blobs)}
+
+
 @pytest.mark.parametrize("n_different", [0, 1, 3])
 def test_too_few_different_vectors_leave_clusters_without_centers(spark, n_different):
     rows = spark.range(30 * n_different).selectExpr("id DIV 30 * 0.1D AS x", "0.7D AS y", "'a' AS kind")

@@ -95,7 +95,7 @@ def test_records_descend_the_exposed_tree(spark, data_dir):
     for number, node in nodes.iterrows():
         members = vectors[at == number]
         assert node.n_rows == len(members) > 0
-        assert node.sum_sq_dist == pytest.approx(((members - node.center) ** 2).sum(), abs=1e-9)
+        assert node.sum_sq_dist == pytest.approx(((members - node.center) ** 2).sum(), rel=1e-12, abs=1e-9)
         assert node.is_leaf == (2 * number not in nodes.index)
         if not node.is_leaf:
             at[at == number] = 2 * number + brute.nearest(members, nodes.center[[2 * number, 2 * number + 1]])[0]
