@@ -9,6 +9,8 @@ import numpy as np
 from outskirts.models.tiles import Tile
 
 CONDENSE_DRAWS = 4
+# Outside of tasks, BLAS spreads larger products over threads, which is several times slower on a busy host.
+UNTHREADED_ROWS = 64
 
 
 class Model(Protocol):
@@ -173,7 +175,7 @@ def spread_centers(points: Tile, k: int, rng: np.random.Generator) -> np.ndarray
     chances = weights
     while len(picked) < k and chances.sum() > 0:
         trials = rng.choice(len(vectors), 2 + int(np.log(k)), p=chances / chances.sum())
-        trial_gaps = norms - 2 * vectors[trials] @ vectors.T + norms[trials, None]
+        trial_gaps = norms - 2 * np.einsum("tj,ij->ti", vectors[trials], vectors) + norms[trials, None]
         picked.append(trials[(np.minimum(gaps, trial_gaps) @ weights).argmin()])
         gaps = np.minimum(gaps, squared_norms(vectors - vectors[picked[-1]]))
         chances = weights * gaps
@@ -183,8 +185,13 @@ def spread_centers(points: Tile, k: int, rng: np.random.Generator) -> np.ndarray
 def cluster_points(points: Tile, k: int, rng: np.random.Generator, max_iterations: int = 20) -> Centers:
     """Cluster a small weighted set of whole vectors, such as the summary of a large table."""
     model = Centers(spread_centers(points, k, rng))
-    for _ in range(max_iterations if len(model.centers) else 0):
-        means = ClusterTotals.zeros(*model.centers.shape).add(points, model).means(model.centers)
+    starts = range(0, len(points.values), UNTHREADED_ROWS)
+    parts = [points.take(slice(start, start + UNTHREADED_ROWS)) for start in starts]
+    for _ in range(max_iterations):
+        totals = ClusterTotals.zeros(*model.centers.shape)
+        for part in parts:
+            totals.add(part, model)
+        means = totals.means(model.centers)
         if np.array_equal(means, model.centers):
             break
         model = Centers(means)

@@ -12,7 +12,7 @@ from outskirts.models.centers import ClusterTotals, cluster_points, distances, s
 from outskirts.models.tiles import Tile
 from outskirts.models.tree import CenterTree
 from outskirts.operators.blocks import VectorBlocks
-from outskirts.operators.kmeans import SEED, Stopping, summarize
+from outskirts.operators.kmeans import Stopping, Summary
 from outskirts.runtime import local_table
 
 # A node is split only while the numbers of its children still fit into a bigint.
@@ -21,17 +21,16 @@ MAX_PARENT_NUMBER = (1 << 62) - 1
 STOPPING = Stopping(min_gain=1e-4)
 
 
-def fit_tree(blocks: VectorBlocks, k: int, seed: int = SEED, stopping: Stopping = STOPPING) -> CenterTree:
+def fit_tree(blocks: VectorBlocks, summary: Summary, k: int, stopping: Stopping = STOPPING) -> CenterTree:
     """Split top-down until there are ``k`` leaves or no leaf has two different vectors.
 
-    The splits are chosen on a summary of the table. Each pass over the whole table then moves all
+    The splits are chosen on the table's summary. Each pass over the whole table then moves all
     nodes to the means of their records at once, so the number of passes does not grow with the depth.
     No node of the result is empty.
     """
-    summary = summarize(blocks, k, seed)
     if not len(summary.records):
         return CenterTree(summary.records)
-    rng = np.random.default_rng(seed)
+    rng = np.random.default_rng(summary.seed)
     points = Tile.of(summary.records, summary.counts)
     overall_mean = np.average(summary.means, axis=0, weights=summary.counts)
     tree = _grow(CenterTree(overall_mean[None]), points, k, rng)
@@ -47,9 +46,9 @@ def fit_tree(blocks: VectorBlocks, k: int, seed: int = SEED, stopping: Stopping
     return tree
 
 
-def fit_bisecting_kmeans(blocks: VectorBlocks, ks: Sequence[int], seed: int = SEED) -> dict[int, CenterTree]:
+def fit_bisecting_kmeans(blocks: VectorBlocks, summary: Summary, ks: Sequence[int]) -> dict[int, CenterTree]:
     """Fit one tree for the largest k and cut it at each of the others."""
-    tree = fit_tree(blocks, max(ks), seed)
+    tree = fit_tree(blocks, summary, max(ks))
     return {k: tree.cut(k) for k in ks}
 
 

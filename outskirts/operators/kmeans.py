@@ -57,6 +57,11 @@ class Summary(NamedTuple):
     records: np.ndarray
     counts: np.ndarray
     means: np.ndarray
+    seed: int
+
+    def start(self, k: int) -> Centers:
+        """Cluster the summary. A table with fewer than ``k`` different vectors gives fewer centers."""
+        return cluster_points(Tile.of(self.means, self.counts), k, np.random.default_rng([self.seed, k]))
 
 
 def summarize(blocks: VectorBlocks, k: int, seed: int = SEED) -> Summary:
@@ -71,7 +76,7 @@ def summarize(blocks: VectorBlocks, k: int, seed: int = SEED) -> Summary:
     for draw_seed in later_seeds:
         records = np.vstack([records, *blocks.draw(size, [draw_seed], Centers(records))])
     [totals] = blocks.cluster_totals([Centers(records)])
-    return Summary(records, totals.counts, totals.means(records))
+    return Summary(records, totals.counts, totals.means(records), seed)
 
 
 def refine(
@@ -98,15 +103,9 @@ def refine(
     return fits
 
 
-def starting_centers(blocks: VectorBlocks, ks: Sequence[int], seed: int = SEED) -> dict[int, Centers]:
-    """Return a start for each k, all from one summary. Too few different vectors give fewer centers."""
-    summary = summarize(blocks, max(ks), seed)
-    points = Tile.of(summary.means, summary.counts)
-    return {k: cluster_points(points, k, np.random.default_rng([seed, k])) for k in ks}
-
-
 def fit_kmeans(
-    blocks: VectorBlocks, ks: Sequence[int], seed: int = SEED, stopping: Stopping = Stopping()
+    blocks: VectorBlocks, summary: Summary, ks: Sequence[int], stopping: Stopping = Stopping()
 ) -> dict[int, Centers]:
     """Fit K-means for each k."""
-    return {k: fit.model for k, fit in refine(blocks, starting_centers(blocks, ks, seed), stopping).items()}
+    fits = refine(blocks, {k: summary.start(k) for k in ks}, stopping)
+    return {k: fit.model for k, fit in fits.items()}

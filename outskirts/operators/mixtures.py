@@ -9,7 +9,7 @@ import numpy as np
 from outskirts.models.mixture import Mixture, posteriors, slot_products
 from outskirts.models.tiles import Tile
 from outskirts.operators.blocks import VectorBlocks
-from outskirts.operators.kmeans import SEED, starting_centers
+from outskirts.operators.kmeans import Summary
 from outskirts.runtime import MAX_BROADCAST_BYTES, TooLargeError, concurrently
 
 # Added to every variance. One-hot slots sum to a constant, so without it all covariances are singular.
@@ -46,12 +46,11 @@ def refine_mixtures(
     return mixtures
 
 
-def fit_gaussian_mixture(blocks: VectorBlocks, ks: Sequence[int], seed: int = SEED) -> dict[int, Mixture]:
-    """Fit a full-covariance mixture for each k, starting from K-means on a summary of the table."""
+def fit_gaussian_mixture(blocks: VectorBlocks, summary: Summary, ks: Sequence[int]) -> dict[int, Mixture]:
+    """Fit a full-covariance mixture for each k, starting from K-means on the table's summary."""
     if sum(ks) * blocks.width**2 * 8 > MAX_BROADCAST_BYTES:
         raise TooLargeError(f"{sum(ks)} covariances of width {blocks.width} are too large; fit fewer at once")
-    starts = starting_centers(blocks, ks, seed)
-    return refine_mixtures(blocks, {k: Mixture.around(start.centers) for k, start in starts.items()})
+    return refine_mixtures(blocks, {k: Mixture.around(summary.start(k).centers) for k in ks})
 
 
 def _expect(blocks: VectorBlocks, mixtures: Sequence[Mixture]) -> list[tuple[np.ndarray, float]]:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from outskirts.operators.bisecting import fit_bisecting_kmeans
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.detection import Detector
 from outskirts.operators.encoding import FeatureSpace, VectorSpace, learn_space
-from outskirts.operators.kmeans import fit_kmeans
+from outskirts.operators.kmeans import SEED, Summary, fit_kmeans, summarize
 from outskirts.operators.mixtures import fit_gaussian_mixture
 from outskirts.operators.scoring import CLUSTER, describe_fit
 from outskirts.runtime import collect_bounded, concurrently
@@ -34,7 +34,7 @@ class Recipe:
 
     name: str
     title: str
-    fit: Callable[[VectorBlocks, Sequence[int]], Mapping[int, Model]]
+    fit: Callable[[VectorBlocks, Summary, Sequence[int]], Mapping[int, Model]]
     one_hot: bool = True
     scaled: bool = True
 
@@ -87,9 +87,9 @@ class Training:
         return Detector.from_table(self.clustering, self.statistics)
 
 
-def train(rows: DataFrame, recipe: Recipe, ks: Sequence[int] = (DEFAULT_K,), **columns: Sequence[str]) -> Training:
-    """Fit and score one recipe; see :func:`train_recipes`."""
-    return train_recipes(rows, [recipe], ks, **columns)[0]
+def train(rows: DataFrame, recipe: Recipe, ks: Sequence[int] = (DEFAULT_K,), **options: Any) -> Training:
+    """Fit and score one recipe; the options are those of :func:`train_recipes`."""
+    return train_recipes(rows, [recipe], ks, **options)[0]
 
 
 def train_recipes(
@@ -98,35 +98,46 @@ def train_recipes(
     ks: Sequence[int] = SWEEP_KS,
     numerics: Sequence[str] = NUMERICS,
     categories: Sequence[str] = CATEGORIES,
+    seed: int = SEED,
 ) -> list[Training]:
     """Fit and score each recipe for each k. Only the named columns are read, so labels never matter.
 
-    The encoding is learned once, recipes with the same space share its cached vectors, and the
-    recipes run side by side.
+    The encoding is learned once, and the recipes run side by side.
+    """
+    started = time.perf_counter()
+    by_space = []
+    for kind, space in _learn_spaces(rows, recipes, numerics, categories).items():
+        own_recipes = [recipe for recipe in recipes if (recipe.one_hot, recipe.scaled) == kind]
+        by_space.append(partial(train_in_space, rows, space, own_recipes, ks, seed, started))
+    trainings = chain.from_iterable(concurrently(rows.sparkSession, *by_space))
+    return sorted(trainings, key=lambda training: recipes.index(training.recipe))
+
+
+def train_in_space(
+    rows: DataFrame,
+    space: VectorSpace,
+    recipes: Sequence[Recipe],
+    ks: Sequence[int],
+    seed: int = SEED,
+    started: float | None = None,
+) -> list[Training]:
+    """Run the recipes' algorithms in a given space, on one cache of its vectors and from one summary.
+
+    Their time is counted from the ``time.perf_counter()`` reading ``started``, or from now.
     """
     if not ks or min(ks) < 1:
         raise ValueError("give at least one k, and none below 1")
-    started = time.perf_counter()
-    spaces = _learn_spaces(rows, recipes, numerics, categories)
-    with ExitStack() as caches:
-        blocks = {kind: caches.enter_context(VectorBlocks.cached(rows, space)) for kind, space in spaces.items()}
+    started = time.perf_counter() if started is None else started
+    with VectorBlocks.cached(rows, space) as blocks:
+        summary = summarize(blocks, max(ks), seed)
 
         def run(recipe: Recipe) -> Training:
-            kind = recipe.one_hot, recipe.scaled
-            return train_on_blocks(blocks[kind], spaces[kind], recipe, ks, started)
+            clustering = Clustering(space, recipe.fit(blocks, summary, ks))
+            return Training(recipe, clustering, describe_fit(clustering, blocks), time.perf_counter() - started)
 
         return concurrently(rows.sparkSession, *(partial(run, recipe) for recipe in recipes))
 
 
-def train_on_blocks(
-    blocks: VectorBlocks, space: VectorSpace, recipe: Recipe, ks: Sequence[int], started: float | None = None
-) -> Training:
-    """Fit and score a recipe's algorithm on vectors that are ready. The clock runs from ``started``."""
-    started = time.perf_counter() if started is None else started
-    clustering = Clustering(space, recipe.fit(blocks, ks))
-    return Training(recipe, clustering, describe_fit(clustering, blocks), time.perf_counter() - started)
-
-
 def _learn_spaces(
     rows: DataFrame, recipes: Sequence[Recipe], numerics: Sequence[str], categories: Sequence[str]
 ) -> dict[tuple[bool, bool], FeatureSpace]:

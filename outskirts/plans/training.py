@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outskirts.operators import recipes
-from outskirts.operators.assignment import Clustering
-from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.density import components
 from outskirts.operators.encoding import NUMERIC_SPACE, ReadyVectors
 from outskirts.operators.grouped import GroupDetectors
@@ -108,16 +106,14 @@ def fit_gaussian_mixture(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
 
 def cluster_centers(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Fit simple K-means and return its centers in the form that the jobs for given centers take."""
-    with VectorBlocks.cached(Tables(spark, data_dir).train, NUMERIC_SPACE) as blocks:
-        return Clustering(NUMERIC_SPACE, recipes.KMEANS_SIMPLE.fit(blocks, [k])).centers(spark)
+    return recipes.train(Tables(spark, data_dir).train, recipes.KMEANS_SIMPLE, [k]).clustering.centers(spark)
 
 
 def fit_kmeans_vectors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Cluster a table of ready-made vectors, and return its centers, thresholds and score."""
     rows = Tables(spark, data_dir).embeddings
     space = ReadyVectors.commonest_length(rows, "embedding")
-    with VectorBlocks.cached(rows, space) as blocks:
-        training = recipes.train_on_blocks(blocks, space, recipes.KMEANS_SIMPLE, [k])
+    [training] = recipes.train_in_space(rows, space, [recipes.KMEANS_SIMPLE], [k])
     return training.clusters().select(*_CLUSTER_COLUMNS, "threshold", "score")
 
 

@@ -11,8 +11,8 @@ from outskirts.operators.assignment import Clustering
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.density import DensityDetector, components
 from outskirts.operators.detection import Detector
-from outskirts.operators.encoding import NUMERIC_SPACE, learn_space, usable_rows
-from outskirts.operators.kmeans import Stopping, refine
+from outskirts.operators.encoding import NUMERIC_SPACE, FeatureSpace, learn_space
+from outskirts.operators.kmeans import Stopping, refine, summarize
 from outskirts.operators.mixtures import fit_gaussian_mixture, refine_mixtures
 from outskirts.operators.recipes import DEFAULT_K, KMEANS_ONE_HOT_SCALED, SWEEP_KS, train
 from outskirts.operators.sampling import sample
@@ -91,19 +91,24 @@ def bisecting_tree(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Da
     """Return every node of a bisecting K-means fit, so that it can be read at any coarser k."""
     rows = Tables(spark, data_dir).train
     with VectorBlocks.cached(rows, learn_space(rows, scaled=True)) as blocks:
-        return bisecting.hierarchy(blocks, bisecting.fit_tree(blocks, k))
+        return bisecting.hierarchy(blocks, bisecting.fit_tree(blocks, summarize(blocks, k), k))
+
+
+def _fit_mixture(rows: DataFrame, space: FeatureSpace) -> tuple[Mixture, int]:
+    """Return a mixture for the rows, without scoring it, and the number of rows that it was fitted to."""
+    with VectorBlocks.cached(rows, space) as blocks:
+        summary = summarize(blocks, DEFAULT_K)
+        return fit_gaussian_mixture(blocks, summary, [DEFAULT_K])[DEFAULT_K], int(summary.counts.sum())
 
 
 def gmm_sample_fit(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
     """Fit the costly Gaussian mixture on a sample, then assign and score the whole training set with it."""
     rows = Tables(spark, data_dir).train
     space = learn_space(rows, scaled=True)
-    sampled = usable_rows(sample(rows, fraction, key="record_id"), space)
-    with VectorBlocks.cached(sampled, space) as blocks:
-        models, n_sampled = concurrently(spark, lambda: fit_gaussian_mixture(blocks, [DEFAULT_K]), sampled.count)
-    statistics = describe_fit(Clustering(space, models), rows)
+    mixture, n_sampled = _fit_mixture(sample(rows, fraction, key="record_id"), space)
+    statistics = describe_fit(Clustering(space, {DEFAULT_K: mixture}), rows)
     return (
-        components(spark, models[DEFAULT_K])
+        components(spark, mixture)
         .join(statistics, "cluster_no")
         .select("cluster_no", "weight", "center", "covariance", "n_rows", "mean_dist", "score")
         .withColumn("n_sampled", F.lit(n_sampled).cast("bigint"))
@@ -114,8 +119,7 @@ def gmm_density_anomalies(spark: SparkSession, data_dir: str, output: str | None
     """Write out the test records that a mixture finds less likely than all but 0.1% of the training set."""
     tables = Tables(spark, data_dir)
     space = learn_space(tables.train, categories=(), scaled=True)
-    with VectorBlocks.cached(tables.train, space) as blocks:
-        mixture = fit_gaussian_mixture(blocks, [DEFAULT_K])[DEFAULT_K]
+    mixture, _ = _fit_mixture(tables.train, space)
     detector = DensityDetector.learn(space, mixture, tables.train)
 
     with cached(detector.judge(tables.test)) as judged:
