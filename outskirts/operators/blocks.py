@@ -109,19 +109,15 @@ class VectorBlocks:
 
         def task(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
             winners = {seed: (np.empty(0), np.empty((0, width))) for seed in seeds}
-            seen: Counter[int] = Counter()
-            for tile in tiles:
+            for tile_id, tile in _identified(tiles):
                 rates = tile.weights * (shared.value.assign(tile)[1] ** 2 if shared.value else 1.0)
                 eligible = np.flatnonzero(rates)
-                # A retried task draws exactly what the lost one drew, in whatever order its tiles come.
-                content = zlib.crc32(tile.values)
-                seen[content] += 1
-                tile_id = TaskContext.get().partitionId(), content, seen[content]
                 for seed, (waits, vectors) in winners.items():
                     new_waits = np.random.default_rng([seed, *tile_id]).exponential(1 / rates[eligible])
-                    early = np.argsort(new_waits)[:size]
-                    entrants = tile.take(eligible[early]).vectors(width)
-                    winners[seed] = _earliest(np.append(waits, new_waits[early]), np.vstack([vectors, entrants]), size)
+                    early = np.flatnonzero(new_waits < (waits[-1] if len(waits) == size else np.inf))
+                    if len(early):
+                        vectors = np.vstack([vectors, tile.take(eligible[early]).vectors(width)])
+                        winners[seed] = _earliest(np.append(waits, new_waits[early]), vectors, size)
             for seed, (waits, vectors) in winners.items():
                 yield pa.record_batch({"seed": np.full(len(waits), seed), "wait": waits, "vector": to_lists(vectors)})
 
@@ -145,6 +141,15 @@ def _add_partials(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     yield pa.record_batch({"line": pa.repeat(key[0], 1), "values": to_lists(total)})
 
 
+def _identified(tiles: Iterable[Tile]) -> Iterator[tuple[tuple[int, int, int], Tile]]:
+    """Give each tile a unique id that a retried task arrives at again, in whatever order its tiles come."""
+    seen: Counter[int] = Counter()
+    for tile in tiles:
+        content = zlib.crc32(tile.values)
+        seen[content] += 1
+        yield (TaskContext.get().partitionId(), content, seen[content]), tile
+
+
 def _earliest(waits: np.ndarray, vectors: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Keep the ``size`` different vectors with the shortest waits."""
     order = np.argsort(waits)

@@ -18,7 +18,7 @@ from outskirts.operators.recipes import DEFAULT_K, KMEANS_ONE_HOT_SCALED, SWEEP_
 from outskirts.operators.sampling import sample
 from outskirts.operators.scoring import CLUSTER, describe_fit
 from outskirts.plans.context import EVERY_K, output_folder, supplied_clustering
-from outskirts.runtime import cached, concurrently, local_table, snapshot
+from outskirts.runtime import cached, local_table, snapshot
 from outskirts.sources.exports import write_json_lines
 from outskirts.sources.model_files import save_detector
 from outskirts.sources.tables import Tables

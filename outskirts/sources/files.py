@@ -7,11 +7,14 @@ checkpoints, this needs a file system with atomic renames. Nothing here ever del
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from outskirts.runtime import local_table
 
 
 @dataclass(frozen=True)
@@ -95,3 +98,11 @@ class Location:
     def _open(self) -> tuple:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def read_parquet_folders(spark: SparkSession, folders: Iterable[Location], schema: StructType) -> DataFrame:
+    """Read all Parquet files below some folders, of which there may be none."""
+    paths = [folder.path for folder in folders]
+    if not paths:
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

@@ -4,26 +4,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outskirts.runtime import collect_bounded, local_table
-from outskirts.sources.files import Location
+from outskirts.runtime import collect_bounded
+from outskirts.sources.files import Location, read_parquet_folders
 
 MAX_PARTITIONS = 100_000
 
-Listing = dict[int, list[str]]
-
 
 class StoredTable:
     """Parquet folders that are never changed, and per version a small file that lists the current ones.
 
     A write adds folders and then publishes the next listing, so a job that stops halfway leaves the
-    earlier table intact. A write under a version that exists already does nothing, which makes the
-    replay of a streaming batch harmless. One job writes at a time.
+    earlier table intact. One job writes at a time.
 
     ``partition`` is an integer expression, never null. An upsert rewrites only the partitions it touches.
     """
@@ -31,90 +28,80 @@ class StoredTable:
     def __init__(self, folder: Location, schema: str, partition: Column | None = None):
         self.folder, self.schema = folder, StructType.fromDDL(schema)
         self._partition = partition
-
-    def version(self) -> int:
-        """Return the newest version, or -1 before the first write."""
-        return max((int(name.removesuffix(".json")) for name in (self.folder / "versions").names("*.json")), default=-1)
+        self._version = max(map(_version_of, (folder / "versions").names("*.json")), default=-1)
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """Return the current rows: all, or those of some partitions."""
-        listing = self._listing(self.version())
+        listing = self._listing()
         wanted = listing if partitions is None else partitions
-        return self._scan(part for key in wanted for part in listing.get(key, []))
+        folders = (self.folder / part for key in wanted for part in listing.get(key, []))
+        return read_parquet_folders(self.folder.spark, folders, self.schema)
 
     def partitions(self) -> list[int]:
         """Return the partitions that hold rows."""
-        return sorted(self._listing(self.version()))
-
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """Return the partitions that some rows belong to."""
-        if self._partition is None:
-            return [0]
-        keys = collect_bounded(rows.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
-        return sorted(row[0] for row in keys)
-
-    def written_in(self, version: int, partitions: Iterable[int] | None = None) -> DataFrame:
-        """Return the rows that one version wrote: all, or those of some partitions."""
-        written = self._written_in(version)
-        return self._scan(written[key] for key in (written if partitions is None else partitions))
-
-    def partitions_written_in(self, version: int) -> list[int]:
-        """Return the partitions that one version wrote to."""
-        return sorted(self._written_in(version))
+        return sorted(self._listing())
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        if (version := self._unused(version)) is not None:
-            self._commit(rows, [], version)
+        self._commit(rows, replaced=[])
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._commit(rows, self.partitions(), self.version() + 1)
+        self._commit(rows, replaced=self.partitions())
 
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None) -> None:
-        """Replace the partitions that ``rows`` touch by ``combine`` of their old rows and the new ones."""
-        if (version := self._unused(version)) is not None:
-            touched = self.partitions_of(rows)
-            self._commit(combine(self.read(touched).unionByName(rows)), touched, version)
+    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_no: int | None = None) -> None:
+        """Replace the partitions that ``rows`` touch by ``combine`` of their old rows and the new ones.
+
+        A stream's batch ``n`` makes version ``n``. If that exists, the batch is a replay and is ignored.
+        """
+        next_version = self._newest_version() + 1
+        if batch_no is not None and batch_no > next_version:
+            raise ValueError(f"{self.folder.path} lacks batch {next_version}, so it cannot take batch {batch_no}")
+        if batch_no in (None, next_version):
+            touched = self._partitions_of(rows)
+            self._commit(combine(self.read(touched).unionByName(rows)), replaced=touched)
 
     def outdated_folders(self) -> list[str]:
         """List the folders that only earlier versions use, for a retention job to remove."""
-        current = {part for parts in self._listing(self.version()).values() for part in parts}
-        versions = (int(name.removesuffix(".json")) for name in (self.folder / "versions").names("*.json"))
-        written = (part for version in versions for part in self._written_in(version).values())
-        return sorted((self.folder / part).path for part in written if part not in current)
-
-    def _unused(self, version: int | None) -> int | None:
-        """Return the version to write, or ``None`` if the requested one has been written."""
-        newest = self.version()
-        if version is None:
-            return newest + 1
-        return version if version > newest else None
-
-    def _listing(self, version: int) -> Listing:
-        if version < 0:
-            return {}
-        stored = json.loads((self.folder / f"versions/{version}.json").read_text())
-        return {int(key): parts for key, parts in stored.items()}
 
-    def _written_in(self, version: int) -> dict[int, str]:
-        newest = {key: parts[-1] for key, parts in self._listing(version).items()}
-        return {key: part for key, part in newest.items() if part.startswith(f"data/{version}-")}
+        def parts_of(version: int) -> set[str]:
+            return {part for parts in self._listing(version).values() for part in parts}
 
-    def _scan(self, parts: Iterable[str]) -> DataFrame:
-        spark, paths = self.folder.spark, [(self.folder / part).path for part in parts]
-        if not paths:
-            return local_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        newest = self._newest_version()
+        outdated = set().union(*map(parts_of, range(newest))) - parts_of(newest)
+        return sorted((self.folder / part).path for part in outdated)
 
-    def _commit(self, rows: DataFrame, replaced: Iterable[int], version: int) -> None:
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        if self._partition is None:
+            return [0]
+        keys = collect_bounded(rows.select(self._partition).distinct(), MAX_PARTITIONS, "partitions")
+        return [row[0] for row in keys]
+
+    def _listing_file(self, version: int) -> Location:
+        return self.folder / f"versions/{version}.json"
+
+    def _newest_version(self) -> int:
+        """Return -1 before the first write. Versions have no gaps, so new ones are found without a listing."""
+        while self._listing_file(self._version + 1).exists():
+            self._version += 1
+        return self._version
+
+    def _listing(self, version: int | None = None) -> dict[int, list[str]]:
+        version = self._newest_version() if version is None else version
+        stored = json.loads(self._listing_file(version).read_text()) if version >= 0 else {}
+        return {int(key): parts for key, parts in stored.items()}
+
+    def _commit(self, rows: DataFrame, replaced: Sequence[int]) -> None:
+        version = self._newest_version() + 1
         data = f"data/{version}-{uuid.uuid4().hex}"
         keyed = rows.to(self.schema).withColumn("part", F.lit(0) if self._partition is None else self._partition)
         keyed.write.partitionBy("part").parquet((self.folder / data).path)
 
-        listing = self._listing(self.version())
-        for key in replaced:
-            listing.pop(key, None)
+        listing = {key: parts for key, parts in self._listing(version - 1).items() if key not in replaced}
         for name in (self.folder / data).names("part=*"):
             listing.setdefault(int(name.removeprefix("part=")), []).append(f"{data}/{name}")
-        (self.folder / f"versions/{version}.json").publish_text(json.dumps(listing))
+        self._listing_file(version).publish_text(json.dumps(listing))
+
+
+def _version_of(file_name: str) -> int:
+    return int(file_name.removesuffix(".json"))

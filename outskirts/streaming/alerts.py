@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from outskirts.functions.times import period_start
 from outskirts.operators.detection import Detector
 from outskirts.schema import FEATURES, ddl
 from outskirts.sources.exports import read_json_lines, set_aside, write_json_lines
 from outskirts.sources.files import Location
 from outskirts.sources.stored_table import StoredTable
 from outskirts.sources.tables import FEED_SCHEMA
-from outskirts.streaming.jobs import FeedJob, period_start
+from outskirts.streaming.jobs import FeedJob
 
 ALERT_SCHEMA = (
     "record_id bigint, sensor_id bigint, captured_at timestamp_ntz, prediction int, dist double, threshold double"
@@ -40,7 +41,7 @@ class Alerts(FeedJob):
 
     def take_in(self, batch_no: int) -> None:
         """Write out the batch's new alerts and skipped records, unless an earlier try has."""
-        new = self.journal.written_in(batch_no)
+        new = self.journal.new_in(batch_no)
         alerts, skipped = self._alerts / f"batch={batch_no}", self._skipped / f"batch={batch_no}"
         if not alerts.exists():
             anomalies = new.where(F.col("anomaly") == 1)
@@ -74,7 +75,7 @@ class Bursts(FeedJob):
         """Merge the new anomalies into the stored bursts; a late one may join two of them."""
         # Anomalies within one gap-long period share a burst, so what is sorted grows with time, not traffic.
         stretches = (
-            self.journal.written_in(batch_no)
+            self.journal.new_in(batch_no)
             .groupBy("sensor_id", period_start("captured_at", self.gap_minutes).alias("period"))
             .agg(
                 F.min("captured_at").alias("first_at"),

@@ -5,25 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from outskirts.runtime import cached
 from outskirts.sources.files import Location
-from outskirts.sources.stored_table import StoredTable
-
-
-def day_number(timestamp: str) -> Column:
-    """Return the days from 1970 to a timestamp's date, as a partition key."""
-    return F.unix_date(F.col(timestamp).cast("date"))
-
-
-def period_start(timestamp: str, minutes: int) -> Column:
-    """Round a zone-free timestamp down to a period that divides the day, whatever the session's zone."""
-    minute_of_day = F.hour(timestamp) * 60 + F.minute(timestamp)
-    midnight = F.col(timestamp).cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(mins=minute_of_day - minute_of_day % minutes)
+from outskirts.streaming.journal import Journal
 
 
 class StreamJob(ABC):
@@ -54,30 +40,22 @@ class StreamJob(ABC):
 
 
 class FeedJob(StreamJob):
-    """A job over the live feed, which may deliver a record again after any delay.
-
-    A watermark would drop late records, and a state store without one would grow for ever. Records
-    are noted in a journal instead, split by the day they were first received. Copies agree in that
-    day, so a batch is checked against only the few days that it touches.
-    """
+    """A job over the live feed, which may deliver a record again after any delay."""
 
     def __init__(self, folder: Location, noted: str):
+        """``noted`` declares the columns that the job's journal keeps for each record."""
         super().__init__(folder)
-        schema = f"record_id bigint, received_at timestamp_ntz, {noted}"
-        self.journal = StoredTable(folder / "journal", schema, day_number("received_at"))
+        self.journal = Journal(folder / "journal", noted)
 
     @abstractmethod
     def note(self, batch: DataFrame) -> DataFrame:
         """Return the deliveries that matter to this job, with the journal's columns."""
 
     def take_in(self, batch_no: int) -> None:
-        """Bring the results up to date with the records that were new in a batch."""
+        """Bring any results beyond the journal up to date with the records that were new in a batch."""
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         """Journal the batch's new records, then update the results from the journal."""
-        if batch_no > self.journal.version():
-            with cached(self.note(batch).select(*self.journal.schema.names)) as noted:
-                known = self.journal.read(self.journal.partitions_of(noted))
-                # Copies are dropped first, within each task, so that a flood of them never reaches the join.
-                self.journal.append(noted.dropDuplicates(["record_id"]).join(known, "record_id", "left_anti"), batch_no)
+        if not self.journal.has_batch(batch_no):
+            self.journal.add(self.note(batch), batch_no)
         self.take_in(batch_no)

@@ -78,6 +78,7 @@ class FadingKMeans(FeedJob):
         super().__init__(folder, ddl(NUMERICS))
         self.start_centers, self.decay = start.centers, decay
         self._states = folder / "centers"
+        self._last = self._last_step()
 
     def note(self, batch: DataFrame) -> DataFrame:
         """Return the deliveries that have a vector."""
@@ -85,17 +86,18 @@ class FadingKMeans(FeedJob):
 
     def take_in(self, batch_no: int) -> None:
         """Apply the batch's days in order, and store the model after each."""
-        last = self._last_step()
+        last = self._last
         state = self._state_after(last)
-        received = self.journal.partitions_written_in(batch_no)
+        received = self.journal.days_of(batch_no)
         steps = {day: _Step(max(day, last.day) if last else day, batch_no) for day in received}
         for step, days in groupby(received, steps.get):
             if last and step <= last:
                 continue
             if not last or step.day > last.day:
                 state = replace(state, morning_centers=state.centers, weights=state.weights * self.decay)
-            last, state = step, _absorb(state, self.journal.written_in(batch_no, list(days)))
+            last, state = step, _absorb(state, self.journal.new_in(batch_no, list(days)))
             self._file(step).publish_text(json.dumps({name: array.tolist() for name, array in vars(state).items()}))
+            self._last = step
 
     def result(self) -> DataFrame:
         """Return each center with its weight and the count of all records that it ever got."""

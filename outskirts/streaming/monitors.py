@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.functions.times import day_number, period_start
 from outskirts.operators.assignment import Clustering
 from outskirts.operators.detection import Detector
 from outskirts.operators.scoring import describe_fit
 from outskirts.sources.files import Location
 from outskirts.sources.stored_table import StoredTable
-from outskirts.streaming.jobs import FeedJob, day_number, period_start
+from outskirts.streaming.jobs import FeedJob
 
 RATES_SCHEMA = (
     "sensor_id bigint, hour_start timestamp_ntz, n_rows bigint, n_anomalies bigint, max_dist double, n_late bigint"
@@ -32,7 +33,7 @@ class HourlyRates(FeedJob):
     def take_in(self, batch_no: int) -> None:
         """Add the new records to their hours, rewriting only the days that they fall on."""
         is_late = F.col("received_at") > F.col("captured_at") + F.make_dt_interval(mins=F.lit(self.late_minutes))
-        additions = self.journal.written_in(batch_no).select(
+        additions = self.journal.new_in(batch_no).select(
             "sensor_id",
             period_start("captured_at", 60).alias("hour_start"),
             F.lit(1).alias("n_rows"),
@@ -76,7 +77,7 @@ class ClusterDrift(FeedJob):
     def take_in(self, batch_no: int) -> None:
         """Add the new records to the counts of their steps."""
         step_start = period_start("captured_at", 60 * self.step_hours).alias("step_start")
-        additions = self.journal.written_in(batch_no).select(step_start, "cluster_no", F.lit(1).alias("n_rows"))
+        additions = self.journal.new_in(batch_no).select(step_start, "cluster_no", F.lit(1).alias("n_rows"))
         total = F.sum("n_rows").alias("n_rows")
         self.table.upsert(additions, lambda rows: rows.groupBy("step_start", "cluster_no").agg(total), batch_no)
 

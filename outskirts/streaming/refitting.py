@@ -71,7 +71,7 @@ class RefittingDetector(FeedJob):
         return self.journal.read().drop("received_at", *FEATURES).withColumnRenamed("cluster_no", "prediction")
 
     def _start_refit_if_due(self) -> None:
-        days = self.journal.partitions()
+        days = self.journal.days()
         if not days or self.refit_days is None or (self._refit and not self._refit.done()):
             return
         if self._refit and self._refit.exception():
@@ -81,7 +81,7 @@ class RefittingDetector(FeedJob):
         self._refit, self._refit_day = self._background.submit(self._refit_on, self._recent_traffic()), days[-1]
 
     def _recent_traffic(self) -> DataFrame:
-        days = self.journal.partitions()
+        days = self.journal.days()
         return self.journal.read(day for day in days if day > days[-1] - self.history_days)
 
     def _refit_on(self, records: DataFrame) -> int | None:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.functions.times import day_number
 from outskirts.sources.captures import stream_lines, write_lines
 from outskirts.sources.files import Location
 from outskirts.streaming.jobs import StreamJob
@@ -26,7 +27,7 @@ def record_deliveries(rows: DataFrame, position: Column, inbox: Location, n: int
 
 def feed_deliveries(feed: DataFrame, inbox: Location, n: int = N_DELIVERIES) -> Iterator[DataFrame]:
     """Deliver the feed in the order in which it was received."""
-    return record_deliveries(feed, F.unix_date(F.to_date("received_at")) * 24 + F.hour("received_at"), inbox, n)
+    return record_deliveries(feed, day_number("received_at") * 24 + F.hour("received_at"), inbox, n)
 
 
 def line_deliveries(lines: DataFrame, inbox: Location, n: int = N_DELIVERIES) -> Iterator[DataFrame]:

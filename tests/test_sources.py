@@ -103,13 +103,15 @@ def test_an_upsert_rewrites_only_its_partitions_and_only_once(spark, folder):
         return rows.groupBy("day").agg(F.sum("n").alias("n"))
 
     table = StoredTable(folder, "day int, n bigint", F.col("day"))
-    table.append(spark.createDataFrame([(-1, 1), (2, 1)], table.schema), version=0)
+    table.append(spark.createDataFrame([(-1, 1), (2, 1)], table.schema))
     untouched = table.read([-1]).inputFiles()
     for _ in range(2):
-        table.upsert(spark.createDataFrame([(2, 10), (3, 10)], table.schema), add_up, version=1)
+        table.upsert(spark.createDataFrame([(2, 10), (3, 10)], table.schema), add_up, batch_no=1)
     assert sorted(table.read().collect()) == [(-1, 1), (2, 11), (3, 10)]
     assert table.read([-1]).inputFiles() == untouched
     assert [Path(path).name for path in table.outdated_folders()] == ["part=2"]
+    with pytest.raises(ValueError, match="lacks batch 2"):
+        table.upsert(table.read(), add_up, batch_no=3)
 
 
 def test_a_rerun_replaces_the_verdicts(spark, awkward_dir, folder):

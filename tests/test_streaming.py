@@ -20,6 +20,7 @@ from outskirts.sources.model_files import DetectorRegistry
 from outskirts.sources.tables import FEED_SCHEMA, Tables
 from outskirts.streaming.alerts import Alerts, Bursts
 from outskirts.streaming.ingest import LineIngest
+from outskirts.streaming.journal import Journal
 from outskirts.streaming.learning import FadingKMeans, RunningThresholds
 from outskirts.streaming.monitors import ClusterDrift, HourlyRates
 from outskirts.streaming.refitting import RefittingDetector
@@ -30,6 +31,7 @@ from tests.results import by_number, found_centers
 from tests.stopping import Stop, stop_before_publishing
 
 NOON = datetime(2025, 3, 5, 12)
+NOON_DAY = (NOON - datetime(1970, 1, 1)).days
 
 
 @pytest.fixture
@@ -53,7 +55,7 @@ FEED_JOBS = {
 @pytest.mark.parametrize(
     ("job", "second_write", "statement"),
     [
-        ("alerts", "batch=1", live.STREAM_DETECT_ANOMALIES_SQL),
+        ("alerts", "skipped/batch=1", live.STREAM_DETECT_ANOMALIES_SQL),
         ("hours", "rates/", live.STREAM_ANOMALY_RATES_SQL),
         ("incidents", "bursts/", live.STREAM_ANOMALY_BURSTS_SQL),
         ("drift", "counts/", live.STREAM_CLUSTER_DRIFT_SQL),
@@ -78,6 +80,19 @@ def test_shuffled_repeats_and_a_stop_change_nothing(spark, tables, folder, tmp_p
     assert_same_rows(make_job(folder, tables).result().toArrow(), run_sql(statement, tables.folder))
 
 
+def test_a_journal_that_was_stopped_between_two_days_completes_the_batch(spark, folder):
+    journal = Journal(folder, "hot int")
+    batch = made_up.frame(spark, [delivery(1), delivery(1), delivery(2, 1440)], FEED_SCHEMA)
+    with stop_before_publishing(f"day={NOON_DAY + 1}"), pytest.raises(Stop):
+        journal.add(batch, 0)
+    assert not journal.has_batch(0)
+    journal.add(batch, 0)
+    journal.add(batch, 1)
+    assert (journal.days_of(0), journal.days_of(1)) == ([NOON_DAY, NOON_DAY + 1], [])
+    assert sorted(row.record_id for row in journal.new_in(0).collect()) == [1, 2]
+    assert journal.read().count() == 2
+
+
 def test_records_without_a_vector_are_set_aside_once(spark, tables, folder):
     job = Alerts(folder, supplied_detector(tables))
     for batch_no in (0, 0, 1):
@@ -146,8 +161,7 @@ def test_fading_centers_go_on_from_the_middle_of_a_batch(spark, folder):
     job = FadingKMeans(folder, Centers(np.zeros((1, 38))))
     deliveries = [delivery(1, duration=4), delivery(2, duration=8), delivery(3, 1440, duration=12)]
     two_days = made_up.frame(spark, deliveries, FEED_SCHEMA)
-    second_day = (NOON - datetime(1970, 1, 1)).days + 1
-    with stop_before_publishing(f"centers/{second_day}"), pytest.raises(Stop):
+    with stop_before_publishing(f"centers/{NOON_DAY + 1}"), pytest.raises(Stop):
         job.process(two_days, 0)
     job.process(two_days, 0)
     assert job.result().selectExpr("center[0]", "weight", "n_rows").collect() == [(9, 2, 3)]
