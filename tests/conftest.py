@@ -15,7 +15,7 @@ from tests import made_up
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        help="comma-separated tables to run the jobs on: folders under TEST_DATA_DIR, 'awkward' or 'empty'",
+        help="comma-separated folders under TEST_DATA_DIR, 'awkward', or for the SQL tests also 'empty'",
     )
 
 
