@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from outskirts.llm import batches, columns
 from outskirts.llm.batches import Words
-from outskirts.llm.storage import materialize
+from outskirts.llm.storage import materialize, materialize_facts
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -66,7 +66,7 @@ class QualityRules:
     def clean(self, documents: DataFrame) -> DataFrame:
         """Return the kept rows without their boilerplate lines, and with ``n_chars`` to match."""
         changes = self._verdicts(documents).where("not kept or size(removed_lines) > 0")
-        changes = materialize(changes.select("key", "kept", "removed_lines").distinct(), "line-verdicts")
+        changes = materialize_facts(changes.select("key", "kept", "removed_lines").distinct(), "line-verdicts")
         name = columns.spare_name()
         change = F.col(name)
         marked = columns.look_up(documents, self._key(), changes, lambda found: {name: found})

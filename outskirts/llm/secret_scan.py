@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.llm import columns, trigram_index
-from outskirts.llm.storage import materialize
+from outskirts.llm.storage import materialize_facts
 
 SECRETS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -96,7 +96,7 @@ def _scan(
         kinds = F.lit(list(queries))
         return results(F.transform(ordered, lambda s: F.struct(kinds[s["rule"]], s["start"], s["end"])).cast(SECRETS))
 
-    return columns.look_up(documents, columns.document_key(), materialize(candidates, "suspects"), verify)
+    return columns.look_up(documents, columns.document_key(), materialize_facts(candidates, "suspects"), verify)
 
 
 def _spans(rule: SecretRule, number: int) -> Column:

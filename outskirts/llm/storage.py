@@ -30,3 +30,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_facts(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize a table about documents that is then joined to their texts.
+
+    It grows with the corpus, so it is never broadcast. Each partition of it is hashed instead, which
+    spares the texts a sort.
+    """
+    return materialize(rows, purpose).hint("shuffle_hash")

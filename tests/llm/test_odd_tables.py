@@ -49,13 +49,13 @@ def test_an_empty_table_gives_an_empty_result(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", NATIVE)
 def test_native_operators_run_no_python_in_any_step(spark, monkeypatch, name):
-    steps = []
+    steps, materialize = [], storage.materialize
 
     def record(rows, purpose):
         steps.append(rows)
-        return storage.materialize(rows, purpose)
+        return materialize(rows, purpose)
 
-    for module in (mixing, secret_scan):
+    for module in (mixing, storage):
         monkeypatch.setattr(module, "materialize", record)
     steps.append(NATIVE[name](storage.read_table(spark, corpora.given_tables(), "documents")))
     for step in steps:
