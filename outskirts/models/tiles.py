@@ -49,6 +49,14 @@ class Tile(NamedTuple):
         used = self.values.any(axis=0)
         return Tile(self.slots[used], self.values[:, used], self.weights)
 
+    def digests(self) -> np.ndarray:
+        """Return a 64-bit hash of each vector, which is the same in whatever tile it stands.
+
+        Values enter in single precision: their last bits depend on the order in which a scale was summed.
+        """
+        bits = (self.values.astype(np.float32) + 0).view(np.uint32)
+        return scramble(bits * (scramble(self.slots.astype(np.uint64)) | 1)).sum(axis=1)
+
     def whole(self, width: int) -> Tile:
         """Undo :meth:`compact`."""
         return Tile.of(self.vectors(width), self.weights)
@@ -112,6 +120,13 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pending)
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Hash unsigned 64-bit numbers one to one, by the finalizer of SplitMix64. Zero stays zero."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
 def row_keys(matrix: np.ndarray) -> np.ndarray:
     """View each row as one string of bytes, which sorts and compares far faster than its numbers."""
     return np.ascontiguousarray(matrix).view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()

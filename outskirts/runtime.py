@@ -18,7 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_BYTES = 512 << 20
-MAX_LOOKUP_ROWS = 100_000
+MAX_LOOKUP_ROWS = 5_000_000
+MAX_LOOKUP_BYTES = 128 << 20
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class TooLargeError(ValueError):
@@ -46,11 +48,13 @@ def snapshot(rows: DataFrame, limit: int, what: str) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute the lookup side of a join: to be broadcast if it proves small, shuffled if not."""
-    head = rows.limit(MAX_LOOKUP_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOOKUP_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return checkpoint(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    """Compute the lookup side of a join once: to be broadcast if it proves small, shuffled if not.
+
+    It is measured where it lies, as JSON, so no row leaves the cluster before its size is known.
+    """
+    stored = checkpoint(rows)
+    n_rows, n_bytes = stored.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    return F.broadcast(stored) if n_rows <= MAX_LOOKUP_ROWS and n_bytes <= MAX_LOOKUP_BYTES else stored
 
 
 class _Pickled:
@@ -98,6 +102,40 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as Parquet into the shared folder and return a scan of them.
+
+    Later steps read only the columns that they need. Spark also knows the table's true size, so a join
+    broadcasts it if it is small, and can split the hot keys of the other side if it is not. The
+    shuffles that led here are never read again, so Spark is told to free their disk space at once.
+    """
+    return _stored_at(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block. The folder that it made is then removed."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    stored = _stored_at(folder, rows)
+    try:
+        yield stored
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from lineage."""
@@ -108,9 +146,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with_job_properties = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         futures = [pool.submit(with_job_properties(action)) for action in actions]
         return [future.result() for future in futures]

@@ -109,3 +109,12 @@ def em_step(vectors: np.ndarray, weights, means, covariances) -> tuple[np.ndarra
         [np.average(vectors, axis=0, weights=own) for own in posteriors[kept]],
         [np.cov(vectors.T, aweights=own, ddof=0) + ridge for own in posteriors[kept]],
     )
+
+
+def components(n_nodes: int, links) -> list[int]:
+    """Return the least node that each of the nodes 0, 1, ... is connected to."""
+    labels = np.arange(n_nodes)
+    for one, other in links:
+        if labels[one] != labels[other]:
+            labels[labels == max(labels[one], labels[other])] = min(labels[one], labels[other])
+    return labels.tolist()
