@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from outskirts.models.tiles import scramble
+
 # Working arrays are many times the size of their text. At this size they stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
@@ -63,13 +65,6 @@ def records_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Hash unsigned 64-bit numbers one to one, by the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, width: int) -> np.ndarray:
     """Reduce every ``width`` consecutive values by doubling. The halves given to ``combine`` may overlap."""
     covered = 1

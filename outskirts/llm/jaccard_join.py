@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from outskirts.llm import batches, columns
 from outskirts.llm.batches import Words
-from outskirts.llm.components import connected_components
-from outskirts.llm.storage import materialize
+from outskirts.models.tiles import scramble
+from outskirts.operators.components import connected_components, join_roots
+from outskirts.runtime import materialize
 
 # The 0/1 matrix of texts and n-grams is multiplied in strips of about this many cells.
 STRIP_CELLS = 1 << 21
@@ -179,12 +180,12 @@ class JaccardJoin:
         n_bands, n_rows = self.banding()
         words = Words(texts)
         grams, counts = self._grams(words, words.hashes(), batches.gram_hashes)
-        grams, starts = batches.scramble(grams).astype(np.uint32), batches.offsets_of(counts)[:-1]
+        grams, starts = scramble(grams).astype(np.uint32), batches.offsets_of(counts)[:-1]
         factors = np.random.default_rng(self.seed).integers(1 << 32, size=(n_rows, n_bands), dtype=np.uint32) | 1
-        bands = batches.scramble(np.arange(n_bands, dtype=np.uint64))
+        bands = scramble(np.arange(n_bands, dtype=np.uint64))
         for row in factors:
             minima = np.column_stack([np.minimum.reduceat(grams * factor, starts) for factor in row])
-            bands = batches.scramble(bands + minima)
+            bands = scramble(bands + minima)
         bands = batches.lists_of(np.full(len(texts), n_bands), bands.view(np.int64).ravel())
         return batches.records_of(n_words=words.counts, bands=bands)
 
@@ -242,13 +243,8 @@ def _pair_rows(links: Links) -> pa.RecordBatch:
 
 def _summary_rows(links: Links) -> pa.RecordBatch:
     """Reduce a tile's links to each linked node's count, and to edges that connect the same nodes."""
-    nodes, copies = (links.members.field(name).to_numpy() for name in ("node", "copies"))
-    ends, others = np.concatenate([links.left, links.right]), np.concatenate([links.right, links.left])
-    roots = np.arange(len(nodes))
-    by_node = np.argsort(nodes)
-    roots[by_node] = np.arange(len(nodes))
-    while (roots[ends] != roots[others]).any():
-        np.minimum.at(roots, ends, roots[others])
-        roots = roots[by_node[roots]]
-    counts = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
-    return pa.record_batch({"node": nodes, "neighbor": nodes[by_node[roots]], "links": counts}).filter(counts > 0)
+    nodes, places = np.unique(links.members.field("node").to_numpy(), return_inverse=True)
+    roots = join_roots(np.arange(len(nodes)), places[links.left], places[links.right])
+    ends, others = np.append(links.left, links.right), np.append(links.right, links.left)
+    counts = np.bincount(places[ends], links.members.field("copies").to_numpy()[others], len(nodes)).astype(np.int64)
+    return pa.record_batch({"node": nodes, "neighbor": nodes[roots], "links": counts}).filter(counts > 0)

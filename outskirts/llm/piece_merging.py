@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from outskirts.llm import batches
+from outskirts.models.tiles import scramble
 
 SPACE_MARK = "▁"
 # Runs up to this length work through their agendas side by side. A longer one gets a heap of its own.
@@ -150,7 +151,7 @@ class _Merging:
     def _skipped(self, at: np.ndarray) -> np.ndarray:
         """Decide by the text's key, the position in the text and the piece, and by nothing else."""
         keyed = self.draws[at] + (self.candidates[at] << 32)
-        return batches.scramble(keyed.view(np.uint64)) >> 11 < self.skip_below
+        return scramble(keyed.view(np.uint64)) >> 11 < self.skip_below
 
     def _merge(self, at: np.ndarray | int) -> None:
         gone = self.after[at]

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from outskirts.llm import batches, columns
 from outskirts.llm.weak_labels import LABELLERS, Labeller, LabelModel, Shape, Signals
+from outskirts.models.tiles import scramble
 from outskirts.runtime import cached, collect_bounded
 
 # n labellers can give 3 ** n different rows of votes, so twelve of them always stay below this.
@@ -106,7 +107,7 @@ def _features(signals: Signals, n_features: int) -> tuple[np.ndarray, np.ndarray
     bits = len(Shape) + 1
     shapes = signals.shapes << 1 | signals.echoes
     pairs = (np.roll(shapes, 1) * signals.follows + 1) << bits | shapes
-    hashes = np.stack([signals.words.hashes(), *batches.scramble(np.stack([shapes, pairs]).astype(np.uint64))])
+    hashes = np.stack([signals.words.hashes(), *scramble(np.stack([shapes, pairs]).astype(np.uint64))])
     cells, counts = np.unique(signals.owners * n_features + (hashes % n_features).astype(np.int64), return_counts=True)
     owners, slots = np.divmod(cells, n_features)
     return owners, slots, np.sqrt(counts / signals.words.counts[owners])

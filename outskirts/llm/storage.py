@@ -1,12 +1,10 @@
-"""Reading a corpus, and keeping intermediate results where a lost executor cannot take them along."""
+"""Reading a corpus, and storing what an operator has found out about its documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outskirts.runtime import scratch_folder
-
-RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from outskirts.runtime import materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,24 +12,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` as Parquet into the cluster's shared folder and return a scan of them.
-
-    Later steps read only the columns that they need. Spark also knows the table's true size, so a join
-    broadcasts it if it is small, and can split the hot keys of the other side if it is not. The
-    shuffles that led here are never read again, so Spark is told to free their disk space at once.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    before = spark.conf.get(RELEASE_SHUFFLES)
-    spark.conf.set(RELEASE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def materialize_facts(rows: DataFrame, purpose: str) -> DataFrame:
     """Materialize a table about documents that is then joined to their texts.
 

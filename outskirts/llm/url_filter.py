@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.llm import batches, columns
-from outskirts.llm.storage import materialize
-from outskirts.runtime import collect_bounded, share
+from outskirts.runtime import collect_bounded, materialize, share
 
 START, END = "\x02", "\x03"
 # A character that no example holds gets the smoothing mass of one in this many.

@@ -6,9 +6,7 @@ from collections import Counter
 import pytest
 
 from outskirts.llm import jobs
-from outskirts.llm.components import connected_components
 from outskirts.llm.jaccard_join import JaccardJoin
-from outskirts.runtime import local_table
 from tests.llm import brute_force, corpora
 
 
@@ -65,14 +63,6 @@ def test_one_row_of_each_class_stays(spark):
     assert Counter(kept) == Counter([(5, text), (5, other), (None, third), (1, None)])
 
 
-def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
-    path = random.Random(3).sample(range(100, 160), 60)
-    links = [*zip(path, path[1:]), *((50, leaf) for leaf in range(1, 30)), (70, 70)]
-    nodes = {node for link in links for node in link}
-    found = dict(connected_components(local_table(spark, links, "node long, neighbor long")).collect())
-    assert {node: found.get(node, node) for node in nodes} == brute_force.components(nodes, links)
-
-
 def test_job_finds_every_link(spark):
     texts = {row["doc_id"]: row["text"] for row in corpora.given_rows()}
     assert_classes_match(corpora.by_id(jobs.join_near_duplicates(spark, corpora.given_tables())), texts)

@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from outskirts.llm import licenses, mixing, secret_scan, storage
 from outskirts.llm.fingerprints import Syncmers
@@ -61,10 +60,3 @@ def test_native_operators_run_no_python_in_any_step(spark, monkeypatch, name):
     for step in steps:
         plan = step._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
-
-
-def test_materializing_leaves_the_session_as_it_was(spark):
-    before = spark.conf.get(storage.RELEASE_SHUFFLES)
-    stored = storage.materialize(spark.range(10).groupBy((F.col("id") % 2).alias("odd")).count(), "counts")
-    assert sorted(stored.collect()) == [(0, 5), (1, 5)]
-    assert spark.conf.get(storage.RELEASE_SHUFFLES) == before

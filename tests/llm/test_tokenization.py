@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from outskirts.llm import jobs
-from outskirts.llm.batches import scramble
 from outskirts.llm.piece_merging import SPACE_MARK, Vocabulary
 from outskirts.llm.tokenization import DEFAULT_MODEL, PieceTokenizer
+from outskirts.models.tiles import scramble
 from outskirts.runtime import local_table
 from tests.llm import corpora
 
