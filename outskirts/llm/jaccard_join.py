@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from outskirts.llm import batches, columns
 from outskirts.llm.batches import Words
+from outskirts.llm.storage import materialize_facts
 from outskirts.models.tiles import scramble
 from outskirts.operators.components import connected_components, join_roots
 from outskirts.runtime import materialize
@@ -92,9 +93,9 @@ class JaccardJoin:
 
     def keep_one(self, documents: DataFrame) -> DataFrame:
         """Keep one row of each class, that with the least id. Of repeated rows, too, only one stays."""
-        keepers = self._classes(documents, self._nodes(documents)[1]).where("digest = keeper.digest")
-        name = columns.spare_name()
-        kept = documents.withColumn(name, _place()).join(keepers.select(F.col("keeper").alias(name)), name, "semi")
+        name, classes = columns.spare_name(), self._classes(documents, self._nodes(documents)[1])
+        keepers = classes.where("digest = keeper.digest").select(F.col("keeper").alias(name))
+        kept = documents.withColumn(name, _place()).join(materialize_facts(keepers, "keepers"), name, "semi")
         return kept.dropDuplicates([name]).drop(name)
 
     def _nodes(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -150,7 +151,7 @@ class JaccardJoin:
         texts = documents.select(_place().alias("place"), columns.whole_text().alias("text"))
         member = F.struct("node", "place.doc_id", "copies", "text").alias("member")
         blocks = (
-            texts.join(materialize(candidates, "members"), "place")
+            texts.join(materialize_facts(candidates, "members"), "place")
             .dropDuplicates(["place"])
             .groupBy("block")
             .agg(F.collect_list(F.struct("partners", member)).alias("entries"))
