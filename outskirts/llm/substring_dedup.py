@@ -5,7 +5,7 @@ Streaming every document past every shard would be quadratic, so shards are cut
 *passage*. Equal windows have equal anchors, so a passage needs to meet only the shard of its anchor.
 
 1. Anchors are counted. One that occurs once cannot belong to a repeat, and its passage stays put.
-2. The other passages go to their shards. Equal ones are combined on the way into the earliest.
+2. The other passages go to their shards, where equal ones are combined into the earliest.
 3. Each shard is indexed, and its passages are streamed through the index for their matching statistics.
 4. The intervals that match for a whole window, at an earlier place, are cut from the documents.
 
@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from outskirts.llm import batches, columns
 from outskirts.llm.batches import Words
 from outskirts.llm.fm_index import SEPARATOR, FMIndex
-from outskirts.runtime import materialize
+from outskirts.llm.storage import materialize_facts
+from outskirts.runtime import materialize, materialized
 
 # Periodic text keeps one anchor for ever. It is cut into passages of this many windows.
 MAX_PASSAGE_WINDOWS = 64
+PLACE = ["doc_id", "text_hash", "start"]
 SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -79,11 +81,19 @@ class SubstringDedup:
         """Return ``key`` and the merged ``spans`` of every document that repeats something."""
         texts = documents.select(columns.document_key().alias("key"), columns.whole_text().alias("text"))
         candidates = self._candidates(texts)
-        places = candidates.select("key", F.inline("passages"))
+        places = candidates.select("key", F.inline(F.concat("passages", "hot_windows")))
         n_words = places.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+        # Equal windows of a hot anchor are combined before the shuffle, so each task sends at most one of them.
+        hot_windows = (
+            _words_of(texts, candidates, "hot_windows")
+            .groupBy("words")
+            .agg(F.min(F.struct(*PLACE)).alias("place"))
+            .select("words", "place.*", F.xxhash64("words").alias("anchor"))
+        )
         searched = (
-            _distinct_passages(texts.join(candidates, "key"))
-            .withColumn("shard", F.pmod("route", F.lit(n_words // self.shard_words + 1)))
+            _words_of(texts, candidates, "passages")
+            .unionByName(hot_windows)
+            .withColumn("shard", F.pmod("anchor", F.lit(n_words // self.shard_words + 1)))
             .groupBy("shard")
             .applyInArrow(
                 lambda shard: self._search_shard(shard), f"doc_id long, text_hash long, start int, repeats {SPANS}"
@@ -98,24 +108,29 @@ class SubstringDedup:
             .groupBy("key")
             .agg(columns.merge_spans(F.collect_list("span")).alias("spans"))
         )
-        return materialize(spans, "repeats")
+        return materialize_facts(spans, "repeats")
 
     def _candidates(self, texts: DataFrame) -> DataFrame:
-        """Return ``key`` and the ``passages`` whose anchor occurs twice or more. A hot anchor becomes null."""
+        """Return ``key``, the ``passages`` whose anchor occurs twice or more, and the ``hot_windows``."""
         cut = batches.text_udf(self._cut_passages, "array<struct<anchor: long, start: int, end: int, n_anchors: int>>")
-        passages = materialize(texts.select("key", cut("text").alias("passages")), "passages")
-        passages = passages.select("key", F.inline("passages"))
-        counts = passages.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where("n > 1")
-        repeated = materialize(counts.select("anchor", (F.col("n") > self.hot_anchor).alias("hot")), "anchors")
-
-        def lone_window(start: Column) -> Column:
-            anchor = F.lit(None).cast("long").alias("anchor")
-            return F.struct(anchor, start.alias("start"), (start + self.window).alias("end"))
-
-        windows = F.transform(F.sequence("start", F.col("end") - self.window), lone_window)
-        parts = F.when(F.col("hot"), windows).otherwise(F.array(F.struct("anchor", "start", "end")))
-        chosen = passages.join(repeated, "anchor").select("key", F.explode(parts).alias("passage"))
-        return materialize(chosen.groupBy("key").agg(F.collect_set("passage").alias("passages")), "candidates")
+        with materialized(texts.select("key", cut("text").alias("passages")), "passages") as stored:
+            passages = stored.select("key", F.inline("passages"))
+            counts = passages.groupBy("anchor").agg(F.sum("n_anchors").alias("n")).where("n > 1")
+            repeated = materialize(counts.select("anchor", (F.col("n") > self.hot_anchor).alias("hot")), "anchors")
+
+            hot, passage = F.col("hot"), F.struct("anchor", "start", "end")
+            last_start = F.when(hot, F.col("end") - self.window).otherwise(F.col("start"))
+            candidates = (
+                passages.join(repeated, "anchor")
+                .withColumn("start", F.explode(F.sequence("start", last_start)))
+                .withColumn("end", F.when(hot, F.col("start") + self.window).otherwise(F.col("end")))
+                .groupBy("key")
+                .agg(
+                    F.collect_set(F.when(~hot, passage)).alias("passages"),
+                    F.collect_set(F.when(hot, passage)).alias("hot_windows"),
+                )
+            )
+            return materialize(candidates, "candidates")
 
     def _cut_passages(self, texts: pa.Array) -> pa.Array:
         """List each text's passages, and how often each holds its anchor."""
@@ -143,8 +158,8 @@ class SubstringDedup:
 
     def _search_shard(self, shard: pa.Table) -> pa.Table:
         """Report, for each passage of a shard, the intervals that match at an earlier place."""
-        place = ["doc_id", "text_hash", "start"]
-        shard = shard.sort_by([(name, "ascending") for name in place], null_placement="at_start")
+        shard = shard.sort_by([(name, "ascending") for name in PLACE], null_placement="at_start")
+        shard = shard.take(np.unique(shard["words"].combine_chunks().dictionary_encode().indices, return_index=True)[1])
         words = Words(shard["words"].combine_chunks())
         text = np.insert(words.ids + 1, words.offsets[1:], SEPARATOR)
         index = FMIndex(text, self.window)
@@ -161,23 +176,19 @@ class SubstringDedup:
         shift = shard["start"].to_numpy()[owners] - offsets[owners]
         spans = batches.records_of(start=(starts + shift).astype(np.int32), end=(ends + shift).astype(np.int32))
         repeats = batches.lists_of(np.bincount(owners, minlength=len(shard)), spans)
-        return shard.select(place).append_column("repeats", repeats)
+        return shard.select(PLACE).append_column("repeats", repeats)
 
 
-def _distinct_passages(texts: DataFrame) -> DataFrame:
-    """Cut the listed ``passages`` out of each ``text``, and keep the earliest place of equal ones."""
+def _words_of(texts: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
+    """Cut the passages that a column lists out of their texts. Return their place, ``anchor`` and ``words``."""
 
     def cut(words: Column, passage: Column) -> Column:
         chosen = F.concat_ws(" ", F.slice(words, passage["start"] + 1, passage["end"] - passage["start"]))
-        return F.struct(passage["anchor"].alias("anchor"), passage["start"].alias("start"), chosen.alias("words"))
+        return F.struct(passage["start"].alias("start"), passage["anchor"].alias("anchor"), chosen.alias("words"))
 
     passages = columns.let(
         columns.matches(F.col("text"), columns.WORD),
-        lambda words: F.transform("passages", lambda passage: cut(words, passage)),
-    )
-    return (
-        texts.select("key", F.inline(passages))
-        .groupBy(F.coalesce("anchor", F.xxhash64("words")).alias("route"), "words")
-        .agg(F.min(F.struct("key.*", "start")).alias("place"))
-        .select("route", "words", "place.*")
+        lambda words: F.transform(column, lambda passage: cut(words, passage)),
     )
+    listed = candidates.where(F.size(column) > 0).hint("shuffle_hash")
+    return texts.join(listed, "key").select("key.*", F.inline(passages))
