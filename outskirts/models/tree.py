@@ -35,6 +35,15 @@ class CenterTree:
         """Return the coarser tree with at most ``k`` leaves."""
         return CenterTree(self.nodes[: 2 * k - 1], self.parents[: k - 1])
 
+    def nodes_of(self, splits: Sequence[int]) -> list[int]:
+        """Return the root, and then the two children of each of the given splits."""
+        return [0, *(2 * split + side for split in splits for side in (1, 2))]
+
+    def with_only(self, splits: Sequence[int]) -> CenterTree:
+        """Return the tree of the given splits, in that order. Each has to come after its parent's."""
+        place = {node: position for position, node in enumerate(self.nodes_of(splits))}
+        return CenterTree(self.nodes[list(place)], [place[self.parents[split]] for split in splits])
+
     def heap_numbers(self) -> list[int]:
         """Number the nodes so that the root is 1 and the children of ``n`` are ``2n`` and ``2n + 1``."""
         numbers = [1] * len(self.nodes)
@@ -65,6 +74,9 @@ class CenterTree:
         members = [np.arange(len(tile.values))]
         for margin, (parent, first, second) in zip(margins, self.splits(), strict=True):
             rows = members[parent]
+            if not len(rows):
+                members += [rows, rows]
+                continue
             lead = margin[rows]
             to_second = lead > 0
             unsure = np.abs(lead) <= bound * (row_norms[rows] + norms[first] + norms[second])

@@ -4,46 +4,60 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from outskirts.models.centers import ClusterTotals, cluster_points, distances, squared_norms
+from outskirts.models.centers import Centers, ClusterTotals, cluster_points, distances, squared_norms
 from outskirts.models.tiles import Tile
 from outskirts.models.tree import CenterTree
 from outskirts.operators.blocks import VectorBlocks
-from outskirts.operators.kmeans import Stopping, Summary
-from outskirts.runtime import local_table
+from outskirts.operators.kmeans import Stopping, Summary, draw_size
+from outskirts.runtime import TooLargeError, local_table
 
-# A node is split only while the numbers of its children still fit into a bigint.
-MAX_PARENT_NUMBER = (1 << 62) - 1
-# The last move of a tree is measured but not made, so it has to be smaller than for plain K-means.
-STOPPING = Stopping(min_gain=1e-4)
+MAX_NODE_NUMBER = (1 << 63) - 1
 
 
-def fit_tree(blocks: VectorBlocks, summary: Summary, k: int, stopping: Stopping = STOPPING) -> CenterTree:
-    """Split top-down until there are ``k`` leaves or no leaf has two different vectors.
+def fit_tree(blocks: VectorBlocks, summary: Summary, k: int, stopping: Stopping = Stopping()) -> CenterTree:
+    """Split the leaf that saves most, again and again, until there are ``k`` or none has two different vectors.
 
-    The splits are chosen on the table's summary. Each pass over the whole table then moves all
-    nodes to the means of their records at once, so the number of passes does not grow with the depth.
-    No node of the result is empty.
+    A pass per split would take hundreds of passes, so splits are tried ahead of being needed. Every pass
+    over the table moves all tried nodes to the means of their records, and measures what each split
+    saves. The tree is chosen from these totals. A chosen leaf that could beat one of its splits, and has
+    none tried yet, gets new ones. The summary only provides their starting centers, and is drawn from
+    again where it lacks any.
+
+    Each split moves until it meets ``stopping``. No node of the result is empty.
     """
     if not len(summary.records):
         return CenterTree(summary.records)
     rng = np.random.default_rng(summary.seed)
-    points = Tile.of(summary.records, summary.counts)
-    overall_mean = np.average(summary.means, axis=0, weights=summary.counts)
-    tree = _grow(CenterTree(overall_mean[None]), points, k, rng)
-
-    for passes_left in reversed(range(stopping.max_iterations)):
-        totals = _node_totals(blocks, tree)
+    root = CenterTree(np.average(summary.means, axis=0, weights=summary.counts)[None])
+    tried, n_moves = _try_splits(root, [0], summary, k - 1, rng), np.zeros(0, int)
+    while True:
+        totals = _node_totals(blocks, tried)
         means, filled = totals.sums / np.maximum(totals.counts, 1)[:, None], totals.counts > 0
-        if filled.all() and stopping.settled(tree.nodes, means, totals.counts, totals.sum_sq_dist[0]):
-            break
-        # A move can empty a node, so the last pass, which no other checks, moves nothing.
-        moved = CenterTree(means, tree.parents) if passes_left else tree
-        tree = _grow(moved.pruned(filled), points, k, rng)
-    return tree
+        n_moves = np.pad(n_moves, (0, len(means) - len(n_moves))) + 1
+        moved = CenterTree(np.where((n_moves <= stopping.max_iterations)[:, None], means, tried.nodes), tried.parents)
+        if not filled.all():
+            tried, n_moves = moved.pruned(filled), n_moves[np.append(True, np.repeat(filled[1::2] & filled[2::2], 2))]
+            continue
+
+        firsts, seconds = totals.counts[1::2], totals.counts[2::2]
+        savings = firsts * seconds / (firsts + seconds) * squared_norms(means[1::2] - means[2::2])
+        chosen = _best_splits(tried, savings, k - 1)
+        n_missing = k - 1 - len(chosen)
+        to_beat = 0.0 if n_missing else savings[chosen].min(initial=np.inf)
+        reached = np.intersect1d(tried.nodes_of(chosen), tried.leaves)
+        open_leaves = reached[totals.sum_sq_dist[reached] > to_beat]
+
+        summary = _with_starts_for(open_leaves, moved, summary, blocks, draw_size(k))
+        grown = _try_splits(moved, open_leaves, summary, n_missing + 2 * len(open_leaves), rng)
+        settled = stopping.settled(tried.nodes, moved.nodes, totals.counts, totals.sum_sq_dist[0])
+        if settled and len(grown.nodes) == len(tried.nodes):
+            return tried.with_only(chosen)
+        tried = grown
 
 
 def fit_bisecting_kmeans(blocks: VectorBlocks, summary: Summary, ks: Sequence[int]) -> dict[int, CenterTree]:
@@ -53,7 +67,13 @@ def fit_bisecting_kmeans(blocks: VectorBlocks, summary: Summary, ks: Sequence[in
 
 
 def hierarchy(blocks: VectorBlocks, tree: CenterTree) -> DataFrame:
-    """Describe every node: its center, the records that reach it and their summed squared distance."""
+    """Describe every node: its center, the records that reach it and their summed squared distance.
+
+    Raises if the tree is so deep that a node's number does not fit into a bigint.
+    """
+    numbers = tree.heap_numbers()
+    if max(numbers, default=0) > MAX_NODE_NUMBER:
+        raise TooLargeError(f"a tree of {max(numbers).bit_length()} levels cannot be numbered; choose a smaller k")
 
     def add(matrix: np.ndarray, tile: Tile, shared_tree: CenterTree) -> None:
         for node, rows in enumerate(shared_tree.members(tile)):
@@ -66,7 +86,7 @@ def hierarchy(blocks: VectorBlocks, tree: CenterTree) -> DataFrame:
         blocks.spark,
         [
             (number, tree.nodes[node], int(counts[node]), costs[node], node in tree.leaves)
-            for node, number in enumerate(tree.heap_numbers())
+            for node, number in enumerate(numbers)
         ],
         "node_no bigint, center array<double>, n_rows bigint, sum_sq_dist double, is_leaf boolean",
     )
@@ -81,25 +101,58 @@ def _node_totals(blocks: VectorBlocks, tree: CenterTree) -> ClusterTotals:
     return totals
 
 
-def _grow(tree: CenterTree, points: Tile, k: int, rng: np.random.Generator) -> CenterTree:
-    """Add the splits that save the most squared distance on ``points``, until there are ``k`` leaves."""
-    nodes, parents, numbers = list(tree.nodes), list(tree.parents), tree.heap_numbers()
-    members = tree.members(points)
-    untried, offers = list(tree.leaves), []
-    while len(parents) + 1 < k:
-        for leaf in untried:
-            part = points.take(members[leaf])
-            halves = cluster_points(part, 2, rng)
-            if len(halves.centers) == 2 and numbers[leaf] <= MAX_PARENT_NUMBER:
-                side, dist = halves.assign(part)
-                saving = part.weights @ (squared_norms(part.values - nodes[leaf]) - dist**2)
-                heapq.heappush(offers, (-saving, leaf, halves.centers, side))
+def _best_splits(tree: CenterTree, savings: np.ndarray, n: int) -> list[int]:
+    """From the root down, take up to ``n`` times the split that saves most among those of the current leaves."""
+    offer_of = {parent: (-savings[split], split) for split, parent in enumerate(tree.parents)}
+    chosen, offers, leaves = [], [], [0]
+    while len(chosen) < n:
+        for leaf in filter(offer_of.__contains__, leaves):
+            heapq.heappush(offers, offer_of[leaf])
         if not offers:
             break
-        _, leaf, centers, side = heapq.heappop(offers)
-        untried = [len(nodes), len(nodes) + 1]
-        parents.append(leaf)
-        nodes += list(centers)
-        numbers += [2 * numbers[leaf], 2 * numbers[leaf] + 1]
-        members += [members[leaf][side == 0], members[leaf][side == 1]]
+        chosen.append(heapq.heappop(offers)[1])
+        leaves = tree.nodes_of(chosen[-1:])[1:]
+    return chosen
+
+
+def _try_splits(
+    tree: CenterTree, leaves: Sequence[int], summary: Summary, n_deeper: int, rng: np.random.Generator
+) -> CenterTree:
+    """Start a split in each of ``leaves``, and in both halves of the ``n_deeper`` most promising splits."""
+    points = Tile.of(summary.records, summary.counts)
+    nodes, parents, members, promises = list(tree.nodes), list(tree.parents), tree.members(points), []
+    for _ in range(n_deeper + 1):
+        for leaf in leaves:
+            part = points.take(members[leaf])
+            halves = cluster_points(part, 2, rng)
+            if len(halves.centers) < 2:
+                continue
+            side, dist = halves.assign(part)
+            if side.min() < side.max():
+                promise = part.weights @ (squared_norms(part.values - nodes[leaf]) - dist**2)
+                heapq.heappush(promises, (-promise, [len(nodes), len(nodes) + 1]))
+                parents.append(leaf)
+                nodes += list(halves.centers)
+                members += [members[leaf][side == 0], members[leaf][side == 1]]
+        leaves = heapq.heappop(promises)[1] if promises else []
     return CenterTree(np.array(nodes), parents)
+
+
+def _with_starts_for(
+    leaves: np.ndarray, tree: CenterTree, summary: Summary, blocks: VectorBlocks, size: int
+) -> Summary:
+    """Draw more records until the summary has two of each of ``leaves``, or all that there are."""
+    while True:
+        members = tree.members(Tile.of(summary.records))
+        lacking = [leaf for leaf in leaves if len(members[leaf]) < 2]
+        if not lacking:
+            return summary
+        rates = partial(_novelty_within, lacking, tree, Centers(summary.records))
+        [drawn] = blocks.draw_at(rates, size, [summary.seed + len(summary.records)])
+        if not len(drawn):
+            return summary
+        summary = Summary.of(blocks, np.vstack([summary.records, drawn]), summary.seed)
+
+
+def _novelty_within(leaves: Sequence[int], tree: CenterTree, known: Centers, tile: Tile) -> np.ndarray:
+    return np.isin(tree.leaves[tree.assign(tile)[0]], leaves) * known.assign(tile)[1] ** 2

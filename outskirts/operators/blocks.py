@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
@@ -11,18 +9,22 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from outskirts.functions.vectors import literal_array
 from outskirts.models.centers import ClusterTotals, Model
-from outskirts.models.tiles import TILE_SCHEMA, Layout, Tile, chunks, row_keys, to_lists, to_matrix
+from outskirts.models.tiles import TILE_SCHEMA, Layout, Tile, chunks, row_keys, scramble, to_lists, to_matrix
 from outskirts.operators.encoding import VectorSpace, usable_rows
 from outskirts.operators.ranking import top_per_group
-from outskirts.runtime import cached, share
+from outskirts.runtime import cached, collect_bounded, share
 
 # Partial results of all tasks are fetched directly up to this size, and merged by a shuffle beyond it.
 DIRECT_RESULT_BYTES = 320 << 20
+# Every task returns a partial result of the size of the models, so a pass has only a few tasks per core.
+TASKS_PER_CORE = 3
+# The results of at most this many tasks are merged in one step.
+FAN_IN = 256
 
 
 class VectorBlocks:
@@ -52,8 +54,9 @@ class VectorBlocks:
         cores = blocks.spark.sparkContext.defaultParallelism
         if blocks._n_tasks <= cores:
             tiles, blocks._n_tasks = tiles.repartition(cores), cores
-        blocks._source, blocks._to_tiles = tiles, _unpack
         with cached(tiles):
+            blocks._n_tasks = min(blocks._n_tasks, TASKS_PER_CORE * cores)
+            blocks._source, blocks._to_tiles = tiles.coalesce(blocks._n_tasks), _unpack
             yield blocks
 
     @cached_property
@@ -78,7 +81,7 @@ class VectorBlocks:
 
         partials = self.map(task, "line long, values array<double>")
         if self._too_large_to_fetch(shape):
-            partials = partials.groupBy("line").applyInArrow(_add_partials, partials.schema)
+            partials = _merged_by_line(partials, self._n_tasks)
         fetched = partials.toArrow()
         shared.destroy()
 
@@ -100,23 +103,37 @@ class VectorBlocks:
         return [ClusterTotals(part) for part in np.split(total, ends[:-1])]
 
     def draw(self, size: int, seeds: Sequence[int], away_from: Model | None = None) -> list[np.ndarray]:
-        """Draw up to ``size`` different vectors at random, once for each seed, in one pass.
+        """Draw up to ``size`` different vectors at random, once for each seed.
 
-        All records have the same chance or, with ``away_from``, one in proportion to their squared
-        distance from that model. Each gets a random waiting time at that rate, and the earliest win.
+        A vector's chance is in proportion to its copies or, with ``away_from``, to its squared distance
+        from that model.
         """
-        shared, width = share(self.spark, away_from), self.width
+        if away_from:
+            return self.draw_at(lambda tile: away_from.assign(tile)[1] ** 2, size, seeds)
+        winners = self._draw_digests(size, seeds)
+        vector_of = self._vectors_with([winner.digest for winner in winners])
+        drawn = ([vector_of[winner.digest] for winner in winners if winner.seed == seed] for seed in seeds)
+        return [np.array(vectors).reshape(len(vectors), self.width) for vectors in drawn]
+
+    def draw_at(self, rates: Callable[[Tile], np.ndarray], size: int, seeds: Sequence[int]) -> list[np.ndarray]:
+        """Draw up to ``size`` different vectors for each seed, in one pass, with chances of ``rates(tile)``.
+
+        Each vector gets a waiting time at its rate, and the earliest win. The time is a hash of the seed
+        and the vector, so the draw does not depend on how the table is split or on the cluster's size.
+        """
+        shared, width = share(self.spark, rates), self.width
 
         def task(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
             winners = {seed: (np.empty(0), np.empty((0, width))) for seed in seeds}
-            for tile_id, tile in _identified(tiles):
-                rates = tile.weights * (shared.value.assign(tile)[1] ** 2 if shared.value else 1.0)
-                eligible = np.flatnonzero(rates)
+            for tile in tiles:
+                own_rates = shared.value(tile)
+                eligible, own_rates = tile.take(np.flatnonzero(own_rates)), own_rates[own_rates > 0]
+                digests = eligible.digests()
                 for seed, (waits, vectors) in winners.items():
-                    new_waits = np.random.default_rng([seed, *tile_id]).exponential(1 / rates[eligible])
+                    new_waits = -np.log((scramble(digests + np.uint64(seed)) + 0.5) / 2.0**64) / own_rates
                     early = np.flatnonzero(new_waits < (waits[-1] if len(waits) == size else np.inf))
                     if len(early):
-                        vectors = np.vstack([vectors, tile.take(eligible[early]).vectors(width)])
+                        vectors = np.vstack([vectors, eligible.take(early).vectors(width)])
                         winners[seed] = _earliest(np.append(waits, new_waits[early]), vectors, size)
             for seed, (waits, vectors) in winners.items():
                 yield pa.record_batch({"seed": np.full(len(waits), seed), "wait": waits, "vector": to_lists(vectors)})
@@ -132,22 +149,51 @@ class VectorBlocks:
         vectors = to_matrix(fetched["vector"]).reshape(len(waits), width)
         return [_earliest(waits[drawn_for == seed], vectors[drawn_for == seed], size)[1] for seed in seeds]
 
+    def _draw_digests(self, size: int, seeds: Sequence[int]) -> list[Row]:
+        """Return ``seed``, ``wait`` and ``digest`` of the winners by copies. Only digests are shuffled."""
+
+        def task(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
+            for tile in tiles:
+                yield pa.record_batch({"digest": tile.digests().view(np.int64), "copies": tile.weights})
+
+        chance = (F.xxhash64("seed", "digest").cast("double") + 2.0**63 + 0.5) / 2.0**64
+        waits = (
+            self.map(task, "digest long, copies double")
+            .groupBy("digest")
+            .agg(F.sum("copies").alias("copies"))
+            .withColumn("seed", F.explode(literal_array(list(seeds), "bigint")))
+            .select("seed", (-F.ln(chance) / F.col("copies")).alias("wait"), "digest")
+        )
+        winners = top_per_group(waits, ["seed"], ["wait", "digest"], size).select(waits.columns)
+        return sorted(collect_bounded(winners, size * len(seeds), "drawn vectors"))
+
+    def _vectors_with(self, digests: Sequence[int]) -> dict[int, list[float]]:
+        wanted, width = np.array(digests, np.int64), self.width
+
+        def task(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
+            for tile in tiles:
+                found, rows, _ = np.intersect1d(tile.digests().view(np.int64), wanted, return_indices=True)
+                yield pa.record_batch({"digest": found, "vector": to_lists(tile.take(rows).vectors(width))})
+
+        vectors = self.map(task, "digest long, vector array<double>").groupBy("digest").agg(F.min("vector"))
+        return dict(collect_bounded(vectors, len(digests), "drawn vectors"))
+
     def _too_large_to_fetch(self, shape: tuple[int, int]) -> bool:
         return self._n_tasks * shape[0] * shape[1] * 8 > DIRECT_RESULT_BYTES
 
 
-def _add_partials(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(to_matrix(batch["values"]).sum(axis=0, keepdims=True) for batch in batches)
-    yield pa.record_batch({"line": pa.repeat(key[0], 1), "values": to_lists(total)})
+def _merged_by_line(partials: DataFrame, n_tasks: int) -> DataFrame:
+    """Add up the tasks' partial results, in as many levels as keep every group within ``FAN_IN`` rows."""
+    partials = partials.withColumn("bundle", F.spark_partition_id().cast("bigint"))
+    while n_tasks > 1:
+        bundled = partials.withColumn("bundle", F.floor(F.col("bundle") / FAN_IN)).groupBy("line", "bundle")
+        partials, n_tasks = bundled.applyInArrow(_add_partials, partials.schema.toNullable()), -(-n_tasks // FAN_IN)
+    return partials
 
 
-def _identified(tiles: Iterable[Tile]) -> Iterator[tuple[tuple[int, int, int], Tile]]:
-    """Give each tile a unique id that a retried task arrives at again, in whatever order its tiles come."""
-    seen: Counter[int] = Counter()
-    for tile in tiles:
-        content = zlib.crc32(tile.values)
-        seen[content] += 1
-        yield (TaskContext.get().partitionId(), content, seen[content]), tile
+def _add_partials(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(to_matrix(batch["values"]).sum(axis=0, keepdims=True) for batch in batches)
+    yield pa.record_batch({"line": pa.repeat(key[0], 1), "values": to_lists(total), "bundle": pa.repeat(key[1], 1)})
 
 
 def _earliest(waits: np.ndarray, vectors: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,13 +21,13 @@ MIN_DRAW_SIZE = 100
 class Stopping:
     """When a fit ends.
 
-    That is after ``max_iterations``, or once no center moves farther than ``tolerance``, or once
-    moving the centers saves less than the share ``min_gain`` of the summed squared distance.
+    That is after ``max_iterations``, or once no center moves farther than ``tolerance``. A caller
+    in a hurry can set ``min_gain``, to stop once a move saves less than that share of the squared distance.
     """
 
     max_iterations: int = 20
     tolerance: float = 1e-4
-    min_gain: float = 1e-3
+    min_gain: float = 0.0
 
     def settled(self, old: np.ndarray, new: np.ndarray, counts: np.ndarray, cost: float) -> bool:
         """Whether the move from ``old`` to ``new`` centers is too small to go on."""
@@ -59,24 +59,34 @@ class Summary(NamedTuple):
     means: np.ndarray
     seed: int
 
+    @classmethod
+    def of(cls, blocks: VectorBlocks, records: np.ndarray, seed: int) -> Summary:
+        """Total up all rows by their nearest record."""
+        [totals] = blocks.cluster_totals([Centers(records)])
+        return cls(records, totals.counts, totals.means(records), seed)
+
     def start(self, k: int) -> Centers:
         """Cluster the summary. A table with fewer than ``k`` different vectors gives fewer centers."""
         return cluster_points(Tile.of(self.means, self.counts), k, np.random.default_rng([self.seed, k]))
 
 
+def draw_size(k: int) -> int:
+    """Return how many records one draw takes for a fit with ``k`` clusters."""
+    return max(2 * k, MIN_DRAW_SIZE)
+
+
 def summarize(blocks: VectorBlocks, k: int, seed: int = SEED) -> Summary:
     """Summarize a table finely enough to start any fit with up to ``k`` clusters.
 
     This is the sampling of k-means|| (Bahmani et al., 2012): a uniform draw, then draws that favor
     records far from all those drawn so far.
     """
-    size = max(2 * k, MIN_DRAW_SIZE)
+    size = draw_size(k)
     first_seed, *later_seeds = np.random.SeedSequence(seed).generate_state(1 + DISTANCE_DRAWS).tolist()
-    [records] = blocks.draw(size, [first_seed])
+    [records] = blocks.draw_at(lambda tile: np.ones(len(tile.values)), size, [first_seed])
     for draw_seed in later_seeds:
         records = np.vstack([records, *blocks.draw(size, [draw_seed], Centers(records))])
-    [totals] = blocks.cluster_totals([Centers(records)])
-    return Summary(records, totals.counts, totals.means(records), seed)
+    return Summary.of(blocks, records, seed)
 
 
 def refine(

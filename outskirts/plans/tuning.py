@@ -28,7 +28,7 @@ def refine_centers(spark: SparkSession, data_dir: str, output: str | None = None
     """Retrain K-means from the given centers until they settle, keeping their numbers, and save the result."""
     tables = Tables(spark, data_dir)
     with VectorBlocks.cached(tables.train, NUMERIC_SPACE) as blocks:
-        fit = refine(blocks, supplied_clustering(tables).models, Stopping(min_gain=0))[DEFAULT_K]
+        fit = refine(blocks, supplied_clustering(tables).models)[DEFAULT_K]
         refined = Clustering(NUMERIC_SPACE, {DEFAULT_K: fit.model})
         statistics = describe_fit(refined, blocks)
     save_detector(Detector.from_table(refined, statistics), output_folder(spark, output, "refined") / "detector.json")
@@ -41,7 +41,7 @@ def refine_all_k(spark: SparkSession, data_dir: str, n_iterations: int = 20) ->
     tables = Tables(spark, data_dir)
     given = supplied_clustering(tables, EVERY_K, learn_space(tables.train, scaled=True))
     with VectorBlocks.cached(tables.train, given.space) as blocks:
-        fits = refine(blocks, given.models, Stopping(n_iterations, tolerance=0, min_gain=0))
+        fits = refine(blocks, given.models, Stopping(n_iterations, tolerance=0))
     rows = [
         (k, number, *fit.history[min(number, len(fit.history)) - 1])
         for k, fit in fits.items()

@@ -13,6 +13,7 @@ from outskirts.operators import blocks, grouped, recipes
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.encoding import FeatureSpace, with_features
 from outskirts.operators.grouped import GroupDetectors
+from outskirts.operators.kmeans import summarize
 from outskirts.operators.recipes import RECIPES, train, train_recipes
 from outskirts.sources.model_files import load_detector, save_detector
 from outskirts.sources.tables import Tables
@@ -84,12 +85,23 @@ def test_merging_by_shuffle_gives_what_fetching_directly_gives(spark, blobs, mon
     with VectorBlocks.cached(spark.createDataFrame(blobs), PLANE) as vectors:
         direct = vectors.cluster_totals([model])[0].matrix, *vectors.draw(7, [1, 2], model)
         monkeypatch.setattr(blocks, "DIRECT_RESULT_BYTES", 0)
+        monkeypatch.setattr(blocks, "FAN_IN", 3)
         shuffled = vectors.cluster_totals([model])[0].matrix, *vectors.draw(7, [1, 2], model)
     assert_array_equal(direct[0][:, 0], shuffled[0][:, 0])
     for one, other in zip(direct, shuffled, strict=True):
         assert_allclose(one, other, rtol=1e-12)
 
 
+def test_neither_the_start_nor_the_number_of_partials_follows_the_input_splits(spark, blobs):
+    starts, most_tasks = [], blocks.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    for n_splits in (1, most_tasks + 9):
+        rows = runtime.checkpoint(spark.createDataFrame(blobs.round()).repartition(n_splits))
+        with VectorBlocks.cached(rows, PLANE) as vectors:
+            starts.append(np.vstack([summarize(vectors, 6).records, *vectors.draw(5, [1, 2])]))
+            assert vectors.map(iter, "unused int").rdd.getNumPartitions() <= most_tasks
+    assert_array_equal(*starts)
+
+
 def test_a_draw_favors_a_vector_by_its_copies(spark):
     rows = spark.range(400).selectExpr("double(if(id < 300, 0, id)) AS x", "0D AS y")
     with VectorBlocks.cached(rows, PLANE) as vectors:

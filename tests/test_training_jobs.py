@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from outskirts.operators.recipes import RECIPES, SWEEP_KS, train_recipes
+from outskirts.operators.recipes import BISECTING_ONE_HOT_SCALED, RECIPES, SWEEP_KS, train_recipes
 from outskirts.plans import evaluation, training
 from outskirts.schema import FEATURES
 from outskirts.sources.tables import Tables
@@ -64,6 +64,17 @@ def test_bisecting_leaves_account_for_all_scatter(spark, data_dir, job, one_hot)
     assert_allclose(clusters.score, clusters.mean_dist.sum() / 20)
 
 
+def test_every_cut_of_a_sweeps_tree_accounts_for_all_scatter(spark, data_dir):
+    [fitted] = train_recipes(Tables(spark, data_dir).train, [BISECTING_ONE_HOT_SCALED])
+    _, vectors, _ = brute.encoded_sets(data_dir, one_hot=True, scaled=True)
+    runs = fitted.clusters().toPandas().groupby("k")
+    assert list(runs.groups) == list(SWEEP_KS)
+    for _, run in runs:
+        between = run.n_rows @ brute.distances(found_centers(run), vectors.mean(axis=0)) ** 2
+        assert run.sum_sq_dist.sum() <= 0.9 * brute.total_scatter(vectors)
+        assert run.sum_sq_dist.sum() + between == pytest.approx(brute.total_scatter(vectors), rel=0.01)
+
+
 def test_mixture_assigns_by_probability(spark, data_dir, tmp_path):
     clusters = by_number(training.gmm_one_hot_scaled(spark, data_dir, str(tmp_path)))
     _, vectors, _ = brute.encoded_sets(data_dir, one_hot=True, scaled=True)
@@ -94,6 +105,11 @@ def test_sweep_runs_every_recipe_for_every_k(spark, data_dir, tmp_path):
             if recipe.name.startswith("kmeans"):
                 brute.assert_settled(vectors, found_centers(run), 0.9 if recipe.scaled else 0.5)
                 assert_described(run, vectors, test_vectors=None if recipe.one_hot else encoder.vectors(test))
+            if recipe.name.startswith("bisecting"):
+                # The scatter that the leaves leave is what the centers do not explain, and at least mean_dist squared.
+                between = run.n_rows @ brute.distances(found_centers(run), vectors.mean(axis=0)) ** 2
+                assert (run.n_rows > 0).sum() == k
+                assert run.n_rows @ run.mean_dist**2 <= brute.total_scatter(vectors) - between
             if recipe.one_hot:
                 assert run.n_anomalies.isna().all()
             else:
