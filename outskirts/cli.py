@@ -47,7 +47,7 @@ def _sweep(options: argparse.Namespace) -> None:
     """Fit the recipes for many k on capture files; write run reports and anomalies."""
     recipes = [RECIPES_BY_NAME[name] for name in options.recipes]
     paths = options.train, options.test, options.output
-    run_sweep(get_session(), *paths, options.fraction, options.seed, recipes, options.k)
+    run_sweep(get_session(), *paths, options.fraction, options.seed, recipes, options.k, share_passes=options.shared)
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -116,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     sweep.add_argument("--seed", type=int, default=SAMPLE_SEED, help="seed of that sample")
     sweep.add_argument("--recipes", nargs="+", choices=RECIPES_BY_NAME, default=list(RECIPES_BY_NAME))
     sweep.add_argument("--k", nargs="+", type=int, default=SWEEP_KS)
+    sweep.add_argument("--one-by-one", dest="shared", action="store_false", help="fit and time each k on its own")
 
     fit = add(_train, "captures", "detector")
     fit.add_argument("--recipe", choices=RECIPES_BY_NAME, default=KMEANS_ONE_HOT_SCALED.name)

@@ -19,6 +19,8 @@ MIN_MASS = 1e-6
 MAX_ITERATIONS = 100
 # A fit ends once an iteration changes the mean log density of a record by less than this.
 TOLERANCE = 0.01
+# Mixtures share their passes as long as their covariances together stay within this.
+GROUP_BYTES = 128 << 20
 
 
 def refine_mixtures(
@@ -48,11 +50,26 @@ def refine_mixtures(
 
 def fit_gaussian_mixture(blocks: VectorBlocks, summary: Summary, ks: Sequence[int]) -> dict[int, Mixture]:
     """Fit a full-covariance mixture for each k, starting from K-means on the table's summary."""
-    if sum(ks) * blocks.width**2 * 8 > MAX_BROADCAST_BYTES:
+    if _covariance_bytes(sum(ks), blocks.width) > MAX_BROADCAST_BYTES:
         raise TooLargeError(f"{sum(ks)} covariances of width {blocks.width} are too large; fit fewer at once")
     return refine_mixtures(blocks, {k: Mixture.around(summary.start(k).centers) for k in ks})
 
 
+def groups_within_budget(ks: Sequence[int], width: int) -> list[list[int]]:
+    """Cut the values of k into groups that can share passes. One that exceeds the budget runs alone."""
+    groups: list[list[int]] = []
+    for k in ks:
+        if groups and _covariance_bytes(sum(groups[-1]) + k, width) <= GROUP_BYTES:
+            groups[-1].append(k)
+        else:
+            groups.append([k])
+    return groups
+
+
+def _covariance_bytes(n_components: int, width: int) -> int:
+    return 8 * n_components * width**2
+
+
 def _expect(blocks: VectorBlocks, mixtures: Sequence[Mixture]) -> list[tuple[np.ndarray, float]]:
     """Return, per mixture, its components' posterior-weighted moments and the log-likelihood."""
     width = blocks.width

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -17,26 +16,32 @@ from outskirts.operators.assignment import Clustering
 from outskirts.operators.bisecting import fit_bisecting_kmeans
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.detection import Detector
-from outskirts.operators.encoding import FeatureSpace, VectorSpace, learn_space
+from outskirts.operators.encoding import VectorSpace, learn_space
 from outskirts.operators.kmeans import SEED, Summary, fit_kmeans, summarize
-from outskirts.operators.mixtures import fit_gaussian_mixture
+from outskirts.operators.mixtures import fit_gaussian_mixture, groups_within_budget
 from outskirts.operators.scoring import CLUSTER, describe_fit
-from outskirts.runtime import collect_bounded, concurrently
+from outskirts.runtime import collect_bounded
 from outskirts.schema import CATEGORIES, NUMERICS
 
+log = logging.getLogger(__name__)
+
 DEFAULT_K = 20
 SWEEP_KS = tuple(range(20, 101, 10))
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """A way to cluster records. ``title`` heads its run reports, with ``{k}`` filled in."""
+    """A way to cluster records. ``title`` heads its run reports, with ``{k}`` filled in.
+
+    ``groups(ks, width)`` says which values of k can share their passes over the data; by default all.
+    """
 
     name: str
     title: str
     fit: Callable[[VectorBlocks, Summary, Sequence[int]], Mapping[int, Model]]
     one_hot: bool = True
     scaled: bool = True
+    groups: Callable[[Sequence[int], int], Sequence[Sequence[int]]] = lambda ks, width: [ks]
 
     @property
     def technique(self) -> str:
@@ -54,19 +59,32 @@ BISECTING_ONE_HOT_SCALED = Recipe(
     "bisecting_one_hot_scaled", "Bisecting K-means ({k}) with one-hot encoder with normalization", fit_bisecting_kmeans
 )
 GMM_ONE_HOT_SCALED = Recipe(
-    "gmm_one_hot_scaled", "GaussianMixture ({k}) with one-hot encoder with normalization", fit_gaussian_mixture
+    "gmm_one_hot_scaled",
+    "GaussianMixture ({k}) with one-hot encoder with normalization",
+    fit_gaussian_mixture,
+    groups=groups_within_budget,
 )
 RECIPES = (KMEANS_SIMPLE, KMEANS_ONE_HOT, KMEANS_ONE_HOT_SCALED, BISECTING_ONE_HOT_SCALED, GMM_ONE_HOT_SCALED)
 
 
 @dataclass(frozen=True)
 class Training:
-    """One recipe's models, their per-cluster ``statistics`` on the training set, and the time it took."""
+    """One recipe's models, their per-cluster ``statistics`` on the training set, and their ``seconds`` by k.
+
+    A run's time is measured: that of encoding, caching and summarizing the vectors, plus that of the
+    passes that fitted and scored it. Runs that share a step each count all of it.
+    """
 
     recipe: Recipe
     clustering: Clustering
     statistics: DataFrame
-    seconds: float
+    seconds: Mapping[int, float]
+
+    def __add__(self, other: Training) -> Training:
+        """Combine the runs of one recipe for different values of k."""
+        clustering = Clustering(self.clustering.space, {**self.clustering.models, **other.clustering.models})
+        statistics = self.statistics.unionByName(other.statistics)
+        return Training(self.recipe, clustering, statistics, {**self.seconds, **other.seconds})
 
     def clusters(self) -> DataFrame:
         """Return the statistics with each cluster's ``center``, null where the fit found none."""
@@ -98,53 +116,86 @@ def train_recipes(
     ks: Sequence[int] = SWEEP_KS,
     numerics: Sequence[str] = NUMERICS,
     categories: Sequence[str] = CATEGORIES,
-    seed: int = SEED,
+    **options: Any,
 ) -> list[Training]:
     """Fit and score each recipe for each k. Only the named columns are read, so labels never matter.
 
-    The encoding is learned once, and the recipes run side by side.
+    An encoding is learned once for its scaled and its unscaled recipes. The options are those of
+    :class:`Trainer`.
     """
-    started = time.perf_counter()
-    by_space = []
-    for kind, space in _learn_spaces(rows, recipes, numerics, categories).items():
-        own_recipes = [recipe for recipe in recipes if (recipe.one_hot, recipe.scaled) == kind]
-        by_space.append(partial(train_in_space, rows, space, own_recipes, ks, seed, started))
-    trainings = chain.from_iterable(concurrently(rows.sparkSession, *by_space))
-    return sorted(trainings, key=lambda training: recipes.index(training.recipe))
+    trainer = Trainer(ks, **options)
+    for one_hot, encoded in _grouped(recipes, "one_hot").items():
+        by_scaling, started = _grouped(encoded, "scaled"), trainer.clock()
+        learned = learn_space(rows, numerics, categories if one_hot else (), scaled=any(by_scaling))
+        encoding_seconds = trainer.clock() - started
+        for scaled, own_recipes in by_scaling.items():
+            trainer.run(rows, learned.reduced(one_hot=one_hot, scaled=scaled), own_recipes, encoding_seconds)
+    return trainer.results(recipes)
 
 
-def train_in_space(
-    rows: DataFrame,
-    space: VectorSpace,
-    recipes: Sequence[Recipe],
-    ks: Sequence[int],
-    seed: int = SEED,
-    started: float | None = None,
-) -> list[Training]:
-    """Run the recipes' algorithms in a given space, on one cache of its vectors and from one summary.
+def train_in_space(rows: DataFrame, space: VectorSpace, recipes: Sequence[Recipe], ks: Sequence[int]) -> list[Training]:
+    """Run the recipes' algorithms in a given space."""
+    trainer = Trainer(ks)
+    trainer.run(rows, space, recipes)
+    return trainer.results(recipes)
+
 
-    Their time is counted from the ``time.perf_counter()`` reading ``started``, or from now.
+class Trainer:
+    """Runs fits one after another, so that no run's time holds the load of another recipe.
+
+    ``on_finished`` gets every group of runs as soon as it is scored. A fit that fails does not stop the
+    others; its error is raised with the results. Without ``share_passes`` each k is fitted on its own,
+    which is slower but shows what each costs.
     """
-    if not ks or min(ks) < 1:
-        raise ValueError("give at least one k, and none below 1")
-    started = time.perf_counter() if started is None else started
-    with VectorBlocks.cached(rows, space) as blocks:
-        summary = summarize(blocks, max(ks), seed)
-
-        def run(recipe: Recipe) -> Training:
-            clustering = Clustering(space, recipe.fit(blocks, summary, ks))
-            return Training(recipe, clustering, describe_fit(clustering, blocks), time.perf_counter() - started)
-
-        return concurrently(rows.sparkSession, *(partial(run, recipe) for recipe in recipes))
-
-
-def _learn_spaces(
-    rows: DataFrame, recipes: Sequence[Recipe], numerics: Sequence[str], categories: Sequence[str]
-) -> dict[tuple[bool, bool], FeatureSpace]:
-    """Return the space for each ``(one_hot, scaled)`` in use; a scaled one also yields its unscaled twin."""
-    spaces = {}
-    for one_hot in {recipe.one_hot for recipe in recipes}:
-        scalings = {recipe.scaled for recipe in recipes if recipe.one_hot == one_hot}
-        learned = learn_space(rows, numerics, categories if one_hot else (), scaled=any(scalings))
-        spaces |= {(one_hot, scaled): learned.reduced(one_hot=one_hot, scaled=scaled) for scaled in scalings}
-    return spaces
+
+    def __init__(
+        self,
+        ks: Sequence[int],
+        seed: int = SEED,
+        on_finished: Callable[[Training], None] = lambda training: None,
+        share_passes: bool = True,
+        clock: Callable[[], float] = time.perf_counter,
+    ):
+        if not ks or min(ks) < 1:
+            raise ValueError("give at least one k, and none below 1")
+        self.ks, self.seed, self.on_finished = list(dict.fromkeys(ks)), seed, on_finished
+        self.share_passes, self.clock = share_passes, clock
+        self._finished: dict[Recipe, Training] = {}
+        self._failures: list[Exception] = []
+
+    def run(self, rows: DataFrame, space: VectorSpace, recipes: Sequence[Recipe], spent: float = 0.0) -> None:
+        """Fit recipes on one cache of the vectors and from one summary, with ``spent`` seconds already used."""
+        started = self.clock()
+        with VectorBlocks.cached(rows, space) as blocks:
+            summary = summarize(blocks, max(self.ks), self.seed)
+            spent += self.clock() - started
+            for recipe in recipes:
+                for ks in recipe.groups(self.ks, space.width) if self.share_passes else [[k] for k in self.ks]:
+                    started = self.clock()
+                    try:
+                        clustering = Clustering(space, recipe.fit(blocks, summary, ks))
+                        statistics = describe_fit(clustering, blocks)
+                    except Exception as error:
+                        log.exception("%s failed for k = %s", recipe.name, ks)
+                        self._failures.append(error)
+                        continue
+                    seconds = dict.fromkeys(ks, spent + self.clock() - started)
+                    self._finish(Training(recipe, clustering, statistics, seconds))
+
+    def results(self, recipes: Sequence[Recipe]) -> list[Training]:
+        """Return one training per recipe, or raise what the first failed fit raised."""
+        if self._failures:
+            raise self._failures[0]
+        return [self._finished[recipe] for recipe in recipes]
+
+    def _finish(self, training: Training) -> None:
+        earlier = self._finished.get(training.recipe)
+        self._finished[training.recipe] = earlier + training if earlier else training
+        self.on_finished(training)
+
+
+def _grouped(recipes: Sequence[Recipe], trait: str) -> dict[bool, list[Recipe]]:
+    groups: dict[bool, list[Recipe]] = {}
+    for recipe in recipes:
+        groups.setdefault(getattr(recipe, trait), []).append(recipe)
+    return groups

@@ -17,11 +17,12 @@ from outskirts.plans import sql
 from outskirts.plans.context import EVERY_K, output_folder, supplied_clustering
 from outskirts.runtime import collect_bounded
 from outskirts.sources.reports import (
+    Run,
     RunArchive,
+    read_all_files,
     read_report_files,
     record_runs,
     recorded_runs,
-    shared_runs,
     this_minute,
 )
 from outskirts.sources.tables import Tables
@@ -62,19 +63,24 @@ def _report_files(spark: SparkSession, data_dir: str, folders: str | None) -> Da
 
 
 def write_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score every given model, record each as a report and a row of the runs table, and return that table."""
+    """Score every given model, record each as a report and a row of the runs table, and return that table.
+
+    One pass scores all models, so each run reports the time of that pass.
+    """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "runs")
     started = time.perf_counter()
     clustering = supplied_clustering(tables, EVERY_K)
     scored = model_scores(cluster_statistics(clustering, tables.train)).select("k", "score")
     scores = dict(collect_bounded(scored, len(clustering.models), "models"))
-    record_runs(folder, shared_runs(KMEANS_SIMPLE.title, scores, time.perf_counter() - started), this_minute())
+    seconds = time.perf_counter() - started
+    runs = [Run(k, KMEANS_SIMPLE.title.format(k=k), score, seconds) for k, score in scores.items()]
+    record_runs(folder, runs, this_minute())
     return recorded_runs(folder)
 
 
 def read_run_reports(spark: SparkSession, data_dir: str, folders: str | None = None) -> DataFrame:
     """Parse every file into a run, or say why it is no valid report."""
-    return run_history.parse_reports(_report_files(spark, data_dir, folders))
+    return run_history.parse_reports(read_all_files(spark, folders) if folders else Tables(spark, data_dir).reports)
 
 
 READ_RUN_REPORTS_SQL = f"""{_REPORTS}
@@ -91,7 +97,8 @@ def merge_run_reports(
     batch_of_file = F.pmod(F.xxhash64("file_path"), F.lit(n_batches))
     for batch_no in range(n_batches):
         archive.merge(files.where(batch_of_file == batch_no))
-    return archive.runs()
+    archive.compact()
+    return archive.table.read()
 
 
 MERGE_RUN_REPORTS_SQL = f"{_REPORTS} SELECT * FROM runs"

@@ -14,16 +14,16 @@ TALLY_SCHEMA = (
     "file_name string, data_set string, n_lines bigint, n_accepted bigint, n_rejected bigint, total_bytes bigint"
 )
 _STORED_SCHEMA = (
-    f"line_id bigint, file_name string, {ddl(FIELDS)}, "
+    f"line_id bigint, origin string, file_name string, {ddl(FIELDS)}, "
     "raw_line string, n_fields int, reason string, column_name string, status string, data_set string"
 )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a capture file, or all below a folder, as ``data_set``, ``file_name`` and ``raw_line``.
+    """Read a capture file, or all below a folder, as ``origin``, ``data_set``, ``file_name`` and ``raw_line``.
 
-    A file's data set is the name of its folder. A capture too large for one file may be a folder of
-    parts instead: ``data_set=<set>/file_name=<name>/<parts>``.
+    A file's origin is its full URI, and its data set the name of its folder. A capture too large for one
+    file may be a folder of parts instead: ``data_set=<set>/file_name=<name>/<parts>``.
     """
     return _with_origin(spark.read.text(path, recursiveFileLookup=True))
 
@@ -41,7 +41,7 @@ def write_lines(lines: DataFrame, folder: str, *outer_folders: str) -> None:
 
 def read_connections(spark: SparkSession, path: str) -> DataFrame:
     """Read capture files into typed records. Bad fields become null, and blank lines give no row."""
-    return with_fields(read_lines(spark, path).where(~is_blank(F.col("raw_line")))).drop("raw_line")
+    return with_fields(read_lines(spark, path).where(~is_blank(F.col("raw_line")))).drop("origin", "raw_line")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -55,6 +55,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
     outer, inner, name = (unescaped(F.try_element_at(segments, F.lit(position))) for position in (-3, -2, -1))
     in_parts = inner.startswith("file_name=")
     return text.select(
+        F.col("_metadata.file_path").alias("origin"),
         F.when(in_parts, value_of(outer)).otherwise(inner).alias("data_set"),
         F.when(in_parts, value_of(inner)).otherwise(name).alias("file_name"),
         F.col("value").alias("raw_line"),
@@ -76,10 +77,13 @@ class ConnectionStore:
         return sorted(int(name.removeprefix("load=")) for name in self.folder.names("load=*"))
 
     def load_new_files(self, lines: DataFrame) -> None:
-        """Load the lines of those files whose name has not been loaded before."""
-        loads = self.loads()
+        """Load the lines of those files that have not been loaded before.
+
+        A file is known by its full path. Archived lines, which have none, go by data set and file name.
+        """
+        lines, loads = _complete(lines), self.loads()
         if loads:
-            lines = lines.join(broadcast_if_small(self.tallies().select("file_name")), "file_name", "left_anti")
+            lines = lines.join(broadcast_if_small(self._tallies_by_load().select("origin")), "origin", "left_anti")
         if not loads or not lines.isEmpty():
             self.load(lines, max(loads, default=-1) + 1)
 
@@ -88,9 +92,7 @@ class ConnectionStore:
         target = self.folder / f"load={load_no}"
         if target.exists():
             return
-        if "line_id" not in lines.columns:
-            lines = lines.withColumn("line_id", F.lit(None).cast("bigint"))
-        rejected = F.col("reason").isNotNull()
+        lines, rejected = _complete(lines), F.col("reason").isNotNull()
         status = F.when(rejected, "quarantined").otherwise("accepted")
         stored = with_verdict(lines).withColumns({"raw_line": F.when(rejected, F.col("raw_line")), "status": status})
         with target.publishing() as draft:
@@ -108,23 +110,31 @@ class ConnectionStore:
 
     def tallies(self) -> DataFrame:
         """Return each file's count of lines, accepted and rejected, and the bytes of its accepted connections."""
-        spark = self.folder.spark
         if not self.loads():
-            return local_table(spark, [], TALLY_SCHEMA)
-        folders = (self.folder / "load=*/_tally/files").path
-        by_load = spark.read.schema(TALLY_SCHEMA).parquet(folders, recursiveFileLookup=True)
+            return local_table(self.folder.spark, [], TALLY_SCHEMA)
+        by_load = self._tallies_by_load().drop("origin")
         return by_load.groupBy("file_name", "data_set").agg(*(F.sum(name).alias(name) for name in by_load.columns[2:]))
 
+    def _tallies_by_load(self) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{TALLY_SCHEMA}, origin string")
+        return reader.parquet((self.folder / "load=*/_tally/files").path, recursiveFileLookup=True)
+
     def _read(self, folder: Location) -> DataFrame:
         if not folder.exists():
             return local_table(folder.spark, [], _STORED_SCHEMA)
         return folder.spark.read.schema(_STORED_SCHEMA).parquet(folder.path)
 
 
+def _complete(lines: DataFrame) -> DataFrame:
+    """Give lines from files a null ``line_id``, and archived lines an ``origin``."""
+    defaults = {"line_id": F.lit(None).cast("bigint"), "origin": F.concat_ws("/", "data_set", "file_name")}
+    return lines.select("*", *(value.alias(name) for name, value in defaults.items() if name not in lines.columns))
+
+
 def _tally(stored: DataFrame) -> DataFrame:
     accepted = F.col("status") == "accepted"
     traffic = F.col("src_bytes").cast("bigint") + F.col("dst_bytes")
-    return stored.groupBy("file_name", "data_set").agg(
+    return stored.groupBy("file_name", "data_set", "origin").agg(
         F.count("*").alias("n_lines"),
         F.count_if(accepted).alias("n_accepted"),
         F.count_if(~accepted).alias("n_rejected"),

@@ -47,6 +47,11 @@ class Location:
         system, path = (self / pattern)._open()
         return sorted(status.getPath().getName() for status in system.globStatus(path) or [])
 
+    def matching_folders(self) -> list[str]:
+        """Return the full URIs of the folders that this path matches as a glob."""
+        system, path = self._open()
+        return [status.getPath().toString() for status in system.globStatus(path) or [] if status.isDirectory()]
+
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
         system, path = self._open()

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import chain, count
 from typing import NamedTuple
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,7 @@ from outskirts.sources.stored_table import StoredTable
 log = logging.getLogger(__name__)
 
 RUN_LOG_SCHEMA = "k int, title string, score double, duration_s double, run_ts timestamp_ntz, file_name string"
+_SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 
 
 class Run(NamedTuple):
@@ -35,19 +41,20 @@ def this_minute() -> datetime:
     return datetime.now(timezone.utc).replace(second=0, microsecond=0, tzinfo=None)
 
 
-def shared_runs(title: str, scores: Mapping[int, float], seconds: float) -> list[Run]:
-    """Make a run of each model that was scored in shared passes. The time is split in proportion to k."""
-    return [Run(k, title.format(k=k), score, seconds * k / sum(scores)) for k, score in scores.items()]
-
-
 def record_runs(folder: Location, runs: Iterable[Run], at: datetime) -> None:
-    """Write a report for each run, and append them all to the folder's ``runs`` table."""
+    """Publish a report for each run, and append them all to the folder's ``runs`` table.
+
+    No report is ever replaced. A rerun within the same minute goes to a subfolder ``run-0002`` and so
+    on, which is then part of its ``file_name``.
+    """
     rows = []
     for run in runs:
         name = report_name(run.title, at)
-        (folder / name).write_text(report_text(run.title, run.score, run.duration_s))
+        places = chain([name], (f"run-{number:04}/{name}" for number in count(2)))
+        free = next(place for place in places if not (folder / place).exists())
+        (folder / free).publish_text(report_text(run.title, run.score, run.duration_s))
         log.info("%s: score %s in %.1f s", run.title, run.score, run.duration_s)
-        rows.append((*run, at, name))
+        rows.append((*run, at, free))
     local_table(folder.spark, rows, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet((folder / "runs").path)
 
 
@@ -57,40 +64,69 @@ def recorded_runs(folder: Location) -> DataFrame:
 
 
 def read_report_files(spark: SparkSession, folders: str) -> DataFrame:
-    """Read a folder, or a glob of folders, as ``file_path``, ``series`` and ``content``.
+    """Read the reports below a folder, or a glob of folders, as ``file_path``, ``series`` and ``content``.
+
+    Each folder is one series, named after it. This is one scan, of the files that are named like a
+    report and are not empty.
+    """
+    files = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True, pathGlobFilter="results*.txt")
+    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    return files.select(*_path_and_series(uri, Location(spark, folders)), content)
+
 
-    Each folder is one series, named after it. Every file below it is listed, but only those named like
-    a report are opened; the content of the others and of empty files is null.
+def read_all_files(spark: SparkSession, folders: str) -> DataFrame:
+    """Like :func:`read_report_files`, with a row of null content for each empty or otherwise named file.
+
+    Spark's readers pass over empty files, so the tasks list the folders themselves. That takes a file
+    system that PyArrow can open.
     """
-    depth = Location(spark, folders).absolute().replace("//", "", 1).count("/")
+    pattern = Location(spark, folders)
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["folder"].to_pylist()):
+            system, top = fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+            found = system.get_file_info(fs.FileSelector(top, recursive=True))
+            below = (file.path.removeprefix(top) for file in found if file.is_file)
+            visible = [_without_host(uri) + path for path in below if not re.search("/[._]", path)]
+            yield pa.record_batch({"path": pa.array(visible, pa.string())})
+
+    roots = local_table(spark, zip(pattern.matching_folders()), "folder string")
+    listed = roots.mapInArrow(list_files, "path string").select(*_path_and_series(F.col("path"), pattern))
+    return listed.join(read_report_files(spark, folders), ["file_path", "series"], "full")
+
 
-    def below_parent(uri: str) -> Column:
-        segments = F.split(F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", ""), "/")
-        relative = F.array_join(F.slice(segments, depth + 1, F.size(segments)), "/")
-        return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_path")
+def _without_host(uri: str) -> str:
+    return re.sub(_SCHEME_AND_HOST, "", uri)
 
-    def load(**options: str) -> DataFrame:
-        return spark.read.format("binaryFile").options(recursiveFileLookup="true", **options).load(folders)
 
-    # A scan passes over empty files, so the names come from the listing that Spark holds anyway.
-    listed = local_table(spark, [(uri,) for uri in load().inputFiles()], "uri string").select(below_parent("uri"))
-    opened = load(pathGlobFilter="results*.txt").select(
-        below_parent("_metadata.file_path"), F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    )
-    series = F.substring_index("file_path", "/", 1).alias("series")
-    return listed.join(opened, "file_path", "left").select("file_path", series, "content")
+def _path_and_series(uri: Column, folders: Location) -> tuple[Column, Column]:
+    """Return a file's path from its series folder on, and the name of that folder."""
+    segments = F.split(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), "/")
+    relative = F.slice(segments, _without_host(folders.absolute()).count("/") + 1, F.size(segments))
+    return F.array_join(relative, "/").alias("file_path"), F.get(relative, 0).alias("series")
 
 
 class RunArchive:
-    """A stored table of the current run for each series, technique and k."""
+    """A stored table of the current run for each series, technique and k.
 
-    def __init__(self, folder: Location, n_buckets: int = 8):
-        self.table = StoredTable(folder, RUNS_SCHEMA, F.pmod(F.xxhash64("series"), F.lit(n_buckets)))
+    A merge only appends its batch's runs, and readers let the newest win. Once there are
+    ``max_batches`` of them, they are compacted into one.
+    """
+
+    def __init__(self, folder: Location, max_batches: int = 64):
+        self.table, self.max_batches = StoredTable(folder, RUNS_SCHEMA), max_batches
 
     def merge(self, files: DataFrame) -> None:
         """Take in a batch of report files. The newest report wins whatever the order, so replays are harmless."""
-        self.table.upsert(sound_reports(files), latest)
+        self.table.append(latest(sound_reports(files)))
+        if self.table.n_folders() >= self.max_batches:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table without the runs that have been replaced."""
+        self.table.overwrite(self.runs())
 
     def runs(self) -> DataFrame:
         """Return the current runs."""
-        return self.table.read()
+        return latest(self.table.read())

@@ -41,6 +41,10 @@ class StoredTable:
         """Return the partitions that hold rows."""
         return sorted(self._listing())
 
+    def n_folders(self) -> int:
+        """Return how many folders a reader has to open, which tells when to compact."""
+        return sum(map(len, self._listing().values()))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._commit(rows, replaced=[])
@@ -49,16 +53,23 @@ class StoredTable:
         """Replace all rows."""
         self._commit(rows, replaced=self.partitions())
 
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_no: int | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_no: int | None = None,
+        affected: DataFrame | None = None,
+    ) -> None:
         """Replace the partitions that ``rows`` touch by ``combine`` of their old rows and the new ones.
 
+        The partitions of the stored rows ``affected`` take part too.
         A stream's batch ``n`` makes version ``n``. If that exists, the batch is a replay and is ignored.
         """
         next_version = self._newest_version() + 1
         if batch_no is not None and batch_no > next_version:
             raise ValueError(f"{self.folder.path} lacks batch {next_version}, so it cannot take batch {batch_no}")
         if batch_no in (None, next_version):
-            touched = self._partitions_of(rows)
+            touched = self._partitions_of(rows if affected is None else rows.unionByName(affected))
             self._commit(combine(self.read(touched).unionByName(rows)), replaced=touched)
 
     def outdated_folders(self) -> list[str]:

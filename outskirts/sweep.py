@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,12 @@ from outskirts.functions.reports import STAMP_FORMAT
 from outskirts.operators.recipes import KMEANS_SIMPLE, RECIPES, SWEEP_KS, Recipe, Training, train, train_recipes
 from outskirts.operators.sampling import SAMPLE_SEED, sample, sample_size
 from outskirts.operators.scoring import CLUSTER
-from outskirts.runtime import cached, concurrently, local_table
+from outskirts.runtime import concurrently, local_table, materialize
 from outskirts.schema import FEATURES, FIELDS, NUMERICS
 from outskirts.sources.captures import read_connections
 from outskirts.sources.exports import export_anomalies, read_anomalies, set_aside_incomplete
 from outskirts.sources.files import Location
-from outskirts.sources.reports import record_runs, shared_runs, this_minute
+from outskirts.sources.reports import Run, record_runs, this_minute
 from outskirts.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -46,11 +47,16 @@ def run_sweep(
     seed: int = SAMPLE_SEED,
     recipes: Sequence[Recipe] = RECIPES,
     ks: Sequence[int] = SWEEP_KS,
+    **options: Any,
 ) -> Sweep:
-    """Run :func:`sweep_records` on capture files. The training files are parsed only once."""
+    """Run :func:`sweep_records` on capture files.
+
+    The training files are parsed once, into Parquet in the shared folder. That leaves the executors'
+    memory to the vectors.
+    """
     train_rows, test_rows = (read_connections(spark, path).select(*FIELDS) for path in (train_path, test_path))
-    with cached(train_rows):
-        return sweep_records(train_rows, test_rows, Location(spark, output), fraction, seed, recipes, ks)
+    parsed = materialize(train_rows, "parsed")
+    return sweep_records(parsed, test_rows, Location(spark, output), fraction, seed, recipes, ks, **options)
 
 
 def sweep_records(
@@ -61,29 +67,33 @@ def sweep_records(
     seed: int = SAMPLE_SEED,
     recipes: Sequence[Recipe] = RECIPES,
     ks: Sequence[int] = SWEEP_KS,
+    **options: Any,
 ) -> Sweep:
     """Fit each recipe for each k on a sample of the training records, and write to ``output``:
 
     - a report per run, and a row for it in the ``runs`` table;
     - the anomalies among the test records, if given, for each simple K-means run;
     - in ``skipped_<time>_<id>``, the records that could not be used, and ``counts.json``.
+
+    A run is written as soon as it is scored, so a fit that fails costs no other its report. The options
+    are those of :class:`outskirts.operators.recipes.Trainer`.
     """
-    spark = train_rows.sparkSession
     sampled = sample(train_rows, fraction, seed)
     detecting = test_rows is not None and KMEANS_SIMPLE in recipes
-    trainings, counts = concurrently(
-        spark,
-        lambda: train_recipes(sampled, recipes, ks),
-        lambda: _account_for_records(train_rows, sampled, test_rows if detecting else None, recipes, output),
-    )
+    exported_at = this_minute()
 
-    at, runs, tables = this_minute(), [], []
-    for training in trainings:
-        runs += shared_runs(training.recipe.title, training.scores(), training.seconds)
-    record_runs(output, runs, at)
+    def write(training: Training) -> None:
+        title, seconds = training.recipe.title, training.seconds
+        runs = [Run(k, title.format(k=k), score, seconds[k]) for k, score in training.scores().items()]
+        record_runs(output, runs, this_minute())
+        if detecting and training.recipe == KMEANS_SIMPLE:
+            export_anomalies(training.detector(), test_rows, output, exported_at)
+
+    counts = _account_for_records(train_rows, sampled, test_rows if detecting else None, recipes, output)
+    trainings, tables = train_recipes(sampled, recipes, ks, on_finished=write, **options), []
     for training in trainings:
         if detecting and training.recipe == KMEANS_SIMPLE:
-            clusters = _with_exported_anomalies(training, test_rows, output, at)
+            clusters = _with_anomaly_counts(training, output, exported_at)
         else:
             clusters = training.clusters().withColumn("n_anomalies", F.lit(None).cast("bigint"))
         run_columns = {"recipe": F.lit(training.recipe.name), "width": F.lit(training.clustering.space.width)}
@@ -112,9 +122,8 @@ def _account_for_records(
     return counts
 
 
-def _with_exported_anomalies(training: Training, test_rows: DataFrame, output: Location, at: datetime) -> DataFrame:
-    """Export the anomalies, and return the training's clusters with the number written for each."""
-    export_anomalies(training.detector(), test_rows, output, at)
+def _with_anomaly_counts(training: Training, output: Location, at: datetime) -> DataFrame:
+    """Return the training's clusters with the number of anomalies that were written for each."""
     written = read_anomalies(output, at).withColumnRenamed("prediction", "cluster_no")
     counts = written.groupBy(*CLUSTER).agg(F.count("*").alias("n_anomalies"))
     return training.clusters().join(F.broadcast(counts), CLUSTER, "left").fillna({"n_anomalies": 0})

@@ -16,7 +16,7 @@ from outskirts.sources.captures import ConnectionStore, read_connections, read_l
 from outskirts.sources.exports import export_anomalies, read_anomalies
 from outskirts.sources.files import Location
 from outskirts.sources.model_files import load_detector
-from outskirts.sources.reports import RunArchive, read_report_files
+from outskirts.sources.reports import Run, RunArchive, read_report_files, record_runs, recorded_runs
 from outskirts.sources.stored_table import StoredTable
 from outskirts.sources.tables import SCHEMAS, Tables
 from outskirts.sweep import ResumableSweep
@@ -57,6 +57,24 @@ def test_loading_the_same_files_again_adds_nothing(spark, tmp_path, folder):
     assert rejected == ("train", " broken ", "field_count")
 
 
+def test_files_of_one_name_in_different_folders_are_all_loaded_once(spark, tmp_path, folder):
+    store = ConnectionStore(folder)
+    for place, n_lines in (("monday/train", 3), ("monday/test", 5), ("tuesday/test", 7)):
+        write_file(tmp_path / "landing" / place / "capture.csv", f"{made_up.line()}\n" * n_lines)
+        store.load_new_files(read_lines(spark, str(tmp_path / "landing" / place)))
+    store.load_new_files(read_lines(spark, str(tmp_path / "landing")))
+    assert store.loads() == [0, 1, 2]
+    assert sorted(store.accepted().groupBy("data_set").count().collect()) == [("test", 12), ("train", 3)]
+
+
+def test_archived_lines_go_by_data_set_and_file_name(spark, folder):
+    store = ConnectionStore(folder)
+    for data_set in ("train", "test", "train"):
+        line = {"line_id": 1, "data_set": data_set, "file_name": "capture.csv", "raw_line": made_up.line()}
+        store.load_new_files(made_up.frame(spark, [line], SCHEMAS["connection_lines"]))
+    assert store.accepted().count() == 2
+
+
 def test_report_files_read_like_the_table_of_them(spark, data_dir, tmp_path):
     for report in Tables(spark, data_dir).reports.collect():
         write_file(tmp_path / "all sweeps" / report.file_path, report.content or "")
@@ -77,6 +95,30 @@ def test_recorded_runs_match_their_reports_and_add_up(spark, data_dir, folder):
     assert history.write_runs(spark, data_dir, folder.path).count() == 2 * len(runs)
 
 
+def test_a_rerun_within_the_minute_replaces_no_report(spark, folder):
+    for score in (1.0, 2.0, 3.0):
+        record_runs(folder, [Run(20, "K-means (20) simple", score, 10 * score)], datetime(2025, 5, 30, 10, 51))
+    with stop_before_publishing("results"), pytest.raises(Stop):
+        record_runs(folder, [Run(20, "K-means (20) simple", 4.0, 40.0)], datetime(2025, 5, 30, 10, 52))
+    runs = recorded_runs(folder).collect()
+    assert len({run.file_name for run in runs}) == 3
+    for run in runs:
+        assert (folder / run.file_name).read_text() == f"{run.title}\nScore={run.score}\nDuration={run.duration_s}\n"
+    assert [run.score for run in current_runs(read_report_files(spark, folder.path)).collect()] == [3]
+
+
+def test_a_merge_leaves_old_files_alone_until_compaction(spark, folder):
+    def merge(series, stamp):
+        archive.merge(made_up.frame(spark, [made_up.report(series, "a (1)", 1, stamp)], SCHEMAS["run_reports"]))
+        return set(archive.table.read().inputFiles())
+
+    archive = RunArchive(folder, max_batches=3)
+    assert merge("s", "202501010000") < merge("t", "202501010000")
+    merge("s", "202502020000")
+    assert archive.table.n_folders() == 1
+    assert sorted(archive.table.read().selectExpr("series", "month(run_ts)").collect()) == [("s", 2), ("t", 1)]
+
+
 def test_a_report_from_the_year_zero_has_a_bad_name(spark):
     files = made_up.frame(spark, [made_up.report("s", "a (1)", 1, "000001010000")], SCHEMAS["run_reports"])
     assert parse_reports(files).first().problem == "name"
