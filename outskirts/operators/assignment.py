@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import groupby
 
 import numpy as np
@@ -30,6 +30,7 @@ class Clustering:
 
     space: VectorSpace
     models: Mapping[int, Model]
+    _broadcasts: dict[str, Broadcast] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def from_centers(cls, centers: DataFrame, space: FeatureSpace = NUMERIC_SPACE) -> Clustering:
@@ -79,8 +80,15 @@ class Clustering:
         return local_table(spark, rows, "k int, cluster_no int, center array<double>")
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
-        """Send the tasks the models that can place a record, which are those with any center."""
-        return share(spark, {k: model for k, model in self.models.items() if len(model.centers)})
+        """Send the tasks the models that can place a record, which are those with any center.
+
+        They are sent once per application, however many plans or stream batches use them.
+        """
+        application = spark.sparkContext.applicationId
+        if application not in self._broadcasts:
+            usable = {k: model for k, model in self.models.items() if len(model.centers)}
+            self._broadcasts[application] = share(spark, usable)
+        return self._broadcasts[application]
 
     def placements(self, spark: SparkSession, packed: Column | None = None) -> Column:
         """Return an array with one ``(k, cluster_no, dist)`` per model, for rows that are usable.

@@ -130,8 +130,6 @@ def stream_refit_detector(spark: SparkSession, data_dir: str, output: str | None
     job = RefittingDetector(output_folder(spark, output, "refitting"))
     if not job.registry.newest_version():
         job.publish_fit(tables.train)
-    for stream in feed_deliveries(tables.feed, job.folder / "inbox"):
-        job.catch_up(stream)
-        # Live, days would pass before the next delivery: time enough for the refit to finish.
-        job.await_refit()
-    return job.result()
+    verdicts = _backfill_feed(job, tables)
+    job.await_refit()
+    return verdicts

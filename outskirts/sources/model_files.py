@@ -22,8 +22,8 @@ _SPACES = {kind.__name__: kind for kind in (FeatureSpace, ReadyVectors)}
 _MODELS = {kind.__name__: kind for kind in (Centers, CenterTree, Mixture)}
 
 
-def save_detector(detector: Detector, file: Location) -> None:
-    """Save the category numbering, deviations, models and thresholds together. Fails if the file exists."""
+def save_detector(detector: Detector, file: Location, **notes: Any) -> None:
+    """Save the category numbering, deviations, models, thresholds and any notes. Fails if the file exists."""
     space = detector.clustering.space
     models = [
         {
@@ -38,6 +38,7 @@ def save_detector(detector: Detector, file: Location) -> None:
         "format_version": FORMAT_VERSION,
         "space": {"kind": type(space).__name__, "parameters": asdict(space)},
         "models": models,
+        "notes": notes,
     }
     file.publish_text(json.dumps(document))
 
@@ -70,12 +71,16 @@ class DetectorRegistry:
         """Return the highest number, or 0 if there is no detector yet."""
         return max((int(name.removesuffix(".json")) for name in self.folder.names("*.json")), default=0)
 
-    def publish(self, detector: Detector) -> int:
-        """Add a detector and return its number."""
+    def publish(self, detector: Detector, **notes: Any) -> int:
+        """Add a detector, with notes such as what it was fitted to, and return its number."""
         version = self.newest_version() + 1
-        save_detector(detector, self.folder / f"{version}.json")
+        save_detector(detector, self.folder / f"{version}.json", **notes)
         return version
 
     def load(self, version: int) -> Detector:
         """Load one detector."""
         return load_detector(self.folder / f"{version}.json")
+
+    def notes(self, version: int) -> dict[str, Any]:
+        """Return the notes that one detector was published with."""
+        return json.loads((self.folder / f"{version}.json").read_text()).get("notes", {})

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outskirts.functions.times import period_start
+from outskirts.functions.times import day_number, period_start
 from outskirts.operators.detection import Detector
+from outskirts.runtime import checkpoint
 from outskirts.schema import FEATURES, ddl
 from outskirts.sources.exports import read_json_lines, set_aside, write_json_lines
 from outskirts.sources.files import Location
@@ -60,12 +61,16 @@ class Alerts(FeedJob):
 
 
 class Bursts(FeedJob):
-    """Keeps a table of each sensor's runs of anomalies that are at most ``gap_minutes`` apart."""
+    """Keeps a table of each sensor's runs of anomalies that are at most ``gap_minutes`` apart.
 
-    def __init__(self, folder: Location, detector: Detector, gap_minutes: int = 30, n_buckets: int = 4):
+    Bursts are stored by the day on which they end. A batch rewrites only its own days and those of the
+    bursts that it extends.
+    """
+
+    def __init__(self, folder: Location, detector: Detector, gap_minutes: int = 30):
         super().__init__(folder, "sensor_id bigint, captured_at timestamp_ntz, dist double")
         self.detector, self.gap_minutes = detector, gap_minutes
-        self.table = StoredTable(folder / "bursts", BURST_SCHEMA, F.pmod(F.xxhash64("sensor_id"), F.lit(n_buckets)))
+        self.table = StoredTable(folder / "bursts", BURST_SCHEMA, day_number("last_at"))
 
     def note(self, batch: DataFrame) -> DataFrame:
         """Return the anomalies that have a sensor and a time."""
@@ -84,12 +89,22 @@ class Bursts(FeedJob):
                 F.max("dist").alias("max_dist"),
             )
         )
-        self.table.upsert(stretches.drop("period"), self._join_close, batch_no)
+        stretches = checkpoint(stretches.drop("period"))
+        self.table.upsert(stretches, self._join_close, batch_no, self._bursts_near(stretches))
 
     def result(self) -> DataFrame:
         """Return the current bursts."""
         return self.table.read()
 
+    def _bursts_near(self, stretches: DataFrame) -> DataFrame:
+        """Return the stored bursts that are at most a gap away from a stretch. Earlier days are not read."""
+        gap = F.make_dt_interval(mins=F.lit(self.gap_minutes))
+        since, until = (F.col("first_at") - gap).alias("since"), (F.col("last_at") + gap).alias("until")
+        reach = stretches.select(F.col("sensor_id").alias("sensor"), since, until)
+        first_day = reach.agg(F.min(day_number("since"))).first()[0]
+        recent = self.table.read(day for day in self.table.partitions() if first_day is not None and day >= first_day)
+        return recent.join(reach, F.expr("sensor_id = sensor AND last_at >= since AND first_at <= until"), "left_semi")
+
     def _join_close(self, stretches: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("sensor_id").orderBy("first_at")
         reached = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

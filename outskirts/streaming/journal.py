@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from outskirts.functions.times import day_number
-from outskirts.runtime import cached, collect_bounded
+from outskirts.runtime import broadcast_if_small, cached, collect_bounded
 from outskirts.sources.files import Location, read_parquet_folders
 
 MAX_DAYS_PER_BATCH = 100_000
@@ -39,13 +39,23 @@ class Journal:
             touched = collect_bounded(dated.select("day").distinct(), MAX_DAYS_PER_BATCH, "days in one batch")
             days = sorted(row.day for row in touched)
             # Copies are dropped first, within each task, so that a flood of them never reaches the join.
-            new = dated.dropDuplicates(["record_id"]).join(self.read(days), "record_id", "left_anti")
+            new = dated.dropDuplicates(["record_id"])
+            if any((self.folder / f"day={day}").exists() for day in days):
+                new = new.join(self.seen_among(dated, days), "record_id", "left_anti")
             new.write.partitionBy("day").parquet(draft.path)
         for name in draft.names("day=*"):
             (draft / name).move_to(self.folder / name / f"batch={batch_no}")
         with_news = [day for day in days if (self.folder / f"day={day}/batch={batch_no}").exists()]
         self._receipt(batch_no).publish_text(json.dumps(with_news))
 
+    def seen_among(self, deliveries: DataFrame, days: Iterable[int]) -> DataFrame:
+        """Return the ``record_id`` of those deliveries that the given days hold.
+
+        The batch's ids go to the journal's files, so days of history are scanned but not shuffled.
+        """
+        ids = broadcast_if_small(deliveries.select("record_id").distinct())
+        return self.read(days).select("record_id").join(ids, "record_id", "left_semi")
+
     def days(self) -> list[int]:
         """Return the days that have records, in order."""
         return sorted(int(name.removeprefix("day=")) for name in self.folder.names("day=*"))

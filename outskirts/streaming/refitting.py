@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import math
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.operators.detection import Detector
 from outskirts.operators.recipes import DEFAULT_K, KMEANS_ONE_HOT_SCALED, Recipe, train
 from outskirts.schema import FEATURES, ddl
 from outskirts.sources.files import Location
@@ -23,7 +25,8 @@ class RefittingDetector(FeedJob):
     Whenever the feed has advanced by ``refit_days``, a background thread fits a detector to the last
     ``history_days`` and publishes it. Judging never waits for that, and goes on with the old detector
     if it fails. The two sides meet only in files, so with ``refit_days=None`` another application can
-    call :meth:`refit` instead.
+    call :meth:`refit` instead. A detector is published with the last day that it saw, so a restart keeps
+    the schedule.
     """
 
     def __init__(
@@ -40,7 +43,9 @@ class RefittingDetector(FeedJob):
         self.registry = DetectorRegistry(folder / "detectors")
         self._background = ThreadPoolExecutor(1)
         self._refit: Future | None = None
-        self._refit_day: int | None = None
+        self._refit_day = -math.inf
+        self._version, self._published_day = 0, -math.inf
+        self._detector: Detector | None = None
 
     def publish_fit(self, records: DataFrame) -> int:
         """Fit a detector to ``records`` and make it the newest. One is needed before the first batch."""
@@ -51,7 +56,8 @@ class RefittingDetector(FeedJob):
 
         Nothing is published if that traffic is too thin to give ``k`` clusters.
         """
-        return self._refit_on(self._recent_traffic())
+        days = self.journal.days()
+        return self._refit_on(self._traffic_until(days[-1]), days[-1]) if days else None
 
     def await_refit(self) -> None:
         """Wait for the background refit, if one was started, and raise what it raised."""
@@ -63,8 +69,11 @@ class RefittingDetector(FeedJob):
         version = self.registry.newest_version()
         if not version:
             raise RuntimeError("publish a first detector before starting the stream")
+        if version != self._version:
+            self._version, self._detector = version, self.registry.load(version)
+            self._published_day = self.registry.notes(version).get("last_day", -math.inf)
         self._start_refit_if_due()
-        return self.registry.load(version).judge(batch, keep_unusable=True).withColumn("model_version", F.lit(version))
+        return self._detector.judge(batch, keep_unusable=True).withColumn("model_version", F.lit(version))
 
     def result(self) -> DataFrame:
         """Return the verdict on every record, with the ``model_version`` that gave it."""
@@ -76,14 +85,16 @@ class RefittingDetector(FeedJob):
             return
         if self._refit and self._refit.exception():
             log.error("the last refit failed and is tried again", exc_info=self._refit.exception())
-        elif self._refit and days[-1] < self._refit_day + self.refit_days:
+        elif days[-1] < max(self._refit_day, self._published_day) + self.refit_days:
             return
-        self._refit, self._refit_day = self._background.submit(self._refit_on, self._recent_traffic()), days[-1]
+        self._refit_day = days[-1]
+        self._refit = self._background.submit(self._refit_on, self._traffic_until(days[-1]), days[-1])
 
-    def _recent_traffic(self) -> DataFrame:
-        days = self.journal.days()
-        return self.journal.read(day for day in days if day > days[-1] - self.history_days)
+    def _traffic_until(self, last_day: int) -> DataFrame:
+        return self.journal.read(range(last_day - self.history_days + 1, last_day + 1))
 
-    def _refit_on(self, records: DataFrame) -> int | None:
+    def _refit_on(self, records: DataFrame, last_day: int) -> int | None:
         detector = train(records, self.recipe, [self.k]).detector()
-        return self.registry.publish(detector) if len(detector.clustering.models[self.k].centers) == self.k else None
+        if len(detector.clustering.models[self.k].centers) < self.k:
+            return None
+        return self.registry.publish(detector, last_day=last_day)

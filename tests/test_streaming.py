@@ -4,6 +4,7 @@ import random
 import threading
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.errors import StreamingQueryException
 
 from outskirts.models.centers import Centers
+from outskirts.operators import assignment
 from outskirts.operators.recipes import KMEANS_SIMPLE
 from outskirts.plans import live
 from outskirts.plans.context import supplied_clustering, supplied_detector
@@ -93,6 +95,28 @@ def test_a_journal_that_was_stopped_between_two_days_completes_the_batch(spark,
     assert journal.read().count() == 2
 
 
+def test_the_journal_is_not_shuffled_to_find_repeats(spark, folder):
+    journal = Journal(folder, "hot int")
+    journal.add(made_up.frame(spark, [delivery(n) for n in range(50)], FEED_SCHEMA), 0)
+    seen = journal.seen_among(made_up.frame(spark, [delivery(7), delivery(70)], FEED_SCHEMA), [NOON_DAY])
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan and "hashpartitioning" not in plan
+    assert seen.collect() == [(7,)]
+
+
+def test_a_batch_rewrites_only_the_days_of_the_bursts_that_it_touches(spark, tables, folder):
+    def process(batch_no, *minutes):
+        job.process(made_up.frame(spark, [delivery(at, at, hot=10**9) for at in minutes], FEED_SCHEMA), batch_no)
+
+    # The second burst starts at noon and ends two days later.
+    job = Bursts(folder, supplied_detector(tables))
+    process(0, -1440, *range(0, 2881, 30), 5000)
+    unrelated = sorted(job.table.read([NOON_DAY - 1, NOON_DAY + 3]).inputFiles())
+    process(1, -30, 9000)
+    assert sorted(job.table.read([NOON_DAY - 1, NOON_DAY + 3]).inputFiles()) == unrelated != []
+    assert [row.n_anomalies for row in job.result().sort("first_at").collect()] == [1, 98, 1, 1]
+
+
 def test_records_without_a_vector_are_set_aside_once(spark, tables, folder):
     job = Alerts(folder, supplied_detector(tables))
     for batch_no in (0, 0, 1):
@@ -192,7 +216,7 @@ def test_judging_neither_waits_for_a_refit_nor_fails_with_it(spark, folder, monk
     job.publish_fit(made_up.frame(spark, [made_up.record()]))
     released = threading.Event()
 
-    def stall_and_fail(detector):
+    def stall_and_fail(detector, **notes):
         released.wait(60)
         raise Stop
 
@@ -217,7 +241,42 @@ def test_a_stopped_backfill_goes_on_and_a_finished_one_adds_nothing(spark, awkwa
         assert_same_rows(result.toArrow(), run_sql(live.STREAM_CLUSTER_THRESHOLDS_SQL, awkward_dir))
 
 
-def test_every_live_record_is_judged_by_the_version_noted_with_it(spark, data_dir, folder):
+def test_restarts_keep_the_schedule_and_batches_share_one_broadcast(spark, folder, monkeypatch):
+    def restart(batch_no, day):
+        job = RefittingDetector(folder, KMEANS_SIMPLE, k=1)
+        job.process(made_up.frame(spark, [delivery(batch_no, 1440 * day)], FEED_SCHEMA), batch_no)
+        job.await_refit()
+        return job.registry.newest_version()
+
+    RefittingDetector(folder, KMEANS_SIMPLE, k=1).publish_fit(made_up.frame(spark, [made_up.record()]))
+    assert [restart(batch_no, day) for batch_no, day in enumerate([0, 6, 7, 7])] == [1, 2, 2, 3]
+
+    job, share = RefittingDetector(folder, refit_days=None), Mock(wraps=assignment.share)
+    monkeypatch.setattr(assignment, "share", share)
+    for _ in range(3):
+        job.note(made_up.frame(spark, [delivery(9)], FEED_SCHEMA))
+    assert share.call_count == 1
+
+
+def test_the_backfill_judges_all_deliveries_while_a_refit_is_stalled(spark, tables, folder, monkeypatch):
+    stalled, refit, await_refit = threading.Event(), Mock(), RefittingDetector.await_refit
+
+    def release(job):
+        assert refit.call_count == 1 and not job._refit.done()
+        assert job.result().count() == tables.feed.select("record_id").distinct().count()
+        stalled.set()
+        await_refit(job)
+
+    refit.side_effect = lambda *_: stalled.wait(120)
+    monkeypatch.setattr(RefittingDetector, "_refit_on", refit)
+    monkeypatch.setattr(RefittingDetector, "await_refit", release)
+    live.stream_refit_detector(spark, tables.folder, folder.path)
+    assert stalled.is_set()
+
+
+def test_every_live_record_is_judged_by_the_version_noted_with_it(spark, data_dir, folder, monkeypatch):
+    # Live, days pass between deliveries. Here each batch waits instead, so that the last meets a new detector.
+    monkeypatch.setattr(RefittingDetector, "take_in", lambda job, batch_no: job.await_refit())
     verdicts = live.stream_refit_detector(spark, data_dir, folder.path)
     feed = Tables(spark, data_dir).feed.dropDuplicates(["record_id"])
     assert verdicts.count() == verdicts.select("record_id").distinct().count() == feed.count()
