@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -36,6 +36,18 @@ class KdTree:
         self.lows = np.full((len(nodes), points.shape[1]), np.inf)
         self.highs = -self.lows
 
+    def graft(self, subtrees: Mapping[int, KdTree]) -> None:
+        """Replace some cells by trees of their own. The other cells keep their numbers; all boxes are reset."""
+        parts, size = [(self.slots, self.cuts, self.children)], len(self.children)
+        for cell, subtree in subtrees.items():
+            children = np.where(subtree.children > 0, subtree.children + size - 1, 0)
+            self.slots[cell], self.cuts[cell], self.children[cell] = subtree.slots[0], subtree.cuts[0], children[0]
+            parts.append((subtree.slots[1:], subtree.cuts[1:], children[1:]))
+            size += len(children) - 1
+        self.slots, self.cuts, self.children = map(np.concatenate, zip(*parts, strict=True))
+        self.lows = np.full((size, self.lows.shape[1]), np.inf)
+        self.highs = -self.lows
+
     def locate(self, vectors: np.ndarray) -> np.ndarray:
         """Return the cell that each vector lies in."""
         nodes = np.zeros(len(vectors), dtype=np.int64)
@@ -105,9 +117,9 @@ def search(
             for start in range(0, len(positions), VISIT_ROWS):
                 part = rows[positions[start : start + VISIT_ROWS]]
                 columns, new_dists = _closest(queries[part], points[members[leaf]], n)
-                merged = np.hstack([dists[part], new_dists])
-                best = np.arange(len(part))[:, None], np.argsort(merged, axis=1, kind="stable")[:, :n]
-                dists[part], chosen[part] = merged[best], np.hstack([chosen[part], members[leaf][columns]])[best]
+                merged, named = np.hstack([dists[part], new_dists]), np.hstack([chosen[part], members[leaf][columns]])
+                best = np.arange(len(part))[:, None], np.lexsort((named, merged))[:, :n]
+                dists[part], chosen[part] = merged[best], named[best]
 
     home = tree.locate(queries)
     visit(np.arange(len(queries)), home)

@@ -1,17 +1,13 @@
 """The nearest-neighbor join, for two tables of any size.
 
-A few queries are broadcast, and every task searches its own points for them; no point is shuffled.
-
-With many queries, a k-d tree built on a sample cuts the space into cells. Every query first meets the
-points of its own cell, which tells it how far it has to look, and then only those other cells whose
-bounding box is nearer than that. Crowded cells are sharded on both sides. Nothing is capped: a cell is
-passed over only if it provably holds nothing better.
+The points are cut into cells. Every query first meets the points of its own cell, which tells it how far
+it has to look, and then only those other cells whose bounding box is nearer than that. Nothing is
+capped: a cell is passed over only if it provably holds nothing better.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outskirts.functions.vectors import slotwise
-from outskirts.models.kd_tree import KdTree, search
-from outskirts.models.tiles import chunks, to_matrix
+from outskirts.models.kd_tree import search
+from outskirts.models.tiles import to_matrix
+from outskirts.operators.cells import Cells
 from outskirts.operators.ranking import top_per_group
-from outskirts.operators.sampling import sample
-from outskirts.operators.sharding import Shards
-from outskirts.runtime import checkpoint, concurrently, local_table, share
-
-MAX_BROADCAST_QUERIES = 50_000
-
-# These bound the sample that the tree is built on, and with it the tree.
-MAX_CELLS = 16_384
-SAMPLE_PER_CELL = 32
-MIN_SAMPLE = 20_000
+from outskirts.runtime import checkpoint, local_table
 
 CELL_ROWS = 32_768
-POINT_SHARD_ROWS = 262_144
-QUERY_SHARD_ROWS = 65_536
 
 
 def nearest_neighbors(
@@ -46,118 +31,36 @@ def nearest_neighbors(
 
     The result has ``record_id``, ``neighbor_id``, the true ``dist``, the neighbor's ``carry`` columns
     and the ``place`` from 1. It is exact by default. With a ``slack`` above 1, less is searched, and
-    every distance is still at most ``slack`` times that of the exact answer.
+    every distance is still at most ``slack`` times that of the exact answer. Either way, a query's
+    answer does not depend on the other queries.
     """
     found = StructType.fromDDL("record_id bigint, neighbor_id bigint, dist double")
-    join = _Join(n, slack, StructType([*found, *points.select(*carry).schema]).toNullable())
-    queries = checkpoint(queries.select("record_id", "features"))
-    points = points.select("record_id", "features", *carry)
-    strategy = join.by_broadcast if queries.count() <= MAX_BROADCAST_QUERIES else join.by_cells
-    return join.best(strategy(queries, points))
-
-
-@dataclass(frozen=True)
-class _Join:
-    """The two ways to gather candidates, among which are each query's ``n`` neighbors."""
-
-    n: int
-    slack: float
-    schema: StructType
-
-    def best(self, candidates: DataFrame) -> DataFrame:
-        return top_per_group(candidates, ["record_id"], ["dist", "neighbor_id"], self.n)
-
-    def by_broadcast(self, queries: DataFrame, points: DataFrame) -> DataFrame:
-        shared = share(points.sparkSession, queries.toArrow().combine_chunks())
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            radii = np.full(len(shared.value), np.inf)
-            for chunk in chunks(batches):
-                candidates, radii = self._search(shared.value, chunk, radii)
-                yield from candidates.to_batches()
-
-        return points.mapInArrow(scan, self.schema)
-
-    def by_cells(self, queries: DataFrame, points: DataFrame) -> DataFrame:
-        spark, n_points = points.sparkSession, points.count()
-        if not n_points:
-            return local_table(spark, [], self.schema)
-        tree = _sample_tree(points, n_points, self.n)
-
-        # A flood of equal points shrinks to n rows within each task, before it is shuffled.
-        hashed = points.withColumns({"hash": F.xxhash64("features"), "rehash": F.xxhash64(F.lit(1), "features")})
-        thinned = top_per_group(hashed, ["hash", "rehash"], ["record_id"], self.n).select(points.columns)
-        residents, at_home = concurrently(spark, lambda: _located(thinned, tree), lambda: _located(queries, tree))
-        shards, _ = concurrently(
-            spark,
-            lambda: Shards(residents, "cell", POINT_SHARD_ROWS, "point_shard"),
-            lambda: _measure_boxes(residents, tree),
-        )
-
-        found = checkpoint(self.best(self._meet(at_home.withColumn("radius", F.lit(np.inf)), residents, shards)))
-        radii = found.where(F.col("place") == self.n).select("record_id", F.col("dist").alias("radius"))
-        away = self._travel(at_home.join(radii, "record_id", "left").fillna({"radius": np.inf}), tree)
-        return found.drop("place").unionByName(self._meet(checkpoint(away), residents, shards))
-
-    def _meet(self, visitors: DataFrame, residents: DataFrame, point_shards: Shards) -> DataFrame:
-        """Search the points of each visitor's ``cell``, within its ``radius``."""
-        query_shards = Shards(visitors, "cell", QUERY_SHARD_ROWS, "query_shard")
-        keys = ["cell", "point_shard", "query_shard"]
-        left = point_shards.replicate(query_shards.split(visitors, "record_id")).groupBy(*keys)
-        right = query_shards.replicate(point_shards.split(residents, "record_id")).groupBy(*keys)
-
-        def meet(queries: pa.Table, points: pa.Table) -> pa.Table:
-            return self._search(queries, points.sort_by("record_id"), queries["radius"].to_numpy())[0]
-
-        return left.cogroup(right).applyInArrow(meet, self.schema)
-
-    def _travel(self, queries: DataFrame, tree: KdTree) -> DataFrame:
-        """Copy each query to the cells, other than its own, that could hold something better."""
-        shared = share(queries.sparkSession, tree)
-        queries = queries.select("cell", "record_id", "features", "radius").where(F.col("radius") > 0)
-
-        def travel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                reached = shared.value.reach(to_matrix(batch["features"]), batch["radius"].to_numpy() / self.slack)
-                for rows, cells in reached:
-                    other = cells != batch["cell"].to_numpy()[rows]
-                    yield batch.take(rows[other]).set_column(0, "cell", pa.array(cells[other]))
-
-        return queries.mapInArrow(travel, queries.schema)
-
-    def _search(self, queries: pa.Table, points: pa.Table, radii: np.ndarray) -> tuple[pa.Table, np.ndarray]:
-        """Return the candidates among some points, and the radii that remain to be beaten."""
-        chosen, dists = np.full((len(queries), 1), -1), radii[:, None]
-        if len(queries) and len(points):
-            vectors = to_matrix(queries["features"]), to_matrix(points["features"])
-            chosen, dists = search(*vectors, radii, self.n, self.slack)
+    schema = StructType([*found, *points.select(*carry).schema]).toNullable()
+    points = _thinned(points.select("record_id", "features", *carry), n)
+    if points.isEmpty():
+        return local_table(points.sparkSession, [], schema).withColumn("place", F.lit(1))
+
+    def candidates(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        chosen, dists = np.full((len(visitors), 1), -1), np.zeros((len(visitors), 1))
+        if len(visitors) and len(residents):
+            vectors = to_matrix(visitors["features"]), to_matrix(residents["features"])
+            chosen, dists = search(*vectors, visitors["radius"].to_numpy(), n, slack)
         rows, places = np.nonzero(chosen >= 0)
-        neighbor_id, *carried = points.select(["record_id", *self.schema.names[3:]]).take(chosen[rows, places]).columns
-        columns = [queries["record_id"].take(rows), neighbor_id, dists[rows, places], *carried]
-        return pa.table(columns, self.schema.names), dists[:, -1]
-
-
-def _sample_tree(points: DataFrame, n_points: int, min_rows: int) -> KdTree:
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    n_cells = min(max(n_points // CELL_ROWS, cores), MAX_CELLS)
-    fraction = min(1.0, max(n_cells * SAMPLE_PER_CELL, MIN_SAMPLE) / n_points)
-    drawn = sample(points, fraction, key="record_id").select("features").toArrow()
-    different = np.unique(to_matrix(drawn["features"]), axis=0)
-    return KdTree(different, len(different) // n_cells, min_rows)
-
-
-def _located(rows: DataFrame, tree: KdTree) -> DataFrame:
-    shared = share(rows.sparkSession, tree)
+        neighbor_id, *carried = residents.select(["record_id", *carry]).take(chosen[rows, places]).columns
+        return pa.table([visitors["record_id"].take(rows), neighbor_id, dists[rows, places], *carried], schema.names)
 
-    @F.arrow_udf("bigint")
-    def locate(features: pa.Array) -> pa.Array:
-        return pa.array(shared.value.locate(to_matrix(features)))
+    def best(rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, ["record_id"], ["dist", "neighbor_id"], n)
 
-    return checkpoint(rows.withColumn("cell", locate("features")))
+    cells = Cells(points, CELL_ROWS, n)
+    at_home = checkpoint(cells.locate(queries.select("record_id", "features")))
+    nearby = checkpoint(best(cells.meet(at_home.withColumn("radius", F.lit(np.inf)), candidates, schema)))
+    radii = nearby.where(F.col("place") == n).select("record_id", F.col("dist").alias("radius"))
+    unsure = at_home.join(radii, "record_id", "left").fillna({"radius": np.inf}).where(F.col("radius") > 0)
+    return best(nearby.drop("place").unionByName(cells.meet(cells.travel(unsure, 1 / slack), candidates, schema)))
 
 
-def _measure_boxes(points: DataFrame, tree: KdTree) -> None:
-    """Give the tree the true extent of every cell. The result fetched here has one row per cell."""
-    corners = (slotwise(extreme, "features", tree.lows.shape[1]).alias(extreme) for extreme in ("min", "max"))
-    boxes = points.groupBy("cell").agg(*corners).toArrow()
-    tree.set_boxes(boxes["cell"].to_numpy(), to_matrix(boxes["min"]), to_matrix(boxes["max"]))
+def _thinned(points: DataFrame, n: int) -> DataFrame:
+    """Shrink a flood of equal points to ``n`` rows, within each task before it is shuffled."""
+    hashed = points.withColumns({"hash": F.xxhash64("features"), "rehash": F.xxhash64(F.lit(1), "features")})
+    return checkpoint(top_per_group(hashed, ["hash", "rehash"], ["record_id"], n).select(points.columns))

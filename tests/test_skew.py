@@ -9,8 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from outskirts import runtime
-from outskirts.models import tiles
-from outskirts.operators import neighbors
+from outskirts.operators import cells, neighbors
 from outskirts.operators.neighbors import nearest_neighbors
 from outskirts.operators.ranking import order_statistics, per_mille_position, running_totals
 from outskirts.operators.run_history import collapsed_runs
@@ -60,13 +59,13 @@ def test_matches_are_counted_exactly_at_the_edge_of_the_tolerance(spark):
     assert dict(found.select("score_times_k", "n_matches").collect()) == expected
 
 
-@pytest.fixture(params=["broadcast", "cells"])
+@pytest.fixture(params=["one cell", "many cells"])
 def strategy(request, monkeypatch):
-    monkeypatch.setattr(tiles, "CHUNK_BYTES", 1)
-    if request.param == "cells":
-        limits = {"MAX_BROADCAST_QUERIES": -1, "CELL_ROWS": 100, "MIN_SAMPLE": 300, "SAMPLE_PER_CELL": 8}
-        for name, value in {**limits, "POINT_SHARD_ROWS": 60, "QUERY_SHARD_ROWS": 40}.items():
-            monkeypatch.setattr(neighbors, name, value)
+    if request.param == "many cells":
+        monkeypatch.setattr(neighbors, "CELL_ROWS", 100)
+        limits = {"MIN_SAMPLE": 300, "SAMPLE_PER_CELL": 8, "POINT_SHARD_ROWS": 60, "VISITOR_SHARD_ROWS": 40}
+        for name, value in limits.items():
+            monkeypatch.setattr(cells, name, value)
 
 
 def with_ids(spark, vectors):
@@ -92,3 +91,19 @@ def test_neighbor_join_with_floods_and_outliers(spark, strategy, n, slack):
 def test_neighbor_join_with_too_few_rows(spark, strategy, n_queries, n_points):
     found = nearest_neighbors(with_ids(spark, np.zeros((n_queries, 5))), with_ids(spark, np.eye(5)[:n_points]), 3)
     assert found.count() == n_queries * n_points
+
+
+def test_a_neighbor_does_not_depend_on_the_other_queries_or_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 600)
+    rng = np.random.default_rng(8)
+    points, queries = (with_ids(spark, np.round(rng.normal(0, 3, size=(n, 6)))) for n in (3000, 600))
+    together = nearest_neighbors(queries, points, 1, 1.5).where("record_id < 60")
+    alone = nearest_neighbors(queries.where("record_id < 60"), points.repartition(3), 1, 1.5)
+    assert sorted(together.collect()) == sorted(alone.collect())
+
+
+def test_crowded_cells_are_split_again_by_space(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_SAMPLE", 16)
+    points = with_ids(spark, np.random.default_rng(9).lognormal(size=(3000, 3)))
+    sizes = cells.Cells(runtime.checkpoint(points), cell_rows=70).points.groupBy("cell").count().toPandas()["count"]
+    assert sizes.sum() == 3000 and sizes.max() <= 140
