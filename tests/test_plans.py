@@ -5,9 +5,11 @@ import re
 import pytest
 
 from outskirts import runtime
+from outskirts.operators import encoding
 from outskirts.operators.recipes import KMEANS_SIMPLE, SWEEP_KS, train
 from outskirts.plans import clusters, detection, features
 from outskirts.sources.tables import Tables
+from tests.comparing import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -59,6 +61,12 @@ def test_a_sweep_over_k_needs_no_more_passes_than_one_fit_may_take(spark, awkwar
     assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("sweep")) <= 32
 
 
+def test_blind_spots_need_no_dictionary_in_one_process(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 1)
+    found = features.encoding_blind_spots(spark, awkward_dir)
+    assert_same_rows(found.toArrow(), run_sql(features.ENCODING_BLIND_SPOTS_SQL, awkward_dir))
+
+
 def test_an_oversized_model_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 100)
     with pytest.raises(runtime.TooLargeError):
