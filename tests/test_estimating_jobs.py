@@ -4,6 +4,10 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from outskirts.models.centers import Centers
+from outskirts.operators import cluster_profiles
+from outskirts.operators.assignment import Clustering
+from outskirts.operators.encoding import FeatureSpace
 from outskirts.operators.recipes import SWEEP_KS
 from outskirts.plans import clusters, detection
 from outskirts.schema import NUMERICS
@@ -70,6 +74,19 @@ def test_distinct_vectors_are_within_their_error(spark, data_dir):
         assert row.n_distinct == pytest.approx(len(set(map(tuple, members))), rel=0.02)
 
 
+def test_sketches_keep_their_bounds_where_they_are_no_longer_exact(spark):
+    rows = spark.range(0, 450_000, 1, 8).selectExpr("exp(if(id % 3 = 0, 7, id * 7919 % 450001) / 4e4) AS x")
+    values = rows.toArrow()["x"].to_numpy()
+    clustering = Clustering(FeatureSpace(["x"]), {1: Centers([[0.0]])})
+    for row in cluster_profiles.distance_quantiles(clustering.assign(rows), (500, 900, 990, 999)).collect():
+        assert_near_position(values, row.dist, row.per_mille / 1000, 0.0005)
+    [row] = cluster_profiles.feature_quantiles(clustering.assign(rows), ["x"]).collect()
+    for estimate, share in [(row.p05, 0.05), (row.p50, 0.5), (row.p95, 0.95)]:
+        assert_near_position(values, estimate, share, 0.005)
+    [row] = cluster_profiles.distinct_vectors(clustering, rows).collect()
+    assert row.n_distinct == pytest.approx(len(np.unique(values)), rel=0.02) and row.n_distinct > 290_000
+
+
 def test_neighbors_of_anomalies_are_the_nearest(spark, data_dir):
     result = detection.anomaly_neighbors(spark, data_dir).toPandas().sort_values("place")
     encoder, vectors, _ = brute.encoded_sets(data_dir, one_hot=False, scaled=False)
