@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outskirts.operators import triage
 from outskirts.operators.detection import Detector, normal_baseline_anomalies, rolling_backtest
 from outskirts.operators.encoding import NUMERIC_SPACE, learn_space, with_features
+from outskirts.operators.linkage import linked_groups
 from outskirts.operators.neighbors import nearest_neighbors
+from outskirts.operators.projection import density_map
 from outskirts.operators.recipes import DEFAULT_K
 from outskirts.plans import sql
 from outskirts.plans.context import EVERY_K, output_folder, supplied_clustering, supplied_detector
@@ -174,6 +177,22 @@ FROM test GROUP BY ROLLUP (protocol_type, service) HAVING n_rows > 0
 """
 
 
+def group_anomalies(spark: SparkSession, data_dir: str, radius: float = 10.0) -> DataFrame:
+    """Group the scaled detector's anomalies by chains of steps up to ``radius``, so that each kind is studied once."""
+    tables = Tables(spark, data_dir)
+    space = learn_space(tables.train, scaled=True)
+    anomalies = supplied_detector(tables, space=space).anomalies(tables.test)
+    vectors = anomalies.select("record_id", F.col("cluster_no").alias("prediction"), space.vector().alias("features"))
+    return linked_groups(vectors, radius).select("record_id", "prediction", "group_id", "group_size")
+
+
+def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out all traffic on a plane of two principal components, to see where clusters overlap and anomalies lie."""
+    tables = Tables(spark, data_dir)
+    detector = supplied_detector(tables, space=learn_space(tables.train, scaled=True))
+    return density_map(detector, tables.train, tables.test).drop("k")
+
+
 def anomaly_neighbors(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Find the training records nearest to each anomaly, with their labels, as a lead for triage."""
     tables = Tables(spark, data_dir)

@@ -11,6 +11,7 @@ from outskirts.operators.encoding import NUMERIC_SPACE, ReadyVectors
 from outskirts.operators.grouped import GroupDetectors
 from outskirts.operators.recipes import DEFAULT_K, Recipe, Training
 from outskirts.operators.scoring import CLUSTER
+from outskirts.operators.verdicts import model_row, record_verdicts
 from outskirts.plans.context import output_folder, restored_captures
 from outskirts.runtime import broadcast_if_small, concurrently
 from outskirts.sources.exports import export_anomalies, set_aside, write_json_lines
@@ -105,7 +106,10 @@ def fit_gaussian_mixture(spark: SparkSession, data_dir: str, k: int = DEFAULT_K)
 
 
 def cluster_centers(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """Fit simple K-means and return its centers in the form that the jobs for given centers take."""
+    """Fit simple K-means and return its centers, for use as given centers in the space of the numerics.
+
+    They have no categories, so the jobs that work in a one-hot space cannot take them.
+    """
     return recipes.train(Tables(spark, data_dir).train, recipes.KMEANS_SIMPLE, [k]).clustering.centers(spark)
 
 
@@ -139,6 +143,19 @@ def detector_save_reload(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def fitted_model_verdicts(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Fit the bisecting and the mixture detector, and give every test record the verdict of each.
+
+    Per recipe, one more row with a null ``record_id`` holds the model.
+    """
+    tables, parts = Tables(spark, data_dir), []
+    for fit in recipes.train_recipes(tables.train, [recipes.BISECTING_ONE_HOT_SCALED, recipes.GMM_ONE_HOT_SCALED], [k]):
+        verdicts, model = record_verdicts(fit.detector(), tables.test), model_row(spark, fit.clustering.models[k])
+        both = verdicts.unionByName(model, allowMissingColumns=True)
+        parts.append(both.select(F.lit(fit.recipe.name).alias("recipe"), "*"))
+    return DataFrame.unionByName(*parts)
+
+
 def per_service_detectors(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5) -> DataFrame:
     """Train one small detector per service, so that a record is judged against its own service's traffic.
 
