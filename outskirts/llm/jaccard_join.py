@@ -78,9 +78,15 @@ class JaccardJoin:
         similar enough, copies and repeated rows included.
         """
         signed, nodes = self._nodes(documents)
-        return signed.join(self._classes(documents, nodes), "digest").select(
-            "doc_id", F.col("keeper.doc_id").alias("class_id"), "representative_id", "n_links"
+        links = self._link_summaries(documents, nodes)
+        totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+        counted = _with_components(nodes, links).join(totals, "node", "left")
+        n_links = F.zeroifnull("links") + F.col("copies") - 1
+        grouped = materialize(counted.select("place", "component", n_links.alias("n_links")), "components")
+        classes = grouped.join(materialize(_keepers(grouped), "keepers"), "component").selectExpr(
+            "place.digest", "keeper.doc_id AS class_id", "place.doc_id AS representative_id", "n_links"
         )
+        return signed.join(materialize(classes, "classes"), "digest").drop("digest")
 
     def pairs(self, documents: DataFrame) -> DataFrame:
         """Return the links between different texts: ``left_id``, ``right_id`` and ``similarity``.
@@ -93,8 +99,9 @@ class JaccardJoin:
 
     def keep_one(self, documents: DataFrame) -> DataFrame:
         """Keep one row of each class, that with the least id. Of repeated rows, too, only one stays."""
-        name, classes = columns.spare_name(), self._classes(documents, self._nodes(documents)[1])
-        keepers = classes.where("digest = keeper.digest").select(F.col("keeper").alias(name))
+        name, nodes = columns.spare_name(), self._nodes(documents)[1]
+        grouped = _with_components(nodes, self._link_summaries(documents, nodes))
+        keepers = _keepers(grouped).select(F.col("keeper").alias(name))
         kept = documents.withColumn(name, _place()).join(materialize_facts(keepers, "keepers"), name, "semi")
         return kept.dropDuplicates([name]).drop(name)
 
@@ -109,25 +116,10 @@ class JaccardJoin:
         nodes = nodes.select(F.monotonically_increasing_id().alias("node"), "place", "copies", "signature.*")
         return signed.select("place.doc_id", "place.digest"), materialize(nodes, "nodes")
 
-    def _classes(self, documents: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Return, for each ``digest``, its links and the place of the row that stands for its class."""
+    def _link_summaries(self, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Return, for each tile and linked ``node``, its number of ``links`` and a ``neighbor`` that connects it."""
         found = self._verify(documents, nodes, _summary_rows, "node long, neighbor long, links long")
-        found = materialize(found, "links")
-        grouped = (
-            nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(connected_components(found), "node", "left")
-            .select(
-                "place",
-                F.coalesce("component", "node").alias("component"),
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            )
-        )
-        grouped = materialize(grouped, "components")
-        keepers = materialize(grouped.groupBy("component").agg(F.min("place").alias("keeper")), "keepers")
-        classes = grouped.join(keepers, "component").select(
-            "place.digest", F.col("place.doc_id").alias("representative_id"), "keeper", "n_links"
-        )
-        return materialize(classes, "classes")
+        return materialize(found, "links")
 
     def _blocks(self, nodes: DataFrame) -> DataFrame:
         """Return each candidate ``node`` with its ``block`` and the ``partners``, the blocks of its buckets."""
@@ -222,6 +214,16 @@ def _place() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))
 
 
+def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    joined = nodes.join(connected_components(links), "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
+
+
+def _keepers(nodes: DataFrame) -> DataFrame:
+    """Return, for each component, the place of the row that stands for it."""
+    return nodes.groupBy("component").agg(F.min("place").alias("keeper"))
+
+
 def _common_grams(grams: np.ndarray, owners: np.ndarray, first: slice, last: slice) -> np.ndarray:
     """Count what each text of ``first`` shares with each other text of ``last``, given cells sorted by gram."""
     shared = np.bincount(grams) > 1
