@@ -1,6 +1,6 @@
 """Cutting a table of vectors into cells of bounded size, so that only nearby vectors have to meet.
 
-A k-d tree is grown in rounds: all points are counted by cell, and the crowded cells are split again on a
+A k-d tree is grown in steps: all points are counted by cell, and the crowded cells are split again on a
 sample of their own points. The cells depend on the points alone, not on the cluster or on who visits them.
 """
 

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from outskirts.models.centers import Centers, ClusterTotals, cluster_points, condense
 from outskirts.models.tiles import TILE_SCHEMA, Tile, chunks, positions_by_key, to_matrix
+from outskirts.operators.blocks import FAN_IN
 from outskirts.operators.encoding import VectorSpace, usable_rows
 from outskirts.operators.kmeans import SEED, Stopping
 from outskirts.runtime import broadcast_if_small, cached
 
 SUMMARY_PER_CLUSTER = 16
-# The results of at most this many tasks are merged in one step.
-FAN_IN = 256
 
 
 @dataclass(frozen=True)

@@ -62,8 +62,8 @@ class StoredTable:
     ) -> None:
         """Replace the partitions that ``rows`` touch by ``combine`` of their old rows and the new ones.
 
-        The partitions of the stored rows ``affected`` take part too.
-        A stream's batch ``n`` makes version ``n``. If that exists, the batch is a replay and is ignored.
+        The partitions of the stored rows ``affected`` take part too. A stream's batch ``n`` makes version
+        ``n``. If that exists, the batch is a replay and is ignored.
         """
         next_version = self._newest_version() + 1
         if batch_no is not None and batch_no > next_version:

@@ -1,5 +1,6 @@
 """Streaming jobs under disorder, repeat deliveries and stops between their writes."""
 
+import os
 import random
 import threading
 from datetime import datetime, timedelta
@@ -12,6 +13,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.errors import StreamingQueryException
 
+from outskirts.functions.times import day_number
 from outskirts.models.centers import Centers
 from outskirts.operators import assignment
 from outskirts.operators.recipes import KMEANS_SIMPLE
@@ -26,6 +28,7 @@ from outskirts.streaming.journal import Journal
 from outskirts.streaming.learning import FadingKMeans, RunningThresholds
 from outskirts.streaming.monitors import ClusterDrift, HourlyRates
 from outskirts.streaming.refitting import RefittingDetector
+from outskirts.streaming.replay import backfill, record_deliveries
 from tests import brute_force as brute
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql
@@ -82,6 +85,14 @@ def test_shuffled_repeats_and_a_stop_change_nothing(spark, tables, folder, tmp_p
     assert_same_rows(make_job(folder, tables).result().toArrow(), run_sql(statement, tables.folder))
 
 
+def test_repeats_that_are_delivered_days_later_raise_no_second_alert(spark, folder):
+    given = Tables(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    log = spark.read.parquet(f"{given.folder}/feed_deliveries.parquet")
+    deliveries = record_deliveries(log, day_number("delivered_at"), folder / "inbox")
+    alerts = backfill(Alerts(folder, supplied_detector(given)), deliveries)
+    assert_same_rows(alerts.toArrow(), run_sql(live.STREAM_DETECT_ANOMALIES_SQL, given.folder))
+
+
 def test_a_journal_that_was_stopped_between_two_days_completes_the_batch(spark, folder):
     journal = Journal(folder, "hot int")
     batch = made_up.frame(spark, [delivery(1), delivery(1), delivery(2, 1440)], FEED_SCHEMA)
