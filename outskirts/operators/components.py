@@ -6,18 +6,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outskirts.operators.sharding import aggregate_for_join
 from outskirts.runtime import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``node`` and ``component``, the least node that it is connected to, given ``node`` and ``neighbor``.
 
-    A node that is the least of its component has no row. Every step is an aggregate or a join against a
-    stored table, so no task gathers the neighbors of a node, and a lost executor costs one step.
+    A node that is the least of its component has no row. ``links`` is read several times, so it should be
+    stored. No task gathers the neighbors of a node, and a lost executor costs one iteration at most.
     """
     edges = _edges(links, "node", "neighbor")
     while not _only_stars(edges):
-        edges = _small_stars(_large_stars(edges))
+        edges = materialize(_small_stars(_large_stars(edges)), "edges")
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -33,11 +34,11 @@ def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
 
 def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     oriented = pairs.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return materialize(oriented.where("high != low").distinct(), "edges")
+    return oriented.where("high != low").distinct()
 
 
 def _least_neighbors(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("high").agg(F.min("low").alias("least")), "neighbors")
+    return aggregate_for_join(edges, "high", F.min("low").alias("least"))
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:

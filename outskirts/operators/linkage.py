@@ -21,6 +21,7 @@ from outskirts.models.centers import rounding_bound, squared_norms
 from outskirts.models.tiles import to_matrix
 from outskirts.operators.cells import Cells
 from outskirts.operators.components import connected_components, join_roots
+from outskirts.operators.sharding import aggregate_for_join
 from outskirts.runtime import checkpoint, collect_bounded, materialize
 
 CELL_ROWS = 4096
@@ -73,10 +74,10 @@ def _links(points: DataFrame, radius: float) -> DataFrame:
 
 
 def _groups(points: DataFrame, edges: DataFrame) -> DataFrame:
-    components = connected_components(edges).withColumnRenamed("node", "record_id")
+    components = connected_components(checkpoint(edges)).withColumnRenamed("node", "record_id")
     members = points.drop("features").join(components, "record_id", "left")
     members = members.withColumn("group_id", F.coalesce("component", "record_id"))
-    sizes = materialize(members.groupBy("group_id").agg(F.sum("copies").alias("group_size")), "group-sizes")
+    sizes = aggregate_for_join(members, "group_id", F.sum("copies").alias("group_size"))
     return materialize(members.join(sizes, "group_id").drop("component", "copies"), "groups")
 
 

@@ -1,13 +1,22 @@
-"""Salting by size: groups are cut into as many shards as it takes to keep each one small."""
+"""Keeping large groups out of single tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.runtime import broadcast_if_small
 
 
+def aggregate_for_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregate by ``key``, for a join back to rows of which one key may hold a large share.
+
+    Spark splits the hot keys of a join only if both sides come straight from a shuffle. Grouping by the
+    key inside a struct gives the aggregates that shuffle of their own.
+    """
+    return rows.groupBy(F.struct(key).alias(key)).agg(*aggregates).withColumn(key, F.col(key)[key])
+
+
 class Shards:
     """The number of shards for each ``key`` of a table, so that none has much over ``shard_rows`` rows.
 
