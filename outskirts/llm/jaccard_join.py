@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 
 from outskirts.llm import batches, columns
 from outskirts.llm.batches import Words
-from outskirts.llm.storage import materialize_facts
 from outskirts.models.tiles import scramble
 from outskirts.operators.components import connected_components, join_roots
+from outskirts.operators.sharding import aggregate_for_join
 from outskirts.runtime import materialize
 
 # The 0/1 matrix of texts and n-grams is multiplied in strips of about this many cells.
 STRIP_CELLS = 1 << 21
+# Loads are whole numbers on this scale, so that their sum does not depend on the order of adding.
+FULL_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -80,13 +82,15 @@ class JaccardJoin:
         signed, nodes = self._nodes(documents)
         links = self._link_summaries(documents, nodes)
         totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-        counted = _with_components(nodes, links).join(totals, "node", "left")
-        n_links = F.zeroifnull("links") + F.col("copies") - 1
-        grouped = materialize(counted.select("place", "component", n_links.alias("n_links")), "components")
-        classes = grouped.join(materialize(_keepers(grouped), "keepers"), "component").selectExpr(
-            "place.digest", "keeper.doc_id AS class_id", "place.doc_id AS representative_id", "n_links"
+        grouped = _with_components(nodes, links)
+        classes = grouped.join(totals, "node", "left").join(_keepers(grouped), "component")
+        by_digest = classes.selectExpr(
+            "place.digest",
+            "keeper.doc_id AS class_id",
+            "place.doc_id AS representative_id",
+            "zeroifnull(links) + copies - 1 AS n_links",
         )
-        return signed.join(materialize(classes, "classes"), "digest").drop("digest")
+        return signed.join(by_digest, "digest").drop("digest")
 
     def pairs(self, documents: DataFrame) -> DataFrame:
         """Return the links between different texts: ``left_id``, ``right_id`` and ``similarity``.
@@ -102,7 +106,7 @@ class JaccardJoin:
         name, nodes = columns.spare_name(), self._nodes(documents)[1]
         grouped = _with_components(nodes, self._link_summaries(documents, nodes))
         keepers = _keepers(grouped).select(F.col("keeper").alias(name))
-        kept = documents.withColumn(name, _place()).join(materialize_facts(keepers, "keepers"), name, "semi")
+        kept = documents.withColumn(name, _place()).join(keepers.hint("shuffle_hash"), name, "semi")
         return kept.dropDuplicates([name]).drop(name)
 
     def _nodes(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,16 +128,15 @@ class JaccardJoin:
     def _blocks(self, nodes: DataFrame) -> DataFrame:
         """Return each candidate ``node`` with its ``block`` and the ``partners``, the blocks of its buckets."""
         load = F.greatest(F.col("n_words") / self.block_words, F.lit(1 / self.block_texts))
-        entries = nodes.select("node", F.ceil(load * 1e6).alias("load"), F.explode("bands").alias("bucket"))
-        buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(F.sum("load") / 1e6).alias("parts"))
-        buckets = materialize(buckets.where("size > 1"), "buckets")
+        entries = nodes.select("node", F.ceil(load * FULL_BLOCK).alias("load"), F.explode("bands").alias("bucket"))
+        parts = F.ceil(F.sum("load") / FULL_BLOCK).alias("parts")
+        buckets = aggregate_for_join(entries, "bucket", F.count("*").alias("size"), parts).where("size > 1")
         entries = materialize(entries.drop("load").join(buckets, "bucket"), "candidates")
 
         homes = entries.groupBy("node").agg(F.max(F.struct("size", "bucket", "parts")).alias("home"))
         block = F.xxhash64("home.bucket", F.pmod(F.xxhash64("place.digest"), F.col("home.parts")))
         placed = entries.join(homes.join(nodes, "node").select("node", block.alias("block")), "node")
-        placed = materialize(placed.select("node", "bucket", "block"), "blocks")
-        touched = materialize(placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks")), "partners")
+        touched = aggregate_for_join(placed, "bucket", F.collect_set("block").alias("blocks"))
         partners = F.array_distinct(F.flatten(F.collect_list("blocks")))
         return placed.join(touched, "bucket").groupBy("node", "block").agg(partners.alias("partners"))
 
@@ -143,7 +146,7 @@ class JaccardJoin:
         texts = documents.select(_place().alias("place"), columns.whole_text().alias("text"))
         member = F.struct("node", "place.doc_id", "copies", "text").alias("member")
         blocks = (
-            texts.join(materialize_facts(candidates, "members"), "place")
+            texts.join(candidates.hint("shuffle_hash"), "place")
             .dropDuplicates(["place"])
             .groupBy("block")
             .agg(F.collect_list(F.struct("partners", member)).alias("entries"))
