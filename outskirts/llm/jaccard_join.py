@@ -211,10 +211,12 @@ class JaccardJoin:
 
 
 def _place() -> Column:
-    """Identify a row by id and text, so that the least place has the least id that is not null."""
-    doc_id = F.col("doc_id").cast("long")
+    """Identify a row by id and text, so that the least place has the least id that is not null.
+
+    It has the type that it gets when stored. A join on it then needs no cast, and its shuffle serves the next step.
+    """
     digest = F.substring(F.unhex(F.sha2(columns.whole_text(), 256)), 1, 16)
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))
+    return F.struct(F.isnull("doc_id"), "doc_id", digest).cast("struct<unnamed: boolean, doc_id: long, digest: binary>")
 
 
 def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
