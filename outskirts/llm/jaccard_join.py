@@ -2,36 +2,37 @@
 
 1. Equal texts are combined into one *node*, however many there are.
 2. Nodes are shuffled on the hashes of their bands. A *bucket* is a band hash that several nodes share.
-3. Each node joins a *block* of bounded size, a part of its largest bucket. Near copies agree on most
-   bands, so they mostly land in one block and their texts travel once instead of once per band.
-4. A *tile* is a block, or those nodes of two blocks that share a bucket across them. A task compares
-   the full n-gram sets within a tile. Every candidate pair lies in exactly one tile.
+3. In a crowded bucket, each node is compared with one *pivot*. Those close enough to it form its *clan*.
+   Jaccard distance is a metric, so nodes within half the allowed distance of the pivot are all linked to
+   each other. Where only classes are wanted, being linked to the pivot is enough.
+4. All other candidate pairs are dealt to *tiles* of bounded size, each pair to exactly one. A task compares
+   the full n-gram sets within a tile, and reports one row per node, not per pair.
 
-A huge group of near copies thus becomes many tiles, and each reports one row per node, not per pair.
+A huge group of close copies thus costs one comparison per text, and no link is lost.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outskirts.llm import batches, columns
+from outskirts.llm import batches, bucket_tiles, columns
 from outskirts.llm.batches import Words
+from outskirts.llm.storage import materialize_facts
 from outskirts.models.tiles import scramble
 from outskirts.operators.components import connected_components, join_roots
 from outskirts.operators.sharding import aggregate_for_join
-from outskirts.runtime import materialize
+from outskirts.runtime import local_table, materialize
 
 # The 0/1 matrix of texts and n-grams is multiplied in strips of about this many cells.
 STRIP_CELLS = 1 << 21
-# Loads are whole numbers on this scale, so that their sum does not depend on the order of adding.
-FULL_BLOCK = 1_000_000
+_CLANS = "node long, pivot long, copies long"
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class JaccardJoin:
         similar enough, copies and repeated rows included.
         """
         signed, nodes = self._nodes(documents)
-        links = self._link_summaries(documents, nodes)
+        links = self._link_summaries(documents, nodes, closeness=(1 + self.threshold) / 2)
         totals = links.groupBy("node").agg(F.sum("links").alias("links"))
         grouped = _with_components(nodes, links)
         classes = grouped.join(totals, "node", "left").join(_keepers(grouped), "component")
@@ -97,14 +98,16 @@ class JaccardJoin:
 
         Each text goes by its ``representative_id``, the smaller one on the left.
         """
-        found = self._verify(documents, self._nodes(documents)[1], _pair_rows, "a long, b long, similarity double")
+        candidates = self._candidates(documents, self._nodes(documents)[1])
+        tiles = bucket_tiles.tiles(candidates, _no_clans(candidates))
+        found = self._verify(tiles, _pair_rows, "a long, b long, similarity double")
         ids = F.array_sort(F.array("a", "b"))
         return found.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
 
     def keep_one(self, documents: DataFrame) -> DataFrame:
         """Keep one row of each class, that with the least id. Of repeated rows, too, only one stays."""
         name, nodes = columns.spare_name(), self._nodes(documents)[1]
-        grouped = _with_components(nodes, self._link_summaries(documents, nodes))
+        grouped = _with_components(nodes, self._link_summaries(documents, nodes, closeness=self.threshold))
         keepers = _keepers(grouped).select(F.col("keeper").alias(name))
         kept = documents.withColumn(name, _place()).join(keepers.hint("shuffle_hash"), name, "semi")
         return kept.dropDuplicates([name]).drop(name)
@@ -120,56 +123,45 @@ class JaccardJoin:
         nodes = nodes.select(F.monotonically_increasing_id().alias("node"), "place", "copies", "signature.*")
         return signed.select("place.doc_id", "place.digest"), materialize(nodes, "nodes")
 
-    def _link_summaries(self, documents: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Return, for each tile and linked ``node``, its number of ``links`` and a ``neighbor`` that connects it."""
-        found = self._verify(documents, nodes, _summary_rows, "node long, neighbor long, links long")
-        return materialize(found, "links")
-
-    def _blocks(self, nodes: DataFrame) -> DataFrame:
-        """Return each candidate ``node`` with its ``block`` and the ``partners``, the blocks of its buckets."""
+    def _candidates(self, documents: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Return the nodes that share a band with another, with their texts, in the form of ``bucket_tiles``."""
         load = F.greatest(F.col("n_words") / self.block_words, F.lit(1 / self.block_texts))
-        entries = nodes.select("node", F.ceil(load * FULL_BLOCK).alias("load"), F.explode("bands").alias("bucket"))
-        parts = F.ceil(F.sum("load") / FULL_BLOCK).alias("parts")
-        buckets = aggregate_for_join(entries, "bucket", F.count("*").alias("size"), parts).where("size > 1")
-        entries = materialize(entries.drop("load").join(buckets, "bucket"), "candidates")
-
-        homes = entries.groupBy("node").agg(F.max(F.struct("size", "bucket", "parts")).alias("home"))
-        block = F.xxhash64("home.bucket", F.pmod(F.xxhash64("place.digest"), F.col("home.parts")))
-        placed = entries.join(homes.join(nodes, "node").select("node", block.alias("block")), "node")
-        touched = aggregate_for_join(placed, "bucket", F.collect_set("block").alias("blocks"))
-        partners = F.array_distinct(F.flatten(F.collect_list("blocks")))
-        return placed.join(touched, "bucket").groupBy("node", "block").agg(partners.alias("partners"))
-
-    def _tiles(self, documents: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Return one row per tile, with its one or two ``sides`` as lists of members."""
-        candidates = nodes.select("node", "place", "copies").join(self._blocks(nodes), "node")
+        loaded = nodes.withColumn("load", F.ceil(load * bucket_tiles.FULL_BLOCK))
+        sharing = loaded.select("node", "place", "copies", "load").join(bucket_tiles.shared_buckets(loaded), "node")
         texts = documents.select(_place().alias("place"), columns.whole_text().alias("text"))
+        found = texts.join(materialize_facts(sharing, "buckets"), "place").dropDuplicates(["place"])
         member = F.struct("node", "place.doc_id", "copies", "text").alias("member")
-        blocks = (
-            texts.join(candidates.hint("shuffle_hash"), "place")
-            .dropDuplicates(["place"])
-            .groupBy("block")
-            .agg(F.collect_list(F.struct("partners", member)).alias("entries"))
-        )
-        facing = F.filter("entries", lambda entry: F.array_contains(entry["partners"], F.col("partner")))
-        return (
-            blocks.withColumn("partner", F.explode(F.array_distinct(F.flatten("entries.partners"))))
-            .select(F.sort_array(F.array("block", "partner")).alias("tile"), facing["member"].alias("side"))
-            .repartition("tile")
-            .groupBy("tile")
-            .agg(F.collect_list("side").alias("sides"))
-            .select("sides")
-        )
+        draw = F.xxhash64("place.digest").alias("draw")
+        return materialize(found.select("node", "load", "buckets", draw, member), "candidates")
 
-    def _verify(
-        self, documents: DataFrame, nodes: DataFrame, report: Callable[[Links], pa.RecordBatch], schema: str
-    ) -> DataFrame:
-        def verify(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in tiles:
+    def _link_summaries(self, documents: DataFrame, nodes: DataFrame, closeness: float) -> DataFrame:
+        """Return, for each clan or tile and ``node`` in it, its number of ``links`` and a connecting ``neighbor``.
+
+        All pairs within a clan count as links, so the numbers hold only for a ``closeness`` that proves this.
+        """
+        candidates = self._candidates(documents, nodes)
+        clans = self._clans(candidates, closeness)
+        sizes = aggregate_for_join(clans, "pivot", F.sum("copies").alias("size"))
+        proven = clans.join(sizes, "pivot").selectExpr("node", "pivot AS neighbor", "size - copies AS links")
+        tiles = bucket_tiles.tiles(candidates, clans)
+        found = self._verify(tiles, _summary_rows, "node long, neighbor long, links long")
+        return materialize(found.unionByName(proven), "links")
+
+    def _clans(self, candidates: DataFrame, closeness: float) -> DataFrame:
+        """Return each ``node`` of a crowded bucket whose similarity to its ``pivot`` reaches ``closeness``."""
+        crowd = bucket_tiles.crowd_of(candidates)
+        if crowd.isEmpty():
+            return _no_clans(candidates)
+        found = replace(self, threshold=closeness)._verify(bucket_tiles.pivot_tiles(crowd), _clan_rows, _CLANS)
+        return materialize(found, "clans")
+
+    def _verify(self, tiles: DataFrame, report: Callable[[Links], pa.RecordBatch], schema: str) -> DataFrame:
+        def verify(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in rows:
                 if len(batch):
                     yield pa.concat_batches([report(self._links(sides.values)) for sides in batch["sides"]])
 
-        return self._tiles(documents, nodes).mapInArrow(verify, schema)
+        return tiles.mapInArrow(verify, schema)
 
     def _sign(self, texts: pa.Array) -> pa.Array:
         """Return each text's word count and band hashes."""
@@ -219,6 +211,10 @@ def _place() -> Column:
     return F.struct(F.isnull("doc_id"), "doc_id", digest).cast("struct<unnamed: boolean, doc_id: long, digest: binary>")
 
 
+def _no_clans(candidates: DataFrame) -> DataFrame:
+    return local_table(candidates.sparkSession, [], _CLANS)
+
+
 def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     joined = nodes.join(connected_components(links), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
@@ -249,6 +245,12 @@ def _pair_rows(links: Links) -> pa.RecordBatch:
     return pa.record_batch({"a": ids.take(links.left), "b": ids.take(links.right), "similarity": links.similarity})
 
 
+def _clan_rows(links: Links) -> pa.RecordBatch:
+    pivots = links.members.field("node").take(links.left)
+    nodes, copies = (links.members.field(name).take(links.right) for name in ("node", "copies"))
+    return pa.record_batch({"node": nodes, "pivot": pivots, "copies": copies})
+
+
 def _summary_rows(links: Links) -> pa.RecordBatch:
     """Reduce a tile's links to each linked node's count, and to edges that connect the same nodes."""
     nodes, places = np.unique(links.members.field("node").to_numpy(), return_inverse=True)

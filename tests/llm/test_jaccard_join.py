@@ -56,6 +56,22 @@ def test_each_pair_of_different_texts_is_reported_once(spark):
     assert 0.8 in expected.values()
 
 
+def test_texts_near_one_pivot_are_linked_to_each_other_only_if_they_are_similar(spark):
+    """Around a template lie rings of copies with one to six edits. The outer ones are too far from each other."""
+    rng, template = random.Random(3), corpora.words(5, 200)
+    texts = {0: " ".join(template)}
+    for doc_id in range(1, 73):
+        edited = set(rng.sample(range(200), doc_id % 6 + 1))
+        texts[doc_id] = " ".join(f"edit{doc_id}" if at in edited else word for at, word in enumerate(template))
+    texts |= {100: texts[6], 101: texts[6], 102: texts[3]}
+    join, documents = JaccardJoin(block_texts=6), corpora.documents(spark, texts.items())
+
+    found = corpora.by_id(join.classes(documents))
+    assert_classes_match(found, texts)
+    classes = {row["class_id"] for row in found.values()}
+    assert set(corpora.by_id(join.keep_one(documents))) == classes != {0}
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other, third = (corpora.prose(seed, 100) for seed in range(3))
     rows = [(5, text), (5, text), (9, text + " more"), (None, text), (5, other), (None, third), (1, None), (2, " ")]
