@@ -2,11 +2,12 @@
 
 1. Weights become word targets. A source that would repeat too often stops there, and the others share the rest.
 2. The mix is cut into blocks of equally many words, which go to the sources by highest quotients.
-3. Each source is split into shards of bounded size, which share its blocks in the same way.
+3. Each source is split into districts, and those into shards of bounded size. They share its blocks in the
+   same way, so no task sees all the shards of a huge source.
 4. A shard's documents form a ring of words in seeded order. It gives its quota of consecutive blocks
    from a seeded first one, so no word is repeated before every word has been taken.
 
-Documents are shuffled once, by shard. All other steps see one row per source or per shard.
+Documents are shuffled once, by shard. All other steps see one row per source, district or shard.
 """
 
 from __future__ import annotations
@@ -64,12 +65,15 @@ class Mixer:
     source: str = "source"
     block_words: int = 32
     shard_documents: int = 4096
+    district_shards: int = 4096
     seed: int = 1
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or self.budget < 0:
             raise ValueError("a mix needs weights, and neither they nor the budget may be negative")
+        if min(self.max_epochs, self.block_words, self.shard_documents, self.district_shards) < 1:
+            raise ValueError("epochs and the sizes of blocks, shards and districts must be at least 1")
 
     def plan(self, documents: DataFrame) -> DataFrame:
         """Add ``size`` in words, the source's ``source_size`` and ``target``, ``taken`` and ``copies``.
@@ -109,11 +113,18 @@ class Mixer:
 
     def _quotas(self, shards: DataFrame) -> DataFrame:
         """Give every shard its ``seats``, the number of blocks that it gives."""
-        shards = shards.withColumn("source", F.col("key.source"))
-        sources = self._targets(shards.groupBy("source").agg(F.sum("shard_size").alias("source_size")))
+        district = F.floor(F.col("key.number") / self.district_shards)
+        shards = shards.withColumns({"source": F.col("key.source"), "district": district})
+        place = ["source", "district"]
+        districts = shards.groupBy(*place).agg(F.sum("shard_size").alias("district_size"))
+        sources = self._targets(districts.groupBy("source").agg(F.sum("district_size").alias("source_size")))
+
         n_blocks = F.round(F.sum("target").over(Window.partitionBy()) / self.block_words).cast("long")
         sources = apportion(sources, [], "source", "target", n_blocks).withColumnRenamed("seats", "n_blocks")
-        quotas = apportion(shards.join(sources, "source"), ["source"], "key", "shard_size", F.col("n_blocks"))
+        districts = districts.join(sources, "source")
+        districts = apportion(districts, ["source"], "district", "district_size", F.col("n_blocks"))
+        districts = districts.drop("n_blocks").withColumnRenamed("seats", "n_blocks")
+        quotas = apportion(shards.join(districts, place), place, "key", "shard_size", F.col("n_blocks"))
         return materialize(quotas.select("key", "shard_size", "source_size", "target", "seats"), "quotas")
 
     def _targets(self, sources: DataFrame) -> DataFrame:

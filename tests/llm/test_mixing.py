@@ -47,10 +47,11 @@ def test_seats_go_to_the_highest_quotients(spark):
     "mixer",
     [
         Mixer((3, 1, 2), budget=1.5, max_epochs=2, block_words=4, shard_documents=40),
+        Mixer((3, 1, 2), budget=1.5, max_epochs=2, block_words=2, shard_documents=20, district_shards=3),
         Mixer({"big": 1, None: 5, "é": 0.5}, budget=0.4, block_words=4),
         Mixer((3, 1, 2), budget=9.0, max_epochs=3, block_words=4),
     ],
-    ids=["in turn, sharded", "by name", "more than there is"],
+    ids=["in turn, sharded", "several districts", "by name", "more than there is"],
 )
 def test_sources_meet_their_targets(corpus, mixer):
     rows = corpora.by_id(mixer.plan(corpus)).values()
@@ -65,6 +66,12 @@ def test_sources_meet_their_targets(corpus, mixer):
     assert all(abs(taken[source] - target) <= 2 * mixer.block_words for source, target in targets.items())
 
 
+@pytest.mark.parametrize("setting", ["max_epochs", "block_words", "shard_documents", "district_shards"])
+def test_sizes_below_one_are_refused(setting):
+    with pytest.raises(ValueError, match="at least 1"):
+        Mixer((1,), **{setting: 0})
+
+
 def test_the_seed_alone_decides_which_documents_are_taken(corpus):
     def copies(rows, seed):
         return Counter(row.doc_id for row in Mixer((1,), 0.9, 2, shard_documents=40, seed=seed).mix(rows).collect())
