@@ -1,4 +1,7 @@
-"""Ready-made jobs: each applies one operator, with its production settings, to a whole table of a folder."""
+"""Ready-made jobs: each applies one operator, with its production settings, to a whole table of a folder.
+
+Where plain SQL can state a job's result for unique ids, a DuckDB statement follows the job. The tests run it.
+"""
 
 from __future__ import annotations
 
@@ -26,6 +29,22 @@ URL_RULES = (
 # Words that mark a host as gambling, adult, pharmacy or advertising spam.
 UNWANTED_HOST_WORDS = "ads adult bet bets betting casino escort pharmacy pills poker porn slots spam viagra xxx".split()
 
+_TEXTS_SQL = f"""
+texts AS (
+    SELECT doc_id, source, text, regexp_extract_all(text, '{columns.WORD}') AS words
+    FROM (SELECT doc_id, source, coalesce(text, '') AS text FROM documents)
+),
+tokens AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
+)"""
+
+
+def _windows_sql(width: int) -> str:
+    """Return SQL for all tokens with the ``phrase`` of ``width`` words that starts there; null near a text's end."""
+    following = f"PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING"
+    phrase = f"CASE WHEN place + {width} <= n_words THEN string_agg(word, ' ') OVER ({following}) END"
+    return f"SELECT *, {phrase} AS phrase FROM tokens"
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -64,6 +83,28 @@ def remove_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
 
 
+REMOVE_REPEATED_SUBSTRINGS_SQL = f"""
+WITH {_TEXTS_SQL},
+judged AS (
+    SELECT *, phrase IS NOT NULL AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS repeated
+    FROM ({_windows_sql(20)})
+),
+marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged
+),
+spans AS (
+    SELECT doc_id, count(*) AS n, struct_pack("start" := min(place)::INT, "end" := max(place)::INT + 1) AS span
+    FROM (SELECT *, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run FROM marked WHERE removed)
+    GROUP BY doc_id, run
+),
+cuts AS (SELECT doc_id, sum(n) AS n_removed, list(span ORDER BY span) AS spans FROM spans GROUP BY doc_id),
+rest AS (SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS kept FROM marked WHERE NOT removed GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n_removed, 0)::BIGINT AS n_removed,
+    sha256(coalesce(kept, '')) AS kept_sha256, coalesce(spans, []) AS removed_spans
+FROM texts LEFT JOIN cuts USING (doc_id) LEFT JOIN rest USING (doc_id)
+"""
+
+
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's secrets as ``kind:start:end``, with counts and a digest of those of the base rules."""
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -93,11 +134,71 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return QualityRules().judge(_documents(spark, data_dir))
 
 
+APPLY_QUALITY_RULES_SQL = rf"""
+WITH {_TEXTS_SQL},
+judged AS (
+    SELECT *, count(phrase) OVER (PARTITION BY doc_id, phrase) > 1 AS repeated FROM ({_windows_sql(3)})
+),
+marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS covered FROM judged
+),
+by_word AS (SELECT doc_id, sum(length(word)) AS chars, count_if(covered) AS repeats FROM marked GROUP BY doc_id),
+lines AS (
+    SELECT doc_id, source, md5(text) AS digest, line, line_no::INT - 1 AS line_no,
+        len(regexp_extract_all(line, '{columns.WORD}')) AS n,
+        regexp_replace(regexp_replace(lower(line), '[[:punct:][:space:]]', '', 'g'), '\d', '0', 'g') AS normalised
+    FROM texts, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split(line, line_no)
+),
+counted AS (
+    SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, replace(normalised, 'ß', 'ss')) AS line_documents,
+        count(DISTINCT digest) OVER (PARTITION BY source) AS host_documents
+    FROM lines
+),
+by_line AS (
+    SELECT doc_id, count_if(n > 0) - count(DISTINCT line) FILTER (n > 0) AS doubled,
+        list(line_no ORDER BY line_no) FILTER (cut) AS cut_lines, sum(n) FILTER (cut) AS cut_words
+    FROM (SELECT *, normalised != '' AND line_documents > greatest(5, 0.01 * host_documents) AS cut FROM counted)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(chars, 0)::BIGINT AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, doubled::BIGINT AS n_dup_lines,
+    coalesce(repeats, 0)::BIGINT AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+    NOT base_failed AND 2 * coalesce(cut_words, 0) <= n_words AS kept,
+    coalesce(cut_lines, []) AS removed_lines, coalesce(cut_words, 0)::BIGINT AS n_removed_words
+FROM texts LEFT JOIN by_word USING (doc_id) JOIN by_line USING (doc_id)
+"""
+
+
 def join_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its class of near copies and its number of links, on five-word shingles at 0.8."""
     return JaccardJoin().classes(_documents(spark, data_dir))
 
 
+JOIN_NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE {_TEXTS_SQL},
+shingles AS (
+    SELECT doc_id, phrase FROM ({_windows_sql(5)}) WHERE phrase IS NOT NULL
+    UNION SELECT doc_id, coalesce(array_to_string(words, ' '), '') FROM texts WHERE len(words) < 5
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b USING (phrase)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))
+),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM texts
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other
+)
+SELECT doc_id, class_id, min(doc_id) OVER (PARTITION BY text) AS representative_id, n_links
+FROM texts
+JOIN (SELECT doc_id, min(origin) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)
+JOIN (SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id) USING (doc_id)
+"""
+
+
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with 10% merge dropout, and decode it again to confirm that nothing is lost."""
     encoded = PieceTokenizer(spark).encode(_documents(spark, data_dir))
