@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import json
 import math
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many values, reading through a list is as fast as hashing into it.
+MAX_SCANNED_VALUES = 256
+
 
 def quoted(name: str) -> str:
     """Quote a column name for use in SQL text."""
@@ -24,6 +28,24 @@ def literal_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def position_in(values: Sequence[str], value: Column) -> Column:
+    """Return where a string stands among ``values``, from 1; 0 if it is not listed, and null for null.
+
+    A long list is dealt into buckets by checksum, so that a row is compared with only a few values.
+    """
+    if len(values) <= MAX_SCANNED_VALUES:
+        return F.array_position(literal_array(values, "string"), value).cast("int")
+    n_buckets = len(values) // 4
+    names, positions = [[] for _ in range(n_buckets)], [[0] for _ in range(n_buckets)]
+    for position, name in enumerate(values, 1):
+        number = zlib.crc32(name.encode()) % n_buckets
+        names[number].append(name)
+        positions[number].append(position)
+    bucket = (F.crc32(value.cast("binary")) % n_buckets).cast("int")
+    place = F.array_position(F.get(literal_array(names, "array<string>"), bucket), value)
+    return F.get(F.get(literal_array(positions, "array<int>"), bucket), place.cast("int"))
+
+
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite; null for null. Spark orders NaN above infinity."""
     return F.abs(value) < math.inf

@@ -15,8 +15,8 @@ from outskirts.functions.vectors import (
     doubles,
     gaps_sql,
     is_finite,
-    literal_array,
     one_hot_pieces,
+    position_in,
     scaled_doubles,
     slotwise,
 )
@@ -113,7 +113,7 @@ class FeatureSpace:
 
     def _position(self, column: str) -> Column:
         """Return where a row's value stands among the column's values, from 1; 0 if it is not listed."""
-        return F.array_position(literal_array(self.categories[column], "string"), F.col(column)).cast("int")
+        return position_in(self.categories[column], F.col(column))
 
     def _one_hot_pieces(self, column: str) -> list[Column]:
         layout = self.layout()

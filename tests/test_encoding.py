@@ -15,6 +15,22 @@ SCHEMA = "c string, x double, z double"
 TRAIN = [("b", 1.0, 0.1), ("a", 2.0, 0.1), ("c", 3.0, 0.1), ("c", 6.0, 0.1), ("d", None, 0.1), (None, 9.0, 9.0)]
 
 
+def test_a_long_dictionary_finds_each_value_and_no_other(spark):
+    listed = ["", "é", "web ", "Web", *(f"service{number}" for number in range(600))]
+    space = encoding.FeatureSpace(["x"], {"c": listed})
+    rows = spark.createDataFrame([(value, 7.0) for value in [*listed, "web", "e", None]], "c string, x double")
+    assert dict(rows.select("c", space.index("c")).collect()) == {
+        **{value: index for index, value in enumerate(listed)},
+        **dict.fromkeys(["web", "e", None]),
+    }
+    vectors = dict(rows.where("c IN ('é', 'service599', 'web')").select("c", space.vector()).collect())
+    assert {value: np.flatnonzero(vector).tolist() for value, vector in vectors.items()} == {
+        "é": [0, 2],
+        "service599": [0, 604],
+        "web": [0],
+    }
+
+
 def test_categories_are_numbered_by_frequency_and_then_by_text(spark):
     space = learn_space(spark.createDataFrame(TRAIN, SCHEMA), ["x", "z"], ["c"], scaled=False)
     assert space.slot_names() == ["x", "z", "c=c", "c=a", "c=b"]
