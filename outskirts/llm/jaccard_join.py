@@ -222,7 +222,7 @@ def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def _keepers(nodes: DataFrame) -> DataFrame:
     """Return, for each component, the place of the row that stands for it."""
-    return nodes.groupBy("component").agg(F.min("place").alias("keeper"))
+    return aggregate_for_join(nodes, "component", F.min("place").alias("keeper"))
 
 
 def _common_grams(grams: np.ndarray, owners: np.ndarray, first: slice, last: slice) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The banded join finds what comparing all pairs finds."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -72,6 +73,32 @@ def test_texts_near_one_pivot_are_linked_to_each_other_only_if_they_are_similar(
     assert set(corpora.by_id(join.keep_one(documents))) == classes != {0}
 
 
+@pytest.fixture
+def large_joins(spark, many_partitions):
+    """Treat tiny joins as large ones: nothing is broadcast, and a partition of a kilobyte can count as skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_huge_groups_of_copies_and_near_copies_are_split_over_tasks(spark, large_joins):
+    template, copied = corpora.prose(1, 60), corpora.prose(2, 20)
+    texts = [f"{template} edit{n}" for n in range(400)] + [copied] * 4000
+    classes = JaccardJoin().classes(corpora.numbered(spark, texts))
+    assert Counter((row.class_id, row.n_links) for row in classes.collect()) == {(0, 399): 400, (400, 3999): 4000}
+
+    plan = classes._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Join\(skew=true\) \[(\w+)#", plan)) >= {"component", "digest"}
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other, third = (corpora.prose(seed, 100) for seed in range(3))
     rows = [(5, text), (5, text), (9, text + " more"), (None, text), (5, other), (None, third), (1, None), (2, " ")]
