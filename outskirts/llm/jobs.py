@@ -46,6 +46,26 @@ def _windows_sql(width: int) -> str:
     return f"SELECT *, {phrase} AS phrase FROM tokens"
 
 
+def _near_copies_sql(texts: str) -> str:
+    """Return SQL for the ``links`` among some rows of ``texts``, and the lesser ids that each has ``reached``."""
+    return f"""
+shingles AS (
+    SELECT doc_id, phrase FROM ({_windows_sql(5)} SEMI JOIN {texts} USING (doc_id)) WHERE phrase IS NOT NULL
+    UNION SELECT doc_id, coalesce(array_to_string(words, ' '), '') FROM {texts} WHERE len(words) < 5
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b USING (phrase)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n
+    HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))
+),
+reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM {texts}
+    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other
+)"""
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -135,7 +155,7 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPLY_QUALITY_RULES_SQL = rf"""
-WITH {_TEXTS_SQL},
+WITH RECURSIVE {_TEXTS_SQL},
 judged AS (
     SELECT *, count(phrase) OVER (PARTITION BY doc_id, phrase) > 1 AS repeated FROM ({_windows_sql(3)})
 ),
@@ -149,24 +169,41 @@ lines AS (
         regexp_replace(regexp_replace(lower(line), '[[:punct:][:space:]]', '', 'g'), '\d', '0', 'g') AS normalised
     FROM texts, unnest(string_split(text, chr(10))) WITH ORDINALITY AS split(line, line_no)
 ),
-counted AS (
-    SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, replace(normalised, 'ß', 'ss')) AS line_documents,
-        count(DISTINCT digest) OVER (PARTITION BY source) AS host_documents
-    FROM lines
+by_line AS (SELECT doc_id, count_if(n > 0) - count(DISTINCT line) FILTER (n > 0) AS doubled FROM lines GROUP BY doc_id),
+signals AS (
+    SELECT doc_id, len(words) AS n_words, coalesce(chars, 0)::BIGINT AS word_chars,
+        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, doubled::BIGINT AS n_dup_lines,
+        coalesce(repeats, 0)::BIGINT AS n_repeat_words,
+        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    FROM texts LEFT JOIN by_word USING (doc_id) JOIN by_line USING (doc_id)
 ),
-by_line AS (
-    SELECT doc_id, count_if(n > 0) - count(DISTINCT line) FILTER (n > 0) AS doubled,
-        list(line_no ORDER BY line_no) FILTER (cut) AS cut_lines, sum(n) FILTER (cut) AS cut_words
-    FROM (SELECT *, normalised != '' AND line_documents > greatest(5, 0.01 * host_documents) AS cut FROM counted)
+frequent AS (
+    SELECT * FROM (SELECT *, replace(normalised, 'ß', 'ss') AS folded FROM lines WHERE normalised != '')
+    QUALIFY count(DISTINCT digest) OVER (PARTITION BY source, folded) > 5
+),
+depleted AS (
+    SELECT texts.* FROM texts JOIN signals USING (doc_id)
+    JOIN (SELECT doc_id, sum(n) AS cut_words FROM frequent GROUP BY doc_id) USING (doc_id)
+    WHERE NOT base_failed AND 2 * cut_words > n_words
+),
+{_near_copies_sql("depleted")},
+classes AS (SELECT doc_id, min(origin) AS class_id FROM reached GROUP BY doc_id),
+firsts AS (
+    SELECT min(doc_id) AS doc_id FROM depleted JOIN classes USING (doc_id)
+    GROUP BY source, class_id HAVING count(DISTINCT text) > 1
+),
+regrouped AS (
+    SELECT *, count(DISTINCT coalesce(class_id::VARCHAR, digest)) OVER (PARTITION BY source, folded) AS line_groups
+    FROM frequent LEFT JOIN classes USING (doc_id)
+),
+cuts AS (
+    SELECT doc_id, list(line_no ORDER BY line_no) AS cut_lines, sum(n) AS cut_words
+    FROM regrouped WHERE line_groups > 5 OR doc_id NOT IN (SELECT doc_id FROM firsts)
     GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, coalesce(chars, 0)::BIGINT AS word_chars,
-    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, doubled::BIGINT AS n_dup_lines,
-    coalesce(repeats, 0)::BIGINT AS n_repeat_words,
-    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-    NOT base_failed AND 2 * coalesce(cut_words, 0) <= n_words AS kept,
+SELECT signals.*, NOT base_failed AND 2 * coalesce(cut_words, 0) <= n_words AS kept,
     coalesce(cut_lines, []) AS removed_lines, coalesce(cut_words, 0)::BIGINT AS n_removed_words
-FROM texts LEFT JOIN by_word USING (doc_id) JOIN by_line USING (doc_id)
+FROM signals LEFT JOIN cuts USING (doc_id)
 """
 
 
@@ -177,21 +214,7 @@ def join_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOIN_NEAR_DUPLICATES_SQL = f"""
 WITH RECURSIVE {_TEXTS_SQL},
-shingles AS (
-    SELECT doc_id, phrase FROM ({_windows_sql(5)}) WHERE phrase IS NOT NULL
-    UNION SELECT doc_id, coalesce(array_to_string(words, ' '), '') FROM texts WHERE len(words) < 5
-),
-sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
-links AS (
-    SELECT a.doc_id, b.doc_id AS other
-    FROM sized a JOIN sized b USING (phrase)
-    GROUP BY a.doc_id, b.doc_id, a.n, b.n
-    HAVING 5 * count(*) >= 4 * (a.n + b.n - count(*))
-),
-reached(doc_id, origin) AS (
-    SELECT doc_id, doc_id FROM texts
-    UNION SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other
-)
+{_near_copies_sql("texts")}
 SELECT doc_id, class_id, min(doc_id) OVER (PARTITION BY text) AS representative_id, n_links
 FROM texts
 JOIN (SELECT doc_id, min(origin) AS class_id FROM reached GROUP BY doc_id) USING (doc_id)

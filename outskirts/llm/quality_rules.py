@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from outskirts.llm import batches, columns
 from outskirts.llm.batches import Words
+from outskirts.llm.jaccard_join import JaccardJoin
 from outskirts.llm.storage import materialize_facts
-from outskirts.runtime import materialize
+from outskirts.runtime import broadcast_if_small, materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
@@ -26,6 +27,7 @@ SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _DIGITS_TO_ZERO = bytes.maketrans(string.digits.encode(), b"0" * 10)
 _IGNORED = (string.punctuation + " \t\v\f\r").encode()
 _LINE = pa.struct({"line_no": pa.int32(), "line_hash": pa.int64(), "line_words": pa.int32()})
+_HOST_LINE = ["host", "line_hash"]
 _PROFILE = (
     ", ".join(f"{name} long" for name in SIGNALS)
     + ", lines array<struct<line_no: int, line_hash: long, line_words: int>>"
@@ -40,17 +42,21 @@ class QualityRules:
     ``max_repeat_percent`` of them lie in three-word windows that it holds twice.
 
     A normalised line is boilerplate if it is in more than ``max_line_documents`` documents of a host,
-    and in more than ``max_line_share`` of them. Equal texts count as one document: copies are a matter
-    for deduplication, which keeps one of them. A document is depleted if less than ``min_kept_share``
-    of its words lie outside boilerplate. Null is a host like any other, and a line that is empty once
-    normalised is never boilerplate.
+    whatever the host's size. Equal texts count as one document: copies are a matter for deduplication,
+    which keeps one of them. A document is depleted if less than ``min_kept_share`` of its words lie
+    outside boilerplate. Null is a host like any other, and a line that is empty once normalised is never
+    boilerplate. Only if ``max_line_share`` is set must a line also be in more than that share of its host.
+
+    Near copies would deplete each other, and their text would be lost altogether. So the depleted
+    documents are grouped by ``JaccardJoin``, and in each host the least id of a group of different texts
+    loses only the lines that are still boilerplate when every group counts as one document.
     """
 
     host: str = "source"
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
-    max_line_share: float = 0.01
+    max_line_share: float | None = None
     min_kept_share: float = 0.5
 
     def judge(self, documents: DataFrame) -> DataFrame:
@@ -82,11 +88,18 @@ class QualityRules:
         profiles = documents.select(self._key().alias("key"), profile.alias("profile")).select("key", "profile.*")
         profiles = materialize(profiles, "line-profiles")
         lines = profiles.select("key", "key.host", F.inline("lines"))
-        removed = (
-            lines.join(self._boilerplate(profiles, lines), ["host", "line_hash"], "semi")
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_set(F.struct("line_no", "line_words"))).alias("removed"))
-        )
+        boilerplate = self._boilerplate(profiles, lines, F.col("key.text_hash"))
+        cuts = materialize(lines.join(boilerplate, _HOST_LINE, "semi"), "line-cuts")
+        depleted = self._weigh(profiles, cuts).where("not base_failed and not kept").select("key", "key.text_hash")
+        depleted = materialize(depleted, "depleted")
+        if not depleted.isEmpty():
+            cuts = cuts.join(self._spared(documents, profiles, cuts, depleted), ["key", "line_no"], "anti")
+        return self._weigh(profiles, cuts)
+
+    def _weigh(self, profiles: DataFrame, cuts: DataFrame) -> DataFrame:
+        """Return the verdict on each profile, given the lines that are cut."""
+        cut_lines = F.sort_array(F.collect_set(F.struct("line_no", "line_words")))
+        removed = cuts.groupBy("key").agg(cut_lines.alias("removed"))
         n_words = F.col("n_words")
         n_removed = F.zeroifnull(F.aggregate("removed.line_words", F.lit(0).cast("long"), lambda n, more: n + more))
         failed = (n_words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words)
@@ -99,21 +112,41 @@ class QualityRules:
             n_removed.alias("n_removed_words"),
         )
 
-    def _boilerplate(self, profiles: DataFrame, lines: DataFrame) -> DataFrame:
-        """Return ``host`` and ``line_hash`` of the lines above both limits.
+    def _boilerplate(self, profiles: DataFrame, lines: DataFrame, document: Column) -> DataFrame:
+        """Return ``host`` and ``line_hash`` of the lines that too many different values of ``document`` hold.
 
-        Distinct counts are spread by text and summed within each task first, so a host or a line may be
-        in any share of the documents.
+        Distinct counts are spread by document and summed within each task first, so a host or a line may
+        be in any share of the documents.
         """
-        n_texts = F.count_distinct("key.text_hash")
-        hosts = materialize(profiles.groupBy("key.host").agg(n_texts.alias("host_documents")), "hosts")
-        counts = lines.groupBy("host", "line_hash").agg(n_texts.alias("line_documents"))
-        frequent = (
-            counts.where(F.col("line_documents") > self.max_line_documents)
-            .join(hosts, "host")
-            .where(F.col("line_documents") > self.max_line_share * F.col("host_documents"))
+        counts = lines.groupBy(_HOST_LINE).agg(F.count_distinct(document).alias("line_documents"))
+        frequent = counts.where(F.col("line_documents") > self.max_line_documents)
+        if self.max_line_share is not None:
+            hosts = profiles.groupBy("key.host").agg(F.count_distinct("key.text_hash").alias("host_documents"))
+            frequent = frequent.join(materialize(hosts, "hosts"), "host")
+            frequent = frequent.where(F.col("line_documents") > self.max_line_share * F.col("host_documents"))
+        return materialize(frequent.select(_HOST_LINE), "boilerplate")
+
+    def _spared(self, documents: DataFrame, profiles: DataFrame, cuts: DataFrame, depleted: DataFrame) -> DataFrame:
+        """Return ``key`` and ``line_no`` of the cuts that the first of each group of near copies is spared."""
+        groups = _near_copy_groups(documents, depleted)
+        firsts = (
+            depleted.join(groups, "text_hash")
+            .groupBy("key.host", "class_id")
+            .agg(F.min("key").alias("key"), (F.min("text_hash") < F.max("text_hash")).alias("varied"))
+            .where("varied")
         )
-        return materialize(frequent.select("host", "line_hash"), "boilerplate")
+        grouped = cuts.withColumn("text_hash", F.col("key.text_hash")).join(groups, "text_hash", "left")
+        boilerplate = self._boilerplate(profiles, grouped, F.coalesce("class_id", "text_hash"))
+        spared = cuts.join(firsts, "key", "semi").join(boilerplate, _HOST_LINE, "anti")
+        return materialize(spared.select("key", "line_no"), "spared-lines")
+
+
+def _near_copy_groups(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Return each ``text_hash`` of ``chosen`` once, with the ``class_id`` of its near copies among them."""
+    texts = documents.select(columns.document_key()["text_hash"].alias("doc_id"), "text")
+    wanted = broadcast_if_small(chosen.select(F.col("text_hash").alias("doc_id")).distinct())
+    texts = materialize(texts.join(wanted, "doc_id", "semi").distinct(), "depleted-texts")
+    return materialize(JaccardJoin().classes(texts).selectExpr("doc_id AS text_hash", "class_id"), "near-copies")
 
 
 def _without_lines(numbers: Column) -> Column:

@@ -13,9 +13,11 @@ STATED_JOBS = [name.removesuffix("_SQL").lower() for name in vars(jobs) if name.
 
 @pytest.fixture(scope="module")
 def corpus_dir(tmp_path_factory):
-    """The given documents, with odd texts and a footer that pages without a source share."""
+    """The given documents, with odd texts, near copies and a footer that pages without a source share."""
     footer = corpora.prose(0, 40)
     pages = [f"{corpora.prose(page, 10 * page)}\n\nPage {page}: {footer}" for page in range(1, 9)]
+    pages += [f"{corpora.prose(20, 90)}\n{corpora.prose(page, 2)}\nPage 1: {footer}" for page in range(21, 29)]
+    pages += [corpora.prose(page, 6) for page in range(100, 2100)]
     added = [{"doc_id": -1 - number, "text": text} for number, text in enumerate([*corpora.ODD_TEXTS, *pages])]
     folder = tmp_path_factory.mktemp("corpus")
     pq.write_table(pa.Table.from_pylist(corpora.given_rows() + added), folder / "documents.parquet")

@@ -54,6 +54,21 @@ def test_a_line_has_to_pass_the_share_too(site):
     assert QualityRules(max_line_share=1.0).judge(site).where("n_removed_words > 0").isEmpty()
 
 
+def test_a_rare_footer_is_cut_from_a_large_host(spark):
+    texts = [corpora.prose(n, 60) + ("" if n % 200 else "\nAll rights reserved.") for n in range(6000)]
+    found = corpora.by_id(QualityRules().judge(corpora.numbered(spark, texts)))
+    assert [found[n]["removed_lines"] for n in range(6000)] == [[] if n % 200 else [1] for n in range(6000)]
+    assert all(row["kept"] for row in found.values())
+
+
+def test_one_near_copy_per_host_keeps_its_body_and_loses_the_footer(spark):
+    body = "\n".join(corpora.prose(seed, 40) for seed in range(100, 104))
+    texts = {n: f"{body}\n{corpora.prose(n, 3)}" if n < 20 else corpora.prose(n, 60) for n in range(30)}
+    rows = [(n, f"{text}\nAll rights reserved.", "web" if n % 2 else None) for n, text in texts.items()]
+    found = corpora.by_id(QualityRules().clean(corpora.documents(spark, rows)))
+    assert {n: row["text"] for n, row in found.items()} == {n: texts[n] for n in (0, 1, *range(20, 30))}
+
+
 def test_cleaning_cuts_the_lines_and_drops_the_depleted(site):
     before, after = corpora.by_id(site), corpora.by_id(QualityRules().clean(site))
     text = f"{corpora.prose(6, 80)}\n---\n"
