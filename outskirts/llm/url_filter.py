@@ -3,6 +3,9 @@
 One variable-order Markov model is learned from accepted URLs and one from rejected ones. A URL's score
 is the difference of its log-likelihoods per character, which a logistic curve, fitted on held-out
 examples, turns into the probability that it is acceptable.
+
+The models are one table with the counts of all substrings, which grows with the examples. Its frequent
+head is also broadcast. Grams outside the head are scored by a join, with the same result.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outskirts.llm import batches, columns
+from outskirts.llm.storage import materialize_facts
 from outskirts.runtime import collect_bounded, materialize, share
 
 START, END = "\x02", "\x03"
@@ -46,48 +50,91 @@ class UrlRule:
 class MarkovModel:
     """Predicts a character from the longest known context, smoothed towards the shorter ones.
 
-    ``counts`` holds the frequent substrings of the examples. What followed a context too rarely to be
-    among them is left to the next shorter context, along with ``smoothing`` imagined cases.
+    ``counts`` holds how often the examples have each substring, or at least those of the grams asked for.
+    Every context leaves ``smoothing`` imagined cases to the next shorter one.
     """
 
     def __init__(self, counts: Mapping[str, int], smoothing: float):
         self.counts, self.smoothing = dict(counts), smoothing
-        self.explained = Counter()
-        for gram, count in counts.items():
-            if gram not in ("", START):
-                self.explained[gram[:-1]] += count
 
     def probability(self, gram: str) -> float:
         """Return the probability of the last character, given those before it."""
         probability = 1 / ALPHABET_SIZE
         for start in reversed(range(len(gram))):
-            context = gram[start:-1]
-            if context not in self.counts:
+            seen = self.counts.get(gram[start:-1])
+            if not seen:
                 break
-            total = self.counts[context] + self.smoothing
-            probability = (self.counts.get(gram[start:], 0) + (total - self.explained[context]) * probability) / total
+            probability = (self.counts.get(gram[start:], 0) + self.smoothing * probability) / (seen + self.smoothing)
         return probability
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The broadcast models of accepted and rejected URLs, and the curve that calibrates their ratio."""
+    """The models of accepted and rejected URLs, and the curve that calibrates their ratio.
+
+    ``counts`` has every ``substring`` with ``n_accepted`` and ``n_rejected``. ``head`` holds both models
+    for the substrings that are frequent in either class.
+    """
 
-    models: Broadcast
+    counts: DataFrame
+    head: Broadcast
     order: int
+    smoothing: float
     slope: float = 0.0
     intercept: float = 0.0
 
-    def score(self, url: Column) -> Column:
-        """Return the log-likelihood per character under the accepted model, less that under the rejected."""
-        models, order = self.models, self.order
-
-        def score_all(urls: pa.Array) -> pa.Array:
-            accepted, rejected = models.value
-            ratio = cache(lambda gram: math.log(accepted.probability(gram) / rejected.probability(gram)))
-            return pa.array([sum(map(ratio, _grams(url, order))) / (len(url) + 1) for url in urls.to_pylist()])
-
-        return batches.text_udf(score_all, "double")(_modelled(url))
+    def score(self, pages: DataFrame) -> DataFrame:
+        """Add ``score``: the log-likelihood per character under the accepted model, less that under the rejected."""
+        url = _modelled(F.col("url"))
+        urls = self._score_by_head(pages.select(url.alias("key")).distinct())
+        rare = urls.select("url_no", F.explode("rare").alias("gram"))
+        # Decimals add up to the same sum in any order.
+        ratio_sum = F.sum(F.col("ratio").cast("decimal(28, 18)")).cast("double")
+        rests = rare.join(self._ratios(rare), "gram").groupBy("url_no").agg(ratio_sum.alias("rest"))
+        score = (F.col("head_sum") + F.zeroifnull("rest")) / (F.length("key") + 1)
+        scores = materialize_facts(urls.join(rests, "url_no", "left").select("key", score.alias("score")), "url-scores")
+        return columns.look_up(pages, url, scores, lambda found: {"score": found["score"]})
+
+    def _score_by_head(self, urls: DataFrame) -> DataFrame:
+        """Add to each ``key`` a ``url_no``, the ``head_sum`` of its frequent grams' ratios, and its ``rare`` grams."""
+        head, order = self.head, self.order
+
+        def split(keys: pa.Array) -> pa.Array:
+            known = head.value[0].counts
+            ratio = cache(lambda gram: _log_ratio(head.value, gram))
+            sums, rare = [], []
+            for key in keys.to_pylist():
+                grams = list(_grams(key, order))
+                sums.append(sum(ratio(gram) for gram in grams if gram in known))
+                rare.append([gram for gram in grams if gram not in known])
+            return batches.records_of(head_sum=np.array(sums, float), rare=pa.array(rare, pa.list_(pa.string())))
+
+        parts = batches.text_udf(split, "head_sum double, rare array<string>")("key")
+        numbered = urls.select("key", F.monotonically_increasing_id().alias("url_no"), parts.alias("parts"))
+        return materialize(numbered.select("key", "url_no", "parts.*"), "url-parts")
+
+    def _ratios(self, rare: DataFrame) -> DataFrame:
+        """Return the ``ratio`` of each different ``gram``. Substrings in the head, the hot keys, are not joined."""
+        head, smoothing = self.head, self.smoothing
+
+        def missing(grams: pa.Array) -> pa.Array:
+            known = head.value[0].counts
+            parts = [[part for part in _substrings(gram) if part not in known] for gram in grams.to_pylist()]
+            return pa.array(parts, pa.list_(pa.string()))
+
+        def ratio(gram: str, found: list[dict]) -> float:
+            accepted, rejected = (model.counts for model in head.value)
+            rows = [(part, accepted[part], rejected[part]) for part in _substrings(gram) if part in accepted]
+            return _log_ratio(_models(rows + [tuple(row.values()) for row in found], smoothing), gram)
+
+        def ratios(grams: pa.Array, found: pa.Array) -> pa.Array:
+            return pa.array(map(ratio, grams.to_pylist(), found.to_pylist()), pa.float64())
+
+        wanted = F.explode(batches.text_udf(missing, "array<string>")("gram"))
+        joined = rare.select("gram").distinct().withColumn("substring", wanted).join(self.counts, "substring", "left")
+        found = joined.fillna(0).groupBy("gram").agg(F.collect_list(F.struct(*self.counts.columns)).alias("found"))
+        rated = found.select("gram", batches.text_udf(ratios, "double")("gram", "found").alias("ratio"))
+        return materialize(rated, "url-ratios")
 
     def probability(self, score: Column) -> Column:
         """Return the probability that a URL with this score is acceptable."""
@@ -122,20 +169,20 @@ def fit_url_model(
 ) -> UrlModel:
     """Learn from all ``url`` values whose ``accepted`` is not null.
 
-    Contexts have up to ``order - 1`` characters. A substring enters a model if it ends at ``min_share``
-    of its examples' positions, so a model has at most ``order / min_share`` of them for any corpus. The
-    share ``held_out`` of the different URLs serves for calibration instead. With no examples there, every
-    probability is 0.5.
+    Contexts have up to ``order - 1`` characters, and every substring counts, however rare. One that ends
+    at ``min_share`` of a class's positions is also broadcast, so at most ``order / min_share`` per class
+    are; scores do not depend on that. The share ``held_out`` of the different URLs serves for calibration
+    instead. With no examples there, every probability is 0.5.
     """
     url = _modelled(F.col("url"))
     held = F.pmod(F.xxhash64(url), F.lit(1000)) < 1000 * held_out
     labelled = examples.where(F.col("accepted").isNotNull()).select("url", "accepted", held.alias("held"))
-    counts = _frequent_substrings(labelled.where("not held").select(url.alias("url"), "accepted"), order, min_share)
-    models = tuple(MarkovModel(counts[accepted], smoothing) for accepted in (True, False))
-    model = UrlModel(share(examples.sparkSession, models), order)
+    counts = _count_substrings(labelled.where("not held").select(url.alias("url"), "accepted"), order)
+    head = _models(_frequent_substrings(counts, order, min_share), smoothing)
+    model = UrlModel(counts, share(examples.sparkSession, head), order, smoothing)
 
-    score = F.least(F.greatest(model.score(F.col("url")), F.lit(-MAX_SCORE)), F.lit(MAX_SCORE))
-    binned = labelled.where("held").select((F.round(score / SCORE_STEP) * SCORE_STEP).alias("score"), "accepted")
+    score = F.least(F.greatest("score", F.lit(-MAX_SCORE)), F.lit(MAX_SCORE))
+    binned = model.score(labelled.where("held")).withColumn("score", F.round(score / SCORE_STEP) * SCORE_STEP)
     bins = collect_bounded(binned.groupBy("score", "accepted").count(), int(4 * MAX_SCORE / SCORE_STEP) + 2, "bins")
     slope, intercept = fit_logistic_curve(*np.array(sorted(bins), float).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept)
@@ -145,9 +192,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel, min_
     """Add the columns of ``match_rules``, the model's ``score`` and ``probability``, and fill in the verdict.
 
     Where no rule fits, a URL is allowed if its probability reaches ``min_probability``. A null URL is
-    scored as an empty one. No rows are shuffled.
+    scored as an empty one. Rows are shuffled once, to meet their scores.
     """
-    scored = match_rules(pages, rules).withColumn("score", model.score(F.col("url")))
+    scored = model.score(match_rules(pages, rules))
     probability = model.probability(F.col("score"))
     by_model = F.when(probability >= min_probability, "allow").otherwise("block")
     return scored.withColumns({"verdict": F.coalesce("verdict", by_model), "probability": probability})
@@ -185,7 +232,22 @@ def _grams(url: str, order: int) -> Iterator[str]:
     return (marked[max(end - order, 0) : end] for end in range(2, len(marked) + 1))
 
 
-def _frequent_substrings(examples: DataFrame, order: int, min_share: float) -> dict[bool, dict[str, int]]:
+def _substrings(gram: str) -> set[str]:
+    """Return the substrings whose counts settle a gram's probability: its endings and their contexts."""
+    return {part for start in range(len(gram)) for part in (gram[start:], gram[start:-1])}
+
+
+def _models(rows: Sequence[tuple[str, int, int]], smoothing: float) -> tuple[MarkovModel, ...]:
+    """Return the accepted and the rejected model, given substrings with their counts in both classes."""
+    return tuple(MarkovModel({row[0]: row[side] for row in rows}, smoothing) for side in (1, 2))
+
+
+def _log_ratio(models: Sequence[MarkovModel], gram: str) -> float:
+    accepted, rejected = models
+    return math.log(accepted.probability(gram) / rejected.probability(gram))
+
+
+def _count_substrings(examples: DataFrame, order: int) -> DataFrame:
     """Count substrings by class over all examples. The empty one counts the characters to be predicted."""
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,12 +264,16 @@ def _frequent_substrings(examples: DataFrame, order: int, min_share: float) -> d
     longest = examples.mapInArrow(count, "accepted boolean, gram string, n long")
     lengths = F.sequence((F.col("gram") == START).cast("int"), F.length("gram"))
     endings = longest.withColumn("length", F.explode(lengths)).withColumn("gram", F.right("gram", "length"))
-    counts = materialize(endings.groupBy("accepted", "gram").agg(F.sum("n").alias("n")), "url-grams")
-
-    totals = dict(counts.where("gram = ''").select("accepted", "n").collect())
-    total = F.when(F.col("accepted"), totals.get(True, 0)).otherwise(totals.get(False, 0))
-    frequent = counts.where(F.col("n") >= min_share * total)
-    found = {True: {}, False: {}}
-    for accepted, gram, n in collect_bounded(frequent, 2 * math.ceil(order / min_share + 2), "URL substrings"):
-        found[accepted][gram] = n
-    return found
+    counts = endings.groupBy(F.col("gram").alias("substring")).agg(
+        F.sum(F.when(F.col("accepted"), F.col("n")).otherwise(0)).alias("n_accepted"),
+        F.sum(F.when(~F.col("accepted"), F.col("n")).otherwise(0)).alias("n_rejected"),
+    )
+    return materialize(counts, "url-grams")
+
+
+def _frequent_substrings(counts: DataFrame, order: int, min_share: float) -> list[tuple[str, int, int]]:
+    """Collect the rows that reach the share in either class. With a substring, they hold all its parts."""
+    _, *totals = counts.where("substring = ''").first() or ("", 0, 0)
+    least_accepted, least_rejected = (max(min_share * total, 1) for total in totals)
+    frequent = counts.where((F.col("n_accepted") >= least_accepted) | (F.col("n_rejected") >= least_rejected))
+    return collect_bounded(frequent, 2 * math.ceil(order / min_share + 2), "URL substrings")

@@ -63,21 +63,56 @@ def test_scores_are_per_character(spark, model):
     assert long == pytest.approx(short, rel=0.05)
 
 
-def test_counts_are_complete_up_to_pruning_and_probabilities_sum_to_one(spark):
+def test_counts_are_complete_and_probabilities_sum_to_one(spark):
     rows = list(labelled_urls(3, 200))
     fitted = url_filter.fit_url_model(local_table(spark, rows, EXAMPLES), order=3, min_share=0.002, held_out=0)
     marked = [START + url.removeprefix("https://") + END for _, url, accepted in rows if accepted]
     counts = Counter(text[at : at + n] for text in marked for n in (1, 2, 3) for at in range(len(text) - n + 1))
     counts[""] = sum(len(text) - 1 for text in marked)
 
-    accepted = fitted.models.value[0]
-    assert accepted.counts == {gram: n for gram, n in counts.items() if n >= 0.002 * counts[""]}
-    assert len(accepted.counts) < len(counts)
+    stored = {row.substring: row.n_accepted for row in fitted.counts.collect() if row.n_accepted}
+    assert stored == counts
+    head = {gram: n for gram, n in fitted.head.value[0].counts.items() if n}
+    assert {gram: n for gram, n in counts.items() if n >= 0.002 * counts[""]}.items() <= head.items() < counts.items()
+    accepted = url_filter.MarkovModel(stored, fitted.smoothing)
     alphabet = [chr(code) for code in range(ALPHABET_SIZE + 1) if chr(code) != START]
     for context in ("", START, "ne", "/1", "??"):
         assert sum(accepted.probability(context + character) for character in alphabet) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("min_share", [2e-5, 0.01])
+def test_scores_are_those_of_all_counts_whatever_is_broadcast(spark, min_share):
+    rows = list(labelled_urls(4, 200))
+    counts = {True: Counter(), False: Counter()}
+    for _, url, accepted in rows:
+        text = START + url.removeprefix("https://") + END
+        counts[accepted].update(text[at : at + n] for n in range(1, 6) for at in range(len(text) - n + 1))
+        counts[accepted][""] += len(text) - 1
+
+    def likelihood(url, seen):
+        text, total = START + url.removeprefix("https://") + END, 0
+        for at in range(1, len(text)):
+            probability = 1 / ALPHABET_SIZE
+            for start in range(at, max(at - 5, -1), -1):
+                probability = (seen[text[start : at + 1]] + 4 * probability) / (seen[text[start:at]] + 4)
+            total += math.log(probability)
+        return total / (len(text) - 1)
+
+    fitted = url_filter.fit_url_model(local_table(spark, rows, EXAMPLES), min_share=min_share, held_out=0)
+    pages = local_table(spark, [*rows, *labelled_urls(5, 50), (0, "é😀.example/qqqqqqqq", None)], EXAMPLES)
+    for row in url_filter.judge_urls(pages, [], fitted).collect():
+        assert row.score == pytest.approx(likelihood(row.url, counts[True]) - likelihood(row.url, counts[False]))
+
+
+def test_a_rare_host_is_remembered_among_many_urls(spark):
+    rare = [(n, f"https://zqfx.example/{n}", False) for n in range(12)]
+    common = [(n, f"https://garden{n}.example/{n}", True) for n in range(2000)]
+    common += [(n, f"https://jackpot-winbig-cheapmeds.test/hotdeals-{n}", False) for n in range(30_000)]
+    fitted = url_filter.fit_url_model(local_table(spark, common + rare, EXAMPLES))
+    judged = url_filter.judge_urls(local_table(spark, rare, EXAMPLES), [], fitted)
+    assert [row.score < 0 for row in judged.collect()] == [True] * 12
+
+
 def test_calibration_recovers_a_known_curve():
     scores = np.linspace(-2, 2, 41)
     good = 1e6 / (1 + np.exp(-(3 * scores - 1)))
