@@ -8,11 +8,18 @@ from dataclasses import dataclass
 # From the most lenient to the strictest.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
 
-# Only sentences with one of these are looked up.
+# What becomes one space when a sentence is normalised.
+_GAP = r"[^\p{L}\p{N}]++"
+
+# Only sentences with one of these are looked up. Licence names count after the words that put a work under
+# them, since "mit", "expat" and "apache" are also ordinary words.
 LEGAL_WORDS = (
     r"(?i)licen[cs]|copyright|rights|permission|warrant|liable|redistribut|advertising"
-    r"|domain|commons|gpl|cc[\s-]?(?:by|0)"
-)
+    r"|domain|commons|gpl|cc[\s-]?(?:by|0)|cc by|endorse or promote"
+    r"|(?:provided|distributed)(?: [\p{L}\p{N}]++){0,12} as is(?!\p{L})"
+    r"|(?:under|subject to|governed by) (?:the terms of )?(?:the |an? )?"
+    r"(?:(?:mit|expat)(?!\p{L})|(?:[23] clause |simplified |new )?bsd|apache|mpl|epl|bsl)"
+).replace(" ", _GAP)
 
 # The words that put a work under a licence, unless they are denied, and those before a version number.
 _UNDER = (

@@ -1,7 +1,7 @@
 """Licences are told apart by the sequence of their sentences."""
 
 from outskirts.llm import jobs
-from outskirts.llm.license_catalog import LicenseRule
+from outskirts.llm.license_catalog import SENTENCES, LicenseRule
 from outskirts.llm.licenses import scan_licenses
 from tests.llm import corpora
 
@@ -51,6 +51,40 @@ def test_notices_and_full_texts(spark):
     assert [found[doc_id]["license_category"] for doc_id in (0, 3, 15)] == ["permissive", None, "copyleft"]
 
 
+def test_every_notice_is_found_without_the_word_license(spark):
+    names = {
+        "MIT": ["MIT", "Expat", "_MIT_"],
+        "BSD-2-Clause": ["BSD-2-Clause", "2-clause BSD", "Simplified BSD"],
+        "BSD-3-Clause": ["BSD 3-Clause", "3-clause BSD", "New BSD"],
+        "Apache-2.0": ["Apache-2.0", "Apache2", "Apache Software v2"],
+        "BSL-1.0": ["BSL-1.0"],
+        "MPL-2.0": ["MPL 2.0", "MPLv2"],
+        "EPL-2.0": ["EPL-2.0"],
+        "GPL": ["GNU GPL"],
+        "GPL-2.0-only": ["GPLv2"],
+        "GPL-3.0-only": ["GPL-3.0"],
+        "LGPL-2.1-only": ["LGPL 2.1"],
+        "LGPL-3.0-only": ["LGPLv3"],
+        "AGPL-3.0-only": ["AGPL-3.0"],
+        "CC-BY": ["CC BY", "CC_BY", "CC\n * BY", "Creative Commons Attribution"],
+        "CC0-1.0": ["CC0", "Creative Commons Zero"],
+    }
+    openings = ["Released under", "Distributed under the terms\n * of the", "Available under a", "Subject to"]
+    openings += ["GOVERNED BY THE"]
+    cases = [(f"{opening} {form}.", [name]) for name, forms in names.items() for form in forms for opening in openings]
+    found = corpora.by_id(scan_licenses(corpora.numbered(spark, [text for text, _ in cases])))
+    assert [(text, found[doc_id]["licenses"]) for doc_id, (text, _) in enumerate(cases)] == cases
+    seen = {name for row in found.values() for name in row["license_sentences"]}
+    assert seen >= {name for name in SENTENCES if name.endswith("_notice")}
+
+
+def test_a_bare_disclaimer_is_legal_and_ordinary_words_are_not(spark):
+    grant = "Permission to use, copy, modify, and/or distribute this software for any purpose is granted."
+    texts = [f'{grant} The software is provided "as is".', "Er kommt mit. An expat under mitigation. A simple reply."]
+    found = corpora.by_id(scan_licenses(corpora.numbered(spark, texts)))
+    assert (found[0]["licenses"], found[1]["license_sentences"]) == (["0BSD"], [])
+
+
 def test_a_catalogue_of_ones_own(spark):
     rules = [LicenseRule("Both", "restricted", "first second+"), LicenseRule("One", "permissive", "first")]
     documents = corpora.numbered(spark, ["Clause A. Clause B. Clause B.", "Clause B. Clause A."])
