@@ -50,6 +50,20 @@ class Syncmers:
         tokens = columns.matches(columns.whole_text(text), self.token)
         return let(F.transform(tokens, lambda token: F.xxhash64(token)), of_tokens)
 
+    def compare(self, left: Column, right: Column, left_anchors: Column, right_anchors: Column) -> Column:
+        """Return the ``likeness`` of two texts, given their anchors. If either is short, go by characters instead.
+
+        A text is short under four times the run of tokens that makes a shared anchor certain. It has so few
+        anchors that half of it could recur without any of them.
+        """
+        fine = Syncmers(k=4, s=2, token=CHARACTER)
+        n_tokens = F.least(*(F.regexp_count(columns.whole_text(text), F.lit(self.token)) for text in (left, right)))
+        least = 4 * (2 * self.k - self.s - 1)
+        # A text has no more anchors than tokens, so long texts need not be counted.
+        short = (F.least(F.size(left_anchors), F.size(right_anchors)) < least) & (n_tokens < least)
+        by_characters = let(fine.anchors(left), lambda one: let(fine.anchors(right), lambda two: likeness(one, two)))
+        return F.when(short, by_characters).otherwise(likeness(left_anchors, right_anchors))
+
     def _syncmers(self, inner: Column) -> Column:
         """Choose k-mers, given the hashes of all s-mers."""
         last = self.k - self.s
