@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Protocol
 
 import numpy as np
@@ -11,6 +12,8 @@ from outskirts.models.tiles import Tile
 CONDENSE_DRAWS = 4
 # Outside of tasks, BLAS spreads larger products over threads, which is several times slower on a busy host.
 UNTHREADED_ROWS = 64
+# A squared distance below this share of the terms that it is the difference of has lost too many digits.
+CANCELLATION = 1e-3
 
 
 class Model(Protocol):
@@ -45,6 +48,8 @@ def distances(tile: Tile, centers: np.ndarray, chosen: np.ndarray) -> np.ndarray
     gaps -= tile.values
     if len(tile.slots) < centers.shape[1]:
         return np.sqrt(squared_norms(gaps) + squared_norms(np.delete(centers, tile.slots, axis=1))[chosen])
+    if 0 < len(gaps) < gaps.shape[1]:
+        return np.sqrt(np.square(gaps).cumsum(axis=1)[:, -1])
     total = np.zeros(len(gaps))
     for squares in np.square(gaps, out=gaps).T:
         total += squares
@@ -61,7 +66,7 @@ class Centers:
         first_numbers: dict[bytes, int] = {}
         for number, center in enumerate(self.centers):
             first_numbers.setdefault(center.tobytes(), number)
-        self._different = np.fromiter(first_numbers.values(), np.intp)
+        self.different = np.fromiter(first_numbers.values(), np.intp)
 
     def parameters(self) -> dict[str, np.ndarray]:
         """Return the constructor arguments that rebuild this model."""
@@ -71,7 +76,7 @@ class Centers:
         """Return the number of each row's nearest center and the distance to it."""
         # Compact tiles hold like records, for which most centers are out of the question.
         is_compact = len(tile.slots) < self.centers.shape[1]
-        return self._nearest(tile, self._contenders(tile) if is_compact else self._different)
+        return self._nearest(tile, self._contenders(tile) if is_compact else self.different)
 
     def nearest_other(self, tile: Tile, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`assign`, but each row must not join its ``excluded`` center."""
@@ -79,13 +84,13 @@ class Centers:
 
     def _contenders(self, tile: Tile) -> np.ndarray:
         """Rule out the centers that lose to one good center everywhere in the tile's bounding box."""
-        present, norms = self.centers.take(tile.slots, axis=1)[self._different], self._norms[self._different]
+        present, norms = self.centers.take(tile.slots, axis=1)[self.different], self._norms[self.different]
         low, high = tile.values.min(axis=0), tile.values.max(axis=0)
         leader = (norms - 2 * present @ tile.values[len(tile.values) // 2]).argmin()
         towards = present - present[leader]
         least_deficit = norms - norms[leader] - 2 * np.maximum(towards * low, towards * high).sum(axis=1)
         slack = rounding_bound(self.centers.shape[1]) * (norms + norms[leader] + low @ low + high @ high)
-        return self._different[~(least_deficit > slack)]
+        return self.different[~(least_deficit > slack)]
 
     def _nearest(
         self, tile: Tile, numbers: np.ndarray, excluded: np.ndarray | None = None
@@ -111,6 +116,66 @@ class Centers:
         return numbers[best], dist
 
 
+def assign_all(tile: Tile, models: Sequence[Model]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Return, per model, each row's cluster and its distance, which may be off in the last digits."""
+    # Models may arrive in a task with a copy of their class, so they are known by what they have.
+    if models and all(hasattr(model, "different") for model in models):
+        return Patch(tile, models[0].centers.shape[1]).assign(models)
+    return [model.assign(tile) for model in models]
+
+
+class Patch:
+    """A tile as seen from one of its own rows, which is worked out once for any number of models.
+
+    Like records differ in few slots and lie in a small box. Most centers lose everywhere in that box, and
+    one matrix product gives the distances to the rest. Rows for which rounding could matter are handed
+    to the model as whole vectors, so every row joins the cluster that it would join on its own.
+    """
+
+    def __init__(self, tile: Tile, width: int):
+        columns, middle = tile.values.T, tile.values[len(tile.values) // 2]
+        box = np.array([columns.min(axis=1), columns.max(axis=1)]) - middle
+        varying = np.flatnonzero(box.any(axis=0))
+        self.tile, self.slots, self.box = tile, tile.slots[varying], box[:, varying]
+        self.origin = np.zeros(width)
+        self.origin[tile.slots] = middle
+        # A last line of ones lets the product add the centers' squared norms.
+        self.offsets = np.ones((len(varying) + 1, columns.shape[1]))
+        for line, column in enumerate(varying):
+            np.subtract(columns[column], middle[column], out=self.offsets[line])
+        self.norms = squared_norms(self.offsets[:-1].T)
+        self.reach, self.bound = self.norms.max(), rounding_bound(width)
+
+    def assign(self, models: Sequence[Centers]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Return, per model, the number of each row's nearest center and the distance to it."""
+        numbers, factors = zip(*map(self._contenders, models), strict=True)
+        rankings = np.split(np.vstack(factors) @ self.offsets, np.cumsum([*map(len, numbers)])[:-1])
+        return [self._nearest(*each) for each in zip(models, numbers, rankings, strict=True)]
+
+    def _contenders(self, model: Centers) -> tuple[np.ndarray, np.ndarray]:
+        """Return the centers that may beat the origin's nearest, and the factors that rank them."""
+        shifted = model.centers[model.different] - self.origin
+        norms, present = squared_norms(shifted), shifted.take(self.slots, axis=1)
+        leader = norms.argmin()
+        towards = present - present[leader]
+        in_box = np.maximum(towards * self.box[0], towards * self.box[1]).sum(axis=1)
+        least_deficit = norms - norms[leader] - 2 * np.minimum(in_box, np.sqrt(self.reach * squared_norms(towards)))
+        kept = np.flatnonzero(~(least_deficit > 8 * self.bound * (norms + self.reach)))
+        return model.different[kept], np.column_stack([-2 * present[kept], norms[kept]])
+
+    def _nearest(self, model: Centers, numbers: np.ndarray, ranking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lowest = ranking.min(axis=0)
+        squares = lowest + self.norms
+        close = ranking <= lowest + 8 * self.bound * (squares + self.norms)
+        hit = np.flatnonzero(close.any(axis=1))
+        close = close[hit].astype(float)
+        cluster, dist = (numbers[hit].astype(float) @ close).astype(np.intp), np.sqrt(np.abs(squares))
+        unsure = np.flatnonzero((close.sum(axis=0) != 1) | (squares < CANCELLATION * self.norms))
+        if len(unsure):
+            cluster[unsure], dist[unsure] = model.assign(self.tile.take(unsure).whole(len(self.origin)))
+        return cluster, dist
+
+
 class ClusterTotals:
     """Per cluster: its records' count, summed distance, summed squared distance and vector sum.
 
@@ -131,12 +196,17 @@ class ClusterTotals:
 
     def add(self, tile: Tile, model: Model) -> ClusterTotals:
         """Add a tile's rows to the clusters that ``model`` assigns them to."""
-        cluster, dist = model.assign(tile)
-        hit = np.flatnonzero(np.bincount(cluster))
-        membership = np.zeros((len(hit), len(cluster)))
-        membership[np.searchsorted(hit, cluster), np.arange(len(cluster))] = tile.weights
-        self.matrix[hit, : self.N_SCALARS] += membership @ np.transpose([np.ones_like(dist), dist, dist * dist])
-        self.sums[hit[:, None], tile.slots] += membership @ tile.values
+        return self.add_assigned(tile, [model.assign(tile)])
+
+    def add_assigned(self, tile: Tile, assignments: Sequence[tuple[np.ndarray, np.ndarray]]) -> ClusterTotals:
+        """Add a tile's rows once for each assignment of clusters and distances. No two may share a cluster."""
+        hits = [np.flatnonzero(np.bincount(cluster)) for cluster, _ in assignments]
+        ends = np.cumsum([*map(len, hits)])
+        membership = np.empty((ends[-1], len(tile.weights)))
+        for (cluster, dist), hit, own in zip(assignments, hits, np.split(membership, ends[:-1]), strict=True):
+            np.multiply(cluster == hit[:, None], tile.weights, out=own)
+            self.matrix[hit, : self.N_SCALARS] += np.array([own.sum(axis=1), own @ dist, own @ (dist * dist)]).T
+        self.sums[np.concatenate(hits)[:, None], tile.slots] += membership @ tile.values
         return self
 
     def means(self, centers: np.ndarray) -> np.ndarray:

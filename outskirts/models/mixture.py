@@ -7,7 +7,8 @@ hundred such products that matter out of thousands, and only those are ever form
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,6 +19,8 @@ PRODUCT_ROWS = 256
 DIRECT_INVERSE_WIDTH = 32
 # A component this far behind the best, in log density, adds nothing that a double can hold.
 NEGLIGIBLE = -50.0
+# Components whose cap is this far behind the highest are evaluated only if the others fit a row badly.
+UNLIKELY = -150.0
 
 
 def slot_products(tile: Tile, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -79,7 +82,9 @@ class Mixture:
         self.covariances = np.asarray(covariances, dtype=float)
         self.origins = np.asarray(origins, dtype=np.intp)
         self._coefficients: np.ndarray | None = None
+        self._peaks: np.ndarray | None = None
         self._whiten: np.ndarray | None = None
+        self._stack: MixtureStack | None = None
 
     @classmethod
     def around(cls, centers: np.ndarray) -> Mixture:
@@ -116,10 +121,16 @@ class Mixture:
             precisions = whiten.swapaxes(1, 2) @ whiten
             quadratic = precisions[:, high, low] * np.where(high == low, -0.5, -1.0)
             linear = np.einsum("kij,kj->ki", precisions, self.centers)
-            constant = self._log_peaks(whiten) - np.einsum("ki,ki->k", linear, self.centers) / 2
+            self._peaks = self._log_peaks(whiten)
+            constant = self._peaks - np.einsum("ki,ki->k", linear, self.centers) / 2
             self._coefficients = np.ascontiguousarray(np.vstack([quadratic.T, linear.T, constant]))
         return self._coefficients
 
+    def peaks(self) -> np.ndarray:
+        """Return the highest weighted log density that each component has anywhere."""
+        self.coefficients()
+        return self._peaks
+
     def _log_peaks(self, whiten: np.ndarray) -> np.ndarray:
         """Return each component's weighted log density at its own mean."""
         return np.log(self.weights) + np.log(np.diagonal(whiten, axis1=1, axis2=2) / np.sqrt(2 * np.pi)).sum(axis=1)
@@ -130,7 +141,9 @@ class Mixture:
 
     def assign(self, tile: Tile) -> tuple[np.ndarray, np.ndarray]:
         """Return each row's most probable component and the distance to its mean."""
-        component = self._log_densities(tile.compact()).argmax(axis=0)
+        self._stack = self._stack or MixtureStack([self])
+        runs = self._stack.log_densities(tile.compact())
+        component = np.concatenate([numbers[densities.argmax(axis=0)] for *_, [(numbers, densities)] in runs])
         return component, distances(tile, self.centers, component)
 
     def density(self, tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,3 +163,63 @@ class Mixture:
             exact[number, matters[number]] = peak - squared_norms(whitened) / 2
         log_density = np.logaddexp.reduce(exact, axis=0)
         return exact.argmax(axis=0), np.exp(exact.max(axis=0) - log_density), log_density
+
+
+class MixtureStack:
+    """The components of several mixtures side by side, numbered through, to be evaluated together.
+
+    A row is at least as many deviations from a component as it is in any one slot. That caps the
+    component's density over a run of like rows, and most then prove negligible without being evaluated.
+    """
+
+    def __init__(self, mixtures: Sequence[Mixture]):
+        self.sizes = [len(mixture.centers) for mixture in mixtures]
+        self.firsts = np.cumsum([0, *self.sizes[:-1]])
+        self.coefficients = np.hstack([mixture.coefficients() for mixture in mixtures])
+        self.peaks = np.concatenate([mixture.peaks() for mixture in mixtures])
+        self.means = np.vstack([mixture.centers for mixture in mixtures]).T.copy()
+        variances = np.vstack([np.diagonal(mixture.covariances, axis1=1, axis2=2) for mixture in mixtures])
+        self.steepness = 0.5 / variances.T.copy()
+        self.drops_at_zero = self.means**2 * self.steepness
+
+    def log_densities(
+        self, tile: Tile
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
+        """Yield the runs of :func:`slot_products` and, per mixture, the components that may matter to a
+        run with their weighted log densities, components by rows.
+        """
+        means, steepness = self.means[tile.slots], self.steepness[tile.slots]
+        drops_elsewhere = np.delete(self.drops_at_zero, tile.slots, axis=0).max(axis=0, initial=0)
+        for rows, pairs, products in slot_products(tile, len(self.means)):
+            low, high = tile.values[rows].min(axis=0), tile.values[rows].max(axis=0)
+            gaps = means - means.clip(low[:, None], high[:, None])
+            caps = self.peaks - np.maximum((gaps * gaps * steepness).max(axis=0, initial=0), drops_elsewhere)
+            likely = ~(caps < np.repeat(np.maximum.reduceat(caps, self.firsts), self.sizes) + UNLIKELY)
+            found = self._evaluate(likely, pairs, products)
+            floors = np.repeat([densities.max(axis=0).min() for _, densities in found], self.sizes)
+            missed = ~likely & ~(caps < floors + NEGLIGIBLE)
+            if missed.any():
+                both = zip(found, self._evaluate(missed, pairs, products), strict=True)
+                found = [_in_order(*parts) for parts in both]
+            yield rows, pairs, products, found
+
+    def cells(self, pairs: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Return where some pairs and components meet in a flattened matrix of all pairs by all components."""
+        return (pairs * len(self.peaks))[:, None] + numbers
+
+    def _evaluate(
+        self, wanted: np.ndarray, pairs: np.ndarray, products: np.ndarray
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        numbers = np.flatnonzero(wanted)
+        densities = self.coefficients.take(self.cells(pairs, numbers)).T @ products
+        cuts = [*numbers.searchsorted(self.firsts).tolist(), len(numbers)]
+        return [(numbers[start:end], densities[start:end]) for start, end in pairwise(cuts)]
+
+
+def _in_order(some: tuple[np.ndarray, ...], more: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Merge two sets of components with their densities, by number."""
+    if not len(more[0]):
+        return some
+    numbers, densities = map(np.concatenate, zip(some, more, strict=True))
+    order = numbers.argsort()
+    return numbers[order], densities[order]

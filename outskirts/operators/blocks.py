@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from outskirts.functions.vectors import literal_array
-from outskirts.models.centers import ClusterTotals, Model
+from outskirts.models.centers import ClusterTotals, Model, assign_all
 from outskirts.models.tiles import TILE_SCHEMA, Layout, Tile, chunks, row_keys, scramble, to_lists, to_matrix
 from outskirts.operators.encoding import VectorSpace, usable_rows
 from outskirts.operators.ranking import top_per_group
@@ -42,7 +42,7 @@ class VectorBlocks:
     @classmethod
     @contextmanager
     def cached(cls, rows: DataFrame, space: VectorSpace) -> Iterator[VectorBlocks]:
-        """Keep the tiles for the length of a block, spread over all cores if the input is small.
+        """Keep the tiles for the length of a block, spread evenly over all cores.
 
         Records cross from the JVM value by value only once; every pass then moves whole tiles as bytes.
         Equal records within a task are stored once, with a weight, so a flood of copies costs next to
@@ -93,14 +93,14 @@ class VectorBlocks:
 
     def cluster_totals(self, models: Sequence[Model]) -> list[ClusterTotals]:
         """Assign every record under each model and total up the clusters, all in one pass."""
-        ends = np.cumsum([len(model.centers) for model in models])
+        *firsts, end = np.cumsum([0, *(len(model.centers) for model in models)])
 
         def add(matrix: np.ndarray, tile: Tile, shared_models: Sequence[Model]) -> None:
-            for part, model in zip(np.split(matrix, ends[:-1]), shared_models, strict=True):
-                ClusterTotals(part).add(tile, model)
+            by_model = zip(firsts, assign_all(tile, shared_models), strict=True)
+            ClusterTotals(matrix).add_assigned(tile, [(first + cluster, dist) for first, (cluster, dist) in by_model])
 
-        total = self.total(add, list(models), (ends[-1], ClusterTotals.N_SCALARS + self.width))
-        return [ClusterTotals(part) for part in np.split(total, ends[:-1])]
+        total = self.total(add, list(models), (end, ClusterTotals.N_SCALARS + self.width))
+        return [ClusterTotals(part) for part in np.split(total, firsts[1:])]
 
     def draw(self, size: int, seeds: Sequence[int], away_from: Model | None = None) -> list[np.ndarray]:
         """Draw up to ``size`` different vectors at random, once for each seed.
@@ -109,7 +109,7 @@ class VectorBlocks:
         from that model.
         """
         if away_from:
-            return self.draw_at(lambda tile: away_from.assign(tile)[1] ** 2, size, seeds)
+            return self.draw_at(lambda tile: assign_all(tile, [away_from])[0][1] ** 2, size, seeds)
         winners = self._draw_digests(size, seeds)
         vector_of = self._vectors_with([winner.digest for winner in winners])
         drawn = ([vector_of[winner.digest] for winner in winners if winner.seed == seed] for seed in seeds)

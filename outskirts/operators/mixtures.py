@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from outskirts.models.mixture import Mixture, posteriors, slot_products
+from outskirts.models.mixture import Mixture, MixtureStack, posteriors
 from outskirts.models.tiles import Tile
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.kmeans import Summary
@@ -72,20 +72,19 @@ def _covariance_bytes(n_components: int, width: int) -> int:
 
 def _expect(blocks: VectorBlocks, mixtures: Sequence[Mixture]) -> list[tuple[np.ndarray, float]]:
     """Return, per mixture, its components' posterior-weighted moments and the log-likelihood."""
-    width = blocks.width
-    bounds = np.cumsum([len(mixture.centers) for mixture in mixtures])[:-1]
 
-    def add(matrix: np.ndarray, tile: Tile, coefficients: np.ndarray) -> None:
+    def add(matrix: np.ndarray, tile: Tile, stack: MixtureStack) -> None:
         # The matrix has a column per component, a line per pair of slots and one for the log-likelihoods.
-        for rows, pairs, products in slot_products(tile, width):
+        for rows, pairs, products, by_mixture in stack.log_densities(tile):
             columns, weighted = [], []
-            for first, own in zip([0, *bounds], np.split(coefficients[pairs].T @ products, bounds), strict=True):
+            for first, (numbers, own) in zip(stack.firsts, by_mixture, strict=True):
                 active, shares, log_densities = posteriors(own)
                 matrix[-1, first] += log_densities @ tile.weights[rows]
-                columns.append(first + active)
+                columns.append(numbers[active])
                 weighted.append(shares * tile.weights[rows])
-            matrix[np.ix_(pairs, np.concatenate(columns))] += products @ np.vstack(weighted).T
+            matrix.ravel()[stack.cells(pairs, np.concatenate(columns))] += products @ np.vstack(weighted).T
 
-    stacked = np.hstack(concurrently(blocks.spark, *(mixture.coefficients for mixture in mixtures)))
-    total = blocks.total(add, stacked, (len(stacked) + 1, stacked.shape[1]))
-    return [(part[:-1].T, part[-1, 0]) for part in np.split(total, bounds, axis=1)]
+    concurrently(blocks.spark, *(mixture.coefficients for mixture in mixtures))
+    stacked = MixtureStack(mixtures)
+    total = blocks.total(add, stacked, (len(stacked.coefficients) + 1, len(stacked.peaks)))
+    return [(part[:-1].T, part[-1, 0]) for part in np.split(total, stacked.firsts[1:], axis=1)]
