@@ -11,8 +11,10 @@ import pyarrow as pa
 TILE_ROWS = 1024
 TILE_CELLS = 1 << 20
 CHUNK_BYTES = 32 << 20
+# A column with at most this many different values is stored as one byte per row.
+MAX_LEVELS = 256
 
-TILE_SCHEMA = "slots binary, values binary, weights binary"
+TILE_SCHEMA = "n_rows long, slots binary, sizes binary, levels binary, codes binary"
 
 
 class Tile(NamedTuple):
@@ -32,13 +34,33 @@ class Tile(NamedTuple):
 
     @classmethod
     def from_row(cls, batch: pa.RecordBatch, row: int) -> Tile:
-        """View a row that :meth:`to_row` made as a tile again."""
-        slots, values, weights = (np.frombuffer(batch[name][row].as_buffer()) for name in cls._fields)
-        return cls(slots.view(np.int64), values.reshape(len(weights), len(slots)), weights)
+        """Turn a row that :meth:`to_row` made into a tile again."""
+        slots, sizes, levels, codes = (batch[name][row].as_buffer() for name in ("slots", "sizes", "levels", "codes"))
+        sizes, levels, n_rows = np.frombuffer(sizes, np.int64), np.frombuffer(levels), batch["n_rows"][row].as_py()
+        columns, coded = np.empty((len(sizes), n_rows)), iter(np.frombuffer(codes, np.uint8).reshape(-1, n_rows or 1))
+        for column, size, end in zip(columns, sizes.tolist(), sizes.cumsum().tolist(), strict=True):
+            if size in (1, n_rows):
+                column[:] = levels[end - size : end]
+            else:
+                levels[end - size : end].take(next(coded), out=column, mode="clip")
+        return cls(np.frombuffer(slots, np.int64), columns[:-1].T, columns[-1])
 
     def to_row(self) -> pa.RecordBatch:
-        """Return the tile as one row of ``TILE_SCHEMA``."""
-        return pa.record_batch([[part.tobytes()] for part in self], self._fields)
+        """Return the tile as one row of ``TILE_SCHEMA``, without losing a bit.
+
+        Flags, counts and rates take few different values, so most columns shrink to these and a code per row.
+        """
+        levels, codes = [], []
+        for column in (*np.ascontiguousarray(self.values.T), self.weights):
+            encoded = pa.array(column.view(np.int64)).dictionary_encode()
+            n_levels = len(encoded.dictionary)
+            is_coded = n_levels <= min(MAX_LEVELS, len(column) - 1)
+            levels.append(encoded.dictionary.to_numpy().view(float) if is_coded else column)
+            if is_coded and n_levels > 1:
+                codes.append(encoded.indices.to_numpy().astype(np.uint8).tobytes())
+        arrays = {"slots": self.slots, "sizes": np.array([*map(len, levels)]), "levels": np.concatenate(levels)}
+        stored = {name: [array.tobytes()] for name, array in arrays.items()}
+        return pa.record_batch({"n_rows": [len(self.weights)], **stored, "codes": [b"".join(codes)]})
 
     def take(self, rows: np.ndarray | slice) -> Tile:
         """Return the tile of the chosen rows."""

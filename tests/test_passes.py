@@ -24,6 +24,17 @@ def test_far_components_are_evaluated_only_for_rows_that_need_them():
             assert_array_equal(mixture.assign(Tile.of(vectors))[0], component)
 
 
+@pytest.mark.parametrize("n_rows", [1, 2, 256, 257, 2000])
+def test_stored_tiles_are_small_and_lose_no_bit(n_rows):
+    rng = np.random.default_rng(n_rows)
+    rates, zeros = rng.integers(0, 11, (n_rows, 30)) / 10, rng.choice([0.0, -0.0], n_rows)
+    values = np.column_stack([rates, zeros, np.full(n_rows, 7.0), np.arange(n_rows) % 256, rng.normal(size=n_rows)])
+    tile = Tile.of(values, rng.integers(1, 4, n_rows).astype(float))
+    for restored, original in zip(Tile.from_row(tile.to_row(), 0), tile, strict=True):
+        assert restored.tobytes() == original.tobytes()
+    assert tile.to_row().nbytes < 2000 + values.nbytes / 4
+
+
 @pytest.mark.parametrize("offset", [0.0, 2.0**31, -1e12])
 @pytest.mark.parametrize("stretch", [1.0, 1e8])
 def test_models_ranked_together_break_ties_and_measure_as_each_does_alone(offset, stretch):
