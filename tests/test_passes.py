@@ -7,6 +7,9 @@ from numpy.testing import assert_allclose, assert_array_equal
 from outskirts.models.centers import Centers, assign_all
 from outskirts.models.mixture import Mixture, MixtureStack, posteriors
 from outskirts.models.tiles import Tile
+from outskirts.operators.blocks import VectorBlocks
+from outskirts.operators.kmeans import Stopping
+from outskirts.plans.evaluation import holdout_attack_families
 
 
 def test_far_components_are_evaluated_only_for_rows_that_need_them():
@@ -35,6 +38,19 @@ def test_stored_tiles_are_small_and_lose_no_bit(n_rows):
     assert tile.to_row().nbytes < 2000 + values.nbytes / 4
 
 
+def test_all_held_out_families_share_their_passes(spark, awkward_dir, monkeypatch):
+    passes, run_pass = [], VectorBlocks.map
+
+    def noted(vectors, *arguments):
+        passes.append(vectors._source)
+        return run_pass(vectors, *arguments)
+
+    monkeypatch.setattr(VectorBlocks, "map", noted)
+    n_families = holdout_attack_families(spark, awkward_dir).count()
+    assert n_families > 1 and len({*map(id, passes)}) == 1
+    assert len(passes) <= Stopping().max_iterations + n_families
+
+
 @pytest.mark.parametrize("offset", [0.0, 2.0**31, -1e12])
 @pytest.mark.parametrize("stretch", [1.0, 1e8])
 def test_models_ranked_together_break_ties_and_measure_as_each_does_alone(offset, stretch):
