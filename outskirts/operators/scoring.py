@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outskirts.models.centers import assign_all, distances
 from outskirts.models.tiles import Tile
 from outskirts.operators.assignment import Clustering
 from outskirts.operators.blocks import VectorBlocks
@@ -16,6 +17,8 @@ from outskirts.runtime import snapshot
 
 CLUSTER = ["k", "cluster_no"]
 _FIGURES = ["n_rows", "sum_dist", "sum_sq_dist", "threshold"]
+# Rows within this share of their cluster's largest distance are measured again, to the last bit.
+_NEARLY_FARTHEST = 1e-8
 
 
 def cluster_statistics(clustering: Clustering, records: DataFrame | VectorBlocks) -> DataFrame:
@@ -30,12 +33,15 @@ def cluster_statistics(clustering: Clustering, records: DataFrame | VectorBlocks
     def task(tiles: Iterator[Tile]) -> Iterator[pa.RecordBatch]:
         figures = {k: np.zeros((4, k)) for k in shared.value}
         for tile in tiles:
-            # With all slots present, distances are added up exactly as they are for a record being judged.
-            whole = tile.whole(width)
-            for k, model in shared.value.items():
-                cluster, dist = model.assign(whole)
+            assignments = assign_all(tile, list(shared.value.values()))
+            for (k, model), (cluster, dist) in zip(shared.value.items(), assignments, strict=True):
                 figures[k][:3] += [np.bincount(cluster, tile.weights * dist**power, k) for power in range(3)]
-                np.maximum.at(figures[k][3], cluster, dist)
+                farthest = figures[k][3].copy()
+                np.maximum.at(farthest, cluster, dist)
+                if len(far := np.flatnonzero(~(dist <= farthest[cluster] * (1 - _NEARLY_FARTHEST)) | np.isinf(dist))):
+                    # With all slots present, distances are added up exactly as they are for a record being judged.
+                    exact = distances(tile.take(far).whole(width), model.centers, cluster[far])
+                    np.maximum.at(figures[k][3], cluster[far], exact)
         for k, columns in figures.items():
             keys = np.full(k, k, np.int32), np.arange(k, dtype=np.int32)
             yield pa.record_batch([*keys, *columns], [*CLUSTER, *_FIGURES])

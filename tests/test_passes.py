@@ -7,8 +7,11 @@ from numpy.testing import assert_allclose, assert_array_equal
 from outskirts.models.centers import Centers, assign_all
 from outskirts.models.mixture import Mixture, MixtureStack, posteriors
 from outskirts.models.tiles import Tile
+from outskirts.operators.assignment import Clustering
 from outskirts.operators.blocks import VectorBlocks
+from outskirts.operators.encoding import FeatureSpace
 from outskirts.operators.kmeans import Stopping
+from outskirts.operators.scoring import cluster_statistics
 from outskirts.plans.evaluation import holdout_attack_families
 
 
@@ -51,6 +54,21 @@ def test_all_held_out_families_share_their_passes(spark, awkward_dir, monkeypatc
     assert len(passes) <= Stopping().max_iterations + n_families
 
 
+def test_thresholds_are_exact_though_few_rows_are_measured_whole(spark):
+    class Sparing(Centers):
+        def assign(self, tile):
+            if len(tile.values) > 200:
+                raise RuntimeError("a whole tile was measured slot by slot")
+            return super().assign(tile)
+
+    rows = spark.range(0, 6000, 1, 2).selectExpr("sin(id) * 9 AS x", "cos(id * 3) AS y")
+    plane, centers = FeatureSpace(["x", "y"]), [[-5.0, 0.1], [0.3, 0.0], [6.0, -0.2]]
+    found = cluster_statistics(Clustering(plane, {3: Sparing(centers)}), rows).toPandas().sort_values("cluster_no")
+    expected = Clustering(plane, {3: Centers(centers)}).assign(rows).toPandas().groupby("cluster_no").dist
+    assert_array_equal(found[["n_rows", "threshold"]], expected.agg(["size", "max"]))
+    assert_allclose(found.mean_dist, expected.mean(), rtol=1e-12)
+
+
 @pytest.mark.parametrize("offset", [0.0, 2.0**31, -1e12])
 @pytest.mark.parametrize("stretch", [1.0, 1e8])
 def test_models_ranked_together_break_ties_and_measure_as_each_does_alone(offset, stretch):
