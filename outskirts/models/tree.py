@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from outskirts.models.centers import Centers, distances, rounding_bound, squared_norms
 from outskirts.models.tiles import Tile
 
+# Picking rows out of a tile pays only if they are fewer than one in this many.
+FEW_ROWS = 16
+
 
 class CenterTree:
     """Sends a vector down to the nearer child at each split; on a tie, to the first child.
@@ -22,6 +25,8 @@ class CenterTree:
         self.parents = np.asarray(parents, dtype=np.intp)
         self.leaves = np.setdiff1d(np.arange(len(self.nodes)), self.parents)
         self.centers = self.nodes[self.leaves]
+        self._norms = squared_norms(self.nodes)
+        self._first_child = {parent: first for parent, first, _ in self.splits()}
 
     def parameters(self) -> dict[str, np.ndarray]:
         """Return the constructor arguments that rebuild this model."""
@@ -65,30 +70,45 @@ class CenterTree:
 
     def members(self, tile: Tile) -> list[np.ndarray]:
         """Return, for every node, the rows of the tile that reach it."""
-        norms, row_norms = squared_norms(self.nodes), squared_norms(tile.values)
-        present = self.nodes[:, tile.slots]
-        margins = 2 * (present[2::2] - present[1::2]) @ tile.values.T
-        margins += (norms[1::2] - norms[2::2])[:, None]
-        bound = rounding_bound(self.nodes.shape[1])
-
-        members = [np.arange(len(tile.values))]
-        for margin, (parent, first, second) in zip(margins, self.splits(), strict=True):
-            rows = members[parent]
-            if not len(rows):
-                members += [rows, rows]
-                continue
-            lead = margin[rows]
-            to_second = lead > 0
-            unsure = np.abs(lead) <= bound * (row_norms[rows] + norms[first] + norms[second])
-            if unsure.any():
-                to_second[unsure], _ = Centers(self.nodes[[first, second]]).assign(tile.take(rows[unsure]))
-            members += [rows[~to_second], rows[to_second]]
-        return members
+        reached, nobody = dict(self._descend(tile)), np.empty(0, np.intp)
+        return [reached.get(node, nobody) for node in range(max(len(self.nodes), 1))]
 
     def assign(self, tile: Tile) -> tuple[np.ndarray, np.ndarray]:
         """Return the number of each row's leaf and the distance to its center."""
-        members = self.members(tile)
         cluster = np.empty(len(tile.values), dtype=np.intp)
-        for number, leaf in enumerate(self.leaves):
-            cluster[members[leaf]] = number
+        for node, rows in self._descend(tile):
+            if node not in self._first_child:
+                cluster[rows] = self.leaves.searchsorted(node)
         return cluster, distances(tile, self.centers, cluster)
+
+    def _descend(self, tile: Tile) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield the nodes that any row reaches, with those rows. Like records leave most splits untouched."""
+        width, row_norms = self.nodes.shape[1], squared_norms(tile.values)
+        bound, longest = rounding_bound(width), row_norms.max(initial=0)
+        normals = 2 * (self.nodes[2::2, tile.slots] - self.nodes[1::2, tile.slots])
+        offsets, sizes = self._norms[1::2] - self._norms[2::2], self._norms[1::2] + self._norms[2::2]
+        pending = [(0, np.arange(len(tile.values)))] if len(tile.values) else []
+        if pending:
+            # Where the whole bounding box lies on one side of a split, no row has to be looked at.
+            corners = normals * tile.values.min(axis=0), normals * tile.values.max(axis=0)
+            all_first = np.maximum(*corners).sum(axis=1) + offsets < -width * bound * (longest + sizes)
+            all_second = np.minimum(*corners).sum(axis=1) + offsets > width * bound * (longest + sizes)
+        while pending:
+            node, rows = pending.pop()
+            yield node, rows
+            if (first := self._first_child.get(node)) is None:
+                continue
+            split = first // 2
+            if all_first[split] or all_second[split]:
+                pending.append((first + int(all_second[split]), rows))
+                continue
+            is_few = len(rows) * FEW_ROWS < len(row_norms)
+            lead = tile.values[rows] @ normals[split] if is_few else (tile.values @ normals[split])[rows]
+            lead += offsets[split]
+            to_second = lead > 0
+            unsure = np.abs(lead) <= bound * (row_norms[rows] + sizes[split])
+            if unsure.any():
+                children = Centers(self.nodes[first : first + 2])
+                to_second[unsure], _ = children.assign(tile.take(rows[unsure]).whole(width))
+            sides = (first, rows[~to_second]), (first + 1, rows[to_second])
+            pending += [side for side in sides if len(side[1])]

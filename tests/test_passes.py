@@ -7,12 +7,14 @@ from numpy.testing import assert_allclose, assert_array_equal
 from outskirts.models.centers import Centers, assign_all
 from outskirts.models.mixture import Mixture, MixtureStack, posteriors
 from outskirts.models.tiles import Tile
+from outskirts.models.tree import CenterTree
 from outskirts.operators.assignment import Clustering
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.encoding import FeatureSpace
 from outskirts.operators.kmeans import Stopping
 from outskirts.operators.scoring import cluster_statistics
 from outskirts.plans.evaluation import holdout_attack_families
+from tests import brute_force as brute
 
 
 def test_far_components_are_evaluated_only_for_rows_that_need_them():
@@ -69,6 +71,14 @@ def test_thresholds_are_exact_though_few_rows_are_measured_whole(spark):
     assert_allclose(found.mean_dist, expected.mean(), rtol=1e-12)
 
 
+def test_descent_visits_only_the_nodes_that_rows_reach():
+    levels = [(np.arange(2**depth) + 0.5) * 2 ** (8 - depth) for depth in range(9)]
+    tree = CenterTree(np.concatenate(levels)[:, None], range(255))
+    tile = Tile.of(np.array([[10.2], [11.0], [11.7]]))
+    assert len(dict(tree._descend(tile))) == 10
+    assert_array_equal(tree.assign(tile), brute.nearest(tile.values, tree.centers))
+
+
 @pytest.mark.parametrize("offset", [0.0, 2.0**31, -1e12])
 @pytest.mark.parametrize("stretch", [1.0, 1e8])
 def test_models_ranked_together_break_ties_and_measure_as_each_does_alone(offset, stretch):
