@@ -9,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 
 TILE_ROWS = 1024
+TIGHT_TILE_ROWS = 2048
 TILE_CELLS = 1 << 20
 CHUNK_BYTES = 32 << 20
 # A column with at most this many different values is stored as one byte per row.
 MAX_LEVELS = 256
+# Vectors with a slot beyond this are tiled by their size, so that they do not stretch the boxes of all tiles.
+LARGE_VALUE = 1024.0
 
 TILE_SCHEMA = "n_rows long, slots binary, sizes binary, levels binary, codes binary"
 
@@ -128,6 +131,40 @@ class Layout(NamedTuple):
         _, firsts, copies = np.unique(row_keys(sort_bytes), return_index=True, return_counts=True)
         return map(Tile.compact, self.tiles(packed[firsts], copies.astype(float)))
 
+    def tight_tiles(self, packed: np.ndarray) -> Iterator[Tile]:
+        """Like :meth:`folded_tiles`, for a cache that many passes read: larger tiles, with outliers kept apart."""
+        step = max(1, min(TIGHT_TILE_ROWS, TILE_CELLS // max(len(self.divisors), 1)))
+        kinds = np.hstack([self._magnitudes(packed), packed[:, : len(self.first_slots)]]).astype(">u4")
+        sort_bytes = (part.view(np.uint8) for part in (kinds, np.packbits(packed != 0, axis=1), packed))
+        order, is_first = np.argsort(row_keys(np.hstack([*sort_bytes])), kind="stable"), np.ones(len(packed), bool)
+        for start in range(1, len(order), step):
+            bits = packed[order[start - 1 : start + step]].view(np.int64)
+            is_first[start : start + step] = (bits[1:] != bits[:-1]).any(axis=1)
+        firsts, copies = order[is_first], np.diff(np.flatnonzero(is_first), append=len(order)).astype(float)
+        for start in range(0, len(firsts), step):
+            yield self._compact_tile(packed[firsts[start : start + step]], copies[start : start + step])
+
+    def _magnitudes(self, packed: np.ndarray) -> np.ndarray:
+        """Return the rough size and the slot of each record's largest number, or zeros if that is not large."""
+        numbers, magnitudes = packed[:, len(self.first_slots) :], np.zeros((len(packed), 2))
+        for start in range(0, len(packed) if numbers.size else 0, TILE_ROWS):
+            sizes = np.abs(numbers[start : start + TILE_ROWS]) / (LARGE_VALUE * self.divisors[: numbers.shape[1]])
+            large = np.flatnonzero((sizes >= 1).any(axis=1))
+            magnitudes[start + large, 0] = (np.frexp(sizes[large].max(axis=1))[1] + 1) // 2
+            magnitudes[start + large, 1] = sizes[large].argmax(axis=1)
+        return magnitudes
+
+    def _compact_tile(self, packed: np.ndarray, weights: np.ndarray) -> Tile:
+        """Unfold packed records into just the slots that they use."""
+        n_categories, columns = len(self.first_slots), np.ascontiguousarray(packed.T)
+        slots, values = [np.arange(len(columns) - n_categories)], [columns[n_categories:]]
+        for first_slot, positions in zip(self.first_slots, columns, strict=False):
+            present = np.unique(positions[positions > 0])
+            slots.append(first_slot + present.astype(np.intp) - 1)
+            values.append(positions == present[:, None])
+        slots = np.concatenate(slots)
+        return Tile(slots, (np.vstack(values) / self.divisors[slots, None]).T, weights).compact()
+
 
 class View(NamedTuple):
     """A second space over some of the same records, so that it needs no tiles of its own.
@@ -155,13 +192,13 @@ class View(NamedTuple):
             yield seen.take(~marks) if marks.any() else seen
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Table]:
     """Gather a task's batches into tables that are worth sorting or indexing, yet of bounded size."""
     pending, size = [], 0
     for batch in filter(len, batches):
         pending.append(batch)
         size += batch.nbytes
-        if size >= CHUNK_BYTES:
+        if size >= n_bytes:
             yield pa.Table.from_batches(pending)
             pending, size = [], 0
     if pending:

@@ -26,6 +26,8 @@ DIRECT_RESULT_BYTES = 320 << 20
 TASKS_PER_CORE = 3
 # The results of at most this many tasks are merged in one step.
 FAN_IN = 256
+# A task sorts this many bytes of records at a time. The more it sorts, the more alike are those in a tile.
+SORTED_BYTES = 64 << 20
 
 
 class VectorBlocks:
@@ -230,7 +232,8 @@ def _unfold(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]
 
 
 def _pack(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (tile.to_row() for chunk in chunks(batches) for tile in layout.folded_tiles(to_matrix(chunk["packed"])))
+    for chunk in chunks(batches, SORTED_BYTES):
+        yield from map(Tile.to_row, layout.tight_tiles(to_matrix(chunk["packed"])))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Tile]:

@@ -6,7 +6,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from outskirts.models.centers import Centers, assign_all
 from outskirts.models.mixture import Mixture, MixtureStack, posteriors
-from outskirts.models.tiles import Tile
+from outskirts.models.tiles import Layout, Tile
 from outskirts.models.tree import CenterTree
 from outskirts.operators.assignment import Clustering
 from outskirts.operators.blocks import VectorBlocks
@@ -90,3 +90,12 @@ def test_models_ranked_together_break_ties_and_measure_as_each_does_alone(offset
         expected = Centers(centers).assign(Tile.of(vectors))
         assert_array_equal(cluster, expected[0])
         assert_allclose(dist, expected[1], rtol=1e-12)
+
+
+def test_huge_values_are_kept_out_of_the_tiles_of_ordinary_records():
+    rng = np.random.default_rng(2)
+    packed = rng.uniform(1, 100, (20_000, 3))
+    packed[::100, 1] *= 1e7
+    tiles = list(Layout(np.ones(3)).tight_tiles(np.vstack([packed, packed[:500]])))
+    assert sum(tile.values.max() > 100 for tile in tiles) == 1
+    assert sum(len(tile.values) for tile in tiles) == 20_000 and sum(tile.weights.sum() for tile in tiles) == 20_500
