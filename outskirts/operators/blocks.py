@@ -24,6 +24,8 @@ from outskirts.runtime import cached, collect_bounded, share
 DIRECT_RESULT_BYTES = 320 << 20
 # Every task returns a partial result of the size of the models, so a pass has only a few tasks per core.
 TASKS_PER_CORE = 3
+# It has more wherever a task would otherwise read more than about this much of the cache.
+TASK_BYTES = 256 << 20
 # The results of at most this many tasks are merged in one step.
 FAN_IN = 256
 # A task sorts this many bytes of records at a time. The more it sorts, the more alike are those in a tile.
@@ -58,7 +60,9 @@ class VectorBlocks:
         if blocks._n_tasks <= cores:
             tiles, blocks._n_tasks = tiles.repartition(cores), cores
         with cached(tiles):
-            blocks._n_tasks = min(blocks._n_tasks, TASKS_PER_CORE * cores)
+            if blocks._n_tasks > TASKS_PER_CORE * cores:
+                [n_bytes] = tiles.agg(F.zeroifnull(F.sum(F.length("levels") + F.length("codes")))).first()
+                blocks._n_tasks = min(blocks._n_tasks, cores * max(TASKS_PER_CORE, n_bytes // (cores * TASK_BYTES) + 1))
             blocks._source, blocks._to_tiles = tiles.coalesce(blocks._n_tasks), _unpack
             yield blocks
 

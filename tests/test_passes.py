@@ -8,6 +8,7 @@ from outskirts.models.centers import Centers, assign_all
 from outskirts.models.mixture import Mixture, MixtureStack, posteriors
 from outskirts.models.tiles import Layout, Tile
 from outskirts.models.tree import CenterTree
+from outskirts.operators import blocks
 from outskirts.operators.assignment import Clustering
 from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.encoding import FeatureSpace
@@ -92,6 +93,17 @@ def test_models_ranked_together_break_ties_and_measure_as_each_does_alone(offset
         assert_allclose(dist, expected[1], rtol=1e-12)
 
 
+def test_a_growing_cache_is_read_by_more_tasks_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "TASK_BYTES", 16_000, raising=False)
+    few_tasks, n_tasks = blocks.TASKS_PER_CORE * spark.sparkContext.defaultParallelism, []
+    for split_rows in (10, 2000):
+        rows = spark.range(0, 2 * few_tasks * split_rows, 1, 2 * few_tasks).selectExpr("sqrt(id) AS x")
+        with VectorBlocks.cached(rows, FeatureSpace(["x"])) as vectors:
+            n_tasks.append(vectors.map(iter, "unused int").rdd.getNumPartitions())
+            assert vectors.cluster_totals([Centers([[0.0]])])[0].counts.tolist() == [rows.count()]
+    assert n_tasks == [few_tasks, 2 * few_tasks]
+
+
 def test_huge_values_are_kept_out_of_the_tiles_of_ordinary_records():
     rng = np.random.default_rng(2)
     packed = rng.uniform(1, 100, (20_000, 3))
