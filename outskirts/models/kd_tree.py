@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 
@@ -13,6 +13,8 @@ SPLIT_SAMPLE = 256
 FRONTIER_ROWS = 4096
 LEAF_ROWS = 256
 VISIT_ROWS = 512
+# Pairs of a query and a leaf to visit are worked off once there are this many, rather than all listed first.
+MAX_TRIPS = 1 << 17
 
 
 class KdTree:
@@ -123,11 +125,24 @@ def search(
 
     home = tree.locate(queries)
     visit(np.arange(len(queries)), home)
-    rows, leaves = map(np.concatenate, zip(*tree.reach(queries, dists[:, -1] / slack), strict=True))
-    visit(rows[leaves != home[rows]], leaves[leaves != home[rows]])
+    for rows, leaves in _gathered(tree.reach(queries, dists[:, -1] / slack)):
+        visit(rows[leaves != home[rows]], leaves[leaves != home[rows]])
     return chosen, dists
 
 
+def _gathered(trips: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Join small portions of rows and leaves into ones of about ``MAX_TRIPS``."""
+    pending, size = [], 0
+    for portion in trips:
+        pending.append(portion)
+        size += len(portion[0])
+        if size >= MAX_TRIPS:
+            yield np.hstack(pending)
+            pending, size = [], 0
+    if pending:
+        yield np.hstack(pending)
+
+
 def _closest(queries: np.ndarray, points: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the positions and exact distances of a few points per query, among them its ``n`` nearest."""
     near_queries, near_points = queries - points[0], points - points[0]

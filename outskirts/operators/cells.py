@@ -66,7 +66,8 @@ class Cells:
         def locate(features: pa.Array) -> pa.Array:
             return pa.array(shared.value.locate(to_matrix(features)))
 
-        return rows.withColumn("cell", locate("features"))
+        # Otherwise a filter on the cell gets its own copy of the function, and every task a second Python worker.
+        return rows.withColumn("cell", locate.asNondeterministic()("features"))
 
     def travel(
         self,
@@ -101,7 +102,14 @@ class Cells:
         keys = ["cell", "point_shard", "visitor_shard"]
         left = self._shards.replicate(visitor_shards.split(visitors, "record_id")).groupBy(*keys)
         right = visitor_shards.replicate(self._shards.split(self.points, "record_id")).groupBy(*keys)
-        return left.cogroup(right).applyInArrow(lambda some, points: compare(some, points.sort_by("record_id")), schema)
+
+        def compare_part(some: pa.Table, points: pa.Table) -> pa.Table:
+            result = compare(some, points.sort_by("record_id"))
+            # Workers are reused, and each would hold on to the memory of the largest part that it has met.
+            pa.default_memory_pool().release_unused()
+            return result
+
+        return left.cogroup(right).applyInArrow(compare_part, schema)
 
     def _split(self, points: DataFrame, crowded: dict[int, int], cell_rows: int, min_rows: int) -> None:
         n_rows = sum(crowded.values())

@@ -1,6 +1,7 @@
 """Operators that split large groups give exact results when they do split them."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from outskirts import runtime
+from outskirts.models.kd_tree import search
 from outskirts.operators import cells, neighbors
 from outskirts.operators.neighbors import nearest_neighbors
 from outskirts.operators.ranking import order_statistics, per_mille_position, running_totals
@@ -107,3 +109,22 @@ def test_crowded_cells_are_split_again_by_space(spark, monkeypatch):
     points = with_ids(spark, np.random.default_rng(9).lognormal(size=(3000, 3)))
     sizes = cells.Cells(runtime.checkpoint(points), cell_rows=70).points.groupBy("cell").count().toPandas()["count"]
     assert sizes.sum() == 3000 and sizes.max() <= 140
+
+
+def test_filtering_by_cell_takes_one_python_worker_per_task(spark):
+    points = runtime.checkpoint(with_ids(spark, np.eye(3)))
+    located = cells.Cells(points, cell_rows=70).locate(points).where("cell >= 0")
+    assert located._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_a_search_that_must_visit_every_leaf_does_not_list_all_visits_at_once():
+    rng = np.random.default_rng(4)
+    points, queries = rng.normal(size=(2, 12_000, 16))
+    tracemalloc.start()
+    try:
+        chosen, _ = search(queries, points, np.full(len(queries), np.inf), 1, 1.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20e6
+    assert chosen[:50, 0].tolist() == [brute.distances(points, query).argmin() for query in queries[:50]]
