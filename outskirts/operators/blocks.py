@@ -57,8 +57,9 @@ class VectorBlocks:
         blocks = cls(rows, space)
         tiles = blocks._source.mapInArrow(partial(_pack, space.layout()), TILE_SCHEMA)
         cores = blocks.spark.sparkContext.defaultParallelism
-        if blocks._n_tasks <= cores:
-            tiles, blocks._n_tasks = tiles.repartition(cores), cores
+        # A pass takes as long as its last task, so the tasks are equal and come in full waves.
+        blocks._n_tasks = cores * max(1, blocks._n_tasks // cores)
+        tiles = tiles.repartition(blocks._n_tasks)
         with cached(tiles):
             if blocks._n_tasks > TASKS_PER_CORE * cores:
                 [n_bytes] = tiles.agg(F.zeroifnull(F.sum(F.length("levels") + F.length("codes")))).first()

@@ -111,3 +111,11 @@ def test_huge_values_are_kept_out_of_the_tiles_of_ordinary_records():
     tiles = list(Layout(np.ones(3)).tight_tiles(np.vstack([packed, packed[:500]])))
     assert sum(tile.values.max() > 100 for tile in tiles) == 1
     assert sum(len(tile.values) for tile in tiles) == 20_000 and sum(tile.weights.sum() for tile in tiles) == 20_500
+
+
+def test_one_split_more_than_cores_does_not_cost_every_pass_a_second_wave(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 5000, 1, cores + 1).selectExpr("double(id) AS x")
+    with VectorBlocks.cached(rows, FeatureSpace(["x"])) as vectors:
+        assert vectors.map(iter, "unused int").rdd.getNumPartitions() % cores == 0
+        assert vectors.cluster_totals([Centers([[0.0]])])[0].counts.tolist() == [5000]
