@@ -61,10 +61,13 @@ class VectorBlocks:
         blocks._n_tasks = cores * max(1, blocks._n_tasks // cores)
         tiles = tiles.repartition(blocks._n_tasks)
         with cached(tiles):
+            blocks._source, blocks._to_tiles = tiles, _unpack
+            # Coalescing regroups partitions by where they are cached, even if their number stays the same.
             if blocks._n_tasks > TASKS_PER_CORE * cores:
                 [n_bytes] = tiles.agg(F.zeroifnull(F.sum(F.length("levels") + F.length("codes")))).first()
-                blocks._n_tasks = min(blocks._n_tasks, cores * max(TASKS_PER_CORE, n_bytes // (cores * TASK_BYTES) + 1))
-            blocks._source, blocks._to_tiles = tiles.coalesce(blocks._n_tasks), _unpack
+                n_needed = cores * max(TASKS_PER_CORE, n_bytes // (cores * TASK_BYTES) + 1)
+                if n_needed < blocks._n_tasks:
+                    blocks._source, blocks._n_tasks = tiles.coalesce(n_needed), n_needed
             yield blocks
 
     @cached_property
