@@ -106,6 +106,12 @@ class Layout(NamedTuple):
     divisors: np.ndarray
     first_slots: Sequence[int] = ()
 
+    @property
+    def packed_bytes(self) -> int:
+        """The size of one packed record: a double for each category and for each number."""
+        n_numbers = int(min(self.first_slots, default=len(self.divisors)))
+        return 8 * (len(self.first_slots) + n_numbers)
+
     def tiles(self, packed: np.ndarray, weights: np.ndarray | None = None) -> Iterator[Tile]:
         """Unfold packed records, a tile at a time so that memory stays flat for wide vectors."""
         width, n_categories = len(self.divisors), len(self.first_slots)

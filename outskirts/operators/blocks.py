@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
@@ -24,7 +25,7 @@ from outskirts.runtime import cached, collect_bounded, share
 DIRECT_RESULT_BYTES = 320 << 20
 # Every task returns a partial result of the size of the models, so a pass has only a few tasks per core.
 TASKS_PER_CORE = 3
-# It has more wherever a task would otherwise read more than about this much of the cache.
+# It has more wherever a task's records would otherwise take more than about this much, before tiles shrink them.
 TASK_BYTES = 256 << 20
 # The results of at most this many tasks are merged in one step.
 FAN_IN = 256
@@ -47,27 +48,22 @@ class VectorBlocks:
     @classmethod
     @contextmanager
     def cached(cls, rows: DataFrame, space: VectorSpace) -> Iterator[VectorBlocks]:
-        """Keep the tiles for the length of a block, spread evenly over all cores.
+        """Keep the tiles for the length of a block, spread evenly over all cores in tasks of bounded size.
 
         Records cross from the JVM value by value only once; every pass then moves whole tiles as bytes.
         Equal records within a task are stored once, with a weight, so a flood of copies costs next to
         nothing. Lost tiles are rebuilt from ``rows``, which must then come in the same order, as they
         do from files. Checkpoint rows that come out of a shuffle first.
         """
-        blocks = cls(rows, space)
-        tiles = blocks._source.mapInArrow(partial(_pack, space.layout()), TILE_SCHEMA)
+        blocks, layout = cls(rows, space), space.layout()
         cores = blocks.spark.sparkContext.defaultParallelism
+        # Splits say little about size: a few well-compressed ones can hold any number of records.
+        waves_needed = math.ceil(rows.count() * layout.packed_bytes / (cores * TASK_BYTES))
         # A pass takes as long as its last task, so the tasks are equal and come in full waves.
-        blocks._n_tasks = cores * max(1, blocks._n_tasks // cores)
-        tiles = tiles.repartition(blocks._n_tasks)
+        blocks._n_tasks = cores * max(1, min(blocks._n_tasks // cores, TASKS_PER_CORE), waves_needed)
+        tiles = blocks._source.mapInArrow(partial(_pack, layout), TILE_SCHEMA).repartition(blocks._n_tasks)
         with cached(tiles):
             blocks._source, blocks._to_tiles = tiles, _unpack
-            # Coalescing regroups partitions by where they are cached, even if their number stays the same.
-            if blocks._n_tasks > TASKS_PER_CORE * cores:
-                [n_bytes] = tiles.agg(F.zeroifnull(F.sum(F.length("levels") + F.length("codes")))).first()
-                n_needed = cores * max(TASKS_PER_CORE, n_bytes // (cores * TASK_BYTES) + 1)
-                if n_needed < blocks._n_tasks:
-                    blocks._source, blocks._n_tasks = tiles.coalesce(n_needed), n_needed
             yield blocks
 
     @cached_property

@@ -1,12 +1,13 @@
 """Passes over many records skip the work that cannot matter, and still give exact results."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from outskirts.models.centers import Centers, assign_all
 from outskirts.models.mixture import Mixture, MixtureStack, posteriors
-from outskirts.models.tiles import Layout, Tile
+from outskirts.models.tiles import TIGHT_TILE_ROWS, Layout, Tile
 from outskirts.models.tree import CenterTree
 from outskirts.operators import blocks
 from outskirts.operators.assignment import Clustering
@@ -14,7 +15,10 @@ from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.encoding import FeatureSpace
 from outskirts.operators.kmeans import Stopping
 from outskirts.operators.scoring import cluster_statistics
+from outskirts.plans import training
 from outskirts.plans.evaluation import holdout_attack_families
+from outskirts.schema import FEATURES
+from outskirts.sources.tables import Tables
 from tests import brute_force as brute
 
 
@@ -119,3 +123,41 @@ def test_one_split_more_than_cores_does_not_cost_every_pass_a_second_wave(spark)
     with VectorBlocks.cached(rows, FeatureSpace(["x"])) as vectors:
         assert vectors.map(iter, "unused int").rdd.getNumPartitions() % cores == 0
         assert vectors.cluster_totals([Centers([[0.0]])])[0].counts.tolist() == [5000]
+
+
+@pytest.mark.parametrize("n_waves", [2, 5])
+def test_tasks_stay_small_however_many_records_one_split_holds(spark, monkeypatch, n_waves):
+    task_rows = 2 * TIGHT_TILE_ROWS
+    monkeypatch.setattr(blocks, "TASK_BYTES", 16 * task_rows)
+    n_rows = n_waves * spark.sparkContext.defaultParallelism * task_rows
+    rows = spark.range(0, n_rows, 1, 1).selectExpr("double(id) AS x", "sqrt(id) AS y")
+
+    def bytes_read(tiles):
+        yield pa.record_batch({"n_bytes": [sum(tile.values.nbytes for tile in tiles)]})
+
+    with VectorBlocks.cached(rows, FeatureSpace(["x", "y"])) as vectors:
+        assert max(task.n_bytes for task in vectors.map(bytes_read, "n_bytes long").collect()) <= blocks.TASK_BYTES
+        [totals] = vectors.cluster_totals([Centers([[0.0, 0.0]])])
+    assert (totals.counts[0], totals.sums[0, 0]) == (n_rows, sum(range(n_rows)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.detector_save_reload,
+    ],
+)
+def test_jobs_fit_a_table_that_outgrows_one_wave_in_two(spark, awkward_dir, monkeypatch, job):
+    cores, n_tasks, run_pass = spark.sparkContext.defaultParallelism, [], VectorBlocks.map
+    table_bytes = 8 * len(FEATURES) * Tables(spark, awkward_dir).train.count()
+    monkeypatch.setattr(blocks, "TASK_BYTES", table_bytes // cores - 1)
+
+    def noted(vectors, *arguments):
+        partials = run_pass(vectors, *arguments)
+        if not n_tasks:
+            n_tasks.append(partials.rdd.getNumPartitions())
+        return partials
+
+    monkeypatch.setattr(VectorBlocks, "map", noted)
+    assert job(spark, awkward_dir).count() > 0
+    assert n_tasks == [2 * cores]
