@@ -15,7 +15,7 @@ from outskirts.operators.blocks import VectorBlocks
 from outskirts.operators.encoding import FeatureSpace
 from outskirts.operators.kmeans import Stopping
 from outskirts.operators.scoring import cluster_statistics
-from outskirts.plans import live, training
+from outskirts.plans import live, training, tuning
 from outskirts.plans.evaluation import holdout_attack_families
 from outskirts.schema import FEATURES
 from outskirts.sources.tables import Tables
@@ -146,6 +146,7 @@ def test_tasks_stay_small_however_many_records_one_split_holds(spark, monkeypatc
     [
         training.detector_save_reload,
         live.stream_refit_detector,
+        tuning.bisecting_tree,
     ],
 )
 def test_jobs_fit_a_table_that_outgrows_one_wave_in_two(spark, awkward_dir, monkeypatch, job):
