@@ -149,6 +149,7 @@ def test_tasks_stay_small_however_many_records_one_split_holds(spark, monkeypatc
         tuning.bisecting_tree,
         tuning.kmeans_random_starts,
         training.bisecting_one_hot_scaled,
+        training.fitted_model_verdicts,
     ],
 )
 def test_jobs_fit_a_table_that_outgrows_one_wave_in_two(spark, awkward_dir, monkeypatch, job):
