@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from outskirts.functions.times import day_number
-from outskirts.runtime import broadcast_if_small, cached, collect_bounded
+from outskirts.runtime import broadcast_if_small, collect_bounded, materialized
 from outskirts.sources.files import Location, read_parquet_folders
 
 MAX_DAYS_PER_BATCH = 100_000
@@ -35,7 +35,9 @@ class Journal:
     def add(self, deliveries: DataFrame, batch_no: int) -> None:
         """Store the records that are new. After a stop halfway, this stores the days still missing."""
         draft = self.folder.draft()
-        with cached(deliveries.select(*self.schema.names, day_number("received_at").alias("day"))) as dated:
+        columns = *self.schema.names, day_number("received_at").alias("day")
+        # A cached split is read whole, at many times its size on disk. Parquet is read by column, in bounded splits.
+        with materialized(deliveries.select(*columns), "batch") as dated:
             touched = collect_bounded(dated.select("day").distinct(), MAX_DAYS_PER_BATCH, "days in one batch")
             days = sorted(row.day for row in touched)
             # Copies are dropped first, within each task, so that a flood of them never reaches the join.

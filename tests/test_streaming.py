@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from outskirts.functions.times import day_number
 from outskirts.models.centers import Centers
@@ -19,7 +20,9 @@ from outskirts.operators import assignment
 from outskirts.operators.recipes import KMEANS_SIMPLE
 from outskirts.plans import live
 from outskirts.plans.context import supplied_clustering, supplied_detector
+from outskirts.runtime import shared_folder
 from outskirts.sources.captures import stream_lines
+from outskirts.sources.files import Location
 from outskirts.sources.model_files import DetectorRegistry
 from outskirts.sources.tables import FEED_SCHEMA, Tables
 from outskirts.streaming.alerts import Alerts, Bursts
@@ -44,6 +47,17 @@ def tables(spark, awkward_dir):
     return Tables(spark, awkward_dir)
 
 
+@pytest.fixture
+def small_splits(spark):
+    """Cut even small Parquet files into several splits, as large ones are."""
+    settings = ("spark.sql.files.maxPartitionBytes", "parquet.block.size")
+    for name in settings:
+        spark.conf.set(name, 32 << 10)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def delivery(record_id, minutes=0, **values):
     at = NOON + timedelta(minutes=minutes)
     return {**made_up.record(record_id, **values), "sensor_id": 1, "captured_at": at, "received_at": at}
@@ -115,6 +129,23 @@ def test_the_journal_is_not_shuffled_to_find_repeats(spark, folder):
     assert seen.collect() == [(7,)]
 
 
+def test_a_batch_that_arrives_in_one_split_is_reread_in_small_ones(spark, folder, small_splits, monkeypatch):
+    journal, task_rows = Journal(folder, "dist double"), []
+    columns = "id AS record_id", f"timestamp_ntz'{NOON}' AS received_at", "sqrt(id) AS dist"
+    batch = spark.range(0, 40_000, 1, 1).selectExpr(*columns)
+
+    def noted(deliveries, days):
+        task_rows.extend(n_rows for _, n_rows in deliveries.groupBy(F.spark_partition_id()).count().collect())
+        return Journal.seen_among(journal, deliveries, days)
+
+    monkeypatch.setattr(journal, "seen_among", noted)
+    journal.add(batch.where("record_id < 100"), 0)
+    journal.add(batch, 1)
+    assert sum(task_rows) == 40_000 and max(task_rows) <= 10_000
+    assert sorted(journal.new_in(1).collect()) == batch.where("record_id >= 100").collect()
+    assert Location(spark, shared_folder(spark)).names("outskirts/batch-*") == []
+
+
 def test_a_batch_rewrites_only_the_days_of_the_bursts_that_it_touches(spark, tables, folder):
     def process(batch_no, *minutes):
         job.process(made_up.frame(spark, [delivery(at, at, hot=10**9) for at in minutes], FEED_SCHEMA), batch_no)
